@@ -39,6 +39,18 @@ def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: st
     return rows.join(other, condition, how).drop(*(f"_other_{key}" for key in on))
 
 
+def join_within(rows: DataFrame, other: DataFrame, on: Sequence[str], also: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on the columns `on` and `also`, partitioned by `on` alone.
+
+    A chain of joins that share `on` then shuffles `rows` once. Spark would make a join key of any
+    equality, so those on `also` are written as ranges. `other` should have few rows per `on`.
+    """
+    renamed = {key: f"_other_{key}" for key in (*on, *also)}
+    keys = [F.col(key) == F.col(renamed[key]) for key in on]
+    ranges = [F.col(key).between(F.col(renamed[key]), F.col(renamed[key])) for key in also]
+    return rows.join(other.withColumnsRenamed(renamed), keys + ranges, how).drop(*renamed.values())
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +65,11 @@ def with_distributor_facts(distributors: DataFrame, facts: DataFrame) -> DataFra
     return salted_join(distributors, facts, ["distributor_key"], "left", spread_by=["distributor_code"])
 
 
+def for_each_code(distributors: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The `rows`, which name a distributor by the master columns `on`, once for each code that they fit."""
+    return salted_join(distributors, rows, on, "inner", spread_by=["distributor_code"])
+
+
 def with_namesakes(chosen: DataFrame, distributors: DataFrame) -> DataFrame:
     """The `chosen` distributors and all others of the same name, with whom they are ranked and totalled."""
     names = chosen.select("distributor_key").distinct()

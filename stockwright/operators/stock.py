@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import sum_or_zero
 from stockwright.functions.text import folded, parsed_date
-from stockwright.operators.joins import PAIR, pair_keys, salted_join, with_pair_totals
+from stockwright.operators.joins import PAIR, join_within, pair_keys, salted_join, with_pair_totals
 from stockwright.operators.masters import with_distributor_facts
 from stockwright.settings import Settings
 
@@ -102,23 +102,11 @@ def with_each_position(rows: DataFrame, positions: DataFrame) -> DataFrame:
 
     Adds `counted_qty`, `in_transit_qty` and `total_stock`, which are 0 without such a position.
     """
-    held = positions.select(
-        folded("distributor").alias("_distributor_key"),
-        folded("sku").alias("_sku_key"),
-        F.struct(F.upper("distributor"), F.upper("sku")).alias("_spelling"),
-        F.col("on_hand_qty").alias("counted_qty"),
-        "in_transit_qty",
-        "total_stock",
-    )
-    # Written as a range, the spelling is not taken for a join key, so the join uses the same
-    # partitioning as the other lookups by distributor and sku.
-    same_spelling = F.struct(F.upper("distributor"), F.upper("sku")).between(F.col("_spelling"), F.col("_spelling"))
-    same_pair = [F.col(key) == F.col(f"_{key}") for key in PAIR]
-    return (
-        rows.join(held, [*same_pair, same_spelling], "left")
-        .drop("_distributor_key", "_sku_key", "_spelling")
-        .fillna(0, ["counted_qty", "in_transit_qty", "total_stock"])
-    )
+    spelling = [F.upper("distributor").alias("_name"), F.upper("sku").alias("_sku")]
+    quantities = [F.col("on_hand_qty").alias("counted_qty"), "in_transit_qty", "total_stock"]
+    held = positions.select(*pair_keys("distributor", "sku"), *spelling, *quantities)
+    matched = join_within(rows.select("*", *spelling), held, PAIR, also=["_name", "_sku"]).drop("_name", "_sku")
+    return matched.fillna(0, ["counted_qty", "in_transit_qty", "total_stock"])
 
 
 def with_each_opening_stock(rows: DataFrame, positions: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from stockwright.functions.dates import days_until
 from stockwright.functions.numbers import at_least_zero
 from stockwright.functions.reorder import RULES
 from stockwright.operators import demand, launches, masters, orders, stock, supply, targets
-from stockwright.operators.joins import PAIR, pair_keys, salted_join
+from stockwright.operators.joins import PAIR, join_within, pair_keys
 from stockwright.plans.layout import ROW_ORDER, as_replenishment_plan
 from stockwright.plans.open_orders import merged_lines
 from stockwright.settings import DEFAULTS, Settings
@@ -29,7 +29,15 @@ from stockwright.sources.scratch import staged
 from stockwright.sources.warehouse import Location, Tables, read_tables
 
 PLAN_TABLES = tuple(name for name in SCHEMAS if name not in ("po_shipments", "po_tracking_all"))
+CODE = ["distributor_code"]
 NAME_AND_BRAND = ["distributor", "brand"]
+# What the second pass cannot get from the masters or by cheap arithmetic. Descriptive text joins last.
+STAGED_COLUMNS = [
+    *("region", "distributor", "distributor_code", "brand", "sku", "copies"),
+    *(supply.STATUS, "sku_rank", "standard_weeks", "target_value", "used_stock_date"),
+    *("counted_qty", "sold_since_qty", "current_qty", "in_transit_qty", "total_stock", "expected_use_qty"),
+    *(column for r in RULES for column in (f"monthly_{r}_qty", f"buffer_{r}_value", f"headroom_{r}_value")),
+]
 
 
 def stock_replenishment_plan(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,7 +68,7 @@ def plan_rows(
     `transit` replaces the in-transit feed with lines of `distributor_key`, `sku` and `in_transit_qty`.
     `regions`, a frame with a `region` column, limits the work and the result to those regions.
     """
-    distributors = masters.active_distributors(tables["distributors"], settings).dropna(subset="distributor")
+    chosen = distributors = masters.active_distributors(tables["distributors"], settings).dropna(subset="distributor")
     dates = stock.count_dates(tables["stock_counts"], settings)
     if transit is None:
         transit = orders.uncounted_lines(tables["po_in_transit"], dates)
@@ -70,32 +78,23 @@ def plan_rows(
         distributors = masters.with_namesakes(chosen, distributors)
         sales, dates = masters.only_for(sales, chosen), masters.only_for(dates, chosen)
 
-    rows = _with_needs(_positions(tables, distributors, sales, transit, dates, settings), settings)
-    rows = staged(rows.drop(*_SPENT_COLUMNS, *settings.target_columns.values()), "plan-positions")
-
-    totals = _brand_totals(rows, tables, settings)
-    if regions is not None:
-        rows = masters.in_regions(rows, regions)
-    quotas = _quotas(rows, tables, settings)
-    rows = salted_join(rows, totals, NAME_AND_BRAND, "left", spread_by=["distributor_code", "sku"])
-    rows = rows.join(quotas, ["region", "distributor", "sku"], "left")
+    distributors = stock.with_stock_date(distributors, tables["stock_counts"], settings)
+    distributors = targets.with_largest_targets(distributors, tables["targets"], settings)
+    products = masters.product_master(tables["products"])
+    pairs = masters.carried_products(distributors, products, settings.brand_codes)
+    needs = _with_needs(_positions(pairs, tables, sales, transit, dates, settings), settings)
+    needs = staged(needs.select(*STAGED_COLUMNS), "plan-needs")
+
+    # Totals and quotas belong to a name. Handed to its codes first, they meet the many rows on a key without skew.
+    totals = masters.for_each_code(chosen, _brand_totals(needs, tables, settings), ["distributor"])
+    quotas = masters.for_each_code(chosen, _quotas(needs, tables, settings), ["region", "distributor"])
+    quotas = quotas.select(*CODE, "sku", "remaining_qty", "region_remaining_qty")
+    rows = join_within(needs.drop("region", "distributor"), totals, CODE, also=["brand"], how="inner")
+    rows = join_within(rows, quotas, CODE, also=["sku"]).join(products.drop("brand"), "sku", "left")
     rows = _with_orders(supply.with_each_quota_status(rows, tables["supply_status"], settings), settings)
     return as_replenishment_plan(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
-# Keys and inputs that the second pass does not read.
-_SPENT_COLUMNS = [
-    *PAIR,
-    "lead_time_week",
-    "sku_weeks",
-    "blocked",
-    "own_stock_date",
-    "national_stock_date",
-    "opening_stock",
-    "target_entries",
-]
-
-
 def _sales_groups(sell_through: DataFrame, settings: Settings) -> DataFrame:
     """Monthly demand per sales group, keyed by pair.
 
@@ -107,7 +106,6 @@ def _sales_groups(sell_through: DataFrame, settings: Settings) -> DataFrame:
     groups = demand.group_months(lines, period).select(
         *pair_keys("distributor_name", "item_id"),
         "is_recent",
-        demand.total_qty(period).alias("total_qty"),
         demand.active_month_average(period).alias("monthly_am_qty"),
         demand.calendar_month_average(period).alias("monthly_lm_qty"),
     )
@@ -118,19 +116,15 @@ def _sales_groups(sell_through: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _positions(
-    tables: Tables, distributors: DataFrame, sales: DataFrame, transit: DataFrame, dates: DataFrame, settings: Settings
+    pairs: DataFrame, tables: Tables, sales: DataFrame, transit: DataFrame, dates: DataFrame, settings: Settings
 ) -> DataFrame:
-    """The pairs of `distributors` with their demand, stock, supply status, standard and target."""
-    distributors = stock.with_stock_date(distributors, tables["stock_counts"], settings)
-    distributors = targets.with_largest_targets(distributors, tables["targets"], settings)
+    """The `pairs` with their demand, stock, supply status, standard and target."""
     held = stock.positions_with_orders(tables["stock_counts"], transit, settings)
-
-    rows = masters.carried_products(distributors, masters.product_master(tables["products"]), settings.brand_codes)
-    rows = stock.with_each_opening_stock(stock.with_each_position(rows.join(sales, PAIR, "left"), held), held)
+    rows = stock.with_each_opening_stock(stock.with_each_position(pairs.join(sales, PAIR, "left"), held), held)
     rows = stock.rolled_forward(rows, tables["sell_through"], dates, settings)
     rows = supply.with_each_status(rows, tables["supply_status"], settings)
     rows = supply.with_each_standard(rows, tables["product_woi"])
-    unsold = {"total_qty": 0, "monthly_am_qty": 0, "monthly_lm_qty": 0}
+    unsold = {f"monthly_{rule}_qty": 0 for rule in RULES}
     rows = rows.fillna({**unsold, "copies": 1, "target_entries": 1, supply.STATUS: settings.unknown_status})
     return demand.with_weekly_rates(rows, settings).withColumns(
         {
@@ -143,7 +137,7 @@ def _positions(
 
 
 def _with_needs(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Add each sku's cover, buffer value and headroom.
+    """Add each sku's buffer value and headroom.
 
     Rule `am` meets the standard today; rule `lm` meets it at the end of the month, starting from
     the stock as counted. Headroom is measured from the `lm` cover under both.
@@ -153,10 +147,10 @@ def _with_needs(rows: DataFrame, settings: Settings) -> DataFrame:
         "am": reorder.top_up_qty(stock_now, _rate("am")),
         "lm": reorder.shortfall_qty(F.col("opening_stock") - F.col("expected_use_qty"), _rate("lm")),
     }
-    rooms = {r: reorder.room_value(F.col("cover_lm"), _rate(r), F.col(f"buffer_{r}_value"), settings) for r in RULES}
+    cover = reorder.weeks_of_cover(stock_now, _rate("lm"))
+    rooms = {rule: reorder.room_value(cover, _rate(rule), F.col(f"buffer_{rule}_value"), settings) for rule in RULES}
     return (
         rows.withColumn("expected_use_qty", reorder.expected_use(F.col("monthly_lm_qty"), days, settings))
-        .withColumns({f"cover_{rule}": reorder.weeks_of_cover(stock_now, _rate(rule)) for rule in RULES})
         .withColumns({f"buffer_{rule}_value": reorder.purchase_value(buffers[rule]) for rule in RULES})
         .withColumns({f"headroom_{rule}_value": reorder.headroom_value(rooms[rule], settings) for rule in RULES})
     )
@@ -177,8 +171,9 @@ def _brand_totals(rows: DataFrame, tables: Tables, settings: Settings) -> DataFr
 
 def _quotas(rows: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """What is left of each distributor's new-product quotas, netted within its region."""
-    lead_rows = rows.where(F.col("brand_key").contains(settings.lead_brand))
-    members = lead_rows.groupBy("region", "distributor").agg(_sum_over_copies(F.col("total_qty")).alias("weight"))
+    lead_rows = rows.where(F.upper("brand").contains(settings.lead_brand)).dropna(subset=["region", "distributor"])
+    sold = _sum_over_copies(F.rint(F.col("monthly_lm_qty") * settings.demand_months))
+    members = lead_rows.groupBy("region", "distributor").agg(sold.alias("weight"))
     quotas = launches.base_quotas(members, launches.month_allocations(tables["npd_allocation"], settings.allocation_month))
     lines = tables["po_tracking_mtd"].where(launches.counts_against_quota(settings))
     netted = launches.with_netted_remainders(launches.with_ordered_qty(quotas, lines, apart=["region"]))
@@ -186,15 +181,16 @@ def _quotas(rows: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
 
 
 def _with_orders(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Add the order under each rule, and the cover and surplus that it leads to."""
+    """Add the order under each rule, the cover before and after it, and the surplus that it leaves."""
     packed = {rule: reorder.packed_qty(targets.planned_value(rule, settings), settings) for rule in RULES}
-    rows = rows.withColumns(
+    rows = demand.with_weekly_rates(rows, settings).withColumns(
         {"order_am_qty": packed["am"], "order_lm_qty": launches.rationed_qty(F.col("remaining_qty"), packed["lm"])}
     )
     restocked = {rule: F.col("total_stock") + F.col(f"order_{rule}_qty") for rule in RULES}
     month_end_stock = at_least_zero(restocked["lm"] - F.col("expected_use_qty"))
     return rows.withColumns(
         {
+            **{f"cover_{rule}": reorder.weeks_of_cover(F.col("total_stock"), _rate(rule)) for rule in RULES},
             **{f"cover_after_{rule}": reorder.weeks_of_cover(restocked[rule], _rate(rule)) for rule in RULES},
             **{f"surplus_{rule}_qty": reorder.surplus_qty(restocked[rule], _rate(rule)) for rule in RULES},
             "month_end_cover": reorder.weeks_of_cover(month_end_stock, _rate("lm")),

@@ -83,6 +83,9 @@ class Settings:
     def __post_init__(self) -> None:
         if self.demand_months < 1 or self.days_per_month < 1:
             raise ValueError("demand_months and days_per_month must be at least 1")
+        for item in fields(self):
+            if isinstance(item.default, tuple) and isinstance(getattr(self, item.name), str):
+                raise ValueError(f"{item.name} must be a list of values, not one text")
         ranks = [tier.last_rank for tier in self.tiers]
         if not ranks or ranks[-1] is not None or None in ranks[:-1] or ranks[:-1] != sorted(ranks[:-1]):
             raise ValueError("tiers must have rising last ranks, and the final tier none")

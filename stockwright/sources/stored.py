@@ -79,6 +79,13 @@ class StoredTable:
         """The plain Parquet folder that currently holds each partition."""
         return {label: f"{self._folder.path}/{name}" for label, name in self._commit["partitions"].items()}
 
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier versions and of abandoned writes, which a retention job may clear away."""
+        settled = (name for name in self._folder.names_in("data") if int(name.partition("-")[0]) <= self._commit["version"])
+        written = (f"data/{name}/{part}" for name in settled for part in self._folder.names_in(f"data/{name}"))
+        current = set(self._commit["partitions"].values())
+        return [f"{self._folder.path}/{name}" for name in written if name not in current]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
         if not self.exists:

@@ -1,17 +1,26 @@
 """Comparing Spark results with DuckDB's and with plain Python rows."""
 
 import math
+from collections.abc import Sequence
 from importlib import import_module
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.jobs import JOBS
 from stockwright.sources.schemas import SCHEMAS
+from tests.warehouse import ARROW_TYPES
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
 
 
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A small DataFrame from tuples. It goes through Arrow, which needs no Python workers."""
+    columns = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
 def sql_of(name: str) -> str | None:
     """The SQL statement that lies beside a job, if it has one."""
     module = JOBS[name].__module__

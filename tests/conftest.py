@@ -1,9 +1,12 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from stockwright import build_session
+from stockwright.sources.files import Folder
+from tests.warehouse import MessyWarehouse, Rows, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +27,58 @@ def spark(tmp_path_factory):
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def messy_rows() -> Rows:
+    return MessyWarehouse(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory, messy_rows) -> Path:
+    """A folder of small made-up tables full of nulls, copies and misspellings."""
+    return write_warehouse(tmp_path_factory.mktemp("messy"), messy_rows)
+
+
+@pytest.fixture(scope="session")
+def undated_dir(tmp_path_factory) -> Path:
+    """Messy tables in which no stock count has a readable date and some sources are empty."""
+    rows = MessyWarehouse(seed=2).tables()
+    counts = [{**count, "count_date": "TBA"} for count in rows["stock_counts"]]
+    changed = {"stock_counts": counts, "targets": [], "po_shipments": []}
+    return write_warehouse(tmp_path_factory.mktemp("undated"), {**rows, **changed})
+
+
+@pytest.fixture
+def configure(spark):
+    """Set session options for the length of one test."""
+    before = {}
+
+    def set_options(options: dict[str, str]) -> None:
+        for key, value in options.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield set_options
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Make the n-th commit from now on fail once, after its data is written and before it is published."""
+
+    def arm(number: int) -> None:
+        publish, calls = Folder.publish_text, count(1)
+
+        def publish_or_stop(folder, name, text):
+            if next(calls) == number:
+                raise InterruptedError("stopped by the test")
+            publish(folder, name, text)
+
+        monkeypatch.setattr(Folder, "publish_text", publish_or_stop)
+
+    return arm

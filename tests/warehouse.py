@@ -11,6 +11,7 @@ from stockwright.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -63,6 +64,37 @@ def read_warehouse(folder: Path) -> Rows:
     return {table: pq.read_table(folder / f"{table}.parquet").to_pylist() for table in SCHEMAS}
 
 
+def one_depot() -> Rows:
+    """Clean tables for one distributor with one regular and one new product, small enough to plan by hand."""
+    product = {"brand": "QUORELLE", "assortment": "Must Have SKU", "price_for_store": 15.0, "inner_pcs": 12}
+    sale = {"distributor_name": "ALDER", "product_id": "QRL-001", "brand": "QUORELLE"}
+    sold = {date(2025, 8, 10): 150, date(2025, 10, 31): 120, date(2025, 11, 22): 20}
+    line = {"distributor_name": "ALDER", "region": REGIONS[0], "brand": "QUORELLE", "order_date": date(2025, 11, 21)}
+    line["sales_order_type"] = "GT Direct Purchase"
+    master = {"distributor_code": "D1", "distributor": "ALDER", "region": REGIONS[0], "brand": "QRL"}
+    count = {"distributor": "ALDER", "prod_id": "QRL-001", "tagging": "CURRENT STOCK"}
+    target = {"distributor": "ALDER", "type_subject": "SELL IN"}
+    return {
+        "distributors": [{**master, "lead_time_week": "1", "status": "Active"}],
+        "products": [
+            {**product, "sku": "QRL-001", "price_for_distri": 10.0},
+            {**product, "sku": "QRL-120", "price_for_distri": 20.0},
+            {**product, "sku": "MVT-001", "brand": "MIVANTO"},
+        ],
+        "supply_status": [{"sku": "QRL-001", "supply_control_status_gt": "LIMITED"}],
+        "product_woi": [{"sku": sku, "woi_standard": 4.0} for sku in ("QRL-001", "QRL-120")],
+        "sell_through": [{**sale, "calendar_date": day, "quantity": qty, "loaded_at": at(day)} for day, qty in sold.items()],
+        "stock_counts": [{**count, "stock": 50, "count_date": "2025-11-20"}],
+        "targets": [
+            {**target, "calendar_date": "2025-10-01", "quorelle_target": 1200.0},
+            {**target, "calendar_date": "2025-11-01", "quorelle_target": 5000.0},
+        ],
+        "npd_allocation": [{"region": REGIONS[0], "sku": "QRL-120", "calendar_date": date(2025, 11, 1), "allocation": 100}],
+        "po_in_transit": [{**line, "order_no": "SO1", "sku": "QRL-001", "order_qty": 24, "outbound_qty": 12}],
+        "po_tracking_mtd": [{**line, "order_no": "SO2", "sku": "QRL-120", "order_qty": 15}],
+    }
+
+
 class MessyWarehouse:
     """Tables over a few keys, so that nulls, copies and misspellings meet each other often."""
 
