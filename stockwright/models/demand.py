@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.numbers import at_least_zero
+from stockwright.functions.numbers import at_least_zero, stable_sum
 from stockwright.models.regression import Holdout, LinearModel, fit_median, score
 from stockwright.operators import demand
 from stockwright.operators.joins import PAIR, pair_keys, with_group_totals
@@ -54,12 +54,10 @@ def forecast_month(sell_through: DataFrame, month: Period, settings: Settings) -
             *(F.count_if(sold & each.holds("calendar_date")).alias(_lines_column(each)) for each in span.months),
         )
     )
-    cases = pairs.select(*PAIR, "first_day", F.inline(F.array(_case(fitted_month, settings), _case(month, settings))))
-    cases = staged(_with_levels(staged(cases.where(F.col("first_day") < F.col("month")), "demand-cases")), "demand-features")
-
-    training = cases.where(F.col("month") == fitted_month.first)
+    pairs = staged(pairs, "pair-months")
+    training = _cases(pairs, fitted_month, settings)
     model = fit_median(training, FEATURES, "actual_qty", LinearModel(0.0, {"baseline_qty": 1.0}), FITTING_PASSES)
-    forecasts = cases.where(F.col("month") == month.first).select(
+    forecasts = _cases(pairs, month, settings).select(
         *PAIR, at_least_zero(model.prediction()).alias("forecast_qty"), "actual_qty", "baseline_qty"
     )
     return score(forecasts, "actual_qty", "forecast_qty", F.col("baseline_qty"))
@@ -69,14 +67,18 @@ def _lines_column(month: Period) -> str:
     return f"lines_{month.first:%Y_%m}"
 
 
-def _case(month: Period, settings: Settings) -> Column:
-    """A pair's sales in `month`, and what was known of the pair before it."""
+def _cases(pairs: DataFrame, month: Period, settings: Settings) -> DataFrame:
+    """The pairs known before `month`, with their sales in it and with features from the months before it.
+
+    `level` is the monthly average since the pair began to sell. It also enters weighted by the chance
+    of a month without sales, by whether the last month had none, and by the sku's national trend.
+    """
     recent = month.months_before(settings.demand_months)
     history = recent.with_prior
     lines = [F.col(_lines_column(each)) for each in history.months]
     months_on_sale = F.coalesce(*(F.when(count > 0, len(lines) - age) for age, count in enumerate(lines)), F.lit(1))
-    return F.struct(
-        F.lit(month.first).alias("month"),
+    cases = pairs.where(F.col("first_day") < month.first).select(
+        *PAIR,
         demand.total_qty(month).alias("actual_qty"),
         demand.total_qty(month.prior).alias("last_qty"),
         demand.calendar_month_average(recent).alias("baseline_qty"),
@@ -84,13 +86,9 @@ def _case(month: Period, settings: Settings) -> Column:
         lines[-1].alias("last_lines"),
         (sum(lines) / months_on_sale).alias("usual_lines"),
     )
-
-
-def _with_levels(cases: DataFrame) -> DataFrame:
-    """Add the pair's level weighted by its chance of an empty month, by a recent lapse, and by its sku's trend."""
-    trend = (F.sum("last_lines") + TREND_SMOOTHING) / (F.round(F.sum("usual_lines"), 2) + TREND_SMOOTHING)
+    trend = (F.sum("last_lines") + TREND_SMOOTHING) / (stable_sum(F.col("usual_lines")) + TREND_SMOOTHING)
     level = F.col("level")
-    return with_group_totals(cases, ["month", "sku_key"], trend.alias("trend"), spread_by=["distributor_key"]).withColumns(
+    return with_group_totals(cases, ["sku_key"], trend.alias("trend"), spread_by=["distributor_key"]).withColumns(
         {
             "sparse_level": level * F.exp(-F.col("usual_lines")),
             "lapsed_level": F.when(F.col("last_lines") == 0, level).otherwise(0.0),

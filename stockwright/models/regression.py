@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.sources.scratch import staged
 
-RIDGE = 1e-4
+# Features that are constant or repeat others to this precision share a coefficient instead of failing the fit.
+RANK_TOLERANCE = 1e-12
 # Coefficients are rounded so that predictions do not vary with the order in which tasks finish.
 COEFFICIENT_DIGITS = 6
 
@@ -45,20 +45,29 @@ class Holdout:
 def fit_median(rows: DataFrame, features: Sequence[str], label: str, start: LinearModel, passes: int) -> LinearModel:
     """A linear model with a small absolute error, refined from `start`; `start` itself without any rows.
 
-    This is iteratively reweighted least squares (Schlossmacher, 1973). Each pass is one distributed
-    aggregation, which weights a row by the inverse of its last error, so outliers pull little.
+    This is iteratively reweighted least squares (Schlossmacher, 1973): each pass weights a row by
+    the inverse of its last error, so outliers pull little. A pass is one aggregation of the normal
+    equations, whose size depends only on the number of features.
     """
-    if rows.isEmpty():
-        return start
-    model = start
-    solver = LinearRegression(solver="normal", regParam=RIDGE, labelCol=label, weightCol="weight")
-    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features))).alias("features")
-    for _ in range(passes):
-        weight = 1 / F.greatest(F.abs(F.col(label) - model.prediction()), F.lit(1.0))
-        fitted = solver.fit(rows.select(vector, label, weight.alias("weight")))
-        intercept, *values = (round(float(v), COEFFICIENT_DIGITS) for v in (fitted.intercept, *fitted.coefficients))
-        model = LinearModel(intercept, dict(zip(features, values)))
-    return model
+    terms = [F.lit(1.0), *map(F.col, features), F.col(label)]
+    upper = np.triu_indices(len(terms))
+    moments = [F.avg(F.col("_weight") * terms[i] * terms[j]) for i, j in zip(*upper)]
+    rows = rows.select(*(F.col(name).cast("double") for name in (*features, label))).persist()
+    try:
+        model = start
+        for _ in range(passes):
+            weight = 1 / F.greatest(F.abs(F.col(label) - model.prediction()), F.lit(1.0))
+            values = rows.withColumn("_weight", weight).agg(*moments).first()
+            if values[0] is None:
+                break
+            matrix = np.zeros((len(terms), len(terms)))
+            matrix[upper] = matrix.T[upper] = values
+            solution = np.linalg.lstsq(matrix[:-1, :-1], matrix[:-1, -1], rcond=RANK_TOLERANCE)[0]
+            intercept, *coefficients = solution.round(COEFFICIENT_DIGITS).tolist()
+            model = LinearModel(intercept, dict(zip(features, coefficients)))
+        return model
+    finally:
+        rows.unpersist()
 
 
 def score(rows: DataFrame, actual: str, predicted: str, baseline: Column) -> Holdout:

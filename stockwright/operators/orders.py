@@ -25,7 +25,8 @@ FEED_LABELS = (
     "in_transit_from_lm_tracking_all",
 )
 # The ending that a customer's order number gets when the order is entered anew.
-REENTRY_SUFFIX = r"_RES[0-9]?\z"
+REENTRY_MARK = "_RES"
+REENTRY_SUFFIX = REENTRY_MARK + r"[0-9]?\z"
 
 
 def effective_qty() -> Column:
@@ -36,7 +37,8 @@ def effective_qty() -> Column:
 
 def po_root() -> Column:
     """The customer's original order number."""
-    return F.regexp_replace("customer_order_no", REENTRY_SUFFIX, "")
+    number = F.col("customer_order_no")
+    return F.when(number.contains(REENTRY_MARK), F.regexp_replace(number, REENTRY_SUFFIX, "")).otherwise(number)
 
 
 def buyer_key() -> Column:

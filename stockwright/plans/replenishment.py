@@ -119,7 +119,7 @@ def _positions(
     pairs: DataFrame, tables: Tables, sales: DataFrame, transit: DataFrame, dates: DataFrame, settings: Settings
 ) -> DataFrame:
     """The `pairs` with their demand, stock, supply status, standard and target."""
-    held = stock.positions_with_orders(tables["stock_counts"], transit, settings)
+    held = stock.positions_with_orders(tables["stock_counts"], transit, settings).dropna(subset=["distributor", "sku"])
     rows = stock.with_each_opening_stock(stock.with_each_position(pairs.join(sales, PAIR, "left"), held), held)
     rows = stock.rolled_forward(rows, tables["sell_through"], dates, settings)
     rows = supply.with_each_status(rows, tables["supply_status"], settings)

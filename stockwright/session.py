@@ -13,6 +13,13 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever every partition of one side proves to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep sketches in a hash table for a catalogue's worth of groups; by default, rows are sorted from 128 on.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # One plan generates hundreds of classes, and streams and merges repeat theirs: compile each once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Spark renders the plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
