@@ -47,10 +47,11 @@ def _run_job(options: argparse.Namespace) -> None:
     if stores_itself and not options.output:
         raise ValueError(f"{options.job} keeps a stored table, so it needs --output")
     pace = Pace(options.every, options.files_per_batch, options.buckets)
-    extras = {"output": options.output, "buckets": options.buckets, "pace": pace}
+    offered = {"output": options.output, "buckets": options.buckets, "pace": pace}
+    extras = {name: value for name, value in offered.items() if name in accepted}
     location = Catalog(options.database) if options.database else options.input
 
-    result = job(build_session(options.master), location, settings, **{k: v for k, v in extras.items() if k in accepted})
+    result = job(build_session(options.master), location, settings, **extras)
     if options.output and not stores_itself:
         result.write.save(options.output, options.format, header=True)
     else:

@@ -1,4 +1,4 @@
-"""Arithmetic with explicit null handling.
+"""Null handling, and arithmetic that is explicit about it.
 
 Spark's `greatest` and `least` skip nulls, which would turn an unknown price or target into a
 number. The versions here keep an unknown value unknown.
@@ -16,8 +16,14 @@ Total = Callable[[Column], Column]
 FRACTION_STEPS = float(2**30)
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter is pushed down to the scan."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
 def zero_if_null(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))
+    """`value`, or 0 where it is null."""
+    return F.expr(f"coalesce(`{value}`, 0)") if isinstance(value, str) else F.coalesce(value, F.lit(0))
 
 
 def sum_or_zero(value: Column | str) -> Column:

@@ -19,7 +19,8 @@ DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
-def _stripped_sql(name: str) -> str:
+def stripped_sql(name: str) -> str:
+    """SQL for the column without outer white space."""
     # Trimming by a character set costs more than the rest of a scan. Text whose first and last
     # bytes are visible ASCII cannot be padded, and nearly all text is like that.
     text = f"`{name}`"
@@ -27,39 +28,55 @@ def _stripped_sql(name: str) -> str:
     return f"if({unpadded}, {text}, btrim({text}, '{WHITE_SPACE}'))"
 
 
+def _key(name: str, text_sql: str) -> Column:
+    # Spark tests every join key for null at the scan. With the null case spelt out, that test
+    # reduces to one on the stored column, and the key is computed once per row instead of twice.
+    return F.expr(f"if(`{name}` IS NULL, NULL, coalesce({text_sql}, ''))")
+
+
+def upper_cased(name: str) -> Column:
+    """The column in upper case, as a key."""
+    return _key(name, f"upper(`{name}`)")
+
+
 def folded(name: str) -> Column:
-    """The column upper-cased and without outer white space: the form in which keys are matched."""
-    # With the null case spelt out, the null test that Spark infers for a join key reduces to one
-    # on the stored column. It reaches the scan, and the text is folded once instead of twice.
-    return F.expr(f"if(`{name}` IS NULL, NULL, coalesce(upper({_stripped_sql(name)}), ''))")
+    """The column in upper case and without outer white space: the form in which most keys are matched."""
+    return _key(name, f"upper({stripped_sql(name)})")
 
 
-def is_padded(name: str) -> Column:
-    """Whether the column begins or ends with white space."""
-    return F.expr(f"`{name}` <> {_stripped_sql(name)}")
+def date_sql(name: str) -> str:
+    """SQL for `parsed_date`."""
+    return f"if(`{name}` RLIKE r'{DATE_PATTERN}', try_cast(`{name}` AS DATE), NULL)"
 
 
 def parsed_date(name: str) -> Column:
     """Year-month-day text, with or without zero padding, as a date; null unless it is a real day."""
-    text = F.col(name)
-    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
+    return F.expr(date_sql(name))
+
+
+def number_sql(name: str) -> str:
+    """SQL for `parsed_number`."""
+    number = f"try_cast(`{name}` AS DOUBLE)"
+    return f"if(`{name}` RLIKE r'{NUMBER_PATTERN}' AND abs({number}) < double('inf'), {number}, NULL)"
 
 
 def parsed_number(name: str) -> Column:
     """Text as a double; null unless it is a finite decimal number ('1,5' and 'NaN' are not)."""
-    text = F.col(name)
-    number = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)
+    return F.expr(number_sql(name))
 
 
 def contains_any(text: Column, parts: Iterable[str]) -> Column:
     """Whether any of `parts` occurs in `text`, taken literally."""
-    return reduce(or_, (text.contains(part) for part in parts), F.lit(False))
+    tests = [F.contains(text, F.lit(part)) for part in parts]
+    return reduce(or_, tests) if tests else F.lit(False)
 
 
-def replaced(text: Column, replacements: Mapping[str, str]) -> Column:
-    """Swap whole values by `replacements` and keep all others."""
+def replaced(text: Column, replacements: Mapping[str, str], where: Column | None = None) -> Column:
+    """Swap whole values by `replacements`, in all rows or in those `where` a condition holds."""
     if not replacements:
         return text
-    lookup = F.create_map(*(F.lit(value) for pair in replacements.items() for value in pair))
-    return F.coalesce(F.try_element_at(lookup, text), text)
+    swapped = F.try_element_at(F.create_map(*(F.lit(value) for pair in replacements.items() for value in pair)), text)
+    if where is not None:
+        swapped = F.when(where, swapped)
+    # The null case is spelt out for the same reason as in `_key`.
+    return F.when(text.isNotNull(), F.coalesce(swapped, text, F.lit("")))

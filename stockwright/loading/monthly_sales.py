@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import month_of, utc_day
-from stockwright.functions.numbers import sum_or_zero
+from stockwright.functions.numbers import present, sum_or_zero
 from stockwright.operators.joins import PAIR, pair_keys
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.scratch import scratch_folder, staged
@@ -43,7 +43,7 @@ def apply_new_loads(sell_through: DataFrame, table: StoredTable) -> list[date]:
     its latest `loaded_at`, so a load that is still growing is continued from there. This relies on
     new lines being stamped later than those already merged.
     """
-    lines = sell_through.dropna(subset=["distributor_name", "product_id", "calendar_date"])
+    lines = sell_through.where(present("distributor_name", "product_id", "calendar_date"))
     if table.marks:
         lines = lines.where(F.col("loaded_at") > F.timestamp_micros(F.lit(max(table.marks.values()))))
     entries = lines.select(
@@ -56,7 +56,9 @@ def apply_new_loads(sell_through: DataFrame, table: StoredTable) -> list[date]:
     )
     # One scan sums up all pending loads; each merge then reads only its own.
     pending = staged(_totals(entries, "load"), "sales-loads", partition_by=("load",))
-    loads = pending.groupBy("load").agg(F.max(F.unix_micros("last_loaded_at")), F.collect_set(F.expr(BY_SALES_MONTH.label)))
+    loads = pending.groupBy("load").agg(
+        F.max(F.unix_micros("last_loaded_at")), F.collect_set(F.expr(BY_SALES_MONTH.label))
+    )
 
     merged = []
     for load, loaded_through, months in sorted(loads.collect()):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import DAYS_PER_WEEK, utc_day
-from stockwright.functions.numbers import at_least_zero, zero_if_null
+from stockwright.functions.numbers import at_least_zero, present, zero_if_null
 from stockwright.models.regression import Holdout, LinearModel, fit_median, score
 from stockwright.operators import masters, orders
 from stockwright.operators.joins import salted_join
@@ -32,7 +32,8 @@ def delivery_time_model(spark: SparkSession, location: Location, settings: Setti
     The error on the received ones is logged; `predict_deliveries` returns it, and takes any cut-off.
     """
     tables = read_tables(spark, location, "po_tracking_all", "distributors")
-    holdout = predict_deliveries(tables["po_tracking_all"], tables["distributors"], settings.run_month.prior.first, settings)
+    cutoff = settings.run_month.prior.first
+    holdout = predict_deliveries(tables["po_tracking_all"], tables["distributors"], cutoff, settings)
     log.info("delivery times: %s", holdout)
     return holdout.predictions
 
@@ -69,7 +70,7 @@ def predict_deliveries(lines: DataFrame, distributors: DataFrame, cutoff: date,
 def _orders_with_lead_time(lines: DataFrame, distributors: DataFrame, settings: Settings) -> DataFrame:
     placed = (
         lines.where(orders.is_purchase(settings))
-        .dropna(subset=["order_no", "distributor_name", "order_date"])
+        .where(present("order_no", "distributor_name", "order_date"))
         .groupBy("order_no", orders.buyer_key())
         .agg(
             F.min("order_date").alias("ordered_on"),

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.numbers import at_least_zero, stable_sum
+from stockwright.functions.numbers import at_least_zero, present, stable_sum
 from stockwright.models.regression import Holdout, LinearModel, fit_median, score
 from stockwright.operators import demand
 from stockwright.operators.joins import PAIR, pair_keys, with_group_totals
@@ -18,7 +18,16 @@ from stockwright.sources.warehouse import Location, read_tables
 
 log = logging.getLogger(__name__)
 
-FEATURES = ["last_qty", "baseline_qty", "level", "last_lines", "usual_lines", "sparse_level", "lapsed_level", "trend_level"]
+FEATURES = [
+    "last_qty",
+    "baseline_qty",
+    "level",
+    "last_lines",
+    "usual_lines",
+    "sparse_level",
+    "lapsed_level",
+    "trend_level",
+]
 FITTING_PASSES = 4
 # Sales lines added to both sides of a sku's trend, so that a sku with few lines has a trend near 1.
 TREND_SMOOTHING = 3
@@ -43,16 +52,12 @@ def forecast_month(sell_through: DataFrame, month: Period, settings: Settings) -
     """
     fitted_month = month.prior
     span = Period(fitted_month.months_before(2 * settings.demand_months).first, month.last)
-    sold = F.col("quantity") > 0
+    lines = [f"count_if(quantity > 0 AND {m.holds_sql('calendar_date')}) AS {_lines_column(m)}" for m in span.months]
     pairs = (
-        sell_through.dropna(subset=["distributor_name", "product_id"])
+        sell_through.where(present("distributor_name", "product_id"))
         .where(span.holds("calendar_date"))
         .groupBy(*pair_keys("distributor_name", "product_id"))
-        .agg(
-            F.min("calendar_date").alias("first_day"),
-            *demand.month_sums(span, "calendar_date"),
-            *(F.count_if(sold & each.holds("calendar_date")).alias(_lines_column(each)) for each in span.months),
-        )
+        .agg(F.min("calendar_date").alias("first_day"), *demand.month_sums(span, "calendar_date"), *map(F.expr, lines))
     )
     pairs = staged(pairs, "pair-months")
     training = _cases(pairs, fitted_month, settings)

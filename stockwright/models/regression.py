@@ -39,7 +39,8 @@ class Holdout:
     def __str__(self) -> str:
         if not self.scored_rows:
             return "no outcome is known yet"
-        return f"mean absolute error {self.model_error:.3f}, baseline {self.baseline_error:.3f}, on {self.scored_rows} rows"
+        errors = f"{self.model_error:.3f} against {self.baseline_error:.3f} for the baseline"
+        return f"mean absolute error {errors}, on {self.scored_rows} held-out rows"
 
 
 def fit_median(rows: DataFrame, features: Sequence[str], label: str, start: LinearModel, passes: int) -> LinearModel:

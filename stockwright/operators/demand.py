@@ -10,18 +10,16 @@ name and sku only upper-cased, and the brand as the distributor spelt it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from math import lcm
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import month_of
-from stockwright.functions.numbers import Total, zero_if_null
+from stockwright.functions.numbers import Total, present, zero_if_null
 from stockwright.functions.reorder import RULES, weekly_rate
-from stockwright.functions.text import folded, replaced
-from stockwright.operators.joins import PAIR, with_pair_totals
+from stockwright.functions.text import replaced, upper_cased
+from stockwright.operators.joins import PAIR, pair_keys, with_pair_totals
 from stockwright.periods import Period
 from stockwright.settings import Settings
 
@@ -35,16 +33,17 @@ def month_column(month: Period) -> str:
 
 def month_sums(period: Period, day: str) -> list[Column]:
     """Aggregates: the month columns of `period`, from lines dated by the column `day`."""
-    return [F.sum(F.when(month.holds(day), F.col("quantity"))).alias(month_column(month)) for month in period.months]
+    return [F.expr(f"sum(if({m.holds_sql(day)}, quantity, NULL)) AS {month_column(m)}") for m in period.months]
 
 
 def total_qty(period: Period) -> Column:
-    return reduce(add, (zero_if_null(month_column(month)) for month in period.months))
+    """The net quantity of all months; 0 if none has one."""
+    return F.expr(" + ".join(f"coalesce({month_column(month)}, 0)" for month in period.months))
 
 
 def active_months(period: Period) -> Column:
     """How many months have net sales other than 0."""
-    return reduce(add, ((zero_if_null(month_column(month)) != 0).cast("int") for month in period.months))
+    return F.expr(" + ".join(f"if({month_column(month)} <> 0, 1, 0)" for month in period.months))
 
 
 def active_month_average(period: Period) -> Column:
@@ -70,10 +69,11 @@ def peak_month_qty(period: Period) -> Column:
 
 def pair_months(sell_through: DataFrame, period: Period, successors: Mapping[str, str] | None = None) -> DataFrame:
     """One row per pair with lines in `period`, with its month columns."""
-    name = replaced(folded("distributor_name"), successors or {})
     return (
         sell_through.where(period.holds("calendar_date"))
-        .groupBy(name.alias("distributor_key"), folded("product_id").alias("sku_key"))
+        .select(*pair_keys("distributor_name", "product_id"), "calendar_date", "quantity")
+        .withColumn("distributor_key", replaced(F.col("distributor_key"), successors or {}))
+        .groupBy(*PAIR)
         .agg(*month_sums(period, "calendar_date"))
     )
 
@@ -113,19 +113,17 @@ def group_lines(
 ) -> DataFrame:
     """The lines of `period` as sales group, `sales_month` and `quantity`.
 
-    Lines of a retired distributor go to its successor: all of them, or those within `succession`.
+    Lines of a retired distributor go to its successor: all of them, or those of the months in `succession`.
     """
-    name = F.upper("distributor_name")
-    credited = replaced(name, successors or {})
-    if succession:
-        credited = F.when(succession.holds("calendar_date"), credited).otherwise(name)
-    return sell_through.where(period.holds("calendar_date")).select(
-        credited.alias("distributor_name"),
-        F.upper("product_id").alias("item_id"),
+    lines = sell_through.where(period.holds("calendar_date")).select(
+        upper_cased("distributor_name").alias("distributor_name"),
+        upper_cased("product_id").alias("item_id"),
         "brand",
         month_of("calendar_date").alias("sales_month"),
         "quantity",
     )
+    credited = succession.holds("sales_month") if succession else None
+    return lines.withColumn("distributor_name", replaced(F.col("distributor_name"), successors or {}, credited))
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
@@ -140,9 +138,8 @@ def group_months(lines: DataFrame, period: Period, keys: Sequence[str] = SALES_G
     name, sku or brand to the same business across periods, so such a group has a row for each.
     """
     recent = period.holds("sales_month")
-    identified = F.col("distributor_name").isNotNull() & F.col("item_id").isNotNull() & F.col("brand").isNotNull()
     return (
-        lines.groupBy(*keys, (identified | recent).alias("_period"))
+        lines.groupBy(*keys, (present(*SALES_GROUP) | recent).alias("_period"))
         .agg(F.bool_or(recent).alias("is_recent"), *month_sums(period.with_prior, "sales_month"))
         .drop("_period")
     )

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key owns a large part of the rows.
+"""Joins and group totals that hold up when one key owns a large part of the rows.
 
 No join forces a broadcast. Spark broadcasts a side whose measured size is under its threshold and
 shuffles otherwise, and the helpers here keep the shuffled form balanced.
@@ -6,15 +6,15 @@ shuffles otherwise, and the helpers here keep the shuffled form balanced.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.numbers import zero_if_null
 from stockwright.functions.text import folded
 
 PAIR = ["distributor_key", "sku_key"]
+# A power of two. Unlike a remainder, a bit mask cannot be null, so Spark adds no filter that computes it again.
 SALTS = 8
 
 
@@ -28,27 +28,32 @@ def with_pair_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
 
     All such joins use the same keys, so a chain of them shuffles `rows` only once.
     """
-    defaults = {name: zero_if_null(name) for name in totals.columns if name not in PAIR}
-    return rows.join(totals, PAIR, "left").withColumns(defaults)
+    return rows.join(totals, PAIR, "left").fillna(0, [name for name in totals.columns if name not in PAIR])
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on the columns `on`, with null matching null."""
-    other = other.withColumnsRenamed({key: f"_other_{key}" for key in on})
-    condition = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in on]
-    return rows.join(other, condition, how).drop(*(f"_other_{key}" for key in on))
+    return _join_by(rows, other, {key: f"{key} <=> _other_{key}" for key in on}, how)
 
 
-def join_within(rows: DataFrame, other: DataFrame, on: Sequence[str], also: Sequence[str], how: str = "left") -> DataFrame:
+def join_within(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], also: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join on the columns `on` and `also`, partitioned by `on` alone.
 
     A chain of joins that share `on` then shuffles `rows` once. Spark would make a join key of any
     equality, so those on `also` are written as ranges. `other` should have few rows per `on`.
     """
-    renamed = {key: f"_other_{key}" for key in (*on, *also)}
-    keys = [F.col(key) == F.col(renamed[key]) for key in on]
-    ranges = [F.col(key).between(F.col(renamed[key]), F.col(renamed[key])) for key in also]
-    return rows.join(other.withColumnsRenamed(renamed), keys + ranges, how).drop(*renamed.values())
+    keys = {key: f"{key} = _other_{key}" for key in on}
+    ranges = {key: f"{key} BETWEEN _other_{key} AND _other_{key}" for key in also}
+    return _join_by(rows, other, keys | ranges, how)
+
+
+def _join_by(rows: DataFrame, other: DataFrame, conditions: Mapping[str, str], how: str) -> DataFrame:
+    """Join by one SQL condition per shared column, which calls the other side's column `_other_<name>`."""
+    renamed = {key: f"_other_{key}" for key in conditions}
+    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions.values())), how)
+    return joined.drop(*renamed.values())
 
 
 def salted_join(
@@ -67,14 +72,31 @@ def salted_join(
     that is still too large, such as a mass of identical rows, is split further at run time. The
     salt depends on the row alone, so a retried task sends each row to the same place.
     """
-    rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rows = rows.withColumn("_salt", F.expr(f"hash({', '.join(spread_by)}) & {SALTS - 1}"))
+    lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     keys = [*on, "_salt"]
     return (null_safe_join(rows, lookup, keys, how) if null_safe else rows.join(lookup, keys, how)).drop("_salt")
 
 
-def with_group_totals(
-    rows: DataFrame, group: Sequence[str], *totals: Column, spread_by: Sequence[str]
-) -> DataFrame:
+def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column, spread_by: Sequence[str]) -> DataFrame:
     """Add aggregates over each row's `group`, as a window would, without one task holding a whole group."""
     return salted_join(rows, rows.groupBy(*group).agg(*totals), group, "left", spread_by=spread_by, null_safe=True)
+
+
+def with_running_total(rows: DataFrame, group: Sequence[str], key: str, value: str) -> DataFrame:
+    """Add the `running_total` and the `group_total` of `value`, with a group's rows in the order of MD5(`key`).
+
+    The first two digits of the hash cut a group into 256 slices. Each is summed on its own and then
+    offset by the totals of the slices before it. `key` must be unique within a group.
+    """
+    rows = rows.withColumn("_slice", F.substring(F.md5(key), 1, 2))
+    slices, size = Window.partitionBy(*group), F.col("_size")
+    offsets = (
+        rows.groupBy(*group, "_slice")
+        .agg(F.sum(value).alias("_size"))
+        .withColumn("_before", F.sum(size).over(slices.orderBy("_slice")) - size)
+        .withColumn("group_total", F.sum(size).over(slices))
+    )
+    within = F.sum(value).over(Window.partitionBy(*group, "_slice").orderBy(F.md5(key), key))
+    joined = null_safe_join(rows, offsets, [*group, "_slice"], "left")
+    return joined.withColumn("running_total", F.col("_before") + within).drop("_slice", "_size", "_before")

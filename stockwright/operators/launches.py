@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import at_least_zero, nearest_whole, zero_if_null
-from stockwright.operators.joins import salted_join, with_group_totals
+from stockwright.operators.joins import salted_join, with_group_totals, with_running_total
 from stockwright.operators.masters import carries, with_distributor_facts
 from stockwright.periods import Period
 from stockwright.settings import Settings
@@ -56,6 +56,23 @@ def base_quotas(members: DataFrame, allocations: DataFrame) -> DataFrame:
     return quotas.withColumn("base_qty", nearest_whole(F.col("allocation") * F.col("share")))
 
 
+def whole_piece_quotas(members: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Like `base_quotas`, with a `quota_qty` that adds up to the allocation exactly.
+
+    The members of a region are lined up, and it is the boundaries between their parts that are
+    rounded. Each quota is then within one piece of the exact share. Weights must not be negative.
+    """
+    lined_up = with_running_total(members, ["region"], "distributor_code", "weight")
+    quotas = salted_join(lined_up, allocations, ["region"], "inner", spread_by=["distributor_code"])
+
+    def pieces(weight: Column) -> Column:
+        return F.col("allocation") * F.try_divide(weight, F.col("group_total"))
+
+    own, through = F.col("weight"), F.col("running_total")
+    quota = nearest_whole(pieces(through)) - nearest_whole(pieces(through - own))
+    return quotas.withColumns({"exact_qty": pieces(own), "quota_qty": quota})
+
+
 def counts_against_quota(settings: Settings) -> Column:
     """Whether an order line uses up quota. Orders of launch skus placed before the launch do not."""
     return ~F.col("sku").isin(*settings.launch_skus) | (F.col("order_date") >= settings.launch_date)
@@ -99,9 +116,12 @@ def with_simple_remainders(quotas: DataFrame, lines: DataFrame, apart: Sequence[
     Lines that differ in the columns `apart` are summed separately, and each sum gives a row.
     """
     by_region = lines.groupBy(*REGION_SKU, *apart).agg(F.sum("order_qty").alias("_region_ordered")).drop(*apart)
-    quotas = salted_join(with_ordered_qty(quotas, lines, apart), by_region, REGION_SKU, "left", spread_by=["distributor"])
     region_left = at_least_zero(F.col("allocation") - zero_if_null("_region_ordered"))
-    return quotas.withColumns({"remaining_qty": quota_left(), "region_remaining_qty": region_left}).drop("_region_ordered")
+    return (
+        salted_join(with_ordered_qty(quotas, lines, apart), by_region, REGION_SKU, "left", spread_by=["distributor"])
+        .withColumns({"remaining_qty": quota_left(), "region_remaining_qty": region_left})
+        .drop("_region_ordered")
+    )
 
 
 def rationed_qty(quota: Column, regular: Column) -> Column:

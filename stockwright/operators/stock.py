@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions.numbers import sum_or_zero
-from stockwright.functions.text import folded, parsed_date
+from stockwright.functions.numbers import present, sum_or_zero
+from stockwright.functions.text import folded, parsed_date, upper_cased
 from stockwright.operators.joins import PAIR, join_within, pair_keys, salted_join, with_pair_totals
 from stockwright.operators.masters import with_distributor_facts
 from stockwright.settings import Settings
@@ -53,7 +53,8 @@ def daily_sales_since_count(sell_through: DataFrame, dates: DataFrame, settings:
         .groupBy(*pair_keys("distributor_name", "product_id"), "calendar_date")
         .agg(F.sum("quantity").alias("sold_qty"))
     )
-    return salted_join(daily, dates, ["distributor_key"], "inner", spread_by=["sku_key"]).where(day > F.col("stock_date"))
+    dated = salted_join(daily, dates, ["distributor_key"], "inner", spread_by=["sku_key"])
+    return dated.where(day > F.col("stock_date"))
 
 
 def lead_sales_since_count(sell_through: DataFrame, dates: DataFrame, settings: Settings) -> DataFrame:
@@ -62,9 +63,9 @@ def lead_sales_since_count(sell_through: DataFrame, dates: DataFrame, settings:
     return daily.groupBy(*PAIR).agg(F.max("stock_date").alias("stock_date"), F.sum("sold_qty").alias("sold_qty"))
 
 
-def rolled_forward(rows: DataFrame, sell_through: DataFrame, dates: DataFrame, settings: Settings) -> DataFrame:
-    """Add `sold_since_qty` and `current_qty`, what is left of `counted_qty` on the run date."""
-    sold = lead_sales_since_count(sell_through, dates, settings).select(*PAIR, F.col("sold_qty").alias("sold_since_qty"))
+def rolled_forward(rows: DataFrame, sold_since: DataFrame) -> DataFrame:
+    """Add `sold_since_qty`, and `current_qty`: what those sales leave of `counted_qty`."""
+    sold = sold_since.select(*PAIR, F.col("sold_qty").alias("sold_since_qty"))
     return with_pair_totals(rows, sold).withColumn("current_qty", F.col("counted_qty") - F.col("sold_since_qty"))
 
 
@@ -87,9 +88,10 @@ def positions_with_orders(stock_counts: DataFrame, transit: DataFrame, settings:
     `transit` has the lines' `distributor_key`, `sku` and `in_transit_qty`.
     """
     none = F.lit(0)
-    on_hand = stock_counts.where(F.col("tagging") == settings.on_hand_tag).select("distributor", "prod_id", "stock", none)
+    on_hand = stock_counts.where(F.col("tagging") == settings.on_hand_tag)
     return (
-        on_hand.union(transit.select("distributor_key", "sku", none, "in_transit_qty"))
+        on_hand.select("distributor", "prod_id", "stock", none)
+        .union(transit.select("distributor_key", "sku", none, "in_transit_qty"))
         .toDF("distributor", "sku", "on_hand_qty", "in_transit_qty")
         .groupBy("distributor", "sku")
         .agg(F.sum("on_hand_qty").alias("on_hand_qty"), F.sum("in_transit_qty").alias("in_transit_qty"))
@@ -97,14 +99,19 @@ def positions_with_orders(stock_counts: DataFrame, transit: DataFrame, settings:
     )
 
 
+def keyed_by_pair(positions: DataFrame) -> DataFrame:
+    """The positions that name a distributor and a sku, with the folded keys by which the plans look them up."""
+    return positions.where(present("distributor", "sku")).select("*", *pair_keys("distributor", "sku"))
+
+
 def with_each_position(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """One row per stock position spelt like the masters but for case.
 
     Adds `counted_qty`, `in_transit_qty` and `total_stock`, which are 0 without such a position.
     """
-    spelling = [F.upper("distributor").alias("_name"), F.upper("sku").alias("_sku")]
+    spelling = [upper_cased("distributor").alias("_name"), upper_cased("sku").alias("_sku")]
     quantities = [F.col("on_hand_qty").alias("counted_qty"), "in_transit_qty", "total_stock"]
-    held = positions.select(*pair_keys("distributor", "sku"), *spelling, *quantities)
+    held = positions.select(*PAIR, *spelling, *quantities)
     matched = join_within(rows.select("*", *spelling), held, PAIR, also=["_name", "_sku"]).drop("_name", "_sku")
     return matched.fillna(0, ["counted_qty", "in_transit_qty", "total_stock"])
 
@@ -114,5 +121,5 @@ def with_each_opening_stock(rows: DataFrame, positions: DataFrame) -> DataFrame:
 
     This is the stock as counted, from which the plans project forward to the end of the month.
     """
-    opening = positions.select(*pair_keys("distributor", "sku"), F.col("total_stock").alias("opening_stock"))
+    opening = positions.select(*PAIR, F.col("total_stock").alias("opening_stock"))
     return with_pair_totals(rows, opening)

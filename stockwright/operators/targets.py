@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import Total, at_least_zero, smaller, stable_sum, zero_if_null
-from stockwright.functions.text import folded, parsed_date
+from stockwright.functions.text import date_sql, folded
 from stockwright.operators.demand import total_weekly_rate
 from stockwright.operators.masters import with_distributor_facts
 from stockwright.settings import Settings
@@ -14,7 +14,7 @@ from stockwright.settings import Settings
 
 def month_targets(targets: DataFrame, settings: Settings) -> DataFrame:
     """The sell-in entries of the target month, as `distributor_key` and one target column per brand."""
-    in_month = settings.target_month.holds(parsed_date("calendar_date"))
+    in_month = settings.target_month.holds(date_sql("calendar_date"))
     entries = targets.where((F.upper("type_subject") == settings.target_type) & in_month)
     return entries.select(folded("distributor").alias("distributor_key"), *settings.target_columns.values())
 

@@ -53,6 +53,10 @@ class Period:
         """This period and its prior one together."""
         return Period(self.prior.first, self.last)
 
-    def holds(self, day: Column | str) -> Column:
+    def holds_sql(self, day: str) -> str:
+        """SQL for whether the date column `day` lies in the period."""
+        return f"({day} >= DATE '{self.first}' AND {day} <= DATE '{self.last}')"
+
+    def holds(self, day: str) -> Column:
         """Whether the date column `day` lies in the period."""
-        return (F.col(day) if isinstance(day, str) else day).between(self.first, self.last)
+        return F.expr(self.holds_sql(day))

@@ -10,19 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.dates import month_of
-from stockwright.functions.numbers import sum_or_zero
-from stockwright.functions.text import folded, parsed_date, replaced
-from stockwright.operators import supply
-from stockwright.operators.joins import salted_join
+from stockwright.operators.cleaning import consolidated
 from stockwright.plans.layout import ROW_ORDER
 from stockwright.plans.replenishment import PLAN_TABLES, plan_rows
 from stockwright.settings import DEFAULTS, Settings
-from stockwright.sources.schemas import SCHEMAS
-from stockwright.sources.warehouse import Location, Tables, read_tables
+from stockwright.sources.warehouse import Location, read_tables
 
+CODE_AND_BRAND = ["distributor_code", "brand"]
 
-def consolidated_replenishment_plan(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
+
+def consolidated_replenishment_plan(
+    spark: SparkSession, location: Location, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The 49-column plan with exactly one row per distributor code and sku, so that its columns can be summed."""
     tables = consolidated(read_tables(spark, location, *PLAN_TABLES), settings)
     return plan_rows(tables, settings).orderBy(*ROW_ORDER)
@@ -34,58 +33,12 @@ def plan_consolidation_impact(spark: SparkSession, location: Location, settings:
     The largest `overstated_value` shows where cleaning up the sources pays most.
     """
     tables = read_tables(spark, location, *PLAN_TABLES)
-
-    def summary(sources: Tables, name: str) -> DataFrame:
-        rows = plan_rows(sources, settings).groupBy("distributor_code", F.upper("brand").alias("brand"))
-        return rows.agg(F.count("*").alias(f"{name}_rows"), sum_or_zero("buffer_plan_by_lm_val_adj").alias(f"{name}_value"))
-
-    both = summary(tables, "regular").join(summary(consolidated(tables, settings), "consolidated"), ["distributor_code", "brand"], "full")
-    return both.fillna(0).withColumn("overstated_value", F.col("regular_value") - F.col("consolidated_value"))
-
-
-def consolidated(tables: Tables, settings: Settings) -> dict[str, DataFrame]:
-    """The plan's sources with folded keys and one lookup entry per key.
-
-    Of several entries, a blocking supply status, the largest standard and the largest target win, and
-    allocations add up. Sales and orders take their brand from the product master. No fact row is dropped.
-    """
-    products = _one_product_per_sku(tables["products"], settings)
-    brands = products.select("sku", "brand")
-    sales = _folded(tables["sell_through"], "distributor_name", "product_id").withColumn("sku", F.col("product_id"))
-    # The plan sums a distributor's orders apart by the region written on them; here they belong together.
-    ordered = _folded(tables["po_tracking_mtd"], "distributor_name", "sku").withColumn("region", F.lit(None).cast("string"))
-    status = F.max(F.struct(supply.is_blocking(settings), supply.STATUS))[supply.STATUS]
-    target_month = month_of(parsed_date("calendar_date")).cast("string")
-    return {
-        "distributors": _folded(tables["distributors"], "distributor", "region"),
-        "products": products,
-        "supply_status": _folded(tables["supply_status"], "sku").groupBy("sku").agg(status.alias(supply.STATUS)),
-        "product_woi": _folded(tables["product_woi"], "sku")
-        .groupBy("sku")
-        .agg(F.min("sku_rank").alias("sku_rank"), F.max("woi_standard").alias("woi_standard")),
-        "targets": _folded(tables["targets"], "distributor", "type_subject")
-        .groupBy("distributor", "type_subject", target_month.alias("calendar_date"))
-        .agg(F.count("*"), *(F.max(name).alias(name) for name in settings.target_columns.values())),
-        "npd_allocation": _folded(tables["npd_allocation"], "region", "sku")
-        .groupBy("region", "sku", month_of("calendar_date").alias("calendar_date"))
-        .agg(F.sum("allocation").alias("allocation")),
-        "sell_through": _with_master_brand(sales, brands),
-        "stock_counts": _folded(tables["stock_counts"], "distributor", "prod_id", "tagging"),
-        "po_in_transit": _folded(tables["po_in_transit"], "sku"),
-        "po_tracking_mtd": _with_master_brand(ordered, brands),
-    }
-
-
-def _one_product_per_sku(products: DataFrame, settings: Settings) -> DataFrame:
-    spellings = {tier.name.upper(): tier.name for tier in settings.tiers}
-    entries = _folded(products, "sku", "brand").withColumn("assortment", replaced(folded("assortment"), spellings))
-    details = F.struct(*(name for name in SCHEMAS["products"] if name != "sku"))
-    return entries.groupBy("sku").agg(F.max(details).alias("details")).select("sku", "details.*")
-
-
-def _with_master_brand(lines: DataFrame, brands: DataFrame) -> DataFrame:
-    return salted_join(lines.drop("brand"), brands, ["sku"], "left", spread_by=["distributor_name"])
+    regular = _brand_summary(plan_rows(tables, settings), "regular")
+    cleaned = _brand_summary(plan_rows(consolidated(tables, settings), settings), "consolidated")
+    both = regular.join(cleaned, CODE_AND_BRAND, "full").fillna(0)
+    return both.withColumn("overstated_value", F.col("regular_value") - F.col("consolidated_value"))
 
 
-def _folded(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.withColumns({name: folded(name) for name in columns})
+def _brand_summary(plan: DataFrame, name: str) -> DataFrame:
+    brands = plan.withColumn("brand", F.upper("brand")).groupBy(*CODE_AND_BRAND)
+    return brands.agg(F.count("*").alias(f"{name}_rows"), F.sum("buffer_plan_by_lm_val_adj").alias(f"{name}_value"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import UTC, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.text import folded, replaced
@@ -54,13 +54,14 @@ def refresh_regions(tables: Tables, plan: StoredTable, settings: Settings) -> No
     The new rows and the time up to which sales are seen are one commit, so a refresh that is
     stopped changes nothing and the next one takes up the same sales.
     """
-    new_sales = tables["sell_through"].where(F.col("loaded_at") > F.timestamp_micros(F.lit(plan.marks["loaded_through"])))
+    new_sales = tables["sell_through"].where(~_is_loaded(plan.marks["loaded_through"]))
     (loaded_through,) = new_sales.agg(F.max(F.unix_micros("loaded_at"))).first()
     if loaded_through is None:
         return
     regions = staged(affected_regions(new_sales, tables["distributors"], settings), "regions")
     partitions = plan.partitions_of(regions)
-    rows = salted_join(plan.read(partitions), regions, ["region"], "anti", spread_by=["distributor_code"], null_safe=True)
+    stored = plan.read(partitions)
+    rows = salted_join(stored, regions, ["region"], "anti", spread_by=["distributor_code"], null_safe=True)
     if partitions:
         rows = rows.unionByName(plan_rows(_as_loaded(tables, loaded_through), settings, regions=regions))
     plan.replace(rows, partitions, {"loaded_through": loaded_through})
@@ -82,6 +83,9 @@ def affected_regions(new_sales: DataFrame, distributors: DataFrame, settings: Se
     return masters.with_namesakes(names, active).select("region").distinct()
 
 
+def _is_loaded(loaded_through: int) -> Column:
+    return F.col("loaded_at") <= F.timestamp_micros(F.lit(loaded_through))
+
+
 def _as_loaded(tables: Tables, loaded_through: int) -> Tables:
-    loaded = F.col("loaded_at") <= F.timestamp_micros(F.lit(loaded_through))
-    return {**tables, "sell_through": tables["sell_through"].where(loaded)}
+    return {**tables, "sell_through": tables["sell_through"].where(_is_loaded(loaded_through))}

@@ -12,12 +12,14 @@ out at the very end. `stockwright.plans.consolidated` plans on cleaned sources i
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions import reorder
 from stockwright.functions.dates import days_until
-from stockwright.functions.numbers import at_least_zero
+from stockwright.functions.numbers import at_least_zero, present
 from stockwright.functions.reorder import RULES
 from stockwright.operators import demand, launches, masters, orders, stock, supply, targets
 from stockwright.operators.joins import PAIR, join_within, pair_keys
@@ -33,13 +35,37 @@ CODE = ["distributor_code"]
 NAME_AND_BRAND = ["distributor", "brand"]
 # What the second pass cannot get from the masters or by cheap arithmetic. Descriptive text joins last.
 STAGED_COLUMNS = [
-    *("region", "distributor", "distributor_code", "brand", "sku", "copies"),
-    *(supply.STATUS, "sku_rank", "standard_weeks", "target_value", "used_stock_date"),
-    *("counted_qty", "sold_since_qty", "current_qty", "in_transit_qty", "total_stock", "expected_use_qty"),
-    *(column for r in RULES for column in (f"monthly_{r}_qty", f"buffer_{r}_value", f"headroom_{r}_value")),
+    "region",
+    "distributor",
+    "distributor_code",
+    "brand",
+    "sku",
+    "copies",
+    supply.STATUS,
+    "sku_rank",
+    "standard_weeks",
+    "target_value",
+    "used_stock_date",
+    "counted_qty",
+    "sold_since_qty",
+    "current_qty",
+    "in_transit_qty",
+    "total_stock",
+    "expected_use_qty",
+    *(f"monthly_{rule}_qty" for rule in RULES),
+    *(f"buffer_{rule}_value" for rule in RULES),
+    *(f"headroom_{rule}_value" for rule in RULES),
 ]
 
 
+class Facts(NamedTuple):
+    """The fact tables, each reduced to a few rows per distributor and sku."""
+
+    sales: DataFrame
+    held: DataFrame
+    sold_since: DataFrame
+
+
 def stock_replenishment_plan(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """The 49-column plan, sorted by region, company, distributor and sku.
 
@@ -52,8 +78,8 @@ def stock_replenishment_plan(spark: SparkSession, location: Location, settings:
 def plan_with_merged_orders(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """The plan with its goods in transit taken from the merged list of open order lines.
 
-    The single in-transit feed drops lines soon after delivery; the merged list keeps them until a
-    stock count includes them, so they are not ordered a second time.
+    A line can be missing from the in-transit feed although no stock count includes it yet. The
+    merged list finds such goods in the other feeds, so that they are not ordered a second time.
     """
     tables = read_tables(spark, location, *SCHEMAS)
     transit = merged_lines(tables, settings).select(orders.buyer_key(), "sku", "in_transit_qty")
@@ -68,31 +94,29 @@ def plan_rows(
     `transit` replaces the in-transit feed with lines of `distributor_key`, `sku` and `in_transit_qty`.
     `regions`, a frame with a `region` column, limits the work and the result to those regions.
     """
-    chosen = distributors = masters.active_distributors(tables["distributors"], settings).dropna(subset="distributor")
-    dates = stock.count_dates(tables["stock_counts"], settings)
-    if transit is None:
-        transit = orders.uncounted_lines(tables["po_in_transit"], dates)
-    sales = _sales_groups(tables["sell_through"], settings)
+    chosen = distributors = masters.active_distributors(tables["distributors"], settings).where(present("distributor"))
+    facts = _facts(tables, transit, settings)
     if regions is not None:
         chosen = masters.in_regions(distributors, regions)
+        # Brand totals run over all codes of a name, whichever region they are in.
         distributors = masters.with_namesakes(chosen, distributors)
-        sales, dates = masters.only_for(sales, chosen), masters.only_for(dates, chosen)
+        facts = Facts(*(masters.only_for(totals, chosen) for totals in facts))
+    needs = _with_needs(_positions(distributors, facts, tables, settings), settings)
+    rows = _with_totals(staged(needs.select(*STAGED_COLUMNS), "plan-needs"), chosen, tables, settings)
+    repeated = _with_orders(rows, settings).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return as_replenishment_plan(repeated)
 
-    distributors = stock.with_stock_date(distributors, tables["stock_counts"], settings)
-    distributors = targets.with_largest_targets(distributors, tables["targets"], settings)
-    products = masters.product_master(tables["products"])
-    pairs = masters.carried_products(distributors, products, settings.brand_codes)
-    needs = _with_needs(_positions(pairs, tables, sales, transit, dates, settings), settings)
-    needs = staged(needs.select(*STAGED_COLUMNS), "plan-needs")
-
-    # Totals and quotas belong to a name. Handed to its codes first, they meet the many rows on a key without skew.
-    totals = masters.for_each_code(chosen, _brand_totals(needs, tables, settings), ["distributor"])
-    quotas = masters.for_each_code(chosen, _quotas(needs, tables, settings), ["region", "distributor"])
-    quotas = quotas.select(*CODE, "sku", "remaining_qty", "region_remaining_qty")
-    rows = join_within(needs.drop("region", "distributor"), totals, CODE, also=["brand"], how="inner")
-    rows = join_within(rows, quotas, CODE, also=["sku"]).join(products.drop("brand"), "sku", "left")
-    rows = _with_orders(supply.with_each_quota_status(rows, tables["supply_status"], settings), settings)
-    return as_replenishment_plan(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
+
+def _facts(tables: Tables, transit: DataFrame | None, settings: Settings) -> Facts:
+    sales, sheets = tables["sell_through"], tables["stock_counts"]
+    dates = stock.count_dates(sheets, settings)
+    if transit is None:
+        transit = orders.uncounted_lines(tables["po_in_transit"], dates)
+    return Facts(
+        sales=_sales_groups(sales, settings),
+        held=stock.keyed_by_pair(stock.positions_with_orders(sheets, transit, settings)),
+        sold_since=stock.lead_sales_since_count(sales, dates, settings),
+    )
 
 
 def _sales_groups(sell_through: DataFrame, settings: Settings) -> DataFrame:
@@ -115,13 +139,13 @@ def _sales_groups(sell_through: DataFrame, settings: Settings) -> DataFrame:
     return groups.withColumn("copies", copies).where(F.col("copies") > 0).drop("is_recent")
 
 
-def _positions(
-    pairs: DataFrame, tables: Tables, sales: DataFrame, transit: DataFrame, dates: DataFrame, settings: Settings
-) -> DataFrame:
-    """The `pairs` with their demand, stock, supply status, standard and target."""
-    held = stock.positions_with_orders(tables["stock_counts"], transit, settings).dropna(subset=["distributor", "sku"])
-    rows = stock.with_each_opening_stock(stock.with_each_position(pairs.join(sales, PAIR, "left"), held), held)
-    rows = stock.rolled_forward(rows, tables["sell_through"], dates, settings)
+def _positions(distributors: DataFrame, facts: Facts, tables: Tables, settings: Settings) -> DataFrame:
+    """The pairs of `distributors` with their demand, stock, supply status, standard and target."""
+    distributors = stock.with_stock_date(distributors, tables["stock_counts"], settings)
+    distributors = targets.with_largest_targets(distributors, tables["targets"], settings)
+    rows = masters.carried_products(distributors, masters.product_master(tables["products"]), settings.brand_codes)
+    rows = stock.with_each_position(rows.join(facts.sales, PAIR, "left"), facts.held)
+    rows = stock.with_each_opening_stock(stock.rolled_forward(rows, facts.sold_since), facts.held)
     rows = supply.with_each_status(rows, tables["supply_status"], settings)
     rows = supply.with_each_standard(rows, tables["product_woi"])
     unsold = {f"monthly_{rule}_qty": 0 for rule in RULES}
@@ -156,6 +180,20 @@ def _with_needs(rows: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _with_totals(needs: DataFrame, distributors: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    """The `needs` of `distributors` with their brand's totals, their quotas and the masters' columns.
+
+    Totals and quotas belong to a name, which any number of codes can share. They are handed to the
+    codes first, and so meet the many rows on a key that has at most one catalogue of them.
+    """
+    totals = masters.for_each_code(distributors, _brand_totals(needs, tables, settings), ["distributor"])
+    quotas = masters.for_each_code(distributors, _quotas(needs, tables, settings), ["region", "distributor"])
+    rows = join_within(needs.drop("region", "distributor"), totals, CODE, also=["brand"], how="inner")
+    rows = join_within(rows, quotas.select(*CODE, "sku", "remaining_qty", "region_remaining_qty"), CODE, also=["sku"])
+    rows = rows.join(masters.product_master(tables["products"]).drop("brand"), "sku", "left")
+    return supply.with_each_quota_status(rows, tables["supply_status"], settings)
+
+
 def _brand_totals(rows: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """What `targets.planned_value` needs to know about each distributor's brand as a whole."""
     sums = [column for rule in RULES for column in targets.brand_totals(rule, settings, _sum_over_copies)]
@@ -171,10 +209,11 @@ def _brand_totals(rows: DataFrame, tables: Tables, settings: Settings) -> DataFr
 
 def _quotas(rows: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """What is left of each distributor's new-product quotas, netted within its region."""
-    lead_rows = rows.where(F.upper("brand").contains(settings.lead_brand)).dropna(subset=["region", "distributor"])
+    lead_rows = rows.where(F.upper("brand").contains(settings.lead_brand)).where(present("region", "distributor"))
     sold = _sum_over_copies(F.rint(F.col("monthly_lm_qty") * settings.demand_months))
     members = lead_rows.groupBy("region", "distributor").agg(sold.alias("weight"))
-    quotas = launches.base_quotas(members, launches.month_allocations(tables["npd_allocation"], settings.allocation_month))
+    allocations = launches.month_allocations(tables["npd_allocation"], settings.allocation_month)
+    quotas = launches.base_quotas(members, allocations)
     lines = tables["po_tracking_mtd"].where(launches.counts_against_quota(settings))
     netted = launches.with_netted_remainders(launches.with_ordered_qty(quotas, lines, apart=["region"]))
     return netted.select("region", "distributor", "sku", "remaining_qty", "region_remaining_qty")

@@ -60,12 +60,13 @@ def suggestion_rows(tables: Tables, settings: Settings) -> DataFrame:
     rows = _base_rows(tables, distributors, monthly, settings)
     rows = tiers.with_sales_rank(rows, crowded=tiers.has_crowded_name(active), tie_breakers=TIE_BREAKERS)
 
-    is_shown, is_lead = F.col("brand_key") == settings.suggestion_brand, F.col("brand_key").contains(settings.lead_brand)
+    is_shown = F.col("brand_key") == settings.suggestion_brand
+    is_lead = F.col("brand_key").contains(settings.lead_brand)
     rows = staged(rows.where(in_scope & (is_shown | is_lead)), "suggestion-ranks")
 
     quotas = _region_quotas(rows.where(is_lead), tables, settings)
     rows = demand.with_weekly_rates(tiers.with_tier(rows.where(is_shown), settings.tiers), settings)
-    rows = stock.with_each_opening_stock(rows, stock.sheet_positions(tables["stock_counts"], settings))
+    rows = stock.with_each_opening_stock(rows, _held(tables, settings))
     rows = rows.join(quotas, ["region", "distributor", "sku"], "left")
     rows = supply.with_each_quota_status(rows, tables["supply_status"], settings)
     return as_order_suggestion(_with_order(rows, settings))
@@ -76,6 +77,10 @@ def _monthly_sales(sell_through: DataFrame, settings: Settings) -> DataFrame:
     return monthly.select("*", *pair_keys("distributor_name", "item_id"))
 
 
+def _held(tables: Tables, settings: Settings) -> DataFrame:
+    return stock.keyed_by_pair(stock.sheet_positions(tables["stock_counts"], settings))
+
+
 def _base_rows(tables: Tables, distributors: DataFrame, monthly: DataFrame, settings: Settings) -> DataFrame:
     """The pairs of `distributors` with their demand, stock, supply status and national rank."""
     period = settings.suggestion_demand_period
@@ -89,14 +94,16 @@ def _base_rows(tables: Tables, distributors: DataFrame, monthly: DataFrame, sett
     products = masters.product_master(tables["products"])
     rows = masters.carried_products(distributors, products, settings.tiered_brand_codes)
     rows = with_pair_totals(with_pair_totals(rows, averages), peaks)
-    rows = stock.with_each_position(rows, stock.sheet_positions(tables["stock_counts"], settings))
-    return supply.with_each_standard(supply.with_each_status(rows, tables["supply_status"], settings), tables["product_woi"])
+    rows = stock.with_each_position(rows, _held(tables, settings))
+    rows = supply.with_each_status(rows, tables["supply_status"], settings)
+    return supply.with_each_standard(rows, tables["product_woi"])
 
 
 def _region_quotas(lead_rows: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """What is left of each allocation entry of the region, for every distributor that shares in it."""
     members = lead_rows.groupBy("region", "distributor").agg(F.sum("monthly_lm_qty").alias("weight"))
-    quotas = launches.base_quotas(members, launches.month_allocations(tables["npd_allocation"], settings.suggestion_month))
+    allocations = launches.month_allocations(tables["npd_allocation"], settings.suggestion_month)
+    quotas = launches.base_quotas(members, allocations)
     remaining = launches.with_simple_remainders(quotas, tables["po_tracking_mtd"], apart=["brand"])
     return remaining.select("region", "distributor", "sku", "remaining_qty", "region_remaining_qty")
 

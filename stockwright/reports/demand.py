@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.numbers import at_least_zero, zero_if_null
+from stockwright.functions.numbers import at_least_zero, present, zero_if_null
 from stockwright.functions.reorder import RULES, store_value
 from stockwright.operators import demand, masters, tiers
 from stockwright.operators.demand import SALES_GROUP
@@ -127,7 +127,7 @@ def demand_rule_backtest(
     sales = read_tables(spark, location, "sell_through")["sell_through"]
     tested = settings.run_month.months_before(tested_months)
     span = Period(tested.months_before(2 * settings.demand_months).first, tested.last)
-    months = demand.pair_months(sales.dropna(subset=["distributor_name", "product_id", "quantity"]), span)
+    months = demand.pair_months(sales.where(present("distributor_name", "product_id", "quantity")), span)
 
     def trial(month: Period) -> Column:
         history = month.months_before(settings.demand_months)

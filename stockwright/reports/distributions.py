@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import DAYS_PER_WEEK, month_of, utc_day
-from stockwright.functions.numbers import zero_if_null
+from stockwright.functions.numbers import present, zero_if_null
 from stockwright.functions.reorder import weekly_rate
 from stockwright.functions.text import folded
 from stockwright.operators import demand, masters, orders, stock
@@ -27,7 +27,7 @@ def woi_quantiles(spark: SparkSession, location: Location, settings: Settings =
     """
     tables = read_tables(spark, location, "sell_through", "stock_counts")
     period = settings.demand_period
-    months = demand.pair_months(tables["sell_through"].dropna(subset=["distributor_name", "product_id"]), period)
+    months = demand.pair_months(tables["sell_through"].where(present("distributor_name", "product_id")), period)
     selling = months.where(demand.total_qty(period) > 0)
     cover = F.col("total_stock") / weekly_rate(demand.calendar_month_average(period), settings)
     return (
@@ -40,7 +40,7 @@ def woi_quantiles(spark: SparkSession, location: Location, settings: Settings =
 def delivery_time_quantiles(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Days from order to receipt per distributor, next to the lead time that the plans assume."""
     tables = read_tables(spark, location, "po_tracking_all", "distributors")
-    received = tables["po_tracking_all"].dropna(subset=["distributor_name", "order_date", "sign_off_time"])
+    received = tables["po_tracking_all"].where(present("distributor_name", "order_date", "sign_off_time"))
     days = F.datediff(utc_day("sign_off_time"), "order_date")
     actual = (
         received.where(orders.is_purchase(settings))
@@ -61,7 +61,7 @@ def sku_store_reach(spark: SparkSession, location: Location, settings: Settings
     # Sketches skip empty strings, so names get a prefix.
     name = F.concat(F.lit("#"), folded("distributor_name"))
     return (
-        sales.dropna(subset=["product_id", "calendar_date"])
+        sales.where(present("product_id", "calendar_date"))
         .where(F.col("quantity") > 0)
         .groupBy(folded("product_id").alias("sku_key"), month_of("calendar_date").alias("sales_month"))
         .agg(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions import reorder
+from stockwright.functions.numbers import at_least_zero
 from stockwright.operators import demand, launches, masters, supply
 from stockwright.operators.joins import with_group_totals
 from stockwright.operators.launches import REGION_SKU
@@ -37,6 +38,19 @@ def npd_base_allocation(spark: SparkSession, location: Location, settings: Setti
     return quotas.select(*REGION_SKU, "distributor_code", "allocation", "base_qty")
 
 
+def npd_whole_piece_allocation(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each region's allocation of the month, top-ups included, in whole pieces that add up to it.
+
+    Rounding every share alone promises more or fewer pieces than there are, and gives a distributor
+    with net returns a negative quota. Here such a distributor gets none.
+    """
+    tables = read_tables(spark, location, *MEMBER_TABLES, "npd_allocation")
+    allocations = launches.month_allocations(tables["npd_allocation"], settings.allocation_month)
+    members = _members_by_total(tables, settings).withColumn("weight", at_least_zero(F.col("weight")))
+    quotas = launches.whole_piece_quotas(members, launches.summed_allocations(allocations))
+    return quotas.select(*REGION_SKU, "distributor_code", "allocation", "exact_qty", "quota_qty")
+
+
 def npd_ordered_qty(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """This month's orders that use up quota, per distributor and sku and for the whole region."""
     lines = read_tables(spark, location, "po_tracking_mtd")["po_tracking_mtd"]
@@ -65,7 +79,8 @@ def npd_simple_remaining(spark: SparkSession, location: Location, settings: Sett
     tables = read_tables(spark, location, *MEMBER_TABLES, "npd_allocation", "po_tracking_mtd")
     period = settings.suggestion_demand_period
     members = _members(tables, period.with_prior, demand.peak_month_qty(period), settings)
-    quotas = launches.base_quotas(members, launches.month_allocations(tables["npd_allocation"], settings.suggestion_month))
+    allocations = launches.month_allocations(tables["npd_allocation"], settings.suggestion_month)
+    quotas = launches.base_quotas(members, allocations)
     return launches.with_simple_remainders(quotas, tables["po_tracking_mtd"]).select(
         *REGION_SKU, "distributor_code", "base_qty", "remaining_qty", "region_remaining_qty"
     )

@@ -25,6 +25,10 @@ _MEMBERS = f"""members AS (
         FROM accounts WHERE contains(upper(distributor_brand), 'QRL')
     )
 )"""
+_NOVEMBER_TOTALS = """(
+    SELECT region, sku, sum(allocation)::BIGINT AS allocation FROM npd_allocation
+    WHERE strftime(calendar_date, '%Y-%m') = '2025-11' GROUP BY ALL
+)"""
 _BASE_QTY = "round(allocation * (weight / nullif(region_weight, 0)))::BIGINT"
 
 
@@ -51,6 +55,17 @@ WITH {PAIRS}, {sales(AUGUST_TO_OCTOBER)}, {_quotas("2025-11")}
 SELECT region, sku, distributor_code, allocation, base_qty FROM quotas
 """
 
+NPD_WHOLE_PIECE_ALLOCATION_SQL = f"""
+WITH {PAIRS}, {sales(AUGUST_TO_OCTOBER)}, {_MEMBERS}, lined_up AS (
+    SELECT *, nullif(sum(own) OVER (PARTITION BY region), 0) AS everyone,
+        sum(own) OVER (PARTITION BY region ORDER BY md5(distributor_code)) AS so_far
+    FROM (SELECT *, greatest(weight, 0) AS own FROM members)
+)
+SELECT region, sku, distributor_code, allocation, allocation * (own / everyone) AS exact_qty,
+    (round(allocation * (so_far / everyone)) - round(allocation * ((so_far - own) / everyone)))::BIGINT AS quota_qty
+FROM lined_up JOIN {_NOVEMBER_TOTALS} USING (region)
+"""
+
 NPD_ORDERED_QTY_SQL = f"""
 SELECT distributor_name, region, sku, sum(order_qty)::BIGINT AS ordered_qty,
     (sum(sum(order_qty)) OVER (PARTITION BY region, sku))::BIGINT AS region_ordered_qty
@@ -92,10 +107,7 @@ FROM used
 
 NPD_PLAN_OVERRIDE_SQL = f"""
 WITH {PLANNED}, {_MEMBERS}, quotas AS (
-    SELECT *, {_BASE_QTY} AS base_qty FROM members JOIN (
-        SELECT region, sku, sum(allocation) AS allocation FROM npd_allocation
-        WHERE strftime(calendar_date, '%Y-%m') = '2025-11' GROUP BY ALL
-    ) USING (region)
+    SELECT *, {_BASE_QTY} AS base_qty FROM members JOIN {_NOVEMBER_TOTALS} USING (region)
 ), balances AS (
     SELECT distributor_code, sku, base_qty - {_ordered("distributor_name = distributor")} AS balance FROM quotas
 )

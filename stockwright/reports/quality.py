@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import month_label
-from stockwright.functions.numbers import sum_or_zero
-from stockwright.functions.text import folded, is_padded, parsed_date, parsed_number
+from stockwright.functions.numbers import present, sum_or_zero
+from stockwright.functions.text import date_sql, folded, number_sql, parsed_date, stripped_sql
 from stockwright.operators import demand, orders
 from stockwright.operators.joins import pair_keys
 from stockwright.settings import DEFAULTS, Settings
@@ -18,9 +18,9 @@ from stockwright.sources.warehouse import Location, read_tables
 
 # The text columns that hold a date or a number, with their parsers.
 PARSERS = {
-    ("stock_counts", "count_date"): parsed_date,
-    ("targets", "calendar_date"): parsed_date,
-    ("distributors", "lead_time_week"): parsed_number,
+    ("stock_counts", "count_date"): date_sql,
+    ("targets", "calendar_date"): date_sql,
+    ("distributors", "lead_time_week"): number_sql,
 }
 # The column in which each fact table names the distributor.
 NAME_COLUMNS = {
@@ -38,24 +38,20 @@ def source_load_validation(spark: SparkSession, location: Location, settings: Se
     Raises SchemaError first if a column is missing or of the wrong type, or the order feeds disagree.
     """
     profiles = [
-        table.select(F.count("*").alias("row_count"), F.array(*(_profile(name, c) for c in SCHEMAS[name])).alias("all"))
-        .select(F.lit(name).alias("table_name"), "row_count", F.inline("all"))
+        table.selectExpr(f"array({', '.join(_profile_sql(name, column) for column in SCHEMAS[name])}) AS columns")
         for name, table in read_tables(spark, location, *SCHEMAS).items()
     ]
-    return _stacked(profiles).select(
-        "table_name", "column_name", "row_count", "null_count", "padded_count", "unparsable_count"
-    )
+    return _stacked(profiles).select(F.inline("columns"))
 
 
-def _profile(table: str, column: str) -> Column:
-    none = F.lit(0).cast("bigint")
+def _profile_sql(table: str, column: str) -> str:
     parser = PARSERS.get((table, column))
-    return F.struct(
-        F.lit(column).alias("column_name"),
-        F.count_if(F.isnull(column)).alias("null_count"),
-        (F.count_if(is_padded(column)) if SCHEMAS[table][column] == "string" else none).alias("padded_count"),
-        (F.count(column) - F.count(parser(column)) if parser else none).alias("unparsable_count"),
-    )
+    padded = f"count_if({column} <> {stripped_sql(column)})" if SCHEMAS[table][column] == "string" else "0L"
+    unparsable = f"count({column}) - count({parser(column)})" if parser else "0L"
+    return f"""struct(
+        '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+        count(*) - count({column}) AS null_count, {padded} AS padded_count, {unparsable} AS unparsable_count
+    )"""
 
 
 def duplicate_source_keys(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
@@ -92,10 +88,11 @@ def distributor_name_audit(spark: SparkSession, location: Location, settings: Se
     The plans match some lookups exactly and some by case only, so anything but `exact` loses data somewhere.
     """
     tables = read_tables(spark, location, "distributors", *NAME_COLUMNS)
-    spellings = _stacked(
-        [tables[name].select(F.lit(name).alias("table_name"), F.col(c).alias("spelling")) for name, c in NAME_COLUMNS.items()]
-    )
-    used = spellings.groupBy("table_name", "spelling").agg(F.count("*").alias("row_count"))
+    spellings = [
+        tables[name].select(F.lit(name).alias("table_name"), F.col(column).alias("spelling"))
+        for name, column in NAME_COLUMNS.items()
+    ]
+    used = _stacked(spellings).groupBy("table_name", "spelling").agg(F.count("*").alias("row_count"))
     known = tables["distributors"].select(_name_forms("distributor")).distinct().withColumn("found", F.col("level"))
     strictest = F.get(F.lit(MATCH_LEVELS), F.min("found"))
     return (
@@ -113,7 +110,7 @@ def _name_forms(column: str) -> Column:
 def sell_through_spelling_splits(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Pairs whose recent sales fall into several sales groups, each of which gives a plan row of its own."""
     sales = read_tables(spark, location, "sell_through")["sell_through"]
-    lines = demand.group_lines(sales.dropna(subset=["distributor_name", "product_id"]), settings.demand_period)
+    lines = demand.group_lines(sales.where(present("distributor_name", "product_id")), settings.demand_period)
     groups = lines.groupBy(*demand.SALES_GROUP).agg(sum_or_zero("quantity").alias("qty"))
     return (
         groups.select(*pair_keys("distributor_name", "item_id"), "brand", "qty")

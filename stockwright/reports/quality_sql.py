@@ -29,9 +29,8 @@ FROM {table} entry GROUP BY ALL HAVING count(*) > 1
 
 
 _SPELLINGS = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, {column} AS spelling FROM {table}"
-    for column, tables in (("distributor", ("stock_counts", "targets")), ("distributor_name", ("sell_through", *ORDER_TABLES)))
-    for table in tables
+    f"SELECT '{table}' AS table_name, COLUMNS('^distributor(_name)?$') AS spelling FROM {table}"
+    for table in ("sell_through", "stock_counts", "targets", *ORDER_TABLES)
 )
 
 SOURCE_LOAD_VALIDATION_SQL = "UNION ALL".join(

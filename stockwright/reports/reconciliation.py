@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.numbers import sum_or_zero, zero_if_null
+from stockwright.functions.numbers import present, sum_or_zero
 from stockwright.functions.text import folded
 from stockwright.operators import orders, stock
 from stockwright.operators.joins import PAIR, pair_keys
@@ -92,12 +92,12 @@ def in_transit_source_gap(spark: SparkSession, location: Location, settings: Set
     tables = read_tables(spark, location, *TRANSIT_TABLES)
     sheets = tables["stock_counts"].where(F.col("tagging") == settings.in_transit_tag)
     by_sheet = sheets.select(*pair_keys("distributor", "prod_id"), "stock")
-    by_line = _uncounted_lines(tables, settings).select("distributor_key", folded("sku").alias("sku_key"), "in_transit_qty")
+    by_line = _uncounted_lines(tables, settings).withColumn("sku_key", folded("sku"))
     return (
         by_sheet.unionByName(by_line, allowMissingColumns=True)
-        .dropna(subset=PAIR)
+        .where(present(*PAIR))
         .groupBy(*PAIR)
-        .agg(F.sum(zero_if_null("stock")).alias("sheet_qty"), F.sum(zero_if_null("in_transit_qty")).alias("order_line_qty"))
+        .agg(sum_or_zero("stock").alias("sheet_qty"), sum_or_zero("in_transit_qty").alias("order_line_qty"))
         .withColumn("gap_qty", F.col("order_line_qty") - F.col("sheet_qty"))
         .where(F.col("gap_qty") != 0)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions import reorder
-from stockwright.functions.dates import days_left_in_month, days_until
+from stockwright.functions.dates import DAYS_PER_WEEK, days_left_in_month, days_until
 from stockwright.functions.numbers import at_least_zero, zero_if_null
 from stockwright.functions.reorder import RULES, purchase_value
 from stockwright.operators import demand, masters, stock, supply, tiers
@@ -97,6 +97,35 @@ def sell_through_potential(spark: SparkSession, location: Location, settings: Se
     )
 
 
+def stockout_risk(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
+    """Pairs that will run out before an order placed on the run date can arrive, and the sales this loses.
+
+    No reorder helps these, so they are the ones to expedite. All stock on the sheet is taken to
+    sell at the calendar-month rate from the day of the count.
+    """
+    tables = read_tables(spark, location, *STOCKED_TABLES)
+    rows = stocked_pairs(tables, settings, dated_distributors(tables, settings)).where(F.col("total_qty") > 0)
+    days = days_until("used_stock_date", settings.run_date) + at_least_zero(F.col("lead_time_week")) * DAYS_PER_WEEK
+    lost = reorder.expected_use(F.col("monthly_lm_qty"), days, settings) - at_least_zero(F.col("total_stock"))
+    return (
+        rows.withColumns({"days_to_bridge": days, "lost_qty": lost})
+        .where(F.col("lost_qty") > 0)
+        .withColumn("lost_value", reorder.store_value(F.col("lost_qty")))
+        .select("region", *PAIR_ID, "total_stock", "days_to_bridge", "lost_qty", "lost_value")
+    )
+
+
+def blocked_demand(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per blocked sku, what distributors would order if it could be supplied: the price of the block."""
+    blocked = planned_pairs(read_tables(spark, location, *PLANNED_TABLES), settings).where("blocked")
+    wanted = blocked.withColumn("blocked", F.lit(False)).withColumn("qty", F.ceil(_shortfall("total_stock")))
+    return wanted.groupBy("sku").agg(
+        F.count_if(F.col("qty") > 0).alias("waiting_distributors"),
+        F.sum("qty").alias("withheld_qty"),
+        F.sum(purchase_value(F.col("qty"))).alias("withheld_value"),
+    )
+
+
 def scoped_order_quantity(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Tier-based orders for `settings.suggestion_regions` and `settings.suggestion_brand`.
 
@@ -128,9 +157,10 @@ def scoped_order_quantity(spark: SparkSession, location: Location, settings: Set
 
 
 def _projected(rows: DataFrame, settings: Settings) -> DataFrame:
+    use = reorder.expected_use(F.col("monthly_lm_qty"), F.col("days_remaining"), settings)
     return (
         rows.withColumn("days_remaining", days_until("used_stock_date", settings.run_month.last))
-        .withColumn("expected_use_qty", reorder.expected_use(F.col("monthly_lm_qty"), F.col("days_remaining"), settings))
+        .withColumn("expected_use_qty", use)
         .withColumn("projected_stock", F.col("total_stock") - F.col("expected_use_qty"))
     )
 

@@ -69,6 +69,23 @@ SELECT distributor_code, sku, order_qty, if(w > s, round((w - s) * r), 0)::BIGIN
 FROM ordered
 """
 
+STOCKOUT_RISK_SQL = f"""
+WITH {PLANNED}, dated AS (SELECT *, {USED_DATE} AS counted_on FROM planned LEFT JOIN counts USING (dk))
+SELECT region, distributor_code, sku, t AS total_stock,
+    {floor_zero("DATE '2025-11-25' - counted_on")} + greatest(lead_time_week, 0) * 7 AS days_to_bridge,
+    ceil(q / 3 / 30 * days_to_bridge)::BIGINT - greatest(t, 0) AS lost_qty, lost_qty * price_for_store AS lost_value
+FROM dated WHERE lost_qty > 0
+"""
+
+BLOCKED_DEMAND_SQL = f"""
+WITH {PLANNED}, wanted AS (
+    SELECT *, if(r * s <> 0, ceil(greatest(r * s - t, 0)), 0) AS qty FROM planned WHERE blocked
+)
+SELECT sku, count(*) FILTER (qty > 0) AS waiting_distributors, sum(qty)::BIGINT AS withheld_qty,
+    sum(qty * price_for_distri) AS withheld_value
+FROM wanted GROUP BY sku
+"""
+
 SCOPED_ORDER_QUANTITY_SQL = f"""
 WITH {PAIRS}, {SHEETS}, {sales(JUNE_TO_AUGUST)}, stocked AS (
     SELECT pairs.*, coalesce(q / nullif(m, 0), 0) AS a, coalesce(all_tags, 0) AS t, {USED_DATE} AS counted_on,

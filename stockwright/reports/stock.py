@@ -63,7 +63,8 @@ def stock_adjusted_since_count(spark: SparkSession, location: Location, settings
     sheets = tables["stock_counts"]
     rows = carried_pairs(tables, settings, dated_distributors(tables, settings))
     rows = with_pair_totals(rows, stock.pair_stock(sheets, "counted_qty", settings.on_hand_tag))
-    return stock.rolled_forward(rows, tables["sell_through"], stock.count_dates(sheets, settings), settings).select(
+    sold = stock.lead_sales_since_count(tables["sell_through"], stock.count_dates(sheets, settings), settings)
+    return stock.rolled_forward(rows, sold).select(
         *PAIR_ID,
         "used_stock_date",
         "counted_qty",
@@ -83,7 +84,7 @@ def weeks_of_inventory(spark: SparkSession, location: Location, settings: Settin
     rows = with_pair_totals(rows, stock.pair_stock(sheets, "counted_qty", settings.on_hand_tag))
     rows = with_pair_totals(rows, orders.pair_in_transit(orders.uncounted_lines(tables["po_in_transit"], dates)))
     total = F.col("current_qty") + F.col("in_transit_qty")
-    return stock.rolled_forward(rows, sales, dates, settings).select(
+    return stock.rolled_forward(rows, stock.lead_sales_since_count(sales, dates, settings)).select(
         *PAIR_ID,
         total.alias("total_stock"),
         *(weeks_of_cover(total, F.col(f"weekly_{rule}_qty")).alias(f"woi_{rule}") for rule in RULES),

@@ -17,6 +17,19 @@ BRAND_CODES = {"QRL": "QUORELLE", "MVT": "MIVANTO", "TZL": "TUZELIA", "DV": "DRE
 SUCCESSORS = {"BRAMVIK DEPOT": "KELDORVA DEPOT", "SOLTHREN DEPOT": "NUVRESK DEPOT"}
 # The column of the targets table that holds each brand's target.
 TARGET_COLUMNS = {"QUORELLE": "quorelle_target", "MIVANTO": "mivanto_target", "TUZELIA": "tuzelia_target"}
+# Settings that would silently match nothing if they held a lower-case letter.
+UPPER_CASE_SETTINGS = (
+    "successors",
+    "brand_codes",
+    "blocked_statuses",
+    "on_hand_tag",
+    "order_type",
+    "target_type",
+    "lead_brand",
+    "tiered_brands",
+    "suggestion_regions",
+    "suggestion_brand",
+)
 
 
 @dataclass(frozen=True)
@@ -30,10 +43,7 @@ class Tier:
 
 @dataclass(frozen=True)
 class Settings:
-    """What a planner may want to change between runs. Months are given relative to the run date's.
-
-    Brands, tags, types, supply statuses, region patterns and successors are written in upper case.
-    """
+    """What a planner may want to change between runs. Months are given relative to the run date's."""
 
     run_date: date = date(2025, 11, 25)
 
@@ -86,6 +96,10 @@ class Settings:
         for item in fields(self):
             if isinstance(item.default, tuple) and isinstance(getattr(self, item.name), str):
                 raise ValueError(f"{item.name} must be a list of values, not one text")
+        for name in UPPER_CASE_SETTINGS:
+            text = json.dumps(getattr(self, name), ensure_ascii=False)
+            if text != text.upper():
+                raise ValueError(f"{name} is compared with upper-cased text, so it must be in upper case")
         ranks = [tier.last_rank for tier in self.tiers]
         if not ranks or ranks[-1] is not None or None in ranks[:-1] or ranks[:-1] != sorted(ranks[:-1]):
             raise ValueError("tiers must have rising last ranks, and the final tier none")

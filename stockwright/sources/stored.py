@@ -63,7 +63,7 @@ class StoredTable:
         if commits:
             self._commit = json.loads(self._folder.read_text(f"commits/{commits[-1]}"))
             if partitioning and partitioning.label != self._commit["partitioned_by"]:
-                raise ValueError(f"{path} is partitioned by {self._commit['partitioned_by']}, not by {partitioning.label}")
+                raise ValueError(f"{path} is partitioned by {self._commit['partitioned_by']}")
 
     @property
     def exists(self) -> bool:
@@ -81,7 +81,8 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions and of abandoned writes, which a retention job may clear away."""
-        settled = (name for name in self._folder.names_in("data") if int(name.partition("-")[0]) <= self._commit["version"])
+        version = self._commit["version"]
+        settled = (name for name in self._folder.names_in("data") if int(name.partition("-")[0]) <= version)
         written = (f"data/{name}/{part}" for name in settled for part in self._folder.names_in(f"data/{name}"))
         current = set(self._commit["partitions"].values())
         return [f"{self._folder.path}/{name}" for name in written if name not in current]

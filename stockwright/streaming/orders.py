@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.numbers import at_least_zero, zero_if_null
+from stockwright.functions.numbers import at_least_zero, present, zero_if_null
 from stockwright.operators import launches, orders, stock
 from stockwright.operators.launches import REGION_SKU
 from stockwright.settings import DEFAULTS, Settings
@@ -25,7 +25,8 @@ def stream_open_order_lines(
 ) -> DataFrame:
     """Keep the open order lines current as the five feeds arrive; a better feed's line replaces a worse one's.
 
-    The stored table has whole lines, the same as the batch job picks. The result shows each line's feed and quantity.
+    The stored table has whole lines, the same as the batch job picks; the result shows each line's
+    feed and quantity. The stock sheets are taken as fixed, so new sheets call for a new `output`.
     """
     sheets = read_tables(spark, location, "stock_counts")["stock_counts"]
     dates = staged(stock.count_dates(sheets, settings), "count-dates")
@@ -52,7 +53,7 @@ def stream_npd_drawdown(
 
     Orders are kept by buyer in a ledger beside the result, so that a returning buyer is counted once.
     """
-    entries = read_tables(spark, location, "npd_allocation")["npd_allocation"].dropna(subset=REGION_SKU)
+    entries = read_tables(spark, location, "npd_allocation")["npd_allocation"].where(present(*REGION_SKU))
     allocations = launches.summed_allocations(launches.month_allocations(entries, settings.allocation_month))
     feed = stream_tables(spark, location, "po_tracking_mtd", files_per_batch=pace.files_per_batch)["po_tracking_mtd"]
     lines = feed.where(launches.counts_against_quota(settings)).select(*REGION_SKU, orders.buyer_key(), "order_qty")
@@ -67,7 +68,9 @@ def stream_npd_drawdown(
 
 def drawn_down(allocations: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each allocation against `purchases`, which have one row per region, sku and buyer."""
-    ordered = purchases.groupBy(*REGION_SKU).agg(F.sum("order_qty").alias("qty"), F.count("distributor_key").alias("buyers"))
+    ordered = purchases.groupBy(*REGION_SKU).agg(
+        F.sum("order_qty").alias("qty"), F.count("distributor_key").alias("buyers")
+    )
     balance = zero_if_null("allocation") - zero_if_null("qty")
     return allocations.join(ordered, REGION_SKU, "left").select(
         *REGION_SKU,

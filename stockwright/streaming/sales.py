@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import utc_day
-from stockwright.functions.numbers import sum_or_zero
+from stockwright.functions.numbers import present, sum_or_zero
 from stockwright.functions.reorder import store_value
 from stockwright.functions.text import folded
 from stockwright.operators import stock
@@ -39,7 +39,7 @@ def stream_daily_sell_through(
     is_late = F.datediff(utc_day("loaded_at"), "calendar_date") > ON_TIME_DAYS
     lines = (
         _sales_stream(spark, location, pace)
-        .dropna(subset=["distributor_name", "calendar_date"])
+        .where(present("distributor_name", "calendar_date"))
         .select(
             *pair_keys("distributor_name", "product_id"),
             F.upper("brand").alias("brand"),
@@ -70,11 +70,12 @@ def stream_stock_depletion(
 ) -> DataFrame:
     """Run counted stock down as sales arrive, and tell on which day each distributor ran out of a sku.
 
-    A late sale or return can move that day either way, so sales are kept by day in a ledger beside the result.
+    A late sale or return can move that day either way, so sales are kept by day in a ledger beside
+    the result. The stock sheets are taken as fixed, so new sheets call for a new `output`.
     """
     sheets = read_tables(spark, location, "stock_counts")["stock_counts"]
-    dates = staged(stock.count_dates(sheets, settings).dropna(), "count-dates")
-    counted = stock.pair_stock(sheets.dropna(subset="prod_id"), "counted_qty", settings.on_hand_tag)
+    dates = staged(stock.count_dates(sheets, settings).where(present("stock_date")), "count-dates")
+    counted = stock.pair_stock(sheets.where(present("prod_id")), "counted_qty", settings.on_hand_tag)
     opening = salted_join(counted, dates, ["distributor_key"], "inner", spread_by=["sku_key"])
 
     (earliest,) = dates.agg(F.min("stock_date")).first()

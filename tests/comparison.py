@@ -42,21 +42,20 @@ def connect(folder) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """The rows of `frame`, with timestamps as UTC wall-clock times whatever the local time zone."""
-    table = frame.toArrow()
-    columns = [c.cast("timestamp[us]") if kind == "timestamp" else c for c, (_, kind) in zip(table.columns, frame.dtypes)]
+def rows_of(result: DataFrame) -> list[tuple]:
+    """The rows of `result`, with timestamps as UTC wall-clock times whatever the local time zone."""
+    columns = [c.cast("timestamp[us]") if pa.types.is_timestamp(c.type) else c for c in result.toArrow().columns]
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
-def assert_matches_sql(frame: DataFrame, name: str, folder) -> int:
+def assert_matches_sql(result: DataFrame, name: str, folder) -> int:
     """Check columns, types and rows against the job's SQL, and return the number of rows."""
     with connect(folder) as connection:
         expected = connection.sql(sql_of(name))
-        types = [(column, DUCKDB_TYPES.get(kind, kind.upper())) for column, kind in frame.dtypes]
+        types = [(column, DUCKDB_TYPES.get(kind, kind.upper())) for column, kind in result.dtypes]
         assert types == list(zip(expected.columns, map(str, expected.types)))
         rows = expected.fetchall()
-    assert_same_rows(rows_of(frame), rows)
+    assert_same_rows(rows_of(result), rows)
     return len(rows)
 
 

@@ -58,9 +58,13 @@ def line_qty(line):
     return line.outbound_qty or line.prepare_qty or line.delivery_notice_qty or line.order_qty
 
 
+def known(values):
+    return [value for value in values if value is not None]
+
+
 def sum_known(values):
-    known = [value for value in values if value is not None]
-    return sum(known) if known else None
+    present = known(values)
+    return sum(present) if present else None
 
 
 def grouped(rows, key):
@@ -120,8 +124,7 @@ class Books:
         for group in groups.values():
             active = [qty for qty in group.recent.values() if qty]
             group.am, group.lm = Fraction(sum(active), len(active) or 1), Fraction(sum(active), 3)
-            best = [max((q for q in months.values() if q is not None), default=0) for months in (group.recent, group.prior)]
-            group.peak = best[0] or best[1]
+            group.peak = max(known(group.recent.values()), default=0) or max(known(group.prior.values()), default=0)
         return lookup(groups.values(), lambda group: group.pair)
 
     def quotas(self, rows, month, weight):
@@ -133,8 +136,9 @@ class Books:
         for entry in self.npd_allocation:
             if entry.calendar_date and (entry.calendar_date.year, entry.calendar_date.month) == (2025, month):
                 total = sum(weights[entry.region].values())
+                divisible = total and entry.allocation is not None
                 for name, own in weights[entry.region].items():
-                    base = nearest(entry.allocation * float(own / total)) if total and entry.allocation is not None else None
+                    base = nearest(entry.allocation * float(own / total)) if divisible else None
                     yield Row(region=entry.region, sku=entry.sku, name=name, allocation=entry.allocation, base=base)
 
     def ordered(self, lines, key, apart):
@@ -203,7 +207,8 @@ def _plan_stock(books, transit):
         transit = [
             (line.distributor_name, line.sku, line_qty(line))
             for line in books.po_in_transit
-            if not line.sign_off_time or line.sign_off_time.date() >= books.counted_on.get(fold(line.distributor_name), date.max)
+            if not line.sign_off_time
+            or line.sign_off_time.date() >= books.counted_on.get(fold(line.distributor_name), date.max)
         ]
     entries = [(c.distributor, c.prod_id, c.stock, 0) for c in books.stock_counts if c.tagging == "CURRENT STOCK"]
     entries += [(fold(name), sku, 0, qty) for name, sku, qty in transit]
@@ -243,7 +248,8 @@ def _plan_positions(books, transit):
             row = Row(seller=seller, item=item, status=status, standard=standard, sold=sold, counted_on=counted_on)
             target = getattr(goal, f"{item.brand.lower()}_target", None)
             row.target_left = None if target is None else max(target - spent, 0)
-            row.weeks = None if standard.woi_standard is None else standard.woi_standard + read_weeks(seller.lead_time_week)
+            lead_time = read_weeks(seller.lead_time_week)
+            row.weeks = None if standard.woi_standard is None else standard.woi_standard + lead_time
             row.counted, row.coming = held.here or 0, held.coming or 0
             row.stock = row.counted - sold + row.coming
             row.monthly = {"am": group.am, "lm": group.lm}
@@ -274,7 +280,7 @@ def _spread_target(rows, rule):
     brand_rate = float(sum(row.monthly[rule] for row in rows)) / 30 * 7
     open_rate = float(sum(row.monthly[rule] for row in rows if row.headroom[rule])) / 30 * 7
     overstocked = cover(sum(row.stock for row in rows), brand_rate) >= 24
-    targets = [row.target_left for row in rows if row.target_left is not None]
+    targets = known(row.target_left for row in rows)
     unmet = max(targets) - math.fsum(row.buffer[rule] or 0 for row in rows) if targets else 0.0
     use_all = math.fsum(row.headroom[rule] or 0 for row in rows) < unmet
     for row in rows:
@@ -288,8 +294,11 @@ def _spread_target(rows, rule):
 
 
 def _netted_quotas(books, rows):
-    launched = DEFAULTS.launch_date
-    lines = [x for x in books.po_tracking_mtd if x.sku not in DEFAULTS.launch_skus or (x.order_date or date.min) >= launched]
+    lines = [
+        line
+        for line in books.po_tracking_mtd
+        if line.sku not in DEFAULTS.launch_skus or (line.order_date or date.min) >= DEFAULTS.launch_date
+    ]
     ordered = books.ordered(lines, lambda line: (line.distributor_name, line.sku), "region")
     quotas = [
         Row(**vars(quota), balance=None if quota.base is None else quota.base - qty)
@@ -297,10 +306,10 @@ def _netted_quotas(books, rows):
         for qty in ordered(quota.name, quota.sku)
     ]
     for pool in grouped(quotas, lambda quota: (quota.region, quota.sku)).values():
-        known = [quota.balance for quota in pool if quota.balance is not None]
-        under, beyond = sum(b for b in known if b > 0), -sum(b for b in known if b < 0)
+        balances = known(quota.balance for quota in pool)
+        under, beyond = sum(b for b in balances if b > 0), -sum(b for b in balances if b < 0)
         for quota in pool:
-            quota.region_left = max(under - beyond, 0) if known else None
+            quota.region_left = max(under - beyond, 0) if balances else None
             quota.left = quota.balance * (quota.region_left / under) if (quota.balance or 0) > 0 else 0.0
     return quotas
 
@@ -380,7 +389,7 @@ def _sheet_stock(books):
         by_tag = Counter()
         for entry in entries:
             by_tag[entry.tagging] += entry.stock or 0
-        yield Row(name=name, sku=sku, here=by_tag["CURRENT STOCK"], coming=by_tag["IN TRANSIT"], total=sum(by_tag.values()))
+        yield Row(name=name, sku=sku, here=by_tag["CURRENT STOCK"], coming=by_tag["IN TRANSIT"], total=by_tag.total())
 
 
 def _ranking(row):
@@ -392,9 +401,10 @@ def _suggestion_values(row, books, quota, exact_status):
     day = books.counted_on.get(fold(row.seller.distributor), books.latest_count)
     days = day and calendar.monthrange(day.year, day.month)[1] - day.day
     use, need = month_end_need(row, row.average, row.opening, days)
-    order, rate = need and math.ceil(need), float(row.average) / 30 * 7
-    order = None if order is None else int(order)
-    second_opinion = month_end_need(row, row.peak, row.opening, days)[1] if not quota or quota.left is None else quota.left
+    order = None if need is None else math.ceil(need)
+    rate = float(row.average) / 30 * 7
+    _, peak_need = month_end_need(row, row.peak, row.opening, days)
+    second_opinion = peak_need if not quota or quota.left is None else quota.left
     hidden = stops_orders(exact_status) or second_opinion == 0 or None in (order, use)
     return (
         *master_values(row, row.tier, row.status),

@@ -8,10 +8,18 @@ from stockwright.jobs import JOBS
 from tests.comparison import assert_matches_sql, sql_of
 
 WITH_SQL = [name for name in JOBS if sql_of(name)]
-NEED_A_STOCK_DATE = [name for name in WITH_SQL if name.startswith(("stock_dates", "month_end", "gap_", "post_", "scoped_"))]
+NEED_A_STOCK_DATE = [
+    "stock_dates",
+    "month_end_projection",
+    "gap_adjusted_buffer",
+    "post_plan_cover",
+    "scoped_order_quantity",
+    "open_order_lines",
+    "stream_stock_depletion",
+]
 CASES = [
     *((name, tables) for tables in ("sample", "messy") for name in WITH_SQL),
-    *((name, "undated") for name in [*NEED_A_STOCK_DATE, "open_order_lines", "stream_stock_depletion"]),
+    *((name, "undated") for name in NEED_A_STOCK_DATE),
 ]
 
 

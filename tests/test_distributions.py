@@ -14,6 +14,10 @@ def folder(request, data_dir, messy_dir):
     return data_dir / "sf0.1" if request.param == "sample" else messy_dir
 
 
+def sizes(groups):
+    return sorted((key, len(values)) for key, values in groups.items())
+
+
 def assert_quantile(estimate, share, values):
     assert estimate in values
     assert sum(value < estimate for value in values) <= (share + RANK_TOLERANCE) * len(values)
@@ -28,7 +32,7 @@ def test_quantiles_of_cover(spark, folder):
     """
     covers = dict(connect(folder).sql(exact).fetchall())
     rows = woi_quantiles(spark, folder).collect()
-    assert sorted((row.sku_key, row.distributor_count) for row in rows) == sorted((k, len(v)) for k, v in covers.items())
+    assert sorted((row.sku_key, row.distributor_count) for row in rows) == sizes(covers)
     for row in rows:
         for percent in (10, 50, 90):
             assert_quantile(row[f"woi_p{percent}"], percent / 100, covers[row.sku_key])
@@ -41,10 +45,12 @@ def test_quantiles_of_delivery_times(spark, folder):
         WHERE {IS_PURCHASE} AND distributor_name IS NOT NULL AND order_date IS NOT NULL AND sign_off_time IS NOT NULL
         GROUP BY ALL
     """
-    agreed = f"SELECT {fold('distributor')}, 7 * max(coalesce({as_number('lead_time_week')}, 0)) FROM distributors GROUP BY ALL"
+    agreed = f"""
+        SELECT {fold("distributor")}, 7 * max(coalesce({as_number("lead_time_week")}, 0)) FROM distributors GROUP BY ALL
+    """
     days, assumed = dict(connection.sql(exact).fetchall()), dict(connection.sql(agreed).fetchall())
     rows = delivery_time_quantiles(spark, folder).collect()
-    assert sorted((row.distributor_key, row.line_count) for row in rows) == sorted((k, len(v)) for k, v in days.items())
+    assert sorted((row.distributor_key, row.line_count) for row in rows) == sizes(days)
     for row in rows:
         assert row.assumed_days == assumed.get(row.distributor_key)
         assert_quantile(row.days_p50, 0.5, days[row.distributor_key])

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -32,21 +33,22 @@ def test_rejected_sheet_rows_keep_their_raw_values_and_a_rerun_replaces_both_out
 def test_monthly_totals_survive_a_stop_and_a_load_that_keeps_growing(spark, tmp_path, messy_rows, stop_at_commit):
     sales = [sale for sale in messy_rows["sell_through"] if sale["loaded_at"] >= at(date(2025, 9, 1), 0)]
     cut, output = at(date(2025, 10, 15)), str(tmp_path / "monthly")
+    run = partial(monthly_sell_through_upsert, spark, tmp_path, output=output)
     add_rows(tmp_path, "sell_through", [sale for sale in sales if sale["loaded_at"] <= cut])
     stop_at_commit(2)
     with pytest.raises(InterruptedError):
-        monthly_sell_through_upsert(spark, tmp_path, output=output)
+        run()
     assert list(StoredTable(spark, output).marks) == ["2025-09"]
-    assert_matches_sql(monthly_sell_through_upsert(spark, tmp_path, output=output), "monthly_sell_through_upsert", tmp_path)
+    assert_matches_sql(run(), "monthly_sell_through_upsert", tmp_path)
 
     july = StoredTable(spark, output).folders["2025-07-01"]
     add_rows(tmp_path, "sell_through", [sale for sale in sales if sale["loaded_at"] > cut])
-    monthly_sell_through_upsert(spark, tmp_path, output=output)
+    run()
     merged = StoredTable(spark, output)
     assert list(merged.marks) == ["2025-09", "2025-10", "2025-11"]
     assert merged.folders["2025-07-01"] == july
 
-    assert_matches_sql(monthly_sell_through_upsert(spark, tmp_path, output=output), "monthly_sell_through_upsert", tmp_path)
+    assert_matches_sql(run(), "monthly_sell_through_upsert", tmp_path)
     assert StoredTable(spark, output).folders == merged.folders
 
 
@@ -68,7 +70,8 @@ def test_a_restated_line_leaves_the_month_it_was_stored_in(spark, tmp_path):
 
     write_warehouse(tmp_path, {"po_tracking_all": [line("1", 8), line("2", 9)], "po_tracking_mtd": [line("2", 11)]})
     summary = order_tracking_upsert(spark, tmp_path, output=str(tmp_path / "history"))
-    assert sorted(summary.select("order_no", "outcome", "order_qty").collect()) == [("1", "kept", 8), ("2", "updated", 11)]
+    outcomes = summary.select("order_no", "outcome", "order_qty").collect()
+    assert sorted(outcomes) == [("1", "kept", 8), ("2", "updated", 11)]
     history = StoredTable(spark, tmp_path / "history")
     assert sorted(history.folders) == ["2025-08-01", "2025-11-01"]
     assert [folder.rpartition("=")[2] for folder in history.superseded_folders()] == ["2025-09-01"]

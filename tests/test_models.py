@@ -34,7 +34,7 @@ PAIRS = f"""
 
 
 def test_median_regression_is_not_pulled_by_outliers(spark):
-    points = frame(spark, "x double, y double", [(float(x), 3.0 + 2 * x + (500 if x % 10 == 0 else 0)) for x in range(100)])
+    points = frame(spark, "x int, y int", [(x, 3 + 2 * x + (500 if x % 10 == 0 else 0)) for x in range(100)])
     model = fit_median(points, ["x"], "y", LinearModel(0.0, {}), passes=8)
     assert (model.intercept, model.coefficients["x"]) == pytest.approx((3, 2), abs=0.2)
 
@@ -61,7 +61,8 @@ def test_the_forecast_covers_every_known_pair_and_ignores_its_own_month(spark, m
 
 def test_delivery_predictions_beat_the_mean(spark, data_dir):
     folder = data_dir / "sf0.01"
-    holdout = predict_deliveries(*read_tables(spark, folder, "po_tracking_all", "distributors").values(), OCTOBER, DEFAULTS)
+    lines, distributors = read_tables(spark, folder, "po_tracking_all", "distributors").values()
+    holdout = predict_deliveries(lines, distributors, OCTOBER, DEFAULTS)
     received = holdout.predictions.dropna(subset="actual_days").collect()
     [(mean,)] = connect(folder).sql(f"SELECT avg(days) FROM ({ORDERS}) WHERE ordered_on < '{OCTOBER}'").fetchall()
     assert holdout.scored_rows == len(received) > 200

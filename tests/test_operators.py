@@ -1,6 +1,7 @@
 """Operators on small hand-made frames."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import Window
@@ -23,17 +24,20 @@ def test_salting_does_not_change_a_join(spark, how, null_safe):
         outcomes = {"inner": matches, "left": matches or [(key, n, None)], "semi" if matches else "anti": [(key, n)]}
         expected += outcomes.get(how, [])
     left, right = frame(spark, "key string, n int", LEFT), frame(spark, "key string, value int", RIGHT)
-    assert_same_rows(rows_of(joins.salted_join(left, right, ["key"], how, spread_by=["n"], null_safe=null_safe)), expected)
+    joined = joins.salted_join(left, right, ["key"], how, spread_by=["n"], null_safe=null_safe)
+    assert_same_rows(rows_of(joined), expected)
 
 
 def test_a_join_within_a_key_is_a_join_on_all_columns(spark):
     left = frame(spark, "key string, n int", [*LEFT, ("b", None)])
     right = frame(spark, "key string, n int, value int", [("a", 1, 10), ("a", 1, 11), ("b", 2, 20), ("b", None, 30)])
-    assert_same_rows(rows_of(joins.join_within(left, right, ["key"], ["n"])), rows_of(left.join(right, ["key", "n"], "left")))
+    joined = joins.join_within(left, right, ["key"], ["n"])
+    assert_same_rows(rows_of(joined), rows_of(left.join(right, ["key", "n"], "left")))
 
 
 def test_a_brand_with_two_codes_is_carried_once(spark):
-    distributors = frame(spark, "distributor_code string, distributor_brand string", [("D1", "aa/ab"), ("D2", "AB"), ("D3", None)])
+    brand_lists = [("D1", "aa/ab"), ("D2", "AB"), ("D3", None)]
+    distributors = frame(spark, "distributor_code string, distributor_brand string", brand_lists)
     products = frame(spark, "sku string, brand_key string", [("1", "ALPHA"), ("2", "BETA"), ("3", None)])
     pairs = masters.carried_products(distributors, products, {"AA": "ALPHA", "AB": "ALPHA", "B.": "BETA"})
     assert sorted(pairs.select("distributor_code", "sku").collect()) == [("D1", "1"), ("D2", "1")]
@@ -42,7 +46,11 @@ def test_a_brand_with_two_codes_is_carried_once(spark):
 def test_crowded_names_are_ranked_like_any_other(spark):
     chance = random.Random(0)
     names = ["Alder", "ALDER", "ALDER ", None, None, None, "Birch"]
-    rows = [(name, f"D{code}", f"S{sku}", chance.choice([0.0, 0.0, 1.5, 9.0])) for code, name in enumerate(names) for sku in range(8)]
+    rows = [
+        (name, f"D{code}", f"S{sku}", chance.choice([0.0, 0.0, 1.5, 9.0]))
+        for code, name in enumerate(names)
+        for sku in range(8)
+    ]
     expected = []
     for group in {name and name.upper() for name in names}:
         own = sorted((row for row in rows if (row[0] and row[0].upper()) == group), key=lambda r: (-r[3], r[2], r[1]))
@@ -82,7 +90,7 @@ def test_water_filling_equals_repeated_redistribution(spark):
     expected = []
     for group in range(200):
         budget = chance.choice([0.0, 10.0, 100.0, 1000.0])
-        takers = [(chance.choice([0.0, 5.0, 20.0, 90.0]), chance.choice([0.5, 2.0, 7.0])) for _ in range(chance.randint(1, 8))]
+        takers = chance.choices(list(product([0.0, 5.0, 20.0, 90.0], [0.5, 2.0, 7.0])), k=chance.randint(1, 8))
         expected += [(group, budget, *taker, given) for taker, given in zip(takers, pour(budget, takers))]
     rows = frame(spark, "brand int, budget double, cap double, weight double", [row[:-1] for row in expected])
     filled = targets.water_filled(rows, Window.partitionBy("brand"), F.col("budget"), F.col("cap"), F.col("weight"))
@@ -103,3 +111,14 @@ def test_over_ordering_shrinks_the_other_quotas(spark):
     quotas = frame(spark, schema, [row[:5] for row in expected])
     netted = launches.with_netted_remainders(quotas).select(*quotas.columns, "remaining_qty", "region_remaining_qty")
     assert_same_rows(rows_of(netted), expected)
+
+
+def test_whole_piece_quotas_add_up_and_stay_within_a_piece(spark):
+    chance = random.Random(0)
+    weights = [(f"R{code % 2}", f"D{code}", chance.choice([0, 1, 1, 7, 300])) for code in range(1500)]
+    granted = {(f"R{region}", f"S{pieces}"): pieces for region in range(2) for pieces in (0, 1, 100, 99_999)}
+    members = frame(spark, "region string, distributor_code string, weight bigint", weights)
+    allocations = frame(spark, "region string, sku string, allocation bigint", [(*k, n) for k, n in granted.items()])
+    quotas = launches.whole_piece_quotas(members, allocations).collect()
+    assert all(abs(quota.quota_qty - quota.exact_qty) < 1 for quota in quotas)
+    assert {key: sum(q.quota_qty for q in quotas if (q.region, q.sku) == key) for key in granted} == granted

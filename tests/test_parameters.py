@@ -9,6 +9,8 @@ from stockwright import Period, Settings, Tier
 from stockwright.jobs import JOBS
 from tests.warehouse import one_depot, write_warehouse
 
+OTHER_BRAND = {"brand_codes": {"QRL": "MIVANTO"}}
+
 
 @pytest.fixture(scope="module")
 def depot(tmp_path_factory):
@@ -18,7 +20,7 @@ def depot(tmp_path_factory):
 @pytest.mark.parametrize(
     ("job", "changes", "column", "expected"),
     [
-        ("eligible_assortment", {"brand_codes": {"QRL": "MIVANTO"}}, "sku", ["MVT-001"]),
+        ("eligible_assortment", OTHER_BRAND, "sku", ["MVT-001"]),
         ("l3m_averages", {"demand_months": 1}, "avg_calendar_month_qty", [120.0]),
         ("l3m_averages", {"successors": {"ALDER": "BIRCH"}}, "distributor_name", ["BIRCH"]),
         ("weekly_rates", {"days_per_month": 28}, "weekly_lm_qty", [0.0, 22.5]),
@@ -33,7 +35,7 @@ def depot(tmp_path_factory):
         ("npd_base_allocation", {"allocation_month_offset": -1}, "base_qty", []),
         ("npd_netted_allocation", {"launch_date": date(2025, 11, 24)}, "remaining_qty", [100.0]),
         ("scoped_order_quantity", {"suggestion_regions": ("LAKE",)}, "sku", []),
-        ("scoped_order_quantity", {"suggestion_brand": "MIVANTO", "brand_codes": {"QRL": "MIVANTO"}}, "sku", ["MVT-001"]),
+        ("scoped_order_quantity", {"suggestion_brand": "MIVANTO", **OTHER_BRAND}, "sku", ["MVT-001"]),
         ("assortment_tiers", {"tiers": (Tier("Core", 9, 1), Tier("Rest", 2))}, "woi_standard", [3.0, 10.0]),
     ],
 )
@@ -44,4 +46,5 @@ def test_a_setting_changes_the_result(spark, depot, job, changes, column, expect
 
 def test_monthly_sales_take_any_period(spark, depot):
     totals = JOBS["monthly_sell_through"](spark, depot, period=Period(date(2025, 8, 11), date(2025, 11, 22)))
-    assert sorted(totals.select("sales_month", "monthly_qty").collect()) == [(date(2025, 10, 1), 120), (date(2025, 11, 1), 20)]
+    months = totals.select("sales_month", "monthly_qty").collect()
+    assert sorted(months) == [(date(2025, 10, 1), 120), (date(2025, 11, 1), 20)]

@@ -1,7 +1,6 @@
 """The whole plans, against a worked example and against their plain-Python versions."""
 
 from collections import Counter
-from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,8 +59,9 @@ def test_the_suggestion_matches_its_plain_version(spark, folder):
 
 
 def test_the_plan_can_take_goods_in_transit_from_the_merged_orders(spark, messy_dir, messy_rows):
-    lines = connect(messy_dir).sql(f"SELECT distributor_name, sku, in_transit_qty FROM ({sql_of('open_order_lines')})").fetchall()
-    assert_same_rows(rows_of(plan_with_merged_orders(spark, messy_dir)), plain_plans.replenishment_plan(messy_rows, lines))
+    lines = connect(messy_dir).sql(sql_of("open_order_lines")).select("distributor_name, sku, in_transit_qty")
+    expected = plain_plans.replenishment_plan(messy_rows, lines.fetchall())
+    assert_same_rows(rows_of(plan_with_merged_orders(spark, messy_dir)), expected)
 
 
 def test_open_orders_are_sorted_and_keep_the_columns_that_all_feeds_share(spark, messy_dir):
@@ -88,7 +88,8 @@ def soiled_depot():
     rows["sell_through"][0] |= {"distributor_name": "alder\t", "brand": "Quorelle"}
     rows["stock_counts"][0] |= {"distributor": " Alder", "tagging": "Current Stock "}
     rows["po_tracking_mtd"][0] |= {"distributor_name": "Alder", "sku": "qrl-120", "brand": None}
-    rows["npd_allocation"] = [{**rows["npd_allocation"][0], "region": "WEST COAST 1", "allocation": n} for n in (60, 40)]
+    granted = rows["npd_allocation"][0]
+    rows["npd_allocation"] = [{**granted, "region": "WEST COAST 1", "allocation": pieces} for pieces in (60, 40)]
     return {**rows, **{name: rows[name] * 2 for name in ("products", "product_woi", "supply_status", "targets")}}
 
 

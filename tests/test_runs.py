@@ -49,14 +49,16 @@ def test_a_rerun_replaces_only_its_own_run_date(spark, tmp_path, monkeypatch):
     replenishment_daily_run(spark, tmp_path, DEFAULTS, output)
 
     expected = [(yesterday.run_date, 1), (DEFAULTS.run_date, 2)]
-    assert sorted(StoredTable(spark, f"{output}/open_order_lines").read().groupBy("run_date").count().collect()) == expected
-    assert sorted(StoredTable(spark, f"{output}/runs").read().select("run_date", "row_count").collect()) == expected
+    lines, runs = (StoredTable(spark, f"{output}/{name}").read() for name in ("open_order_lines", "runs"))
+    assert sorted(lines.groupBy("run_date").count().collect()) == expected
+    assert sorted(runs.select("run_date", "row_count").collect()) == expected
 
 
 def test_the_daily_run_checks_every_source_before_it_writes(spark, tmp_path, messy_dir):
     tables = read_tables(spark, messy_dir, *SCHEMAS)
+    tables["npd_allocation"] = tables["npd_allocation"].drop("allocation")
     with pytest.raises(SchemaError, match="npd_allocation.allocation is missing"):
-        replenishment_daily_run(spark, {**tables, "npd_allocation": tables["npd_allocation"].drop("allocation")}, output=str(tmp_path))
+        replenishment_daily_run(spark, tables, output=str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 

@@ -27,7 +27,8 @@ def test_a_period_cannot_run_backwards():
 def test_settings_are_read_from_plain_values():
     tiers = [{"name": "Core", "weeks": 5, "last_rank": 3}, {"name": "Rest", "weeks": 2}]
     parsed = Settings.from_dict({"run_date": "2026-02-03", "launch_skus": ["A"], "tiers": tiers})
-    assert parsed == Settings(run_date=date(2026, 2, 3), launch_skus=("A",), tiers=(Tier("Core", 5, 3), Tier("Rest", 2)))
+    typed_tiers = (Tier("Core", 5, 3), Tier("Rest", 2))
+    assert parsed == Settings(run_date=date(2026, 2, 3), launch_skus=("A",), tiers=typed_tiers)
 
 
 @pytest.mark.parametrize(
@@ -35,6 +36,7 @@ def test_settings_are_read_from_plain_values():
     [
         ({"lead_brnad": "X"}, "unknown settings: lead_brnad"),
         ({"demand_months": 0}, "at least 1"),
+        ({"order_type": "Sample"}, "order_type .* must be in upper case"),
         ({"suggestion_regions": "METRO"}, "suggestion_regions must be a list"),
         ({"tiers": [{"name": "All", "weeks": 4, "last_rank": 9}]}, "final tier"),
     ],

@@ -24,14 +24,15 @@ def totals(rows):
 
 
 def test_all_schema_problems_are_reported_together(spark, messy_dir):
-    tables = read_tables(spark, messy_dir, "products", "stock_counts")
-    broken = {"products": tables["products"].drop("moq"), "stock_counts": tables["stock_counts"].withColumn("stock", F.lit("9"))}
+    products, sheets = read_tables(spark, messy_dir, "products", "stock_counts").values()
+    broken = {"products": products.drop("moq"), "stock_counts": sheets.withColumn("stock", F.lit("9"))}
     with pytest.raises(SchemaError, match="products.moq is missing.*stock_counts.stock is string, expected bigint"):
         read_tables(spark, broken, *broken)
 
 
 def test_order_feeds_must_agree_on_further_columns(spark, messy_dir):
-    feeds = {name: feed.withColumn("depot", F.lit("7")) for name, feed in read_tables(spark, messy_dir, *ORDER_TABLES).items()}
+    tables = read_tables(spark, messy_dir, *ORDER_TABLES)
+    feeds = {name: feed.withColumn("depot", F.lit("7")) for name, feed in tables.items()}
     feeds["po_shipments"] = feeds["po_shipments"].withColumn("depot", F.lit(7))
     with pytest.raises(SchemaError, match="disagree on depot: string in po_in_transit.*int in po_shipments"):
         read_tables(spark, feeds, *feeds)
@@ -39,7 +40,8 @@ def test_order_feeds_must_agree_on_further_columns(spark, messy_dir):
 
 def test_narrower_numbers_are_widened(spark):
     standards = frame(spark, "sku string, sku_rank int, woi_standard int", [("A", 1, 4)])
-    assert dict(read_tables(spark, {"product_woi": standards}, "product_woi")["product_woi"].dtypes)["woi_standard"] == "double"
+    widened = read_tables(spark, {"product_woi": standards}, "product_woi")["product_woi"]
+    assert dict(widened.dtypes)["woi_standard"] == "double"
 
 
 def test_sources_can_be_catalog_tables(spark, messy_dir):

@@ -27,7 +27,8 @@ FILE_BY_FILE = Pace(files_per_batch=1, buckets=3)
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_a_stream_resumes_after_a_stop(spark, tmp_path, messy_rows, stop_at_commit, name):
-    shuffled = {table: random.Random(0).sample(messy_rows[table], len(messy_rows[table])) for table in STREAMED_TABLES[name]}
+    chance = random.Random(0)
+    shuffled = {table: chance.sample(messy_rows[table], len(messy_rows[table])) for table in STREAMED_TABLES[name]}
 
     def deliver(part):
         for table, rows in shuffled.items():
@@ -57,7 +58,8 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         patch.setattr(StoredTable, "merge", merge_then_stop)
         stream_daily_sell_through(spark, messy_dir, output=str(tmp_path))
-    assert_matches_sql(stream_daily_sell_through(spark, messy_dir, output=str(tmp_path)), "stream_daily_sell_through", messy_dir)
+    resumed = stream_daily_sell_through(spark, messy_dir, output=str(tmp_path))
+    assert_matches_sql(resumed, "stream_daily_sell_through", messy_dir)
 
 
 def test_late_lines_move_the_day_on_which_stock_ran_out(spark, tmp_path):
@@ -66,7 +68,8 @@ def test_late_lines_move_the_day_on_which_stock_ran_out(spark, tmp_path):
     write_warehouse(tmp_path, rows)
 
     def after(*sales):
-        add_rows(tmp_path, "sell_through", [{**sale, "calendar_date": date(2025, 11, d), "quantity": q} for d, q in sales])
+        lines = [{**sale, "calendar_date": date(2025, 11, day), "quantity": qty} for day, qty in sales]
+        add_rows(tmp_path, "sell_through", lines)
         position = stream_stock_depletion(spark, tmp_path, output=output).first()
         return position.remaining_qty, position.out_of_stock_on
 

@@ -37,6 +37,10 @@ NAMES = [
     "",
 ]
 PADDING = [" ", "\t", "\xa0", "\N{EM SPACE}", "\n", "\N{IDEOGRAPHIC SPACE} "]
+STATUSES = ["AVAILABLE", "AVAILABLE", "AVAILABLE", "LIMITED", "LIMITED", None, "stop po", " OOS", "DISCONTINUED"]
+TAGS = ["CURRENT STOCK", "CURRENT STOCK", "CURRENT STOCK", "IN TRANSIT", "DAMAGED"]
+NO_DATES = [None, "", "TBA", "2025-11-31", "2025-12-24 ", "2025-12-24\n", "2026"]
+TARGET_DATES = ["2025-10-01", "2025-10-1", "2025-10-31", "2025-11-01", "2025-10", "2025-10-32"]
 
 Rows = dict[str, list[dict]]
 
@@ -83,13 +87,17 @@ def one_depot() -> Rows:
         ],
         "supply_status": [{"sku": "QRL-001", "supply_control_status_gt": "LIMITED"}],
         "product_woi": [{"sku": sku, "woi_standard": 4.0} for sku in ("QRL-001", "QRL-120")],
-        "sell_through": [{**sale, "calendar_date": day, "quantity": qty, "loaded_at": at(day)} for day, qty in sold.items()],
+        "sell_through": [
+            {**sale, "calendar_date": day, "quantity": qty, "loaded_at": at(day)} for day, qty in sold.items()
+        ],
         "stock_counts": [{**count, "stock": 50, "count_date": "2025-11-20"}],
         "targets": [
             {**target, "calendar_date": "2025-10-01", "quorelle_target": 1200.0},
             {**target, "calendar_date": "2025-11-01", "quorelle_target": 5000.0},
         ],
-        "npd_allocation": [{"region": REGIONS[0], "sku": "QRL-120", "calendar_date": date(2025, 11, 1), "allocation": 100}],
+        "npd_allocation": [
+            {"region": REGIONS[0], "sku": "QRL-120", "calendar_date": date(2025, 11, 1), "allocation": 100}
+        ],
         "po_in_transit": [{**line, "order_no": "SO1", "sku": "QRL-001", "order_qty": 24, "outbound_qty": 12}],
         "po_tracking_mtd": [{**line, "order_no": "SO2", "sku": "QRL-120", "order_qty": 15}],
     }
@@ -114,7 +122,9 @@ class MessyWarehouse:
             "npd_allocation": [self.allocation() for _ in range(45)],
             "po_in_transit": self.feed(lines, 200),
             "po_tracking_mtd": self.feed(lines, 250),
-            "po_shipments": [{**line, "feed": self.pick("mtd", "all", "all", "other")} for line in self.feed(lines, 300)],
+            "po_shipments": [
+                {**line, "feed": self.pick("mtd", "all", "all", "other")} for line in self.feed(lines, 300)
+            ],
             "po_tracking_all": self.feed(lines, 400),
         }
         return {table: entries + self.random.sample(entries, len(entries) // 12) for table, entries in rows.items()}
@@ -132,7 +142,8 @@ class MessyWarehouse:
         """`text`, now and then in another case or padded."""
         if text is None or self.random.random() > 0.12:
             return text
-        return self.pick(text.lower(), text.title(), text.upper(), self.pick(*PADDING) + text, text + self.pick(*PADDING))
+        padded = (self.pick(*PADDING) + text, text + self.pick(*PADDING))
+        return self.pick(text.lower(), text.title(), text.upper(), *padded)
 
     def name(self) -> str | None:
         return self.maybe(self.spelt(self.pick(*NAMES, NAMES[0], "BRAMVIK DEPOT", "SOLTHREN DEPOT", "NOT IN MASTER")))
@@ -163,12 +174,19 @@ class MessyWarehouse:
         }
 
     def status(self) -> dict:
-        status = self.pick("AVAILABLE", "AVAILABLE", "AVAILABLE", "LIMITED", "LIMITED", None, "stop po", " OOS", "DISCONTINUED")
-        return {"sku": self.spelt(self.pick(*SKUS)), "lifecycle_status": self.maybe("REGULAR"), "supply_control_status_gt": status}
+        return {
+            "supply_control_status_gt": self.pick(*STATUSES),
+            "sku": self.spelt(self.pick(*SKUS)),
+            "lifecycle_status": self.maybe("REGULAR"),
+        }
 
     def standard(self, sku: str) -> dict:
         weeks = self.pick(0.0, 3.0, 4.0, 4.0, 4.5, 6.0, 8.0)
-        return {"sku": self.spelt(sku), "sku_rank": self.maybe(self.random.randint(1, 99)), "woi_standard": self.maybe(weeks)}
+        return {
+            "sku": self.spelt(sku),
+            "sku_rank": self.maybe(self.random.randint(1, 99)),
+            "woi_standard": self.maybe(weeks),
+        }
 
     def sale(self) -> dict:
         sku, day = self.pick(*SKUS), self.day(date(2025, 2, 25), date(2025, 12, 3))
@@ -190,17 +208,18 @@ class MessyWarehouse:
         return {
             "distributor": name,
             "prod_id": self.maybe(self.spelt(self.pick(*SKUS, " "))),
-            "tagging": self.maybe(self.spelt(self.pick("CURRENT STOCK", "CURRENT STOCK", "CURRENT STOCK", "IN TRANSIT", "DAMAGED"))),
+            "tagging": self.maybe(self.spelt(self.pick(*TAGS))),
             "stock": self.maybe(self.pick(-9, 0, 3, 5, 14, 28, 60, 150)),
-            "count_date": self.pick(*[readable] * 9, None, "", "TBA", "2025-11-31", "2025-12-24 ", "2025-12-24\n", "2026"),
+            "count_date": self.pick(*[readable] * 9, *NO_DATES),
         }
 
     def target(self) -> dict:
-        values = {f"{brand}_target": self.maybe(self.pick(0.0, 2e6, 9e6, 2e7, 4e7, 9e8)) for brand in ("quorelle", "mivanto", "tuzelia")}
+        columns = ("quorelle_target", "mivanto_target", "tuzelia_target")
+        values = {column: self.maybe(self.pick(0.0, 2e6, 9e6, 2e7, 4e7, 9e8)) for column in columns}
         return {
             "distributor": self.name(),
             "type_subject": self.maybe(self.spelt(self.pick("SELL IN", "SELL IN", "SELL IN", "SELL OUT"))),
-            "calendar_date": self.maybe(self.pick("2025-10-01", "2025-10-1", "2025-10-31", "2025-11-01", "2025-10", "2025-10-32")),
+            "calendar_date": self.maybe(self.pick(*TARGET_DATES)),
             **values,
         }
 
@@ -231,11 +250,12 @@ class MessyWarehouse:
     def feed(self, lines: list[dict], size: int) -> list[dict]:
         """Some of `lines`, each at a stage and sign-off of this feed's own."""
         stages = ("delivery_notice_qty", "prepare_qty", "outbound_qty")
+        signed_between = (date(2025, 10, 26), date(2025, 11, 16))
         return [
             {
                 **line,
                 **{stage: self.pick(None, 0, 0, -2, 4, 9) for stage in stages},
-                "sign_off_time": self.pick(None, at(self.day(date(2025, 10, 26), date(2025, 11, 16)), self.pick(0, 23))),
+                "sign_off_time": self.pick(None, at(self.day(*signed_between), self.pick(0, 23))),
             }
             for line in self.random.choices(lines, k=size)
         ]
