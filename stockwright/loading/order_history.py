@@ -41,7 +41,8 @@ def upsert_lines(history: StoredTable, feed: DataFrame) -> None:
     """Replace all stored rows of each line key in `feed` by the feed's rows. Doing it twice changes nothing.
 
     A scan of the key columns finds the months that hold restated lines, and only those and the
-    feed's own months are rewritten.
+    feed's own months are rewritten. Rows only ever meet distinct keys, so no join multiplies them, and
+    Spark can split the rows of a very common key over several tasks.
     """
     keys = feed.select(*KEY).distinct()
     stored_keys = history.read().select(*KEY, "order_date", "outcome").distinct()

@@ -1,7 +1,7 @@
 """Demand from sell-through, the largest source.
 
-Sales lines are never joined or sorted as they are. One partial aggregation turns them into a row
-per key with a column per month, and every demand rule is then an expression over those columns.
+Before anything is joined or sorted, one aggregation turns the sales lines into a row per key with
+a column per month. Every demand rule is then an expression over those columns.
 
 There are two kinds of key. A *pair* is a folded distributor name and sku. A *sales group* is finer:
 name and sku only upper-cased, and the brand as the distributor spelt it.

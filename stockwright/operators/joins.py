@@ -36,17 +36,15 @@ def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: st
     return _join_by(rows, other, {key: f"{key} <=> _other_{key}" for key in on}, how)
 
 
-def join_within(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], also: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join on the columns `on` and `also`, partitioned by `on` alone.
+def join_within(rows: DataFrame, other: DataFrame, on: Sequence[str], also: Sequence[str]) -> DataFrame:
+    """Left join on the columns `on` and `also`, partitioned by `on` alone.
 
     A chain of joins that share `on` then shuffles `rows` once. Spark would make a join key of any
     equality, so those on `also` are written as ranges. `other` should have few rows per `on`.
     """
     keys = {key: f"{key} = _other_{key}" for key in on}
     ranges = {key: f"{key} BETWEEN _other_{key} AND _other_{key}" for key in also}
-    return _join_by(rows, other, keys | ranges, how)
+    return _join_by(rows, other, keys | ranges, "left")
 
 
 def _join_by(rows: DataFrame, other: DataFrame, conditions: Mapping[str, str], how: str) -> DataFrame:

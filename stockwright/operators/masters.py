@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.numbers import zero_if_null
 from stockwright.functions.text import contains_any, folded, parsed_number
 from stockwright.operators.joins import salted_join
+from stockwright.session import task_count
 from stockwright.settings import Settings
 from stockwright.sources.schemas import SCHEMAS
 
@@ -55,8 +56,8 @@ def carried_products(distributors: DataFrame, products: DataFrame, brand_codes:
     """
     brands = [F.when(carries(brand, brand_codes), brand) for brand in dict.fromkeys(brand_codes.values())]
     # Every distributor becomes many rows, so the work is spread by core count rather than by input size.
-    tasks = distributors.sparkSession.sparkContext.defaultParallelism
-    contracts = distributors.repartition(tasks, "distributor_code").withColumn("brand_key", F.explode(F.array(*brands)))
+    spread = distributors.repartition(task_count(distributors.sparkSession), "distributor_code")
+    contracts = spread.withColumn("brand_key", F.explode(F.array(*brands)))
     return salted_join(contracts, products, ["brand_key"], "inner", spread_by=["distributor_code"])
 
 

@@ -1,109 +1,96 @@
-"""The published layout of the two plans. Dashboards depend on these column names and their order."""
+"""The published layout of the two plans.
+
+Dashboards depend on these column names and their order. Each name maps to the SQL expression that
+gives it from the plans' working columns.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Mapping
 
-from stockwright.functions.reorder import RULES, purchase_value, store_value
+from pyspark.sql import DataFrame
 
-# How each demand rule is spelt in published column names.
-RULE_NAMES = {"am": "am_l3m", "lm": "lm"}
-MONTHLY_NAMES = {"am": "avg_am_l3m_st", "lm": "last_month_st"}
 ROW_ORDER = ["region", "distributor_company", "distributor", "sku", "distributor_code"]
 
-
-def as_replenishment_plan(rows: DataFrame) -> DataFrame:
-    """The 49 columns of the replenishment plan."""
-    return rows.select(
-        *_master_columns("assortment"),
-        *(column for rule in RULES for column in _monthly_demand(rule)),
-        *(column for rule in RULES for column in _weekly_demand(rule)),
-        *_at_cost("counted_qty", "ori_current_stock_qty", "ori_current_stock_value"),
-        F.col("sold_since_qty").alias("st_since_stock_date"),
-        "used_stock_date",
-        *_stock_columns("current_qty"),
-        *(_per_rule("cover_{}", "current_woi_by_{}", rule) for rule in RULES),
-        *(column for rule in RULES for column in _order(rule)),
-        *(_per_rule("cover_after_{}", "woi_after_buffer_plan_by_{}", rule) for rule in RULES),
-        F.col("expected_use_qty").alias("expected_consumption_to_month_end"),
-        F.col("month_end_cover").alias("woi_end_of_month_by_lm"),
-        F.col("region_remaining_qty").alias("remaining_allocation_qty_region"),
-        *(column for rule in RULES for column in _surplus(rule)),
-    )
-
-
-def as_order_suggestion(rows: DataFrame) -> DataFrame:
-    """The 33 columns of the order suggestion."""
-    return rows.select(
-        *_master_columns("tier"),
-        *_monthly_demand("am"),
-        *_weekly_demand("am"),
-        *_stock_columns("counted_qty"),
-        _per_rule("cover_{}", "current_woi_by_{}", "am"),
-        *_order("am"),
-        _per_rule("cover_after_{}", "woi_after_buffer_plan_by_{}", "am"),
-        F.col("expected_use_qty").alias("expected_consumption_to_month_end_l3m"),
-        F.col("month_end_cover").alias("woi_end_of_month_by_l3m"),
-        F.col("region_remaining_qty").alias("remaining_allocation_qty_region"),
-    )
-
-
-def _master_columns(assortment: str) -> list[Column | str]:
-    return [
-        "region",
-        "distributor_company",
-        "distributor_code",
-        "distributor",
-        "distributor_brand",
-        "brand",
-        "sku",
-        "product_name",
-        "category",
-        F.col(assortment).alias("assortment"),
-        F.col("standard_weeks").alias("woi_standard"),
-        "moq",
-        F.col("sku_rank").alias("rank"),
-        "supply_control_status_gt",
-        "price_for_distri",
-        "price_for_store",
-    ]
-
-
-def _stock_columns(on_hand: str) -> list[Column]:
-    return [
-        *_at_cost(on_hand, "current_stock_qty", "current_stock_value"),
-        *_at_cost("in_transit_qty", "in_transit_stock_qty", "in_transit_stock_value"),
-        *_at_cost("total_stock", "total_stock", "total_stock_value"),
-    ]
-
-
-def _monthly_demand(rule: str) -> list[Column]:
-    return _at_store_price(f"monthly_{rule}_qty", f"{MONTHLY_NAMES[rule]}_qty", f"{MONTHLY_NAMES[rule]}_value")
-
-
-def _weekly_demand(rule: str) -> list[Column]:
-    stem = f"avg_weekly_st_{RULE_NAMES[rule]}"
-    return _at_store_price(f"weekly_{rule}_qty", f"{stem}_qty", f"{stem}_val")
-
-
-def _order(rule: str) -> list[Column]:
-    stem = f"buffer_plan_by_{RULE_NAMES[rule]}"
-    return _at_cost(f"order_{rule}_qty", f"{stem}_qty_adj", f"{stem}_val_adj")
-
-
-def _surplus(rule: str) -> list[Column]:
-    stem = f"st_potential_by_{RULE_NAMES[rule]}"
-    return _at_store_price(f"surplus_{rule}_qty", f"{stem}_qty", f"{stem}_val")
-
-
-def _per_rule(source: str, published: str, rule: str) -> Column:
-    return F.col(source.format(rule)).alias(published.format(RULE_NAMES[rule]))
-
-
-def _at_cost(source: str, qty_name: str, value_name: str) -> list[Column]:
-    return [F.col(source).alias(qty_name), purchase_value(F.col(source)).alias(value_name)]
-
-
-def _at_store_price(source: str, qty_name: str, value_name: str) -> list[Column]:
-    return [F.col(source).alias(qty_name), store_value(F.col(source)).alias(value_name)]
+# The columns with which both plans begin.
+LEADING_COLUMNS = {
+    "region": "region",
+    "distributor_company": "distributor_company",
+    "distributor_code": "distributor_code",
+    "distributor": "distributor",
+    "distributor_brand": "distributor_brand",
+    "brand": "brand",
+    "sku": "sku",
+    "product_name": "product_name",
+    "category": "category",
+    "assortment": "assortment",
+    "woi_standard": "standard_weeks",
+    "moq": "moq",
+    "rank": "sku_rank",
+    "supply_control_status_gt": "supply_control_status_gt",
+    "price_for_distri": "price_for_distri",
+    "price_for_store": "price_for_store",
+    "avg_am_l3m_st_qty": "monthly_am_qty",
+    "avg_am_l3m_st_value": "monthly_am_qty * price_for_store",
+}
+
+REPLENISHMENT_PLAN = {
+    **LEADING_COLUMNS,
+    "last_month_st_qty": "monthly_lm_qty",
+    "last_month_st_value": "monthly_lm_qty * price_for_store",
+    "avg_weekly_st_am_l3m_qty": "weekly_am_qty",
+    "avg_weekly_st_am_l3m_val": "weekly_am_qty * price_for_store",
+    "avg_weekly_st_lm_qty": "weekly_lm_qty",
+    "avg_weekly_st_lm_val": "weekly_lm_qty * price_for_store",
+    "ori_current_stock_qty": "counted_qty",
+    "ori_current_stock_value": "counted_qty * price_for_distri",
+    "st_since_stock_date": "sold_since_qty",
+    "used_stock_date": "used_stock_date",
+    "current_stock_qty": "current_qty",
+    "current_stock_value": "current_qty * price_for_distri",
+    "in_transit_stock_qty": "in_transit_qty",
+    "in_transit_stock_value": "in_transit_qty * price_for_distri",
+    "total_stock": "total_stock",
+    "total_stock_value": "total_stock * price_for_distri",
+    "current_woi_by_am_l3m": "cover_am",
+    "current_woi_by_lm": "cover_lm",
+    "buffer_plan_by_am_l3m_qty_adj": "order_am_qty",
+    "buffer_plan_by_am_l3m_val_adj": "order_am_qty * price_for_distri",
+    "buffer_plan_by_lm_qty_adj": "order_lm_qty",
+    "buffer_plan_by_lm_val_adj": "order_lm_qty * price_for_distri",
+    "woi_after_buffer_plan_by_am_l3m": "cover_after_am",
+    "woi_after_buffer_plan_by_lm": "cover_after_lm",
+    "expected_consumption_to_month_end": "expected_use_qty",
+    "woi_end_of_month_by_lm": "month_end_cover",
+    "remaining_allocation_qty_region": "region_remaining_qty",
+    "st_potential_by_am_l3m_qty": "surplus_am_qty",
+    "st_potential_by_am_l3m_val": "surplus_am_qty * price_for_store",
+    "st_potential_by_lm_qty": "surplus_lm_qty",
+    "st_potential_by_lm_val": "surplus_lm_qty * price_for_store",
+}
+
+ORDER_SUGGESTION = {
+    **LEADING_COLUMNS,
+    # In its usual place, but from the distributor's own ranking instead of the product master.
+    "assortment": "tier",
+    "avg_weekly_st_am_l3m_qty": "weekly_am_qty",
+    "avg_weekly_st_am_l3m_val": "weekly_am_qty * price_for_store",
+    "current_stock_qty": "counted_qty",
+    "current_stock_value": "counted_qty * price_for_distri",
+    "in_transit_stock_qty": "in_transit_qty",
+    "in_transit_stock_value": "in_transit_qty * price_for_distri",
+    "total_stock": "total_stock",
+    "total_stock_value": "total_stock * price_for_distri",
+    "current_woi_by_am_l3m": "cover_am",
+    "buffer_plan_by_am_l3m_qty_adj": "order_am_qty",
+    "buffer_plan_by_am_l3m_val_adj": "order_am_qty * price_for_distri",
+    "woi_after_buffer_plan_by_am_l3m": "cover_after_am",
+    "expected_consumption_to_month_end_l3m": "expected_use_qty",
+    "woi_end_of_month_by_l3m": "month_end_cover",
+    "remaining_allocation_qty_region": "region_remaining_qty",
+}
+
+
+def published(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+    """`rows` with exactly the columns of `layout`."""
+    return rows.selectExpr(*(f"{source} AS `{name}`" for name, source in layout.items()))

@@ -23,7 +23,7 @@ from stockwright.functions.numbers import at_least_zero, present
 from stockwright.functions.reorder import RULES
 from stockwright.operators import demand, launches, masters, orders, stock, supply, targets
 from stockwright.operators.joins import PAIR, join_within, pair_keys
-from stockwright.plans.layout import ROW_ORDER, as_replenishment_plan
+from stockwright.plans.layout import REPLENISHMENT_PLAN, ROW_ORDER, published
 from stockwright.plans.open_orders import merged_lines
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.schemas import SCHEMAS
@@ -94,7 +94,7 @@ def plan_rows(
     `transit` replaces the in-transit feed with lines of `distributor_key`, `sku` and `in_transit_qty`.
     `regions`, a frame with a `region` column, limits the work and the result to those regions.
     """
-    chosen = distributors = masters.active_distributors(tables["distributors"], settings).where(present("distributor"))
+    distributors = masters.active_distributors(tables["distributors"], settings).where(present("distributor"))
     facts = _facts(tables, transit, settings)
     if regions is not None:
         chosen = masters.in_regions(distributors, regions)
@@ -102,9 +102,11 @@ def plan_rows(
         distributors = masters.with_namesakes(chosen, distributors)
         facts = Facts(*(masters.only_for(totals, chosen) for totals in facts))
     needs = _with_needs(_positions(distributors, facts, tables, settings), settings)
-    rows = _with_totals(staged(needs.select(*STAGED_COLUMNS), "plan-needs"), chosen, tables, settings)
+    rows = _with_totals(staged(needs.select(*STAGED_COLUMNS), "plan-needs"), distributors, tables, settings)
+    if regions is not None:
+        rows = rows.join(chosen, CODE, "semi")
     repeated = _with_orders(rows, settings).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return as_replenishment_plan(repeated)
+    return published(repeated, REPLENISHMENT_PLAN)
 
 
 def _facts(tables: Tables, transit: DataFrame | None, settings: Settings) -> Facts:
@@ -188,7 +190,7 @@ def _with_totals(needs: DataFrame, distributors: DataFrame, tables: Tables, sett
     """
     totals = masters.for_each_code(distributors, _brand_totals(needs, tables, settings), ["distributor"])
     quotas = masters.for_each_code(distributors, _quotas(needs, tables, settings), ["region", "distributor"])
-    rows = join_within(needs.drop("region", "distributor"), totals, CODE, also=["brand"], how="inner")
+    rows = join_within(needs.drop("region", "distributor"), totals, CODE, also=["brand"])
     rows = join_within(rows, quotas.select(*CODE, "sku", "remaining_qty", "region_remaining_qty"), CODE, also=["sku"])
     rows = rows.join(masters.product_master(tables["products"]).drop("brand"), "sku", "left")
     return supply.with_each_quota_status(rows, tables["supply_status"], settings)

@@ -7,7 +7,8 @@ WITH {OPEN_LINES}
 SELECT order_no, po_root, sku, customer_order_no, distributor_name, region, brand, sales_order_type, remark, order_date,
     {utc("sign_off_time")} AS sign_off_time, order_qty, delivery_notice_qty, prepare_qty, outbound_qty,
     qty AS in_transit_qty, stock_date AS current_stock_date,
-    'in_transit_from_' || ['it', 'mtd', 'lm_shipment', 'lm_shipment_all', 'lm_tracking_all'][priority] AS source_table,
+    ['in_transit_from_it', 'in_transit_from_mtd', 'in_transit_from_lm_shipment', 'in_transit_from_lm_shipment_all',
+        'in_transit_from_lm_tracking_all'][priority] AS source_table,
     priority AS source_priority
 FROM open_lines
 """

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from stockwright.functions import reorder
 from stockwright.functions.dates import days_left_in_month
+from stockwright.functions.numbers import present
 from stockwright.operators import demand, launches, masters, stock, supply, tiers
 from stockwright.operators.joins import PAIR, pair_keys, with_pair_totals
-from stockwright.plans.layout import ROW_ORDER, as_order_suggestion
+from stockwright.plans.layout import ORDER_SUGGESTION, ROW_ORDER, published
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.scratch import staged
 from stockwright.sources.warehouse import Location, Tables, read_tables
@@ -64,12 +65,12 @@ def suggestion_rows(tables: Tables, settings: Settings) -> DataFrame:
     is_lead = F.col("brand_key").contains(settings.lead_brand)
     rows = staged(rows.where(in_scope & (is_shown | is_lead)), "suggestion-ranks")
 
-    quotas = _region_quotas(rows.where(is_lead), tables, settings)
+    quotas = _region_quotas(rows.where(is_lead & present("region")), tables, settings)
     rows = demand.with_weekly_rates(tiers.with_tier(rows.where(is_shown), settings.tiers), settings)
     rows = stock.with_each_opening_stock(rows, _held(tables, settings))
     rows = rows.join(quotas, ["region", "distributor", "sku"], "left")
     rows = supply.with_each_quota_status(rows, tables["supply_status"], settings)
-    return as_order_suggestion(_with_order(rows, settings))
+    return published(_with_order(rows, settings), ORDER_SUGGESTION)
 
 
 def _monthly_sales(sell_through: DataFrame, settings: Settings) -> DataFrame:

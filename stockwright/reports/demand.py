@@ -139,15 +139,19 @@ def demand_rule_backtest(
             *predictions,
         )
 
-    return (
-        months.select("distributor_key", F.inline(F.array(*map(trial, tested.months))))
-        .where("had_sold")
-        .unpivot(["distributor_key", "target_month", "actual"], list(DEMAND_RULES), "demand_rule", "predicted")
-        .groupBy("distributor_key", "target_month", "demand_rule")
-        .agg(
+    def outcome(rule: str) -> Column:
+        return F.struct(
+            F.lit(rule).alias("demand_rule"),
             F.count("*").alias("pair_count"),
             F.sum("actual").alias("actual_qty"),
-            F.sum("predicted").alias("predicted_qty"),
-            F.sum(F.abs(F.col("predicted") - F.col("actual"))).alias("abs_error"),
+            F.sum(rule).alias("predicted_qty"),
+            F.sum(F.abs(F.col(rule) - F.col("actual"))).alias("abs_error"),
         )
+
+    return (
+        months.select("distributor_key", F.inline(F.array(*map(trial, tested.months))))
+        .where("had_sold")
+        .groupBy("distributor_key", "target_month")
+        .agg(F.array(*map(outcome, DEMAND_RULES)).alias("outcomes"))
+        .select("distributor_key", "target_month", F.inline("outcomes"))
     )

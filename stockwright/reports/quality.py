@@ -112,6 +112,7 @@ def sell_through_spelling_splits(spark: SparkSession, location: Location, settin
     sales = read_tables(spark, location, "sell_through")["sell_through"]
     lines = demand.group_lines(sales.where(present("distributor_name", "product_id")), settings.demand_period)
     groups = lines.groupBy(*demand.SALES_GROUP).agg(sum_or_zero("quantity").alias("qty"))
+    # A pair has only a few groups by now. Bringing them together spares the distinct count its second shuffle.
     return (
         groups.select(*pair_keys("distributor_name", "item_id"), "brand", "qty")
         .repartition("distributor_key", "sku_key")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -29,3 +30,14 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Get or create a session. Leave `master` out to take it from spark-submit."""
     builder = SparkSession.builder.appName("stockwright").config(map={**TUNING, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to use every core. A cluster may still be growing, so its shuffle width counts too."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

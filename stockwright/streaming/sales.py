@@ -78,8 +78,8 @@ def stream_stock_depletion(
     counted = stock.pair_stock(sheets.where(present("prod_id")), "counted_qty", settings.on_hand_tag)
     opening = salted_join(counted, dates, ["distributor_key"], "inner", spread_by=["sku_key"])
 
-    (earliest,) = dates.agg(F.min("stock_date")).first()
-    lines = _sales_stream(spark, location, pace).where(F.col("calendar_date") > F.lit(earliest))
+    (earliest,) = dates.agg(F.unix_date(F.min("stock_date"))).first()
+    lines = _sales_stream(spark, location, pace).where(F.col("calendar_date") > F.date_from_unix_date(F.lit(earliest)))
     lines = lines.select("distributor_name", "product_id", "calendar_date", "quantity")
     fold = Fold(
         by_bucket(pace.buckets, "distributor_key"),

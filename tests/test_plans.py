@@ -83,7 +83,7 @@ def test_the_consolidated_plan_has_one_row_per_pair(spark, messy_dir):
 
 
 def soiled_depot():
-    """`one_depot` with the same facts, spelt in several ways and with repeated lookup entries."""
+    """`one_depot` with the same facts under made-up misspellings, and with repeated lookup entries."""
     rows = one_depot()
     rows["sell_through"][0] |= {"distributor_name": "alder\t", "brand": "Quorelle"}
     rows["stock_counts"][0] |= {"distributor": " Alder", "tagging": "Current Stock "}
