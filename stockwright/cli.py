@@ -10,7 +10,7 @@ import tomllib
 from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
-from zoneinfo import ZoneInfo
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.errors import AnalysisException
 
@@ -72,6 +72,13 @@ def _settings(options: argparse.Namespace) -> Settings:
     return Settings.from_dict({**values, "run_date": run_date})
 
 
+def _time_zone(name: str) -> ZoneInfo:
+    try:
+        return ZoneInfo(name)
+    except ZoneInfoNotFoundError:
+        raise argparse.ArgumentTypeError(f"unknown time zone: {name}") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockwright", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -88,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rows", type=int, default=20, help="how many rows to print")
     run.add_argument("--settings", type=Path, help="TOML file with business parameters")
     run.add_argument("--run-date", type=date.fromisoformat, help="default: the settings file's, else today")
-    run.add_argument("--time-zone", type=ZoneInfo, default="UTC", help="in which 'today' is meant")
+    run.add_argument("--time-zone", type=_time_zone, default="UTC", help="in which 'today' is meant")
     run.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions of a table stored by key")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, for example '5 minutes'")
     run.add_argument("--files-per-batch", type=int, help="most source files in one batch of a stream")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,14 +11,17 @@ from pyspark.sql import SparkSession
 class Folder:
     """A folder addressed through Hadoop's file system API."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
+        self.path = os.fspath(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def is_file(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._at(name)).isFile()
+
     def names_in(self, name: str) -> list[str]:
         """The visible entries of a subfolder, sorted; none if it does not exist."""
         if not self._fs.exists(self._at(name)):

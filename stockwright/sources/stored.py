@@ -56,7 +56,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike, partitioning: Partitioning | None = None) -> None:
         self._spark = spark
-        self._folder = Folder(spark, os.fspath(path))
+        self._folder = Folder(spark, path)
         self._partitioning = partitioning
         commits = self._folder.names_in("commits")
         self._commit: dict[str, Any] = {"version": 0, "partitions": {}, "marks": {}}
@@ -81,11 +81,13 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions and of abandoned writes, which a retention job may clear away."""
-        version = self._commit["version"]
-        settled = (name for name in self._folder.names_in("data") if int(name.partition("-")[0]) <= version)
-        written = (f"data/{name}/{part}" for name in settled for part in self._folder.names_in(f"data/{name}"))
-        current = set(self._commit["partitions"].values())
-        return [f"{self._folder.path}/{name}" for name in written if name not in current]
+        current, unused = set(self._commit["partitions"].values()), []
+        for write in self._folder.names_in("data"):
+            # A write for a later version may still be running.
+            if int(write.partition("-")[0]) <= self._commit["version"]:
+                parts = {f"data/{write}/{part}" for part in self._folder.names_in(f"data/{write}")}
+                unused += sorted(parts - current) if parts & current else [f"data/{write}"]
+        return [f"{self._folder.path}/{name}" for name in unused]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.sources.files import Folder
 from stockwright.sources.schemas import SCHEMAS, check_schemas
 
 
@@ -66,8 +67,10 @@ def _open_stream(spark: SparkSession, location: Location, name: str, files_per_b
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if isinstance(location, Catalog):
         return reader.table(location.table_name(name))
-    # A file stream takes a single file only through a glob; the braces match a directory as well.
-    return reader.schema(_open(spark, location, name).schema).parquet(f"{os.fspath(location)}/{{{name}.parquet}}")
+    folder, entry = Folder(spark, location), f"{name}.parquet"
+    # A file stream takes a single file only as a glob. For a directory, a glob would lose its partition columns.
+    pattern = f"{{{entry}}}" if folder.is_file(entry) else entry
+    return reader.schema(_open(spark, location, name).schema).parquet(f"{folder.path}/{pattern}")
 
 
 def _widened(table: DataFrame, name: str) -> DataFrame:

@@ -17,24 +17,29 @@ IS_TIERED = "upper(brand) IN ('QUORELLE', 'MIVANTO', 'TUZELIA')"
 
 
 def strip(text: str) -> str:
+    """`text` without outer Unicode white space."""
     return rf"regexp_replace({text}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
 
 
 def fold(text: str) -> str:
+    """`text` upper-cased and stripped."""
     return strip(f"upper({text})")
 
 
 def as_date(text: str) -> str:
+    """`text` as a date; null unless it is a real year-month-day."""
     shaped = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9][0-9]?-[0-9][0-9]?') AND {text} >= '0001'"
     return f"(CASE WHEN {shaped} THEN try_cast({text} AS DATE) END)"
 
 
 def as_number(text: str) -> str:
+    """`text` as a double; null unless it is a finite decimal number."""
     shaped = f"regexp_full_match({text}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')"
     return f"(CASE WHEN {shaped} AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END)"
 
 
 def utc(timestamp: str) -> str:
+    """The wall-clock time in UTC, whatever the connection's time zone."""
     return f"make_timestamp(epoch_us({timestamp}))"
 
 
@@ -44,10 +49,12 @@ def pieces(quantity: str, where: str = "true") -> str:
 
 
 def floor_zero(value: str) -> str:
+    """max(value, 0), null if `value` is."""
     return f"(CASE WHEN ({value}) <= 0 THEN 0 ELSE {value} END)"
 
 
 def successor(name: str) -> str:
+    """`name`, or its successor's if it is retired."""
     renames = "WHEN 'BRAMVIK DEPOT' THEN 'KELDORVA DEPOT' WHEN 'SOLTHREN DEPOT' THEN 'NUVRESK DEPOT'"
     return f"(CASE {name} {renames} ELSE {name} END)"
 

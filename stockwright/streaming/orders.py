@@ -10,7 +10,7 @@ from stockwright.operators import launches, orders, stock
 from stockwright.operators.launches import REGION_SKU
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.schemas import ORDER_TABLES
-from stockwright.sources.scratch import scratch_folder, staged
+from stockwright.sources.scratch import scratch_folder
 from stockwright.sources.stored import by_bucket
 from stockwright.sources.warehouse import Location, read_tables, stream_tables
 from stockwright.streaming.runner import CATCH_UP, Fold, Pace, fold_into_balances, fold_stream
@@ -29,7 +29,7 @@ def stream_open_order_lines(
     feed and quantity. The stock sheets are taken as fixed, so new sheets call for a new `output`.
     """
     sheets = read_tables(spark, location, "stock_counts")["stock_counts"]
-    dates = staged(stock.count_dates(sheets, settings), "count-dates")
+    dates = pace.fixed(stock.count_dates(sheets, settings), "count-dates")
     feeds = stream_tables(spark, location, *ORDER_TABLES, files_per_batch=pace.files_per_batch)
     fold = Fold(
         by_bucket(pace.buckets, *orders.LINE_KEY),

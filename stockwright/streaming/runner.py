@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.settings import Settings
+from stockwright.sources.files import Folder
+from stockwright.sources.scratch import staged
 from stockwright.sources.stored import DEFAULT_BUCKETS, Partitioning, StoredTable
 
 Step = Callable[[DataFrame], DataFrame]
 
+CHECKPOINT = "stream"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -32,6 +36,10 @@ class Pace:
     files_per_batch: int | None = None
     buckets: int = DEFAULT_BUCKETS
 
+    def fixed(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Static `rows` for use in every batch: staged once if there can be more than one."""
+        return staged(rows, purpose) if self.interval or self.files_per_batch else rows
+
 
 CATCH_UP = Pace()
 
@@ -65,6 +73,8 @@ def fold_stream(
     fingerprint = fold.settings.fingerprint if fold.settings else None
     if table.exists and table.marks["settings"] != fingerprint:
         raise ValueError(f"{output} was filled under other settings; give this stream a folder of its own")
+    if table.exists and not Folder(lines.sparkSession, output).names_in(CHECKPOINT):
+        raise ValueError(f"{output} has lost its stream checkpoint, so nothing tells which files it includes")
 
     def apply(batch: DataFrame, number: int) -> None:
         last = table.marks.get("batch", -1)
@@ -76,7 +86,7 @@ def fold_stream(
             after_batch(table)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = lines.writeStream.option("checkpointLocation", f"{output}/stream").trigger(**trigger)
+    writer = lines.writeStream.option("checkpointLocation", f"{output}/{CHECKPOINT}").trigger(**trigger)
     query = writer.foreachBatch(apply).start()
     try:
         query.awaitTermination()
@@ -100,6 +110,7 @@ def fold_into_balances(
     start settles all of them once, which also repairs a stop between the two commits.
     """
     balances = StoredTable(lines.sparkSession, output, fold.partitioning)
+    opening = pace.fixed(opening, "opening-balances")
     settled: dict[str, str] | None = None
 
     def catch_up(ledger: StoredTable) -> None:

@@ -36,6 +36,7 @@ def stream_daily_sell_through(
     """
     products = read_tables(spark, location, "products")["products"]
     prices = products.groupBy(folded("sku").alias("sku_key")).agg(F.max("price_for_store").alias("price_for_store"))
+    prices = pace.fixed(prices, "store-prices")
     is_late = F.datediff(utc_day("loaded_at"), "calendar_date") > ON_TIME_DAYS
     lines = (
         _sales_stream(spark, location, pace)

@@ -84,9 +84,14 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path, stop_at_com
     stop_at_commit(1)
     with pytest.raises(InterruptedError):
         StoredTable(spark, tmp_path, BY_SHELF).replace(shelves(spark, ("a", 2)), marks={"load": 2})
-    table = StoredTable(spark, tmp_path)
+    table = StoredTable(spark, tmp_path, BY_SHELF)
     assert (table.read().collect(), table.marks) == ([("a", 1)], {"load": 1})
 
+    (abandoned,) = (tmp_path / "data").glob("00000002-*")
+    assert table.superseded_folders() == []
+    table.replace(shelves(spark, ("b", 3)), ["b"])
+    assert table.superseded_folders() == [str(abandoned)]
+
 
 def test_a_partition_can_be_emptied(spark, tmp_path):
     table = StoredTable(spark, tmp_path, BY_SHELF)

@@ -1,17 +1,20 @@
 """Streams give the batch result whatever the order of arrival, the batch boundaries and the stops."""
 
 import random
+import shutil
 from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stockwright import Catalog
 from stockwright.jobs import JOBS
 from stockwright.settings import DEFAULTS
 from stockwright.sources.schemas import ORDER_TABLES
 from stockwright.sources.stored import StoredTable
-from stockwright.streaming.runner import Pace
+from stockwright.sources.warehouse import read_tables
+from stockwright.streaming.runner import CHECKPOINT, Pace
 from stockwright.streaming.sales import stream_daily_sell_through, stream_stock_depletion
 from tests.comparison import assert_matches_sql
 from tests.warehouse import add_rows, one_depot, write_warehouse
@@ -78,3 +81,20 @@ def test_late_lines_move_the_day_on_which_stock_ran_out(spark, tmp_path):
     assert after((21, -1)) == (6, None)
     with pytest.raises(ValueError, match="other settings"):
         stream_stock_depletion(spark, tmp_path, replace(DEFAULTS, run_date=date(2025, 11, 26)), output)
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, tmp_path):
+    write_warehouse(tmp_path, one_depot())
+    stream_daily_sell_through(spark, tmp_path, output=str(tmp_path / "result"))
+    shutil.copytree(tmp_path / "result", tmp_path / "copy", ignore=shutil.ignore_patterns(CHECKPOINT))
+    with pytest.raises(ValueError, match="lost its stream checkpoint"):
+        stream_daily_sell_through(spark, tmp_path, output=str(tmp_path / "copy"))
+
+
+def test_a_source_that_is_partitioned_by_day_can_be_streamed(spark, tmp_path):
+    flat, by_day = write_warehouse(tmp_path / "flat", one_depot()), tmp_path / "by-day"
+    sales, products = read_tables(spark, flat, "sell_through", "products").values()
+    sales.write.saveAsTable("default.sales_by_day", partitionBy="calendar_date", path=f"{by_day}/sell_through.parquet")
+    products.write.saveAsTable("default.items", path=f"{by_day}/products.parquet")
+    for location in (by_day, Catalog("default", {"sell_through": "default.sales_by_day", "products": "default.items"})):
+        assert_matches_sql(stream_daily_sell_through(spark, location), "stream_daily_sell_through", flat)
