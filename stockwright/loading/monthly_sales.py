@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.dates import month_of, utc_day
+from stockwright.functions.dates import month_label, month_of, utc_day
 from stockwright.functions.numbers import present, sum_or_zero
 from stockwright.operators.joins import PAIR, pair_keys
 from stockwright.settings import DEFAULTS, Settings
+from stockwright.sources.arrivals import Mark, instant, loaded_by, marks_at
 from stockwright.sources.scratch import scratch_folder, staged
 from stockwright.sources.stored import StoredTable, by_month
 from stockwright.sources.warehouse import Location, read_tables
@@ -36,41 +36,50 @@ def monthly_sell_through_upsert(
     return table.read()
 
 
-def apply_new_loads(sell_through: DataFrame, table: StoredTable) -> list[date]:
-    """Merge what `table` has not seen, oldest load first, and return the loads that were merged.
+def apply_new_loads(sell_through: DataFrame, table: StoredTable) -> None:
+    """Merge what `table` has not seen, oldest load first.
 
-    A load is the lines that reached the warehouse in one UTC month. Its commit records the load with
-    its latest `loaded_at`, so a load that is still growing is continued from there. This relies on
-    new lines being stamped later than those already merged.
+    A load is the lines that reached the warehouse in one UTC month. Each is one commit, which records
+    the load and how far it went, so a load that is still growing is continued from there.
     """
-    lines = sell_through.where(present("distributor_name", "product_id", "calendar_date"))
+    lines = unseen = sell_through.where(present("distributor_name", "product_id", "calendar_date"))
     if table.marks:
-        lines = lines.where(F.col("loaded_at") > F.timestamp_micros(F.lit(max(table.marks.values()))))
-    entries = lines.select(
-        month_of(utc_day("loaded_at")).alias("load"),
+        last_load = max(table.marks)
+        seen = Mark(*table.marks[last_load])
+        _complete_last_delivery(lines, table, last_load, seen)
+        unseen = lines.where(~loaded_by(seen.stamp))
+
+    # One scan sums up all pending loads; each merge then reads only its own.
+    pending = staged(_totals(_entries(unseen), "load"), "sales-loads", partition_by=("load",))
+    extent = [F.max(F.unix_micros("last_loaded_at")).alias("stamp"), F.collect_set(F.expr(BY_SALES_MONTH.label))]
+    loads = sorted(pending.groupBy("load").agg(*extent).collect())
+    for (load, _, months), mark in zip(loads, marks_at(lines, [load.stamp for load in loads])):
+        rows = pending.where(F.col("load") == load).drop("load")
+        table.replace(_totals(rows.unionByName(table.read(months))) if table.exists else rows, months, {load: mark})
+        log.info("merged load %s into %d months", load, len(months))
+    if not table.exists:
+        table.replace(pending.drop("load"))
+
+
+def _complete_last_delivery(lines: DataFrame, table: StoredTable, load: str, seen: Mark) -> None:
+    """If more lines have come with the last merged stamp, compute the months that they can touch anew."""
+    (now,) = marks_at(lines, [seen.stamp])
+    if now.lines > seen.lines:
+        months = table.partitions_of(_entries(lines.where(F.col("loaded_at") == instant(seen.stamp))))
+        entries = _entries(lines.where(loaded_by(seen.stamp))).where(F.expr(BY_SALES_MONTH.label).isin(months))
+        table.replace(_totals(entries), months, {load: now})
+
+
+def _entries(lines: DataFrame) -> DataFrame:
+    """Each line as a row of the stored table, with its `load`."""
+    return lines.select(
+        month_label(utc_day("loaded_at")).alias("load"),
         *pair_keys("distributor_name", "product_id"),
         month_of("calendar_date").alias("sales_month"),
         F.col("quantity").alias("net_qty"),
         F.lit(1).alias("line_count"),
         F.col("loaded_at").alias("last_loaded_at"),
     )
-    # One scan sums up all pending loads; each merge then reads only its own.
-    pending = staged(_totals(entries, "load"), "sales-loads", partition_by=("load",))
-    loads = pending.groupBy("load").agg(
-        F.max(F.unix_micros("last_loaded_at")), F.collect_set(F.expr(BY_SALES_MONTH.label))
-    )
-
-    merged = []
-    for load, loaded_through, months in sorted(loads.collect()):
-        rows = pending.where(F.col("load") == load).drop("load")
-        if table.exists:
-            rows = _totals(rows.unionByName(table.read(months)))
-        table.replace(rows, months, {f"{load:%Y-%m}": loaded_through})
-        log.info("merged load %s into %d months", f"{load:%Y-%m}", len(months))
-        merged.append(load)
-    if not table.exists:
-        table.replace(pending.drop("load"))
-    return merged
 
 
 def _totals(rows: DataFrame, *more_keys: str) -> DataFrame:

@@ -63,14 +63,19 @@ def fit_median(rows: DataFrame, features: Sequence[str], label: str, start: Line
                 break
             matrix = np.zeros((len(terms), len(terms)))
             matrix[upper] = matrix.T[upper] = values
-            solution = np.linalg.lstsq(matrix[:-1, :-1], matrix[:-1, -1], rcond=RANK_TOLERANCE)[0]
-            intercept, *coefficients = solution.round(COEFFICIENT_DIGITS).tolist()
+            intercept, *coefficients = _solved(matrix[:-1, :-1], matrix[:-1, -1]).round(COEFFICIENT_DIGITS).tolist()
             model = LinearModel(intercept, dict(zip(features, coefficients)))
         return model
     finally:
         rows.unpersist()
 
 
+def _solved(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """The solution of the normal equations, with features scaled so that a large one does not drown the rest."""
+    scale = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1.0))
+    return np.linalg.lstsq(gram / np.outer(scale, scale), moments / scale, rcond=RANK_TOLERANCE)[0] / scale
+
+
 def score(rows: DataFrame, actual: str, predicted: str, baseline: Column) -> Holdout:
     """Stage the predictions in `rows`, and measure their error and that of `baseline`."""
     predictions = staged(rows, "predictions")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import UTC, datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.text import folded, replaced
@@ -13,6 +13,7 @@ from stockwright.operators import masters
 from stockwright.operators.joins import salted_join
 from stockwright.plans.replenishment import PLAN_TABLES, plan_rows
 from stockwright.settings import DEFAULTS, Settings
+from stockwright.sources.arrivals import Mark, loaded_by, marks_at
 from stockwright.sources.scratch import scratch_folder, staged
 from stockwright.sources.stored import DEFAULT_BUCKETS, StoredTable, by_bucket
 from stockwright.sources.warehouse import Location, Tables, read_tables
@@ -37,35 +38,41 @@ def plan_regional_refresh(
     plan = StoredTable(spark, output or scratch_folder(spark, "plan"), by_bucket(buckets, "region"))
     if plan.marks.get("settings") != settings.fingerprint:
         midnight = int(datetime.combine(settings.run_date, time(), UTC).timestamp()) * 1_000_000
-        store_plan(tables, plan, settings, loaded_through=midnight - 1)
+        store_plan(tables, plan, settings, stamp=midnight - 1)
     refresh_regions(tables, plan, settings)
     return plan.read()
 
 
-def store_plan(tables: Tables, plan: StoredTable, settings: Settings, loaded_through: int) -> None:
-    """Store the whole plan, from the sales loaded up to `loaded_through` (microseconds since 1970)."""
-    rows = plan_rows(_as_loaded(tables, loaded_through), settings)
-    plan.replace(rows, marks={"loaded_through": loaded_through, "settings": settings.fingerprint})
+def store_plan(tables: Tables, plan: StoredTable, settings: Settings, stamp: int) -> None:
+    """Store the whole plan, from the sales loaded up to `stamp` (microseconds since 1970)."""
+    (mark,) = marks_at(tables["sell_through"], [stamp])
+    rows = plan_rows(_as_loaded(tables, stamp), settings)
+    plan.replace(rows, marks={"sales": mark, "settings": settings.fingerprint})
 
 
 def refresh_regions(tables: Tables, plan: StoredTable, settings: Settings) -> None:
     """Replace the rows of the regions that have sales which the stored plan has not seen.
 
-    The new rows and the time up to which sales are seen are one commit, so a refresh that is
+    The new rows and the mark up to which sales are seen are one commit, so a refresh that is
     stopped changes nothing and the next one takes up the same sales.
     """
-    new_sales = tables["sell_through"].where(~_is_loaded(plan.marks["loaded_through"]))
-    (loaded_through,) = new_sales.agg(F.max(F.unix_micros("loaded_at"))).first()
-    if loaded_through is None:
+    sales, seen = tables["sell_through"], Mark(*plan.marks["sales"])
+    # Planning a region twice does no harm, so a delivery that has grown since is taken as new altogether.
+    settled = seen.stamp if marks_at(sales, [seen.stamp]) == [seen] else seen.stamp - 1
+    new_sales = sales.where(~loaded_by(settled))
+    (stamp,) = new_sales.agg(F.max(F.unix_micros("loaded_at"))).first()
+    if stamp is None:
         return
+    (mark,) = marks_at(sales, [stamp])
+
     regions = staged(affected_regions(new_sales, tables["distributors"], settings), "regions")
     partitions = plan.partitions_of(regions)
     stored = plan.read(partitions)
     rows = salted_join(stored, regions, ["region"], "anti", spread_by=["distributor_code"], null_safe=True)
     if partitions:
-        rows = rows.unionByName(plan_rows(_as_loaded(tables, loaded_through), settings, regions=regions))
-    plan.replace(rows, partitions, {"loaded_through": loaded_through})
-    log.info("refreshed %d partitions of the plan", len(partitions))
+        rows = rows.unionByName(plan_rows(_as_loaded(tables, stamp), settings, regions=regions))
+    plan.replace(rows, partitions, {"sales": mark})
+    log.info("refreshed %d regions in %d partitions of the plan", regions.count(), len(partitions))
 
 
 def affected_regions(new_sales: DataFrame, distributors: DataFrame, settings: Settings) -> DataFrame:
@@ -83,9 +90,5 @@ def affected_regions(new_sales: DataFrame, distributors: DataFrame, settings: Se
     return masters.with_namesakes(names, active).select("region").distinct()
 
 
-def _is_loaded(loaded_through: int) -> Column:
-    return F.col("loaded_at") <= F.timestamp_micros(F.lit(loaded_through))
-
-
-def _as_loaded(tables: Tables, loaded_through: int) -> Tables:
-    return {**tables, "sell_through": tables["sell_through"].where(_is_loaded(loaded_through))}
+def _as_loaded(tables: Tables, stamp: int) -> Tables:
+    return {**tables, "sell_through": tables["sell_through"].where(loaded_by(stamp))}

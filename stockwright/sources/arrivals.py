@@ -1,0 +1,37 @@
+"""How far an incremental job has read the sales lines, by their `loaded_at` stamps.
+
+Stamps never go back, but one delivery can reach the warehouse in several parts with the same stamp.
+A mark therefore also counts the lines that bear its stamp, which shows when more have come.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+class Mark(NamedTuple):
+    """Everything up to `stamp` (microseconds since 1970) was read, `lines` of it at that very instant."""
+
+    stamp: int
+    lines: int
+
+
+def instant(stamp: int) -> Column:
+    """`stamp` as a timestamp literal, which does not depend on any time zone."""
+    return F.timestamp_micros(F.lit(stamp))
+
+
+def loaded_by(stamp: int) -> Column:
+    """Whether a line was loaded at or before `stamp`."""
+    return F.col("loaded_at") <= instant(stamp)
+
+
+def marks_at(sales: DataFrame, stamps: Sequence[int]) -> list[Mark]:
+    """The marks for having read `sales` up to each of `stamps`."""
+    stamped = sales.where(F.col("loaded_at").isin(*map(instant, stamps)))
+    counts = dict(stamped.groupBy(F.unix_micros("loaded_at")).count().collect())
+    return [Mark(stamp, counts.get(stamp, 0)) for stamp in stamps]

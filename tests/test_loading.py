@@ -12,7 +12,7 @@ from stockwright.loading.stock_sheets import read_quarantine, read_stock, stock_
 from stockwright.sources.schemas import ORDER_LINE
 from stockwright.sources.stored import StoredTable
 from tests.comparison import assert_matches_sql, rows_of
-from tests.warehouse import add_rows, at, write_warehouse
+from tests.warehouse import add_rows, at, one_depot, write_warehouse
 
 
 def test_rejected_sheet_rows_keep_their_raw_values_and_a_rerun_replaces_both_outputs(spark, tmp_path, messy_dir):
@@ -52,6 +52,14 @@ def test_monthly_totals_survive_a_stop_and_a_load_that_keeps_growing(spark, tmp_
     assert StoredTable(spark, output).folders == merged.folders
 
 
+def test_monthly_totals_include_a_delivery_that_arrives_in_two_parts(spark, tmp_path):
+    first, *_ = sales = [{**sale, "loaded_at": at(date(2025, 11, 25))} for sale in one_depot()["sell_through"]]
+    for part in (sales, [first, {**first, "calendar_date": date(2025, 9, 1)}]):
+        add_rows(tmp_path, "sell_through", part)
+        totals = monthly_sell_through_upsert(spark, tmp_path, output=str(tmp_path / "monthly"))
+        assert_matches_sql(totals, "monthly_sell_through_upsert", tmp_path)
+
+
 def test_the_order_history_survives_a_stop_and_a_repeated_merge(spark, tmp_path, messy_dir, stop_at_commit):
     output = str(tmp_path)
     stop_at_commit(2)

@@ -84,6 +84,11 @@ def test_refreshing_regions_gives_the_full_plan(spark, tmp_path, messy_rows, sto
     plan_regional_refresh(spark, tmp_path, output=output, buckets=64)
     assert StoredTable(spark, output).folders == after
 
+    # The rest of the same delivery. Its region shares a name with one that is not refreshed.
+    add_rows(tmp_path, "sell_through", [{**late, "distributor_name": "ÉLAN SUPPLY"}])
+    refreshed = plan_regional_refresh(spark, tmp_path, output=output, buckets=64)
+    assert_same_rows(rows_of(refreshed), plain_plans.replenishment_plan(read_warehouse(tmp_path)))
+
 
 @pytest.mark.parametrize(
     ("name", "brand", "day", "regions"),
