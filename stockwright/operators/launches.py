@@ -11,13 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions.numbers import at_least_zero, nearest_whole, zero_if_null
+from stockwright.functions.numbers import at_least_zero, nearest_whole, present, zero_if_null
 from stockwright.operators.joins import salted_join, with_group_totals, with_running_total
 from stockwright.operators.masters import carries, with_distributor_facts
 from stockwright.periods import Period
 from stockwright.settings import Settings
 
 REGION_SKU = ["region", "sku"]
+# What the plans read of a quota once orders are set against it.
+REMAINDERS = ["remaining_qty", "region_remaining_qty", "entries"]
 
 
 def lead_brand_members(
@@ -41,17 +43,18 @@ def with_region_share(members: DataFrame) -> DataFrame:
 
 
 def month_allocations(npd_allocation: DataFrame, month: Period) -> DataFrame:
-    """The entries of one month, as `region`, `sku` and `allocation`."""
-    return npd_allocation.where(month.holds("calendar_date")).select(*REGION_SKU, "allocation")
+    """Each `region`, `sku` and `allocation` of one month, with the number of `entries` that state it."""
+    entries = npd_allocation.where(month.holds("calendar_date") & present("region"))
+    return entries.groupBy(*REGION_SKU, "allocation").agg(F.count("*").alias("entries"))
 
 
 def summed_allocations(allocations: DataFrame) -> DataFrame:
     """One `allocation` per region and sku, top-ups included."""
-    return allocations.groupBy(*REGION_SKU).agg(F.sum("allocation").alias("allocation"))
+    return allocations.groupBy(*REGION_SKU).agg(F.sum(F.col("allocation") * F.col("entries")).alias("allocation"))
 
 
 def base_quotas(members: DataFrame, allocations: DataFrame) -> DataFrame:
-    """One row per allocation entry and member of its region, with the member's share as `base_qty`."""
+    """One row per row of `allocations` and member of its region, with the member's share as `base_qty`."""
     quotas = salted_join(with_region_share(members), allocations, ["region"], "inner", spread_by=members.columns)
     return quotas.withColumn("base_qty", nearest_whole(F.col("allocation") * F.col("share")))
 
@@ -94,16 +97,16 @@ def quota_left() -> Column:
 
 
 def with_netted_remainders(quotas: DataFrame) -> DataFrame:
-    """Add `remaining_qty` and `region_remaining_qty` to quotas with their `ordered_qty`.
+    """Add `remaining_qty` and `region_remaining_qty` to quotas with their `ordered_qty` and `entries`.
 
     What some have ordered beyond their quota is taken from the others, in proportion to what they have left.
     """
-    balance = F.col("base_qty") - F.col("ordered_qty")
+    balance, entries = F.col("base_qty") - F.col("ordered_qty"), F.col("entries")
     totalled = with_group_totals(
         quotas,
         REGION_SKU,
-        F.sum(quota_left()).alias("_unclaimed"),
-        at_least_zero(F.sum(balance)).alias("region_remaining_qty"),
+        F.sum(quota_left() * entries).alias("_unclaimed"),
+        at_least_zero(F.sum(balance * entries)).alias("region_remaining_qty"),
         spread_by=["distributor"],
     )
     remaining = F.when(balance > 0, balance * F.try_divide("region_remaining_qty", "_unclaimed")).otherwise(0.0)

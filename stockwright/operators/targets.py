@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.numbers import Total, at_least_zero, smaller, stable_sum, zero_if_null
 from stockwright.functions.text import date_sql, folded
 from stockwright.operators.demand import total_weekly_rate
+from stockwright.operators.joins import salted_join
 from stockwright.operators.masters import with_distributor_facts
 from stockwright.settings import Settings
 
@@ -26,6 +27,17 @@ def with_largest_targets(distributors: DataFrame, targets: DataFrame, settings:
     return with_distributor_facts(distributors, entries.agg(F.count("*").alias("target_entries"), *largest))
 
 
+def with_each_target(rows: DataFrame, targets: DataFrame, settings: Settings) -> DataFrame:
+    """One row per target entry of the row's distributor, or one without targets.
+
+    Spark can split a name with very many entries only in an inner join, so the rest is added apart.
+    """
+    entries = month_targets(targets, settings)
+    named = entries.select("distributor_key").distinct()
+    without = salted_join(rows, named, ["distributor_key"], "anti", spread_by=["distributor_code"])
+    return rows.join(entries, "distributor_key").unionByName(without, allowMissingColumns=True)
+
+
 def brand_target(settings: Settings) -> Column:
     """The target of the row's brand, picked from the target columns; null for a brand without one."""
     choices = (F.when(F.col("brand_key") == brand, F.col(name)) for brand, name in settings.target_columns.items())

@@ -21,7 +21,7 @@ from stockwright.functions import reorder
 from stockwright.functions.dates import days_until
 from stockwright.functions.numbers import at_least_zero, present
 from stockwright.functions.reorder import RULES
-from stockwright.operators import demand, launches, masters, orders, stock, supply, targets
+from stockwright.operators import copies, demand, launches, masters, orders, stock, supply, targets
 from stockwright.operators.joins import PAIR, join_within, pair_keys
 from stockwright.plans.layout import REPLENISHMENT_PLAN, ROW_ORDER, published
 from stockwright.plans.open_orders import merged_lines
@@ -102,11 +102,15 @@ def plan_rows(
         distributors = masters.with_namesakes(chosen, distributors)
         facts = Facts(*(masters.only_for(totals, chosen) for totals in facts))
     needs = _with_needs(_positions(distributors, facts, tables, settings), settings)
-    rows = _with_totals(staged(needs.select(*STAGED_COLUMNS), "plan-needs"), distributors, tables, settings)
+    needs = staged(needs.select(*STAGED_COLUMNS), "plan-needs")
+
+    allocations = launches.month_allocations(tables["npd_allocation"], settings.allocation_month)
+    rows = _with_totals(needs, _quotas(needs, allocations, tables, settings), distributors, tables, settings)
     if regions is not None:
         rows = rows.join(chosen, CODE, "semi")
-    repeated = _with_orders(rows, settings).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return published(repeated, REPLENISHMENT_PLAN)
+    rows = _with_orders(rows, settings).withColumn("copies", F.col("copies") * F.coalesce("entries", F.lit(1)))
+    spread = copies.has_many(needs.select("copies"), allocations.select("entries"))
+    return published(copies.written_out(rows, "copies", spread=spread), REPLENISHMENT_PLAN)
 
 
 def _facts(tables: Tables, transit: DataFrame | None, settings: Settings) -> Facts:
@@ -137,8 +141,8 @@ def _sales_groups(sell_through: DataFrame, settings: Settings) -> DataFrame:
     )
     # The window holds one row per spelling of a pair, however many lines the pair has.
     spellings = Window.partitionBy(*PAIR)
-    copies = F.when(F.col("is_recent"), F.count("*").over(spellings)).when(~F.bool_or("is_recent").over(spellings), 1)
-    return groups.withColumn("copies", copies).where(F.col("copies") > 0).drop("is_recent")
+    times = F.when(F.col("is_recent"), F.count("*").over(spellings)).when(~F.bool_or("is_recent").over(spellings), 1)
+    return groups.withColumn("copies", times).where(F.col("copies") > 0).drop("is_recent")
 
 
 def _positions(distributors: DataFrame, facts: Facts, tables: Tables, settings: Settings) -> DataFrame:
@@ -182,16 +186,18 @@ def _with_needs(rows: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _with_totals(needs: DataFrame, distributors: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    """The `needs` of `distributors` with their brand's totals, their quotas and the masters' columns.
+def _with_totals(
+    needs: DataFrame, quotas: DataFrame, distributors: DataFrame, tables: Tables, settings: Settings
+) -> DataFrame:
+    """The `needs` of `distributors` with their brand's totals, their `quotas` and the masters' columns.
 
     Totals and quotas belong to a name, which any number of codes can share. They are handed to the
     codes first, and so meet the many rows on a key that has at most one catalogue of them.
     """
     totals = masters.for_each_code(distributors, _brand_totals(needs, tables, settings), ["distributor"])
-    quotas = masters.for_each_code(distributors, _quotas(needs, tables, settings), ["region", "distributor"])
+    quotas = masters.for_each_code(distributors, quotas, ["region", "distributor"])
     rows = join_within(needs.drop("region", "distributor"), totals, CODE, also=["brand"])
-    rows = join_within(rows, quotas.select(*CODE, "sku", "remaining_qty", "region_remaining_qty"), CODE, also=["sku"])
+    rows = join_within(rows, quotas.select(*CODE, "sku", *launches.REMAINDERS), CODE, also=["sku"])
     rows = rows.join(masters.product_master(tables["products"]).drop("brand"), "sku", "left")
     return supply.with_each_quota_status(rows, tables["supply_status"], settings)
 
@@ -209,16 +215,15 @@ def _brand_totals(rows: DataFrame, tables: Tables, settings: Settings) -> DataFr
     )
 
 
-def _quotas(rows: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+def _quotas(rows: DataFrame, allocations: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """What is left of each distributor's new-product quotas, netted within its region."""
     lead_rows = rows.where(F.upper("brand").contains(settings.lead_brand)).where(present("region", "distributor"))
     sold = _sum_over_copies(F.rint(F.col("monthly_lm_qty") * settings.demand_months))
     members = lead_rows.groupBy("region", "distributor").agg(sold.alias("weight"))
-    allocations = launches.month_allocations(tables["npd_allocation"], settings.allocation_month)
     quotas = launches.base_quotas(members, allocations)
     lines = tables["po_tracking_mtd"].where(launches.counts_against_quota(settings))
     netted = launches.with_netted_remainders(launches.with_ordered_qty(quotas, lines, apart=["region"]))
-    return netted.select("region", "distributor", "sku", "remaining_qty", "region_remaining_qty")
+    return netted.select("region", "distributor", "sku", *launches.REMAINDERS)
 
 
 def _with_orders(rows: DataFrame, settings: Settings) -> DataFrame:

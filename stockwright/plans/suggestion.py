@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockwright.functions import reorder
 from stockwright.functions.dates import days_left_in_month
 from stockwright.functions.numbers import present
-from stockwright.operators import demand, launches, masters, stock, supply, tiers
+from stockwright.operators import copies, demand, launches, masters, stock, supply, tiers
 from stockwright.operators.joins import PAIR, pair_keys, with_pair_totals
 from stockwright.plans.layout import ORDER_SUGGESTION, ROW_ORDER, published
 from stockwright.settings import DEFAULTS, Settings
@@ -65,12 +65,14 @@ def suggestion_rows(tables: Tables, settings: Settings) -> DataFrame:
     is_lead = F.col("brand_key").contains(settings.lead_brand)
     rows = staged(rows.where(in_scope & (is_shown | is_lead)), "suggestion-ranks")
 
-    quotas = _region_quotas(rows.where(is_lead & present("region")), tables, settings)
+    allocations = launches.month_allocations(tables["npd_allocation"], settings.suggestion_month)
+    quotas = _region_quotas(rows.where(is_lead & present("region")), allocations, tables, settings)
     rows = demand.with_weekly_rates(tiers.with_tier(rows.where(is_shown), settings.tiers), settings)
     rows = stock.with_each_opening_stock(rows, _held(tables, settings))
-    rows = rows.join(quotas, ["region", "distributor", "sku"], "left")
+    rows = rows.join(quotas, ["region", "distributor", "sku"], "left").fillna({"entries": 1})
     rows = supply.with_each_quota_status(rows, tables["supply_status"], settings)
-    return published(_with_order(rows, settings), ORDER_SUGGESTION)
+    spread = copies.has_many(allocations.select("entries"))
+    return published(copies.written_out(_with_order(rows, settings), "entries", spread=spread), ORDER_SUGGESTION)
 
 
 def _monthly_sales(sell_through: DataFrame, settings: Settings) -> DataFrame:
@@ -100,13 +102,12 @@ def _base_rows(tables: Tables, distributors: DataFrame, monthly: DataFrame, sett
     return supply.with_each_standard(rows, tables["product_woi"])
 
 
-def _region_quotas(lead_rows: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+def _region_quotas(lead_rows: DataFrame, allocations: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """What is left of each allocation entry of the region, for every distributor that shares in it."""
     members = lead_rows.groupBy("region", "distributor").agg(F.sum("monthly_lm_qty").alias("weight"))
-    allocations = launches.month_allocations(tables["npd_allocation"], settings.suggestion_month)
     quotas = launches.base_quotas(members, allocations)
     remaining = launches.with_simple_remainders(quotas, tables["po_tracking_mtd"], apart=["brand"])
-    return remaining.select("region", "distributor", "sku", "remaining_qty", "region_remaining_qty")
+    return remaining.select("region", "distributor", "sku", *launches.REMAINDERS)
 
 
 def _with_order(rows: DataFrame, settings: Settings) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions import reorder
 from stockwright.functions.numbers import at_least_zero
-from stockwright.operators import demand, launches, masters, supply
+from stockwright.operators import copies, demand, launches, masters, supply
 from stockwright.operators.joins import with_group_totals
 from stockwright.operators.launches import REGION_SKU
 from stockwright.periods import Period
@@ -35,7 +35,7 @@ def npd_base_allocation(spark: SparkSession, location: Location, settings: Setti
     tables = read_tables(spark, location, *MEMBER_TABLES, "npd_allocation")
     allocations = launches.month_allocations(tables["npd_allocation"], settings.allocation_month)
     quotas = launches.base_quotas(_members_by_total(tables, settings), allocations)
-    return quotas.select(*REGION_SKU, "distributor_code", "allocation", "base_qty")
+    return _per_entry(quotas, "allocation", "base_qty")
 
 
 def npd_whole_piece_allocation(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
@@ -69,9 +69,8 @@ def npd_netted_allocation(spark: SparkSession, location: Location, settings: Set
     allocations = launches.month_allocations(tables["npd_allocation"], settings.allocation_month)
     quotas = launches.base_quotas(_members_by_total(tables, settings), allocations)
     lines = tables["po_tracking_mtd"].where(launches.counts_against_quota(settings))
-    return launches.with_netted_remainders(launches.with_ordered_qty(quotas, lines)).select(
-        *REGION_SKU, "distributor_code", "base_qty", "ordered_qty", "remaining_qty", "region_remaining_qty"
-    )
+    netted = launches.with_netted_remainders(launches.with_ordered_qty(quotas, lines))
+    return _per_entry(netted, "base_qty", "ordered_qty", "remaining_qty", "region_remaining_qty")
 
 
 def npd_simple_remaining(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
@@ -81,9 +80,8 @@ def npd_simple_remaining(spark: SparkSession, location: Location, settings: Sett
     members = _members(tables, period.with_prior, demand.peak_month_qty(period), settings)
     allocations = launches.month_allocations(tables["npd_allocation"], settings.suggestion_month)
     quotas = launches.base_quotas(members, allocations)
-    return launches.with_simple_remainders(quotas, tables["po_tracking_mtd"]).select(
-        *REGION_SKU, "distributor_code", "base_qty", "remaining_qty", "region_remaining_qty"
-    )
+    remainders = launches.with_simple_remainders(quotas, tables["po_tracking_mtd"])
+    return _per_entry(remainders, "base_qty", "remaining_qty", "region_remaining_qty")
 
 
 def npd_plan_override(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
@@ -102,6 +100,10 @@ def npd_plan_override(spark: SparkSession, location: Location, settings: Setting
     )
 
 
+def _per_entry(quotas: DataFrame, *columns: str) -> DataFrame:
+    return copies.written_out(quotas.select(*REGION_SKU, "distributor_code", *columns, "entries"), "entries")
+
+
 def _members_by_total(tables: Tables, settings: Settings) -> DataFrame:
     return _members(tables, settings.demand_period, demand.total_qty(settings.demand_period), settings)
 

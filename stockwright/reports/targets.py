@@ -25,18 +25,17 @@ def target_remaining(spark: SparkSession, location: Location, settings: Settings
     """
     tables = read_tables(spark, location, *MASTER_TABLES, "targets", "po_tracking_mtd")
     active = masters.active_distributors(tables["distributors"], settings)
-    entries = masters.with_distributor_facts(active, targets.month_targets(tables["targets"], settings))
     brands = masters.product_master(tables["products"]).select("brand_key", "brand").distinct()
     ordered = orders.order_values(tables["po_tracking_mtd"], tables["products"])
     rows = salted_join(
-        masters.carried_products(entries, brands, settings.brand_codes),
+        masters.carried_products(active, brands, settings.brand_codes),
         ordered.withColumnRenamed("distributor_name", "distributor"),
         ["distributor", "brand"],
         "left",
         spread_by=["distributor_code"],
     )
     target = targets.brand_target(settings)
-    return rows.select(
+    return targets.with_each_target(rows, tables["targets"], settings).select(
         "distributor_code",
         "brand",
         target.alias("target_value"),

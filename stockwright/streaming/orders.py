@@ -53,7 +53,7 @@ def stream_npd_drawdown(
 
     Orders are kept by buyer in a ledger beside the result, so that a returning buyer is counted once.
     """
-    entries = read_tables(spark, location, "npd_allocation")["npd_allocation"].where(present(*REGION_SKU))
+    entries = read_tables(spark, location, "npd_allocation")["npd_allocation"].where(present("sku"))
     allocations = launches.summed_allocations(launches.month_allocations(entries, settings.allocation_month))
     feed = stream_tables(spark, location, "po_tracking_mtd", files_per_batch=pace.files_per_batch)["po_tracking_mtd"]
     lines = feed.where(launches.counts_against_quota(settings)).select(*REGION_SKU, orders.buyer_key(), "order_qty")

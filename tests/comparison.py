@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's and with plain Python rows."""
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from importlib import import_module
 
@@ -61,15 +62,15 @@ def assert_matches_sql(result: DataFrame, name: str, folder) -> int:
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Check that two lists hold the same rows in any order, allowing doubles to differ in their last digits."""
-    unmatched: dict[tuple, list[tuple]] = {}
+    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+    unmatched: dict[tuple, Counter] = defaultdict(Counter)
     for row in expected:
-        unmatched.setdefault(_exact_part(row), []).append(row)
+        unmatched[_exact_part(row)][row] += 1
     for row in actual:
-        candidates = unmatched.get(_exact_part(row), [])
-        match = next((other for other in candidates if _close(row, other)), None)
-        assert match is not None, f"unexpected row {row}; nearest: {candidates[:2] or _nearest(row, expected)}"
-        candidates.remove(match)
-    assert not [row for rows in unmatched.values() for row in rows][:3], "rows are missing"
+        candidates = unmatched[_exact_part(row)]
+        match = next((other for other, left in candidates.items() if left and _close(row, other)), None)
+        assert match is not None, f"unexpected row {row}; nearest: {_nearest(row, expected)}"
+        candidates[match] -= 1
 
 
 def _exact_part(row: tuple) -> tuple:

@@ -1,6 +1,7 @@
 """Operators on small hand-made frames."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stockwright import Tier
-from stockwright.operators import joins, launches, masters, targets, tiers
+from stockwright.operators import copies, joins, launches, masters, targets, tiers
 from tests.comparison import assert_same_rows, frame, rows_of
 
 LEFT = [("a", n) for n in range(30)] + [("b", 1), ("b", 1), ("c", 2), (None, 3)]
@@ -109,8 +110,8 @@ def test_over_ordering_shrinks_the_other_quotas(spark):
     ]
     schema = "region string, sku string, distributor string, base_qty bigint, ordered_qty bigint"
     quotas = frame(spark, schema, [row[:5] for row in expected])
-    netted = launches.with_netted_remainders(quotas).select(*quotas.columns, "remaining_qty", "region_remaining_qty")
-    assert_same_rows(rows_of(netted), expected)
+    netted = launches.with_netted_remainders(quotas.withColumn("entries", F.lit(1)))
+    assert_same_rows(rows_of(netted.select(*quotas.columns, "remaining_qty", "region_remaining_qty")), expected)
 
 
 def test_whole_piece_quotas_add_up_and_stay_within_a_piece(spark):
@@ -122,3 +123,10 @@ def test_whole_piece_quotas_add_up_and_stay_within_a_piece(spark):
     quotas = launches.whole_piece_quotas(members, allocations).collect()
     assert all(abs(quota.quota_qty - quota.exact_qty) < 1 for quota in quotas)
     assert {key: sum(q.quota_qty for q in quotas if (q.region, q.sku) == key) for key in granted} == granted
+
+
+@pytest.mark.parametrize("spread", [False, True])
+def test_copies_are_written_out_in_full(spark, spread):
+    counts = [1, 2, copies.FEW_COPIES, copies.FEW_COPIES + 1, 3 * copies.FEW_COPIES, 20_001]
+    rows = frame(spark, "key bigint, copies bigint", [(count, count) for count in counts])
+    assert Counter(rows_of(copies.written_out(rows, "copies", spread=spread))) == {(count,): count for count in counts}

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.text import WHITE_SPACE
 from stockwright.jobs import JOBS
+from stockwright.operators.copies import FEW_COPIES
 from stockwright.operators.joins import salted_join
 from tests import plain_plans
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.warehouse import one_depot, write_warehouse
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS = {
@@ -86,3 +88,10 @@ def test_the_plan_does_not_depend_on_the_session(spark, messy_dir, messy_rows, c
     configure(UNUSUAL_SESSION)
     plan = JOBS["stock_replenishment_plan"](spark, messy_dir)
     assert_same_rows(rows_of(plan), plain_plans.replenishment_plan(messy_rows))
+
+
+def test_a_mass_of_repeated_entries_is_planned_in_full(spark, tmp_path):
+    rows = one_depot()
+    rows |= {"targets": rows["targets"] * (FEW_COPIES + 1), "npd_allocation": rows["npd_allocation"] * 3}
+    plan = JOBS["stock_replenishment_plan"](spark, write_warehouse(tmp_path, rows))
+    assert_same_rows(rows_of(plan), plain_plans.replenishment_plan(rows))
