@@ -23,12 +23,13 @@ def has_many(*counts: DataFrame) -> bool:
 
 
 def written_out(rows: DataFrame, count: str, *, spread: bool = True) -> DataFrame:
-    """Each row as often as its column `count` says (at least once), without that column.
+    """Each row as often as its column `count` says (at least once), with a `copy_number` in place of it.
 
     With `spread`, the copies are dealt out to all tasks in small lots, at the price of a shuffle.
     """
+    first, last = F.lit(1), F.col(count)
     if spread:
-        lot = F.explode(F.sequence(F.col(count), F.lit(1), F.lit(-FEW_COPIES)))
-        rows = rows.withColumn(count, lot).withColumn(count, F.least(count, F.lit(FEW_COPIES)))
-        rows = rows.repartition(task_count(rows.sparkSession))
-    return rows.withColumn(count, F.explode(F.sequence(F.lit(1), count))).drop(count)
+        lots = rows.withColumn("_lot", F.explode(F.sequence(first, last, F.lit(FEW_COPIES))))
+        rows = lots.repartition(task_count(rows.sparkSession))
+        first, last = F.col("_lot"), F.least(F.col("_lot") + (FEW_COPIES - 1), last)
+    return rows.withColumn("copy_number", F.explode(F.sequence(first, last))).drop(count, "_lot")

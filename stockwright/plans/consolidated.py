@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.operators.cleaning import consolidated
-from stockwright.plans.layout import ROW_ORDER
 from stockwright.plans.replenishment import PLAN_TABLES, plan_rows
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.warehouse import Location, read_tables
@@ -24,7 +23,7 @@ def consolidated_replenishment_plan(
 ) -> DataFrame:
     """The 49-column plan with exactly one row per distributor code and sku, so that its columns can be summed."""
     tables = consolidated(read_tables(spark, location, *PLAN_TABLES), settings)
-    return plan_rows(tables, settings).orderBy(*ROW_ORDER)
+    return plan_rows(tables, settings, ordered=True)
 
 
 def plan_consolidation_impact(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:

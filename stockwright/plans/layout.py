@@ -10,7 +10,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-ROW_ORDER = ["region", "distributor_company", "distributor", "sku", "distributor_code"]
+# The last key is not published. It lets the sort divide the copies of one row among several tasks.
+ROW_ORDER = ["region", "distributor_company", "distributor", "sku", "distributor_code", "copy_number"]
 
 # The columns with which both plans begin.
 LEADING_COLUMNS = {
@@ -91,6 +92,8 @@ ORDER_SUGGESTION = {
 }
 
 
-def published(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
-    """`rows` with exactly the columns of `layout`."""
+def published(rows: DataFrame, layout: Mapping[str, str], *, ordered: bool) -> DataFrame:
+    """`rows` with exactly the columns of `layout` and, if `ordered`, sorted for reading."""
+    if ordered:
+        rows = rows.orderBy(*ROW_ORDER)
     return rows.selectExpr(*(f"{source} AS `{name}`" for name, source in layout.items()))

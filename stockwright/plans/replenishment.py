@@ -23,7 +23,7 @@ from stockwright.functions.numbers import at_least_zero, present
 from stockwright.functions.reorder import RULES
 from stockwright.operators import copies, demand, launches, masters, orders, stock, supply, targets
 from stockwright.operators.joins import PAIR, join_within, pair_keys
-from stockwright.plans.layout import REPLENISHMENT_PLAN, ROW_ORDER, published
+from stockwright.plans.layout import REPLENISHMENT_PLAN, published
 from stockwright.plans.open_orders import merged_lines
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.schemas import SCHEMAS
@@ -72,7 +72,7 @@ def stock_replenishment_plan(spark: SparkSession, location: Location, settings:
     Under each demand rule, a sku is ordered up to its standard, topped up towards the brand's sell-in
     target and rounded to packs. A rationed new product gets the distributor's remaining quota instead.
     """
-    return plan_rows(read_tables(spark, location, *PLAN_TABLES), settings).orderBy(*ROW_ORDER)
+    return plan_rows(read_tables(spark, location, *PLAN_TABLES), settings, ordered=True)
 
 
 def plan_with_merged_orders(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,13 +83,18 @@ def plan_with_merged_orders(spark: SparkSession, location: Location, settings: S
     """
     tables = read_tables(spark, location, *SCHEMAS)
     transit = merged_lines(tables, settings).select(orders.buyer_key(), "sku", "in_transit_qty")
-    return plan_rows(tables, settings, transit=transit).orderBy(*ROW_ORDER)
+    return plan_rows(tables, settings, transit=transit, ordered=True)
 
 
 def plan_rows(
-    tables: Tables, settings: Settings, *, transit: DataFrame | None = None, regions: DataFrame | None = None
+    tables: Tables,
+    settings: Settings,
+    *,
+    transit: DataFrame | None = None,
+    regions: DataFrame | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
-    """The plan, unsorted.
+    """The plan from opened `tables`, sorted only if `ordered`.
 
     `transit` replaces the in-transit feed with lines of `distributor_key`, `sku` and `in_transit_qty`.
     `regions`, a frame with a `region` column, limits the work and the result to those regions.
@@ -110,7 +115,7 @@ def plan_rows(
         rows = rows.join(chosen, CODE, "semi")
     rows = _with_orders(rows, settings).withColumn("copies", F.col("copies") * F.coalesce("entries", F.lit(1)))
     spread = copies.has_many(needs.select("copies"), allocations.select("entries"))
-    return published(copies.written_out(rows, "copies", spread=spread), REPLENISHMENT_PLAN)
+    return published(copies.written_out(rows, "copies", spread=spread), REPLENISHMENT_PLAN, ordered=ordered)
 
 
 def _facts(tables: Tables, transit: DataFrame | None, settings: Settings) -> Facts:

@@ -15,7 +15,7 @@ from stockwright.functions.dates import days_left_in_month
 from stockwright.functions.numbers import present
 from stockwright.operators import copies, demand, launches, masters, stock, supply, tiers
 from stockwright.operators.joins import PAIR, pair_keys, with_pair_totals
-from stockwright.plans.layout import ORDER_SUGGESTION, ROW_ORDER, published
+from stockwright.plans.layout import ORDER_SUGGESTION, published
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.scratch import staged
 from stockwright.sources.warehouse import Location, Tables, read_tables
@@ -47,11 +47,11 @@ def regional_po_suggestion(spark: SparkSession, location: Location, settings: Se
     Each sku is ordered so that its tier's standard still holds at the end of the month of the stock
     count. Rows are sorted by region, company, distributor and sku.
     """
-    return suggestion_rows(read_tables(spark, location, *SUGGESTION_TABLES), settings).orderBy(*ROW_ORDER)
+    return suggestion_rows(read_tables(spark, location, *SUGGESTION_TABLES), settings, ordered=True)
 
 
-def suggestion_rows(tables: Tables, settings: Settings) -> DataFrame:
-    """The suggestion, unsorted."""
+def suggestion_rows(tables: Tables, settings: Settings, *, ordered: bool = False) -> DataFrame:
+    """The suggestion from opened `tables`, sorted only if `ordered`."""
     in_scope = masters.in_suggestion_regions(settings)
     active = masters.active_distributors(tables["distributors"], settings)
     chosen = active.where(in_scope)
@@ -72,7 +72,8 @@ def suggestion_rows(tables: Tables, settings: Settings) -> DataFrame:
     rows = rows.join(quotas, ["region", "distributor", "sku"], "left").fillna({"entries": 1})
     rows = supply.with_each_quota_status(rows, tables["supply_status"], settings)
     spread = copies.has_many(allocations.select("entries"))
-    return published(copies.written_out(_with_order(rows, settings), "entries", spread=spread), ORDER_SUGGESTION)
+    rows = copies.written_out(_with_order(rows, settings), "entries", spread=spread)
+    return published(rows, ORDER_SUGGESTION, ordered=ordered)
 
 
 def _monthly_sales(sell_through: DataFrame, settings: Settings) -> DataFrame:

@@ -101,7 +101,7 @@ def npd_plan_override(spark: SparkSession, location: Location, settings: Setting
 
 
 def _per_entry(quotas: DataFrame, *columns: str) -> DataFrame:
-    return copies.written_out(quotas.select(*REGION_SKU, "distributor_code", *columns, "entries"), "entries")
+    return copies.written_out(quotas, "entries").select(*REGION_SKU, "distributor_code", *columns)
 
 
 def _members_by_total(tables: Tables, settings: Settings) -> DataFrame:

@@ -1,7 +1,6 @@
 """Operators on small hand-made frames."""
 
 import random
-from collections import Counter
 from itertools import product
 
 import pytest
@@ -129,4 +128,5 @@ def test_whole_piece_quotas_add_up_and_stay_within_a_piece(spark):
 def test_copies_are_written_out_in_full(spark, spread):
     counts = [1, 2, copies.FEW_COPIES, copies.FEW_COPIES + 1, 3 * copies.FEW_COPIES, 20_001]
     rows = frame(spark, "key bigint, copies bigint", [(count, count) for count in counts])
-    assert Counter(rows_of(copies.written_out(rows, "copies", spread=spread))) == {(count,): count for count in counts}
+    expected = [(count, number) for count in counts for number in range(1, count + 1)]
+    assert sorted(rows_of(copies.written_out(rows, "copies", spread=spread))) == expected

@@ -11,7 +11,7 @@ from stockwright.operators.copies import FEW_COPIES
 from stockwright.operators.joins import salted_join
 from tests import plain_plans
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.warehouse import one_depot, write_warehouse
+from tests.warehouse import one_depot, read_warehouse, write_warehouse
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS = {
@@ -94,4 +94,4 @@ def test_a_mass_of_repeated_entries_is_planned_in_full(spark, tmp_path):
     rows = one_depot()
     rows |= {"targets": rows["targets"] * (FEW_COPIES + 1), "npd_allocation": rows["npd_allocation"] * 3}
     plan = JOBS["stock_replenishment_plan"](spark, write_warehouse(tmp_path, rows))
-    assert_same_rows(rows_of(plan), plain_plans.replenishment_plan(rows))
+    assert_same_rows(rows_of(plan), plain_plans.replenishment_plan(read_warehouse(tmp_path)))
