@@ -49,6 +49,7 @@ def forecast_month(sell_through: DataFrame, month: Period, settings: Settings) -
 
     One model is fitted across all pairs, on the task of predicting the month before from its own
     past. It aims at the median, because most pairs sell in only some months and a mean overshoots.
+    For a month that is not over, `actual_qty` and the errors reflect only the sales so far.
     """
     fitted_month = month.prior
     span = Period(fitted_month.months_before(2 * settings.demand_months).first, month.last)

@@ -6,11 +6,10 @@ count, and are written out last, so that a mass of copies costs only its own out
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.operators.joins import stacked
 from stockwright.session import task_count
 
 FEW_COPIES = 500
@@ -18,8 +17,7 @@ FEW_COPIES = 500
 
 def has_many(*counts: DataFrame) -> bool:
     """Whether any of these one-column frames holds a count that is worth spreading over tasks."""
-    everything = reduce(lambda above, below: above.union(below), counts).toDF("copies")
-    return everything.where(F.col("copies") > FEW_COPIES).count() > 0
+    return stacked(counts).toDF("copies").where(F.col("copies") > FEW_COPIES).count() > 0
 
 
 def written_out(rows: DataFrame, count: str, *, spread: bool = True) -> DataFrame:

@@ -6,7 +6,8 @@ shuffles otherwise, and the helpers here keep the shuffled form balanced.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def with_pair_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     return rows.join(totals, PAIR, "left").fillna(0, [name for name in totals.columns if name not in PAIR])
 
 
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of `frames`, whose columns correspond by position."""
+    return reduce(lambda above, below: above.union(below), frames)
+
+
 def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on the columns `on`, with null matching null."""
     return _join_by(rows, other, {key: f"{key} <=> _other_{key}" for key in on}, how)

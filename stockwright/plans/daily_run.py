@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.numbers import sum_or_zero
+from stockwright.operators.joins import stacked
 from stockwright.operators.orders import LINE_KEY
 from stockwright.plans.open_orders import merged_lines
 from stockwright.plans.replenishment import plan_rows
@@ -54,10 +55,10 @@ def replenishment_daily_run(
             log.info("stored %s of %s", name, day)
         counts.append(_counted(report.read([day]), key).select(F.lit(name).alias("report"), run_date, "*"))
 
-    runs.replace(reduce(lambda above, below: above.union(below), counts), [day], {day: this_run})
+    runs.replace(stacked(counts), [day], {day: this_run})
     return runs.read([day])
 
 
 def _counted(rows: DataFrame, key: list[str]) -> DataFrame:
     per_key = rows.groupBy(*key).count()
-    return per_key.agg(F.count("*").alias("key_count"), F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"))
+    return per_key.agg(F.count("*").alias("key_count"), sum_or_zero("count").alias("row_count"))

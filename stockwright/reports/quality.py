@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from stockwright.functions.dates import month_label
 from stockwright.functions.numbers import present, sum_or_zero
 from stockwright.functions.text import date_sql, folded, number_sql, parsed_date, stripped_sql
 from stockwright.operators import demand, orders
-from stockwright.operators.joins import pair_keys
+from stockwright.operators.joins import pair_keys, stacked
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.schemas import ORDER_TABLES, SCHEMAS
 from stockwright.sources.warehouse import Location, read_tables
@@ -41,7 +39,7 @@ def source_load_validation(spark: SparkSession, location: Location, settings: Se
         table.selectExpr(f"array({', '.join(_profile_sql(name, column) for column in SCHEMAS[name])}) AS columns")
         for name, table in read_tables(spark, location, *SCHEMAS).items()
     ]
-    return _stacked(profiles).select(F.inline("columns"))
+    return stacked(profiles).select(F.inline("columns"))
 
 
 def _profile_sql(table: str, column: str) -> str:
@@ -75,7 +73,7 @@ def duplicate_source_keys(spark: SparkSession, location: Location, settings: Set
         keys = map(Column.alias, [F.lit(name), *keys_by_table[name], *unused], names)
         versions.append(table.groupBy(*table.columns).agg(F.count("*").alias("_copies")).select(*keys, "_copies"))
     return (
-        _stacked(versions)
+        stacked(versions)
         .groupBy(*names)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         .where(F.col("row_count") > 1)
@@ -92,7 +90,7 @@ def distributor_name_audit(spark: SparkSession, location: Location, settings: Se
         tables[name].select(F.lit(name).alias("table_name"), F.col(column).alias("spelling"))
         for name, column in NAME_COLUMNS.items()
     ]
-    used = _stacked(spellings).groupBy("table_name", "spelling").agg(F.count("*").alias("row_count"))
+    used = stacked(spellings).groupBy("table_name", "spelling").agg(F.count("*").alias("row_count"))
     known = tables["distributors"].select(_name_forms("distributor")).distinct().withColumn("found", F.col("level"))
     strictest = F.get(F.lit(MATCH_LEVELS), F.min("found"))
     return (
@@ -147,7 +145,3 @@ def order_source_overlap(spark: SparkSession, location: Location, settings: Sett
         F.count_if("conflicting").alias("conflicting_keys"),
         F.count_if(in_best_feed > 1).alias("tied_keys"),
     )
-
-
-def _stacked(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda above, below: above.unionByName(below), frames)

@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever every partition of one side proves to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Names and skus compress so well that one megabyte of shuffle is already worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Keep sketches in a hash table for a catalogue's worth of groups; by default, rows are sorted from 128 on.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # One plan generates hundreds of classes, and streams and merges repeat theirs: compile each once.

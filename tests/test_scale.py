@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stockwright.functions.text import WHITE_SPACE
 from stockwright.jobs import JOBS
 from stockwright.operators.copies import FEW_COPIES
 from stockwright.operators.joins import salted_join
+from stockwright.sources.warehouse import read_tables
 from tests import plain_plans
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.warehouse import one_depot, read_warehouse, write_warehouse
@@ -95,3 +97,29 @@ def test_a_mass_of_repeated_entries_is_planned_in_full(spark, tmp_path):
     rows |= {"targets": rows["targets"] * (FEW_COPIES + 1), "npd_allocation": rows["npd_allocation"] * 3}
     plan = JOBS["stock_replenishment_plan"](spark, write_warehouse(tmp_path, rows))
     assert_same_rows(rows_of(plan), plain_plans.replenishment_plan(read_warehouse(tmp_path)))
+
+
+def test_a_task_that_dies_while_writing_leaves_no_rows_behind(spark, tmp_path, data_dir):
+    folder, deaths, rows_seen = data_dir / "sf0.01", tmp_path / "died", iter(range(1_000_000))
+
+    @F.udf("bigint")
+    def dying_once(stock):
+        if TaskContext.get().attemptNumber() == 0 and next(rows_seen) == 8_000:
+            deaths.touch()
+            raise InterruptedError("stopped by the test")
+        return stock
+
+    sheets = read_tables(spark, folder, "stock_counts")["stock_counts"].withColumn("stock", dying_once("stock"))
+    stored = JOBS["stock_sheet_ingest"](spark, {"stock_counts": sheets})
+    assert deaths.exists()
+    assert_matches_sql(stored, "stock_sheet_ingest", folder)
+
+
+def test_sales_partitioned_by_day_are_read_only_since_the_earliest_count(spark, tmp_path, capsys):
+    tables = read_tables(spark, write_warehouse(tmp_path, one_depot()), "sell_through", "stock_counts")
+    tables["sell_through"].write.parquet(f"{tmp_path}/by-day/sell_through.parquet", partitionBy="calendar_date")
+    tables |= read_tables(spark, tmp_path / "by-day", "sell_through")
+    sold = JOBS["sales_since_stock_date"](spark, tables)
+    (scan,) = scans(explained(sold, capsys), "sell_through")
+    assert re.search(r"PartitionFilters: .*calendar_date#\d+ > Subquery", scan)
+    assert_matches_sql(sold, "sales_since_stock_date", tmp_path)
