@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the jobs depend when the tables are large."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.text import WHITE_SPACE
 from stockwright.jobs import JOBS
+from stockwright.operators import tiers
 from stockwright.operators.copies import FEW_COPIES
 from stockwright.operators.joins import salted_join
+from stockwright.session import task_count
 from stockwright.sources.warehouse import read_tables
 from tests import plain_plans
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -123,3 +126,15 @@ def test_sales_partitioned_by_day_are_read_only_since_the_earliest_count(spark,
     (scan,) = scans(explained(sold, capsys), "sell_through")
     assert re.search(r"PartitionFilters: .*calendar_date#\d+ > Subquery", scan)
     assert_matches_sql(sold, "sales_since_stock_date", tmp_path)
+
+
+def test_the_suggestion_is_the_same_when_names_are_crowded(spark, messy_dir, messy_rows, monkeypatch):
+    monkeypatch.setattr(tiers, "MAX_CODES_PER_TASK", 1)
+    suggestion = JOBS["regional_po_suggestion"](spark, messy_dir)
+    assert_same_rows(rows_of(suggestion), plain_plans.order_suggestion(messy_rows))
+
+
+@pytest.mark.parametrize(("master", "tasks"), [("local[2]", 2), ("yarn", 4000)])
+def test_a_cluster_that_is_still_growing_gets_enough_tasks(master, tasks):
+    context = SimpleNamespace(master=master, defaultParallelism=2)
+    assert task_count(SimpleNamespace(sparkContext=context, conf={"spark.sql.shuffle.partitions": "4000"})) == tasks
