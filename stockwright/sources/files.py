@@ -37,20 +37,27 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear with all of its text at once. Raises FileExistsError if it is there."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
+        """Make a new file appear with all of its content at once. Raises FileExistsError if it is there."""
         target = self._at(name)
         draft = self._hadoop_path(target.getParent(), f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"{self.path}/{name} could not be renamed to {new_name}")
+
     def new_session_folder(self, prefix: str) -> str:
         """Create a subfolder with a fresh name that lasts until Spark shuts down, and return its path."""
         name = f"{prefix}-{uuid4().hex}"
         self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+        return self._fs.makeQualified(self._at(name)).toString()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.session import is_local
@@ -13,11 +11,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under the session's checkpoint folder, kept for the life of the session."""
-    return Folder(spark, _checkpoint_root(spark)).new_session_folder(purpose)
+    """A new, empty folder under the session's checkpoint folder, kept for the life of the session.
+
+    A cluster must name that folder. A local session without one uses its SQL warehouse.
+    """
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return Folder(spark, root or spark.conf.get("spark.sql.warehouse.dir")).new_session_folder(purpose)
 
 
-def staged(rows: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def staged(
+    rows: DataFrame, purpose: str, partition_by: tuple[str, ...] = (), compression: str | None = None
+) -> DataFrame:
     """Compute `rows` once into a Parquet table and return that table.
 
     This cuts the lineage for results that several steps read. Each reader scans only the columns
@@ -25,16 +31,5 @@ def staged(rows: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) ->
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    rows.write.parquet(path, partitionBy=list(partition_by), compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def _checkpoint_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not is_local(spark):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stockwright-"))
-    return context.getCheckpointDir()
