@@ -20,8 +20,6 @@ from stockwright.sources.warehouse import Location, read_tables
 log = logging.getLogger(__name__)
 
 FEATURES = ["lead_weeks", "lead_unknown"]
-FITTING_PASSES = 3
-MAX_PLAUSIBLE_LEAD_WEEKS = 52
 # How many of a distributor's own orders the general model is worth, with and without a master lead time.
 ORDERS_WITH_LEAD_TIME, ORDERS_WITHOUT_LEAD_TIME = 3.0, 0.5
 
@@ -29,7 +27,8 @@ ORDERS_WITH_LEAD_TIME, ORDERS_WITHOUT_LEAD_TIME = 3.0, 0.5
 def delivery_time_model(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Predicted and, where known, actual days to delivery of the orders placed since the start of last month.
 
-    The error on the received ones is logged; `predict_deliveries` returns it, and takes any cut-off.
+    The error on the received ones is logged, and is the metadata of `predicted_days`.
+    `predict_deliveries` takes any cut-off.
     """
     tables = read_tables(spark, location, "po_tracking_all", "distributors")
     cutoff = settings.run_month.prior.first
@@ -48,7 +47,7 @@ def predict_deliveries(lines: DataFrame, distributors: DataFrame, cutoff: date,
     placed = staged(_orders_with_lead_time(lines, distributors, settings), "orders")
     training = placed.where((F.col("ordered_on") < cutoff) & F.isnotnull("actual_days"))
     as_agreed = LinearModel(0.0, {"lead_weeks": DAYS_PER_WEEK})
-    general = fit_median(training, FEATURES, "actual_days", as_agreed, FITTING_PASSES).prediction()
+    general = fit_median(training, FEATURES, "actual_days", as_agreed).prediction()
 
     prior_orders = F.when(F.max("lead_unknown") == 1, ORDERS_WITHOUT_LEAD_TIME).otherwise(ORDERS_WITH_LEAD_TIME)
     trust = F.count("*") / (F.count("*") + prior_orders)
@@ -80,7 +79,7 @@ def _orders_with_lead_time(lines: DataFrame, distributors: DataFrame, settings:
     weeks = F.col("lead_time_week")
     lead_times = (
         masters.distributor_master(distributors)
-        .where((weeks > 0) & (weeks <= MAX_PLAUSIBLE_LEAD_WEEKS))
+        .where((weeks > 0) & (weeks <= settings.max_lead_weeks))
         .groupBy("distributor_key")
         .agg(F.max(weeks).alias("lead_weeks"))
     )

@@ -28,7 +28,6 @@ FEATURES = [
     "lapsed_level",
     "trend_level",
 ]
-FITTING_PASSES = 4
 # Sales lines added to both sides of a sku's trend, so that a sku with few lines has a trend near 1.
 TREND_SMOOTHING = 3
 
@@ -36,7 +35,8 @@ TREND_SMOOTHING = 3
 def demand_forecast(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """The last whole month's sales per distributor and sku: as forecast, as sold, and by the plans' average.
 
-    The errors of forecast and average are logged; `forecast_month` returns them, and takes any month.
+    The errors of forecast and average are logged, and are the metadata of `forecast_qty`.
+    `forecast_month` takes any month.
     """
     sales = read_tables(spark, location, "sell_through")["sell_through"]
     holdout = forecast_month(sales, settings.run_month.prior, settings)
@@ -62,7 +62,7 @@ def forecast_month(sell_through: DataFrame, month: Period, settings: Settings) -
     )
     pairs = staged(pairs, "pair-months")
     training = _cases(pairs, fitted_month, settings)
-    model = fit_median(training, FEATURES, "actual_qty", LinearModel(0.0, {"baseline_qty": 1.0}), FITTING_PASSES)
+    model = fit_median(training, FEATURES, "actual_qty", LinearModel(0.0, {"baseline_qty": 1.0}))
     forecasts = _cases(pairs, month, settings).select(
         *PAIR, at_least_zero(model.prediction()).alias("forecast_qty"), "actual_qty", "baseline_qty"
     )

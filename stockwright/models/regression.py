@@ -15,6 +15,8 @@ from stockwright.sources.scratch import staged
 RANK_TOLERANCE = 1e-12
 # Coefficients are rounded so that predictions do not vary with the order in which tasks finish.
 COEFFICIENT_DIGITS = 6
+# A fit that has not settled after this many passes is an error, never a result.
+PASSES_BEFORE_GIVING_UP = 200
 
 
 @dataclass(frozen=True)
@@ -43,29 +45,52 @@ class Holdout:
         return f"mean absolute error {errors}, on {self.scored_rows} held-out rows"
 
 
-def fit_median(rows: DataFrame, features: Sequence[str], label: str, start: LinearModel, passes: int) -> LinearModel:
-    """A linear model with a small absolute error, refined from `start`; `start` itself without any rows.
+def fit_median(
+    rows: DataFrame, features: Sequence[str], label: str, start: LinearModel, tolerance: float = 1e-12
+) -> LinearModel:
+    """The linear model with the least absolute error, sought from `start`; `start` itself without any rows.
 
-    This is iteratively reweighted least squares (Schlossmacher, 1973): each pass weights a row by
-    the inverse of its last error, so outliers pull little. A pass is one aggregation of the normal
-    equations, whose size depends only on the number of features.
+    The error is smoothed near zero, as sqrt(1 + error ** 2). A pass is one aggregation, whose size depends
+    only on the number of features. The first step is one of reweighted least squares (Schlossmacher,
+    1973), which always descends; while steps succeed, they turn into those of Newton's method. The fit
+    ends when the next step would gain less than `tolerance` of the loss, and raises if it never does.
     """
-    terms = [F.lit(1.0), *map(F.col, features), F.col(label)]
+    terms = [F.lit(1.0), *map(F.col, features)]
     upper = np.triu_indices(len(terms))
-    moments = [F.avg(F.col("_weight") * terms[i] * terms[j]) for i, j in zip(*upper)]
+    slopes = [F.avg(F.col("_error") / F.col("_loss") * term) for term in terms]
+    curvatures = [F.avg(F.col("_weight") * terms[i] * terms[j]) for i, j in zip(*upper)]
+
+    def as_model(values: np.ndarray) -> LinearModel:
+        return LinearModel(float(values[0]), dict(zip(features, values[1:].tolist())))
+
+    def loss_and_step(values: np.ndarray, caution: float) -> tuple[float, np.ndarray, float]:
+        """The loss at `values`, the step from there, and the gain that the step promises."""
+        measured = (
+            rows.withColumn("_error", F.col(label) - as_model(values).prediction())
+            .withColumn("_loss", F.hypot("_error", F.lit(1.0)))
+            .withColumn("_weight", (caution + (1 - caution) / F.col("_loss") / F.col("_loss")) / F.col("_loss"))
+        )
+        loss, *averages = measured.agg(F.avg("_loss"), *slopes, *curvatures).first()
+        slope, matrix = np.array(averages[: len(terms)]), np.zeros((len(terms), len(terms)))
+        matrix[upper] = matrix.T[upper] = averages[len(terms) :]
+        step = _solved(matrix, slope)
+        return loss, step, step @ slope
+
     rows = rows.select(*(F.col(name).cast("double") for name in (*features, label))).persist()
     try:
-        model = start
-        for _ in range(passes):
-            weight = 1 / F.greatest(F.abs(F.col(label) - model.prediction()), F.lit(1.0))
-            values = rows.withColumn("_weight", weight).agg(*moments).first()
-            if values[0] is None:
-                break
-            matrix = np.zeros((len(terms), len(terms)))
-            matrix[upper] = matrix.T[upper] = values
-            intercept, *coefficients = _solved(matrix[:-1, :-1], matrix[:-1, -1]).round(COEFFICIENT_DIGITS).tolist()
-            model = LinearModel(intercept, dict(zip(features, coefficients)))
-        return model
+        if not rows.count():
+            return start
+        best, caution = np.array([start.intercept, *(start.coefficients.get(name, 0.0) for name in features)]), 1.0
+        loss, step, gain = loss_and_step(best, caution)
+        for _ in range(PASSES_BEFORE_GIVING_UP):
+            if gain <= tolerance * loss:
+                return as_model((best + step).round(COEFFICIENT_DIGITS))
+            trial = loss_and_step(best + step, caution / 4)
+            if trial[0] < loss:
+                best, caution, (loss, step, gain) = best + step, caution / 4, trial
+            else:
+                step, gain, caution = step / 4, gain / 4, min(16 * caution, 1.0)
+        raise ArithmeticError(f"the fit of {label} has not converged after {PASSES_BEFORE_GIVING_UP} passes")
     finally:
         rows.unpersist()
 
@@ -77,11 +102,15 @@ def _solved(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
 
 
 def score(rows: DataFrame, actual: str, predicted: str, baseline: Column) -> Holdout:
-    """Stage the predictions in `rows`, and measure their error and that of `baseline`."""
+    """Stage the predictions in `rows`, and measure their error and that of `baseline`.
+
+    The figures also go into the metadata of the column `predicted`, and so travel with the predictions.
+    """
     predictions = staged(rows, "predictions")
     errors = predictions.agg(
         F.count(actual).alias("scored_rows"),
         F.avg(F.abs(F.col(predicted) - F.col(actual))).alias("model_error"),
         F.avg(F.abs(baseline - F.col(actual))).alias("baseline_error"),
     )
-    return Holdout(predictions, **errors.first().asDict())
+    figures = errors.first().asDict()
+    return Holdout(predictions.withMetadata(predicted, figures), **figures)

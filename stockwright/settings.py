@@ -47,8 +47,9 @@ class Settings:
 
     run_date: date = date(2025, 11, 25)
 
-    # Demand is averaged over the whole months before the month that is planned.
+    # Demand is averaged over the whole months before the month that is planned, or up to a month given by any day.
     demand_months: int = 3
+    last_demand_month: date | None = None
     days_per_month: int = 30
     successors: Mapping[str, str] = field(default_factory=SUCCESSORS.copy)
 
@@ -63,6 +64,8 @@ class Settings:
     on_hand_tag: str = "CURRENT STOCK"
     in_transit_tag: str = "IN TRANSIT"
     order_type: str = "GT DIRECT PURCHASE"
+    # The delivery model takes a longer lead time in the master for a typing error, and so for unknown.
+    max_lead_weeks: float = 52.0
 
     # Topping orders up towards the sell-in target. Assortments of None give every sku headroom.
     target_type: str = "SELL IN"
@@ -111,7 +114,7 @@ class Settings:
         if unknown:
             raise ValueError(f"unknown settings: {', '.join(unknown)}")
         parsed = {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
-        for name in parsed.keys() & {"run_date", "launch_date"}:
+        for name in parsed.keys() & {"run_date", "launch_date", "last_demand_month"}:
             parsed[name] = date.fromisoformat(str(parsed[name]))
         if "tiers" in parsed:
             parsed["tiers"] = tuple(Tier(**tier) for tier in parsed["tiers"])
@@ -128,7 +131,8 @@ class Settings:
 
     @property
     def demand_period(self) -> Period:
-        return self.run_month.months_before(self.demand_months)
+        following = Period.month_of(self.last_demand_month, 1) if self.last_demand_month else self.run_month
+        return following.months_before(self.demand_months)
 
     @property
     def target_month(self) -> Period:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright import Period
+from stockwright.models import delivery, demand, regression
 from stockwright.models.delivery import delivery_time_model, predict_deliveries
 from stockwright.models.demand import demand_forecast, forecast_month
 from stockwright.models.regression import LinearModel, fit_median
@@ -35,10 +36,33 @@ PAIRS = f"""
 
 def test_median_regression_is_not_pulled_by_outliers(spark):
     points = frame(spark, "x int, y int", [(x, 3 + 2 * x + (500 if x % 10 == 0 else 0)) for x in range(100)])
-    model = fit_median(points, ["x"], "y", LinearModel(0.0, {}), passes=8)
+    model = fit_median(points, ["x"], "y", LinearModel(0.0, {}))
     assert (model.intercept, model.coefficients["x"]) == pytest.approx((3, 2), abs=0.2)
 
 
+@pytest.mark.parametrize(("module", "job"), [(demand, demand_forecast), (delivery, delivery_time_model)])
+def test_further_passes_change_nothing(spark, data_dir, monkeypatch, module, job):
+    fits = []
+
+    def fit_twice(rows, features, label, start):
+        fits.append(fit_median(rows, features, label, start))
+        fits.append(fit_median(rows, features, label, fits[0], tolerance=1e-18))
+        return fits[0]
+
+    monkeypatch.setattr(module, "fit_median", fit_twice)
+    predictions = job(spark, data_dir / "sf0.01")
+    first, further = ({"": fit.intercept, **fit.coefficients} for fit in fits)
+    assert further == pytest.approx(first, abs=1e-5)
+    (figures,) = (column.metadata for column in predictions.schema if column.metadata)
+    assert figures["model_error"] < figures["baseline_error"]
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(regression, "PASSES_BEFORE_GIVING_UP", 1)
+    with pytest.raises(ArithmeticError, match="has not converged"):
+        fit_median(frame(spark, "x int, y int", [(x, x**3) for x in range(20)]), ["x"], "y", LinearModel(0.0, {}))
+
+
 @pytest.mark.parametrize("month", [9, 10])
 def test_the_forecast_beats_the_average(spark, data_dir, month):
     sales = read_tables(spark, data_dir / "sf0.01", "sell_through")["sell_through"]

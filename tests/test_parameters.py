@@ -22,6 +22,7 @@ def depot(tmp_path_factory):
     [
         ("eligible_assortment", OTHER_BRAND, "sku", ["MVT-001"]),
         ("l3m_averages", {"demand_months": 1}, "avg_calendar_month_qty", [120.0]),
+        ("l3m_averages", {"run_date": date(2026, 2, 5), "last_demand_month": date(2025, 10, 9)}, "total_qty", [270]),
         ("l3m_averages", {"successors": {"ALDER": "BIRCH"}}, "distributor_name", ["BIRCH"]),
         ("weekly_rates", {"days_per_month": 28}, "weekly_lm_qty", [0.0, 22.5]),
         ("sales_since_stock_date", {"run_date": date(2025, 11, 21)}, "sold_qty", []),
