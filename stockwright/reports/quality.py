@@ -12,7 +12,7 @@ from stockwright.operators import demand, orders
 from stockwright.operators.joins import pair_keys, stacked
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.schemas import ORDER_TABLES, SCHEMAS
-from stockwright.sources.warehouse import Location, read_tables
+from stockwright.sources.warehouse import Location, check_files, read_tables
 
 # The text columns that hold a date or a number, with their parsers.
 PARSERS = {
@@ -31,13 +31,16 @@ MATCH_LEVELS = ["exact", "upper", "folded"]
 
 
 def source_load_validation(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
-    """Null, padded and unparsable values per column of every source, in one scan of each.
+    """Null, padded and unparsable values per column of every source.
 
-    Raises SchemaError first if a column is missing or of the wrong type, or the order feeds disagree.
+    Raises SchemaError first if a column is missing from any file or of the wrong type, or if the order
+    feeds disagree.
     """
+    tables = read_tables(spark, location, *SCHEMAS)
+    check_files(spark, location, *SCHEMAS)
     profiles = [
         table.selectExpr(f"array({', '.join(_profile_sql(name, column) for column in SCHEMAS[name])}) AS columns")
-        for name, table in read_tables(spark, location, *SCHEMAS).items()
+        for name, table in tables.items()
     ]
     return stacked(profiles).select(F.inline("columns"))
 

@@ -80,11 +80,13 @@ SCHEMAS: Mapping[str, Columns] = {
 
 ORDER_TABLES = ("po_in_transit", "po_tracking_mtd", "po_shipments", "po_tracking_all")
 
-# Stored types that widen to a declared type without loss.
-NARROWER_TYPES = {
-    "int": ("tinyint", "smallint"),
-    "bigint": ("tinyint", "smallint", "int"),
-    "double": ("tinyint", "smallint", "int", "float"),
+# The stored types that can be read as each declared one.
+NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+READABLE_TYPES = {
+    "int": NUMERIC_TYPES,
+    "bigint": NUMERIC_TYPES,
+    "double": NUMERIC_TYPES,
+    "timestamp": ("timestamp", "timestamp_ntz"),
 }
 
 
@@ -94,18 +96,19 @@ class SchemaError(ValueError):
 
 def check_schemas(stored: Mapping[str, Columns]) -> None:
     """Raise one SchemaError that lists everything wrong with the `stored` column types of some tables."""
-    problems = [problem for table, columns in stored.items() for problem in _column_problems(table, columns)]
+    problems = [problem for table, columns in stored.items() for problem in column_problems(table, columns)]
     problems += _feed_disagreements({table: stored[table] for table in ORDER_TABLES if table in stored})
     if problems:
         raise SchemaError("; ".join(problems))
 
 
-def _column_problems(table: str, stored: Columns) -> list[str]:
+def column_problems(table: str, stored: Columns) -> list[str]:
+    """What is wrong with the `stored` column types of one table, or of one of its files."""
     problems = []
     for column, declared in SCHEMAS[table].items():
         if column not in stored:
             problems.append(f"{table}.{column} is missing, expected {declared}")
-        elif stored[column] not in (declared, *NARROWER_TYPES.get(declared, ())):
+        elif stored[column].partition("(")[0] not in READABLE_TYPES.get(declared, (declared,)):
             problems.append(f"{table}.{column} is {stored[column]}, expected {declared}")
     return problems
 

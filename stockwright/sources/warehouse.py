@@ -6,12 +6,14 @@ import os
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import chain
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.sources.files import Folder
-from stockwright.sources.schemas import SCHEMAS, check_schemas
+from stockwright.sources.schemas import SCHEMAS, SchemaError, check_schemas, column_problems
 
 
 @dataclass(frozen=True)
@@ -33,13 +35,45 @@ def read_tables(spark: SparkSession, location: Location, *names: str) -> dict[st
     """The named sources, checked against their declared schemas before any row is read.
 
     A folder holds one `<name>.parquet` file or directory per source. Columns beyond the declared
-    ones are kept. Raises SchemaError on a missing column or a wrong type.
+    ones are kept. Numbers may be of any numeric type, and a time without a zone is taken as UTC.
+    Raises SchemaError on a missing column or a wrong type.
     """
     # Opening a table lists its files and reads a footer, which is mostly waiting.
     with ThreadPoolExecutor(len(names)) as pool:
         tables = dict(zip(names, pool.map(lambda name: _open(spark, location, name), names)))
-    check_schemas({name: dict(table.dtypes) for name, table in tables.items()})
-    return {name: _widened(table, name) for name, table in tables.items()}
+    try:
+        check_schemas({name: dict(table.dtypes) for name, table in tables.items()})
+    except SchemaError as error:
+        # Spark takes a folder's schema from its first file.
+        faulty = (table.inputFiles() for name, table in tables.items() if column_problems(name, dict(table.dtypes)))
+        raise SchemaError("; see ".join([str(error), *(min(files) for files in faulty if files)])) from None
+    return {name: _as_declared(table, name) for name, table in tables.items()}
+
+
+def check_files(spark: SparkSession, location: Location, *names: str) -> None:
+    """Raise SchemaError, with the file's name, if any one file of the named folder tables lacks a column.
+
+    Spark reads such a column as nulls. A scan finds the files in which a column has no value, and only
+    their footers are then read. A file with a wrong type fails that scan, under its name.
+    """
+    if isinstance(location, (Mapping, Catalog)):
+        return
+
+    def suspects(name: str) -> list[tuple[str, str]]:
+        files = _open(spark, location, name).groupBy(F.col("_metadata.file_path").alias("file"))
+        unfilled = files.agg(F.least(*map(F.count, SCHEMAS[name])).alias("values")).where("values = 0")
+        return [(name, unquote(row.file)) for row in unfilled.collect()]
+
+    def problems(suspect: tuple[str, str]) -> list[str]:
+        name, file = suspect
+        stored = spark.read.option("basePath", f"{os.fspath(location)}/{name}.parquet").parquet(file)
+        return [f"{problem} in {file}" for problem in column_problems(name, dict(stored.dtypes))]
+
+    folder = Folder(spark, location)
+    with ThreadPoolExecutor() as pool:
+        files = chain.from_iterable(pool.map(suspects, [n for n in names if not folder.is_file(f"{n}.parquet")]))
+        if found := sorted(chain.from_iterable(pool.map(problems, files))):
+            raise SchemaError("; ".join(found))
 
 
 def stream_tables(
@@ -47,7 +81,7 @@ def stream_tables(
 ) -> dict[str, DataFrame]:
     """The named sources as checked streams, which pick up files as they are added."""
     read_tables(spark, location, *names)
-    return {name: _widened(_open_stream(spark, location, name, files_per_batch), name) for name in names}
+    return {name: _as_declared(_open_stream(spark, location, name, files_per_batch), name) for name in names}
 
 
 def _open(spark: SparkSession, location: Location, name: str) -> DataFrame:
@@ -73,7 +107,18 @@ def _open_stream(spark: SparkSession, location: Location, name: str, files_per_b
     return reader.schema(_open(spark, location, name).schema).parquet(f"{folder.path}/{pattern}")
 
 
-def _widened(table: DataFrame, name: str) -> DataFrame:
+def _as_declared(table: DataFrame, name: str) -> DataFrame:
     stored = dict(table.dtypes)
-    casts = {column: F.col(column).cast(kind) for column, kind in SCHEMAS[name].items() if stored[column] != kind}
+    casts = {key: _converted(key, stored[key], kind) for key, kind in SCHEMAS[name].items() if stored[key] != kind}
     return table.withColumns(casts) if casts else table
+
+
+def _converted(column: str, stored: str, declared: str) -> Column:
+    value = F.col(column)
+    if stored == "timestamp_ntz":
+        return F.concat(value.cast("string"), F.lit("Z")).cast(declared)
+    if declared == "double":
+        return value.cast(declared)
+    whole = value.try_cast(declared)
+    complaint = F.concat(F.lit(f"{column} must be a whole number of type {declared}, but is "), value.cast("string"))
+    return F.when(whole.eqNullSafe(value), whole).otherwise(F.raise_error(complaint))
