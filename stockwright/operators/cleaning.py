@@ -20,7 +20,7 @@ def consolidated(tables: Tables, settings: Settings) -> dict[str, DataFrame]:
     # The plan sums a distributor's orders apart by the region written on them; here they belong together.
     order_lines = tables["po_tracking_mtd"].withColumn("region", F.lit(None).cast("string"))
     return {
-        "distributors": _folded(tables["distributors"], "distributor", "region"),
+        "distributors": one_contract_per_name(tables["distributors"], settings),
         "products": products,
         "supply_status": one_status_per_sku(tables["supply_status"], settings),
         "product_woi": one_standard_per_sku(tables["product_woi"]),
@@ -33,6 +33,19 @@ def consolidated(tables: Tables, settings: Settings) -> dict[str, DataFrame]:
     }
 
 
+def one_contract_per_name(distributors: DataFrame, settings: Settings) -> DataFrame:
+    """The smallest active code of each folded name, carrying the brands of all its active contracts.
+
+    Sales, stock, targets and quotas are known only by name, so a second code would get them all again.
+    """
+    active = _folded(distributors.where(F.col("status") == settings.active_status), "distributor", "region")
+    details = F.struct(*(name for name in SCHEMAS["distributors"] if name not in ("distributor", "brand")))
+    codes = (F.when(F.bool_or(F.upper("brand").contains(code)), code) for code in settings.brand_codes)
+    brands = F.when(F.min("brand") == F.max("brand"), F.max("brand")).otherwise(F.concat_ws(", ", *codes))
+    names = active.groupBy("distributor").agg(F.min(details).alias("details"), brands.alias("brand"))
+    return names.select("distributor", "brand", "details.*")
+
+
 def one_product_per_sku(products: DataFrame, settings: Settings) -> DataFrame:
     """One whole master row per folded sku, with the assortment spelt as the tiers spell it."""
     spellings = {tier.name.upper(): tier.name for tier in settings.tiers}

@@ -6,28 +6,22 @@ count, and are written out last, so that a mass of copies costs only its own out
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.operators.joins import stacked
 from stockwright.session import task_count
 
-FEW_COPIES = 500
-
-
-def has_many(*counts: DataFrame) -> bool:
-    """Whether any of these one-column frames holds a count that is worth spreading over tasks."""
-    return stacked(counts).toDF("copies").where(F.col("copies") > FEW_COPIES).count() > 0
+LOT_SIZE = 500
 
 
-def written_out(rows: DataFrame, count: str, *, spread: bool = True) -> DataFrame:
+def written_out(rows: DataFrame, count: str, order: Sequence[str] = ()) -> DataFrame:
     """Each row as often as its column `count` says (at least once), with a `copy_number` in place of it.
 
-    With `spread`, the copies are dealt out to all tasks in small lots, at the price of a shuffle.
+    The copies are dealt out to the tasks in lots. If the result is to have an `order`, the sort does that.
     """
-    first, last = F.lit(1), F.col(count)
-    if spread:
-        lots = rows.withColumn("_lot", F.explode(F.sequence(first, last, F.lit(FEW_COPIES))))
-        rows = lots.repartition(task_count(rows.sparkSession))
-        first, last = F.col("_lot"), F.least(F.col("_lot") + (FEW_COPIES - 1), last)
-    return rows.withColumn("copy_number", F.explode(F.sequence(first, last))).drop(count, "_lot")
+    lots = rows.withColumn("_lot", F.explode(F.sequence(F.lit(1), count, F.lit(LOT_SIZE))))
+    lots = lots.orderBy(*order, "_lot") if order else lots.repartition(task_count(rows.sparkSession))
+    last = F.least(F.col("_lot") + (LOT_SIZE - 1), count)
+    return lots.withColumn("copy_number", F.explode(F.sequence("_lot", last))).drop(count, "_lot")

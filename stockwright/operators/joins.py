@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.text import folded
 
 PAIR = ["distributor_key", "sku_key"]
-# A power of two. Unlike a remainder, a bit mask cannot be null, so Spark adds no filter that computes it again.
-SALTS = 8
+FEWEST_SALTS = 8
 
 
 def pair_keys(distributor: str, sku: str) -> list[Column]:
@@ -60,6 +60,14 @@ def _join_by(rows: DataFrame, other: DataFrame, conditions: Mapping[str, str], h
     return joined.drop(*renamed.values())
 
 
+def salt_count(spark: SparkSession) -> int:
+    """The slices of one key: a power of two just above the square root of the shuffle width.
+
+    Each slice gets a copy of the lookup, so the root balances a hot key's slices against those copies.
+    """
+    return max(FEWEST_SALTS, 1 << isqrt(int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -76,8 +84,10 @@ def salted_join(
     that is still too large, such as a mass of identical rows, is split further at run time. The
     salt depends on the row alone, so a retried task sends each row to the same place.
     """
-    rows = rows.withColumn("_salt", F.expr(f"hash({', '.join(spread_by)}) & {SALTS - 1}"))
-    lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    # Unlike a remainder, a bit mask cannot be null, so Spark adds no filter that computes it again.
+    mask = salt_count(rows.sparkSession) - 1
+    rows = rows.withColumn("_salt", F.expr(f"hash({', '.join(spread_by)}) & {mask}"))
+    lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {mask}))"))
     keys = [*on, "_salt"]
     return (null_safe_join(rows, lookup, keys, how) if null_safe else rows.join(lookup, keys, how)).drop("_salt")
 
@@ -87,6 +97,23 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column, sp
     return salted_join(rows, rows.groupBy(*group).agg(*totals), group, "left", spread_by=spread_by, null_safe=True)
 
 
+def with_row_number(
+    rows: DataFrame, name: str, group: Sequence[str], coarse: Sequence[str], fine: Sequence[str]
+) -> DataFrame:
+    """Add the column `name`, which counts from 1 within each `group` in the order of `coarse`, then `fine`.
+
+    No task holds a whole group: the rows that are equal in `coarse` are numbered on their own, and then
+    offset by the count of the rows ahead of them. `rows` is read twice.
+    """
+    step = [*group, *coarse]
+    ahead = F.sum("count").over(Window.partitionBy(*group).orderBy(*coarse)) - F.col("count")
+    # As one struct, the keys match nulls too, and the join needs no other shuffle than the window's.
+    key = F.struct(*step).alias("_step")
+    offsets = rows.groupBy(*step).count().select(key, ahead.alias("_ahead"))
+    numbered = rows.select("*", key).withColumn(name, F.row_number().over(Window.partitionBy("_step").orderBy(*fine)))
+    return numbered.join(offsets, "_step").withColumn(name, F.col("_ahead") + F.col(name)).drop("_step", "_ahead")
+
+
 def with_running_total(rows: DataFrame, group: Sequence[str], key: str, value: str) -> DataFrame:
     """Add the `running_total` and the `group_total` of `value`, with a group's rows in the order of MD5(`key`).
 

@@ -63,13 +63,19 @@ def whole_piece_quotas(members: DataFrame, allocations: DataFrame) -> DataFrame:
     """Like `base_quotas`, with a `quota_qty` that adds up to the allocation exactly.
 
     The members of a region are lined up, and it is the boundaries between their parts that are
-    rounded. Each quota is then within one piece of the exact share. Weights must not be negative.
+    rounded. Each quota is then within one piece of the exact share. Weights must not be negative; where
+    all of a region's are 0, its members share evenly. An allocation without members keeps a row of its own.
     """
-    lined_up = with_running_total(members, ["region"], "distributor_code", "weight")
-    quotas = salted_join(lined_up, allocations, ["region"], "inner", spread_by=["distributor_code"])
+    totalled = with_group_totals(members, ["region"], F.max("weight").alias("_top"), spread_by=["distributor_code"])
+    weighted = totalled.withColumn("weight", F.when(F.col("_top") > 0, F.col("weight")).otherwise(1)).drop("_top")
+    lined_up = with_running_total(weighted, ["region"], "distributor_code", "weight")
+    shared = salted_join(lined_up, allocations, ["region"], "inner", spread_by=["distributor_code"])
+    unassigned = allocations.join(members.select("region").distinct(), "region", "anti")
+    quotas = shared.unionByName(unassigned, allowMissingColumns=True)
+    quotas = quotas.fillna(1, ["weight", "running_total", "group_total"])
 
     def pieces(weight: Column) -> Column:
-        return F.col("allocation") * F.try_divide(weight, F.col("group_total"))
+        return F.col("allocation") * (weight / F.col("group_total"))
 
     own, through = F.col("weight"), F.col("running_total")
     quota = nearest_whole(pieces(through)) - nearest_whole(pieces(through - own))

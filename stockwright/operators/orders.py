@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from stockwright.functions.dates import utc_day
 from stockwright.functions.numbers import sum_or_zero
 from stockwright.functions.text import folded
 from stockwright.operators.joins import salted_join
+from stockwright.periods import Period
 from stockwright.settings import Settings
 from stockwright.sources.schemas import ORDER_LINE, ORDER_TABLES
 from stockwright.sources.warehouse import Tables
@@ -97,14 +100,14 @@ def purchase_feeds(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
-def reported_lines(tables: Tables, settings: Settings) -> DataFrame:
+def reported_lines(tables: Tables, settings: Settings, months: Period) -> DataFrame:
     """The part of `purchase_feeds` on which each feed is consulted.
 
-    The three least trusted feeds speak only for last month's orders. Unreceived lines are taken
-    from the in-transit feed and the full history alone.
+    The three least trusted feeds speak only for the orders of `months`, normally last month. Unreceived
+    lines are taken from the in-transit feed and the full history alone.
     """
     priority = F.col("source_priority")
-    ordered_in_time = (priority <= TRACKING_MTD) | settings.run_month.prior.holds("order_date")
+    ordered_in_time = (priority <= TRACKING_MTD) | months.holds("order_date")
     reported = priority.isin(IN_TRANSIT, TRACKING_ALL) | F.col("sign_off_time").isNotNull()
     return purchase_feeds(tables, settings).where(ordered_in_time & reported)
 
@@ -112,27 +115,25 @@ def reported_lines(tables: Tables, settings: Settings) -> DataFrame:
 def open_candidates(lines: DataFrame, count_dates: DataFrame) -> DataFrame:
     """The `reported_lines` that stock counts miss. The in-transit feed is taken at its word."""
     trusted = F.col("source_priority") == IN_TRANSIT
-    return (
-        with_line_stock_date(lines, count_dates)
-        .where(trusted | is_uncounted())
-        .withColumn("current_stock_date", F.when(~trusted, F.col("stock_date")))
-        .drop("distributor_key", "stock_date")
-    )
+    checked = with_line_stock_date(lines.where(~trusted), count_dates).where(is_uncounted())
+    checked = checked.select(*lines.columns, F.col("stock_date").alias("current_stock_date"))
+    return checked.unionByName(lines.where(trusted), allowMissingColumns=True)
 
 
-def best_lines(candidates: DataFrame) -> DataFrame:
-    """One whole candidate per order line, from the most trusted feed that has the line.
+def best_lines(candidates: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """One whole candidate per order line and value of `apart`, from the most trusted feed that has the line.
 
     Ties within a feed go to the largest quantity and then by the line's other values, so the choice
     does not depend on the order of arrival. As an aggregation, it shuffles one row per line and task.
     """
+    keys = [*LINE_KEY, *apart]
     compared = ["in_transit_qty", *(name for name in ORDER_LINE if name not in LINE_KEY)]
-    carried = [name for name in candidates.columns if name not in (*LINE_KEY, *compared)]
+    carried = [name for name in candidates.columns if name not in (*keys, *compared)]
     preference = F.struct((-F.col("source_priority")).alias("_trust"), *compared)
-    best = candidates.groupBy(*LINE_KEY).agg(
+    best = candidates.groupBy(*keys).agg(
         F.max(preference).alias("_compared"), F.max_by(F.struct(*carried), preference).alias("_carried")
     )
-    return best.select(*LINE_KEY, "_compared.*", "_carried.*").drop("_trust")
+    return best.select(*keys, "_compared.*", "_carried.*").drop("_trust")
 
 
 def feed_label() -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,21 +14,22 @@ from stockwright.operators.masters import with_distributor_facts
 from stockwright.settings import Settings
 
 
-def _on_hand_counts(stock_counts: DataFrame, settings: Settings) -> DataFrame:
-    return stock_counts.where(F.upper("tagging") == settings.on_hand_tag)
-
-
 def count_dates(stock_counts: DataFrame, settings: Settings) -> DataFrame:
-    """`stock_date` per `distributor_key`: the latest readable day on which it counted, else null."""
-    counts = _on_hand_counts(stock_counts, settings).where(F.col("distributor").isNotNull())
+    """`stock_date` per `distributor_key`, null included: the latest readable day on which it counted, else null."""
+    counts = stock_counts.where(F.upper("tagging") == settings.on_hand_tag)
     latest = F.max(parsed_date("count_date")).alias("stock_date")
     return counts.groupBy(folded("distributor").alias("distributor_key")).agg(latest)
 
 
-def with_stock_date(distributors: DataFrame, stock_counts: DataFrame, settings: Settings) -> DataFrame:
-    """Add `own_stock_date`, `national_stock_date` (anyone's latest) and `used_stock_date`, the first known."""
-    own = count_dates(stock_counts, settings).withColumnRenamed("stock_date", "own_stock_date")
-    national = _on_hand_counts(stock_counts, settings).agg(F.max(parsed_date("count_date"))).scalar()
+def earliest_count(dates: DataFrame, otherwise: date) -> date:
+    """The first of the `count_dates`. No sale up to that day can follow a count."""
+    return dates.agg(F.min("stock_date")).first()[0] or otherwise
+
+
+def with_stock_date(distributors: DataFrame, dates: DataFrame) -> DataFrame:
+    """Add `own_stock_date`, `national_stock_date` (the last of all `dates`) and `used_stock_date`, the first known."""
+    own = dates.withColumnRenamed("stock_date", "own_stock_date")
+    national = dates.agg(F.max("stock_date")).scalar()
     return (
         with_distributor_facts(distributors, own)
         .withColumn("national_stock_date", national)

@@ -4,40 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.operators.joins import null_safe_join
+from stockwright.operators.joins import with_row_number
 from stockwright.settings import Tier
 
-MAX_CODES_PER_TASK = 1_000
 
+def with_sales_rank(rows: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
+    """Add `sales_rank`, counted from 1 within each upper-cased distributor name, however many codes share it.
 
-def has_crowded_name(distributors: DataFrame) -> bool:
-    """Whether so many codes share a name, or lack one, that one task should not rank all their skus."""
-    return not distributors.groupBy("distributor_key").count().where(F.col("count") > MAX_CODES_PER_TASK).isEmpty()
-
-
-def with_sales_rank(rows: DataFrame, *, crowded: bool, tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """Add `sales_rank`, counted from 1 within each upper-cased distributor name.
-
-    The order is by falling `monthly_am_qty`, then sku, distributor code and `tie_breakers`. A name
-    normally has about one catalogue of rows, which one window sorts. If names are `crowded`, each
-    sku is numbered on its own and offset by the count of rows ahead of it, with the same result.
+    The order is by falling `monthly_am_qty`, then sku, distributor code and `tie_breakers`. `rows` is
+    read twice, so it should be staged.
     """
-    rows = rows.withColumn("_name", F.upper("distributor"))
-    by_demand = [F.desc("monthly_am_qty"), "sku"]
-    ties = ["distributor_code", *tie_breakers]
-    if not crowded:
-        rank = F.row_number().over(Window.partitionBy("_name").orderBy(*by_demand, *ties))
-        return rows.withColumn("sales_rank", rank).drop("_name")
-
-    step = ["_name", "monthly_am_qty", "sku"]
-    ahead = F.sum("count").over(Window.partitionBy("_name").orderBy(*by_demand)) - F.col("count")
-    offsets = rows.groupBy(*step).count().select(*step, ahead.alias("_ahead"))
-    rank = F.col("_ahead") + F.row_number().over(Window.partitionBy(*step).orderBy(*ties))
-    ranked = null_safe_join(rows, offsets, step, "left").withColumn("sales_rank", rank.cast("int"))
-    return ranked.drop("_name", "_ahead")
+    keyed = rows.withColumns({"_name": F.upper("distributor"), "_lack": 0 - F.col("monthly_am_qty")})
+    ranked = with_row_number(keyed, "sales_rank", ["_name"], ["_lack", "sku"], ["distributor_code", *tie_breakers])
+    return ranked.withColumn("sales_rank", F.col("sales_rank").cast("int")).drop("_name", "_lack")
 
 
 def with_tier(rows: DataFrame, tiers: Sequence[Tier]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.operators.cleaning import consolidated
+from stockwright.plans.layout import Arrangement
 from stockwright.plans.replenishment import PLAN_TABLES, plan_rows
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.warehouse import Location, read_tables
@@ -21,9 +22,9 @@ CODE_AND_BRAND = ["distributor_code", "brand"]
 def consolidated_replenishment_plan(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The 49-column plan with exactly one row per distributor code and sku, so that its columns can be summed."""
+    """The 49-column plan with exactly one row per distributor and sku, so that its columns can be summed."""
     tables = consolidated(read_tables(spark, location, *PLAN_TABLES), settings)
-    return plan_rows(tables, settings, ordered=True)
+    return plan_rows(tables, settings, arrangement=Arrangement.FOR_READING)
 
 
 def plan_consolidation_impact(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:

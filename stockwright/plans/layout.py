@@ -7,11 +7,28 @@ gives it from the plans' working columns.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from enum import Enum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stockwright.operators.copies import written_out
+
+READING_ORDER = ("region", "distributor_company", "distributor", "sku")
+# A folder name for each exact region, null included, that is legible and safe on any file system.
+REGION_FOLDER = "region_folder"
+REGION_FOLDER_SQL = (
+    "coalesce(regexp_replace(left(region, 60), '[^A-Za-z0-9]+', '_') || '_' || left(sha2(region, 256), 20), 'none')"
+)
+
+
+class Arrangement(Enum):
+    """The columns by which a plan's rows are sorted."""
+
+    UNSORTED = ()
+    FOR_READING = (*READING_ORDER, "distributor_code")
+    BY_REGION_FOLDER = (REGION_FOLDER, *FOR_READING)
 
-# The last key is not published. It lets the sort divide the copies of one row among several tasks.
-ROW_ORDER = ["region", "distributor_company", "distributor", "sku", "distributor_code", "copy_number"]
 
 # The columns with which both plans begin.
 LEADING_COLUMNS = {
@@ -92,8 +109,9 @@ ORDER_SUGGESTION = {
 }
 
 
-def published(rows: DataFrame, layout: Mapping[str, str], *, ordered: bool) -> DataFrame:
-    """`rows` with exactly the columns of `layout` and, if `ordered`, sorted for reading."""
-    if ordered:
-        rows = rows.orderBy(*ROW_ORDER)
-    return rows.selectExpr(*(f"{source} AS `{name}`" for name, source in layout.items()))
+def laid_out(rows: DataFrame, count: str, layout: Mapping[str, str], arrangement: Arrangement) -> DataFrame:
+    """Each of `rows` as often as `count` says, with the columns of `layout` and, if sorted by it, `region_folder`."""
+    columns = [f"{source} AS `{name}`" for name, source in layout.items()]
+    if REGION_FOLDER in arrangement.value:
+        rows, columns = rows.withColumn(REGION_FOLDER, F.expr(REGION_FOLDER_SQL)), [*columns, REGION_FOLDER]
+    return written_out(rows, count, arrangement.value).selectExpr(*columns)

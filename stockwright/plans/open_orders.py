@@ -20,13 +20,18 @@ def open_order_lines(spark: SparkSession, location: Location, settings: Settings
     most trusted feed has it, with all the columns that the feeds share. The run date and the order
     type come from `settings`.
     """
-    lines = merged_lines(read_tables(spark, location, *OPEN_ORDER_TABLES), settings)
-    return lines.orderBy("order_date", "customer_order_no", "order_no", "sku")
+    return sorted_lines(read_tables(spark, location, *OPEN_ORDER_TABLES), settings)
+
+
+def sorted_lines(tables: Tables, settings: Settings) -> DataFrame:
+    """The open order lines from opened `tables`, in reading order."""
+    return merged_lines(tables, settings).orderBy("order_date", "customer_order_no", "order_no", "sku")
 
 
 def merged_lines(tables: Tables, settings: Settings) -> DataFrame:
     """The open order lines, unsorted."""
     dates = stock.count_dates(tables["stock_counts"], settings)
-    lines = orders.best_lines(orders.open_candidates(orders.reported_lines(tables, settings), dates))
+    reported = orders.reported_lines(tables, settings, settings.run_month.prior)
+    lines = orders.best_lines(orders.open_candidates(reported, dates))
     copied = [name for name in lines.columns if name not in DERIVED_COLUMNS]
     return lines.withColumn("source_table", orders.feed_label()).select(*copied, *DERIVED_COLUMNS)

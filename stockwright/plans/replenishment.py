@@ -21,9 +21,9 @@ from stockwright.functions import reorder
 from stockwright.functions.dates import days_until
 from stockwright.functions.numbers import at_least_zero, present
 from stockwright.functions.reorder import RULES
-from stockwright.operators import copies, demand, launches, masters, orders, stock, supply, targets
-from stockwright.operators.joins import PAIR, join_within, pair_keys
-from stockwright.plans.layout import REPLENISHMENT_PLAN, published
+from stockwright.operators import demand, launches, masters, orders, stock, supply, targets
+from stockwright.operators.joins import PAIR, pair_keys
+from stockwright.plans.layout import REPLENISHMENT_PLAN, Arrangement, laid_out
 from stockwright.plans.open_orders import merged_lines
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.schemas import SCHEMAS
@@ -72,7 +72,7 @@ def stock_replenishment_plan(spark: SparkSession, location: Location, settings:
     Under each demand rule, a sku is ordered up to its standard, topped up towards the brand's sell-in
     target and rounded to packs. A rationed new product gets the distributor's remaining quota instead.
     """
-    return plan_rows(read_tables(spark, location, *PLAN_TABLES), settings, ordered=True)
+    return plan_rows(read_tables(spark, location, *PLAN_TABLES), settings, arrangement=Arrangement.FOR_READING)
 
 
 def plan_with_merged_orders(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,7 +83,7 @@ def plan_with_merged_orders(spark: SparkSession, location: Location, settings: S
     """
     tables = read_tables(spark, location, *SCHEMAS)
     transit = merged_lines(tables, settings).select(orders.buyer_key(), "sku", "in_transit_qty")
-    return plan_rows(tables, settings, transit=transit, ordered=True)
+    return plan_rows(tables, settings, transit=transit, arrangement=Arrangement.FOR_READING)
 
 
 def plan_rows(
@@ -92,21 +92,22 @@ def plan_rows(
     *,
     transit: DataFrame | None = None,
     regions: DataFrame | None = None,
-    ordered: bool = False,
+    arrangement: Arrangement = Arrangement.UNSORTED,
 ) -> DataFrame:
-    """The plan from opened `tables`, sorted only if `ordered`.
+    """The plan from opened `tables`.
 
     `transit` replaces the in-transit feed with lines of `distributor_key`, `sku` and `in_transit_qty`.
     `regions`, a frame with a `region` column, limits the work and the result to those regions.
     """
     distributors = masters.active_distributors(tables["distributors"], settings).where(present("distributor"))
-    facts = _facts(tables, transit, settings)
+    dates = staged(stock.count_dates(tables["stock_counts"], settings), "count-dates")
+    facts = _facts(tables, dates, transit, settings)
     if regions is not None:
         chosen = masters.in_regions(distributors, regions)
         # Brand totals run over all codes of a name, whichever region they are in.
         distributors = masters.with_namesakes(chosen, distributors)
         facts = Facts(*(masters.only_for(totals, chosen) for totals in facts))
-    needs = _with_needs(_positions(distributors, facts, tables, settings), settings)
+    needs = _with_needs(_positions(stock.with_stock_date(distributors, dates), facts, tables, settings), settings)
     needs = staged(needs.select(*STAGED_COLUMNS), "plan-needs")
 
     allocations = launches.month_allocations(tables["npd_allocation"], settings.allocation_month)
@@ -114,13 +115,11 @@ def plan_rows(
     if regions is not None:
         rows = rows.join(chosen, CODE, "semi")
     rows = _with_orders(rows, settings).withColumn("copies", F.col("copies") * F.coalesce("entries", F.lit(1)))
-    spread = copies.has_many(needs.select("copies"), allocations.select("entries"))
-    return published(copies.written_out(rows, "copies", spread=spread), REPLENISHMENT_PLAN, ordered=ordered)
+    return laid_out(rows, "copies", REPLENISHMENT_PLAN, arrangement)
 
 
-def _facts(tables: Tables, transit: DataFrame | None, settings: Settings) -> Facts:
+def _facts(tables: Tables, dates: DataFrame, transit: DataFrame | None, settings: Settings) -> Facts:
     sales, sheets = tables["sell_through"], tables["stock_counts"]
-    dates = stock.count_dates(sheets, settings)
     if transit is None:
         transit = orders.uncounted_lines(tables["po_in_transit"], dates)
     return Facts(
@@ -152,7 +151,6 @@ def _sales_groups(sell_through: DataFrame, settings: Settings) -> DataFrame:
 
 def _positions(distributors: DataFrame, facts: Facts, tables: Tables, settings: Settings) -> DataFrame:
     """The pairs of `distributors` with their demand, stock, supply status, standard and target."""
-    distributors = stock.with_stock_date(distributors, tables["stock_counts"], settings)
     distributors = targets.with_largest_targets(distributors, tables["targets"], settings)
     rows = masters.carried_products(distributors, masters.product_master(tables["products"]), settings.brand_codes)
     rows = stock.with_each_position(rows.join(facts.sales, PAIR, "left"), facts.held)
@@ -201,8 +199,8 @@ def _with_totals(
     """
     totals = masters.for_each_code(distributors, _brand_totals(needs, tables, settings), ["distributor"])
     quotas = masters.for_each_code(distributors, quotas, ["region", "distributor"])
-    rows = join_within(needs.drop("region", "distributor"), totals, CODE, also=["brand"])
-    rows = join_within(rows, quotas.select(*CODE, "sku", *launches.REMAINDERS), CODE, also=["sku"])
+    rows = needs.drop("region", "distributor").join(totals, [*CODE, "brand"], "left")
+    rows = rows.join(quotas.select(*CODE, "sku", *launches.REMAINDERS), [*CODE, "sku"], "left")
     rows = rows.join(masters.product_master(tables["products"]).drop("brand"), "sku", "left")
     return supply.with_each_quota_status(rows, tables["supply_status"], settings)
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from stockwright.functions import reorder
 from stockwright.functions.dates import days_left_in_month
 from stockwright.functions.numbers import present
-from stockwright.operators import copies, demand, launches, masters, stock, supply, tiers
+from stockwright.operators import demand, launches, masters, stock, supply, tiers
 from stockwright.operators.joins import PAIR, pair_keys, with_pair_totals
-from stockwright.plans.layout import ORDER_SUGGESTION, published
+from stockwright.plans.layout import ORDER_SUGGESTION, Arrangement, laid_out
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.scratch import staged
 from stockwright.sources.warehouse import Location, Tables, read_tables
@@ -30,7 +30,8 @@ def planning_base(spark: SparkSession, location: Location, settings: Settings =
     """The rows from which the suggestion is computed, for all regions: one per combination of lookup entries."""
     tables = read_tables(spark, location, *BASE_TABLES)
     active = masters.active_distributors(tables["distributors"], settings)
-    return _base_rows(tables, active, _monthly_sales(tables["sell_through"], settings), settings).select(
+    monthly = _monthly_sales(tables["sell_through"], settings)
+    return _base_rows(tables, active, monthly, _held(tables, settings), settings).select(
         "distributor_code",
         "sku",
         supply.STATUS,
@@ -47,33 +48,31 @@ def regional_po_suggestion(spark: SparkSession, location: Location, settings: Se
     Each sku is ordered so that its tier's standard still holds at the end of the month of the stock
     count. Rows are sorted by region, company, distributor and sku.
     """
-    return suggestion_rows(read_tables(spark, location, *SUGGESTION_TABLES), settings, ordered=True)
+    return suggestion_rows(read_tables(spark, location, *SUGGESTION_TABLES), settings, Arrangement.FOR_READING)
 
 
-def suggestion_rows(tables: Tables, settings: Settings, *, ordered: bool = False) -> DataFrame:
-    """The suggestion from opened `tables`, sorted only if `ordered`."""
+def suggestion_rows(tables: Tables, settings: Settings, arrangement: Arrangement = Arrangement.UNSORTED) -> DataFrame:
+    """The suggestion from opened `tables`."""
     in_scope = masters.in_suggestion_regions(settings)
     active = masters.active_distributors(tables["distributors"], settings)
     chosen = active.where(in_scope)
-    # Ranks run over all brands and all codes of a name, so neither can be cut before the ranking.
-    distributors = stock.with_stock_date(masters.with_namesakes(chosen, active), tables["stock_counts"], settings)
+    dates = staged(stock.count_dates(tables["stock_counts"], settings), "count-dates")
+    held = staged(masters.only_for(_held(tables, settings), chosen), "suggestion-stock")
     monthly = masters.only_for(_monthly_sales(tables["sell_through"], settings), chosen)
-    rows = _base_rows(tables, distributors, monthly, settings)
-    rows = tiers.with_sales_rank(rows, crowded=tiers.has_crowded_name(active), tie_breakers=TIE_BREAKERS)
+    # Ranks run over all brands and all codes of a name, so neither can be cut before the ranking.
+    distributors = stock.with_stock_date(masters.with_namesakes(chosen, active), dates)
+    base = staged(_base_rows(tables, distributors, monthly, held, settings), "suggestion-base")
 
     is_shown = F.col("brand_key") == settings.suggestion_brand
     is_lead = F.col("brand_key").contains(settings.lead_brand)
-    rows = staged(rows.where(in_scope & (is_shown | is_lead)), "suggestion-ranks")
-
     allocations = launches.month_allocations(tables["npd_allocation"], settings.suggestion_month)
-    quotas = _region_quotas(rows.where(is_lead & present("region")), allocations, tables, settings)
-    rows = demand.with_weekly_rates(tiers.with_tier(rows.where(is_shown), settings.tiers), settings)
-    rows = stock.with_each_opening_stock(rows, _held(tables, settings))
+    quotas = _region_quotas(base.where(in_scope & is_lead & present("region")), allocations, tables, settings)
+    rows = tiers.with_sales_rank(base, TIE_BREAKERS).where(in_scope & is_shown)
+    rows = demand.with_weekly_rates(tiers.with_tier(rows, settings.tiers), settings)
+    rows = stock.with_each_opening_stock(rows, held)
     rows = rows.join(quotas, ["region", "distributor", "sku"], "left").fillna({"entries": 1})
     rows = supply.with_each_quota_status(rows, tables["supply_status"], settings)
-    spread = copies.has_many(allocations.select("entries"))
-    rows = copies.written_out(_with_order(rows, settings), "entries", spread=spread)
-    return published(rows, ORDER_SUGGESTION, ordered=ordered)
+    return laid_out(_with_order(rows, settings), "entries", ORDER_SUGGESTION, arrangement)
 
 
 def _monthly_sales(sell_through: DataFrame, settings: Settings) -> DataFrame:
@@ -85,7 +84,9 @@ def _held(tables: Tables, settings: Settings) -> DataFrame:
     return stock.keyed_by_pair(stock.sheet_positions(tables["stock_counts"], settings))
 
 
-def _base_rows(tables: Tables, distributors: DataFrame, monthly: DataFrame, settings: Settings) -> DataFrame:
+def _base_rows(
+    tables: Tables, distributors: DataFrame, monthly: DataFrame, held: DataFrame, settings: Settings
+) -> DataFrame:
     """The pairs of `distributors` with their demand, stock, supply status and national rank."""
     period = settings.suggestion_demand_period
     # Both demand lookups read this one shuffle, which also has the partitioning that their joins need.
@@ -98,7 +99,7 @@ def _base_rows(tables: Tables, distributors: DataFrame, monthly: DataFrame, sett
     products = masters.product_master(tables["products"])
     rows = masters.carried_products(distributors, products, settings.tiered_brand_codes)
     rows = with_pair_totals(with_pair_totals(rows, averages), peaks)
-    rows = stock.with_each_position(rows, _held(tables, settings))
+    rows = stock.with_each_position(rows, held)
     rows = supply.with_each_status(rows, tables["supply_status"], settings)
     return supply.with_each_standard(rows, tables["product_woi"])
 

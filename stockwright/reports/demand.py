@@ -12,6 +12,7 @@ from stockwright.operators.demand import SALES_GROUP
 from stockwright.periods import Period
 from stockwright.reports.pairs import MASTER_TABLES, PAIR_ID, carried_pairs
 from stockwright.settings import DEFAULTS, Settings
+from stockwright.sources.scratch import staged
 from stockwright.sources.warehouse import Location, read_tables
 
 DEMAND_RULES = {
@@ -106,7 +107,8 @@ def assortment_tiers(spark: SparkSession, location: Location, settings: Settings
     active = masters.active_distributors(tables["distributors"], settings)
     rows = masters.carried_products(active, masters.product_master(tables["products"]), settings.tiered_brand_codes)
     rows = demand.with_demand(rows, demand.pair_months(tables["sell_through"], period), period, settings)
-    ranked = tiers.with_sales_rank(rows, crowded=tiers.has_crowded_name(active))
+    rows = rows.select(*PAIR_ID, "distributor", "monthly_am_qty", "lead_time_week")
+    ranked = tiers.with_sales_rank(staged(rows, "pair-demand"))
     return tiers.with_tier(ranked, settings.tiers).select(
         *PAIR_ID,
         F.col("monthly_am_qty").alias("avg_active_month_qty"),

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions import reorder
-from stockwright.functions.numbers import at_least_zero
+from stockwright.functions.numbers import at_least_zero, sum_or_zero
+from stockwright.functions.text import folded
 from stockwright.operators import copies, demand, launches, masters, supply
 from stockwright.operators.joins import with_group_totals
 from stockwright.operators.launches import REGION_SKU
 from stockwright.periods import Period
 from stockwright.reports.pairs import MASTER_TABLES, PAIR_ID, PLANNED_TABLES, planned_pairs
 from stockwright.settings import DEFAULTS, Settings
+from stockwright.sources.scratch import staged
 from stockwright.sources.warehouse import Location, Tables, read_tables
 
 MEMBER_TABLES = (*MASTER_TABLES, "sell_through")
@@ -42,12 +44,17 @@ def npd_whole_piece_allocation(spark: SparkSession, location: Location, settings
     """Each region's allocation of the month, top-ups included, in whole pieces that add up to it.
 
     Rounding every share alone promises more or fewer pieces than there are, and gives a distributor
-    with net returns a negative quota. Here such a distributor gets none.
+    with net returns a negative quota. Here such a distributor gets none, and a region without sales
+    shares evenly. Regions and skus are folded. What no distributor can take has a row with a null code.
     """
     tables = read_tables(spark, location, *MEMBER_TABLES, "npd_allocation")
-    allocations = launches.month_allocations(tables["npd_allocation"], settings.allocation_month)
-    members = _members_by_total(tables, settings).withColumn("weight", at_least_zero(F.col("weight")))
-    quotas = launches.whole_piece_quotas(members, launches.summed_allocations(allocations))
+    granted = tables["npd_allocation"].where(settings.allocation_month.holds("calendar_date"))
+    keys = [folded(name).alias(name) for name in REGION_SKU]
+    allocations = granted.groupBy(*keys).agg(sum_or_zero("allocation").alias("allocation"))
+    members = _members_by_total(tables, settings).select(
+        folded("region").alias("region"), "distributor_code", at_least_zero(F.col("weight")).alias("weight")
+    )
+    quotas = launches.whole_piece_quotas(staged(members, "members"), allocations)
     return quotas.select(*REGION_SKU, "distributor_code", "allocation", "exact_qty", "quota_qty")
 
 

@@ -56,14 +56,23 @@ SELECT region, sku, distributor_code, allocation, base_qty FROM quotas
 """
 
 NPD_WHOLE_PIECE_ALLOCATION_SQL = f"""
-WITH {PAIRS}, {sales(AUGUST_TO_OCTOBER)}, {_MEMBERS}, lined_up AS (
-    SELECT *, nullif(sum(own) OVER (PARTITION BY region), 0) AS everyone,
-        sum(own) OVER (PARTITION BY region ORDER BY md5(distributor_code)) AS so_far
-    FROM (SELECT *, greatest(weight, 0) AS own FROM members)
+WITH {PAIRS}, {sales(AUGUST_TO_OCTOBER)}, {_MEMBERS}, weighted AS (
+    SELECT {fold("region")} AS area, distributor_code,
+        if(max(weight) OVER (PARTITION BY {fold("region")}) > 0, greatest(weight, 0), 1) AS own
+    FROM members
+), lined_up AS (
+    SELECT *, sum(own) OVER (PARTITION BY area) AS everyone,
+        sum(own) OVER (PARTITION BY area ORDER BY md5(distributor_code)) AS so_far
+    FROM weighted
+), granted(area, item, pieces) AS (
+    SELECT {fold("region")}, {fold("sku")}, {pieces("allocation")}
+    FROM npd_allocation WHERE strftime(calendar_date, '%Y-%m') = '2025-11' GROUP BY ALL
 )
-SELECT region, sku, distributor_code, allocation, allocation * (own / everyone) AS exact_qty,
-    (round(allocation * (so_far / everyone)) - round(allocation * ((so_far - own) / everyone)))::BIGINT AS quota_qty
-FROM lined_up JOIN {_NOVEMBER_TOTALS} USING (region)
+SELECT area AS region, item AS sku, distributor_code, pieces AS allocation,
+    pieces * coalesce(own / everyone, 1) AS exact_qty,
+    coalesce(round(pieces * (so_far / everyone)) - round(pieces * ((so_far - own) / everyone)), pieces)::BIGINT
+        AS quota_qty
+FROM granted LEFT JOIN lined_up USING (area)
 """
 
 NPD_ORDERED_QTY_SQL = f"""

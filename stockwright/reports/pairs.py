@@ -18,7 +18,7 @@ PAIR_ID = ["distributor_code", "sku"]
 def dated_distributors(tables: Tables, settings: Settings) -> DataFrame:
     """The active distributors with their stock dates."""
     active = masters.active_distributors(tables["distributors"], settings)
-    return stock.with_stock_date(active, tables["stock_counts"], settings)
+    return stock.with_stock_date(active, stock.count_dates(tables["stock_counts"], settings))
 
 
 def carried_pairs(tables: Tables, settings: Settings, distributors: DataFrame | None = None) -> DataFrame:

@@ -9,12 +9,13 @@ from stockwright.functions import reorder
 from stockwright.functions.dates import DAYS_PER_WEEK, days_left_in_month, days_until
 from stockwright.functions.numbers import at_least_zero, zero_if_null
 from stockwright.functions.reorder import RULES, purchase_value
-from stockwright.operators import demand, masters, stock, supply, tiers
-from stockwright.operators.joins import with_pair_totals
+from stockwright.operators import demand, masters, orders, stock, supply, tiers
+from stockwright.operators.joins import PAIR, with_pair_totals
 from stockwright.reports.pairs import (
     PAIR_ID,
     PLANNED_TABLES,
     STOCKED_TABLES,
+    carried_pairs,
     dated_distributors,
     planned_pairs,
     stocked_pairs,
@@ -100,15 +101,23 @@ def sell_through_potential(spark: SparkSession, location: Location, settings: Se
 def stockout_risk(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Pairs that will run out before an order placed on the run date can arrive, and the sales this loses.
 
-    No reorder helps these, so they are the ones to expedite. All stock on the sheet is taken to
-    sell at the calendar-month rate from the day of the count.
+    No reorder helps these, so they are the ones to expedite. `total_stock` is what can still be sold: the
+    stock counted as on hand, less the sales since, plus the goods under way. It sells at the
+    calendar-month rate for the length of the lead time.
     """
-    tables = read_tables(spark, location, *STOCKED_TABLES)
-    rows = stocked_pairs(tables, settings, dated_distributors(tables, settings)).where(F.col("total_qty") > 0)
-    days = days_until("used_stock_date", settings.run_date) + at_least_zero(F.col("lead_time_week")) * DAYS_PER_WEEK
-    lost = reorder.expected_use(F.col("monthly_lm_qty"), days, settings) - at_least_zero(F.col("total_stock"))
+    tables = read_tables(spark, location, *STOCKED_TABLES, "po_in_transit")
+    sales, sheets, period = tables["sell_through"], tables["stock_counts"], settings.demand_period
+    dates = stock.count_dates(sheets, settings)
+    sold = stock.daily_sales_since_count(sales, dates, settings).groupBy(*PAIR).agg(F.sum("sold_qty").alias("sold_qty"))
+    rows = demand.with_demand(carried_pairs(tables, settings), demand.pair_months(sales, period), period, settings)
+    rows = with_pair_totals(rows, stock.pair_stock(sheets, "counted_qty", settings.on_hand_tag))
+    rows = with_pair_totals(rows, orders.pair_in_transit(orders.uncounted_lines(tables["po_in_transit"], dates)))
+    sellable = F.col("current_qty") + F.col("in_transit_qty")
+    days = at_least_zero(F.col("lead_time_week")) * DAYS_PER_WEEK
+    lost = reorder.expected_use(F.col("monthly_lm_qty"), days, settings) - at_least_zero(sellable)
     return (
-        rows.withColumns({"days_to_bridge": days, "lost_qty": lost})
+        stock.rolled_forward(rows, sold)
+        .withColumns({"total_stock": sellable, "days_to_bridge": days, "lost_qty": lost})
         .where(F.col("lost_qty") > 0)
         .withColumn("lost_value", reorder.store_value(F.col("lost_qty")))
         .select("region", *PAIR_ID, "total_stock", "days_to_bridge", "lost_qty", "lost_value")
@@ -138,7 +147,7 @@ def scoped_order_quantity(spark: SparkSession, location: Location, settings: Set
     months = masters.only_for(demand.pair_months(tables["sell_through"], period), chosen)
     held = masters.only_for(stock.pair_stock(tables["stock_counts"], "total_stock"), chosen)
 
-    dated = stock.with_stock_date(chosen, tables["stock_counts"], settings)
+    dated = stock.with_stock_date(chosen, stock.count_dates(tables["stock_counts"], settings))
     rows = masters.carried_products(dated, masters.product_master(tables["products"]), settings.tiered_brand_codes)
     rows = with_pair_totals(demand.with_demand(rows, months, period, settings), held)
     rows = supply.with_blocked(rows, tables["supply_status"], settings)

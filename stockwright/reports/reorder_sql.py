@@ -1,6 +1,7 @@
 """The reorder reports in DuckDB SQL."""
 
 from stockwright.sql_fragments import (
+    AUGUST_TO_OCTOBER,
     IS_TIERED,
     JUNE_TO_AUGUST,
     NO_REORDER,
@@ -8,9 +9,11 @@ from stockwright.sql_fragments import (
     PLANNED,
     SHEETS,
     STOPS_ORDERS,
+    TRANSIT,
     USED_DATE,
     floor_zero,
     fold,
+    pieces,
     sales,
 )
 
@@ -70,11 +73,18 @@ FROM ordered
 """
 
 STOCKOUT_RISK_SQL = f"""
-WITH {PLANNED}, dated AS (SELECT *, {USED_DATE} AS counted_on FROM planned LEFT JOIN counts USING (dk))
-SELECT region, distributor_code, sku, t AS total_stock,
-    {floor_zero("DATE '2025-11-25' - counted_on")} + greatest(lead_time_week, 0) * 7 AS days_to_bridge,
+WITH {PAIRS}, {TRANSIT}, {sales(AUGUST_TO_OCTOBER)}, moves(dk, sk, qty) AS (
+    SELECT dk, sk, counted FROM held
+    UNION ALL SELECT dk, {fold("sku")}, qty FROM transit
+    UNION ALL SELECT dk, {fold("product_id")}, -quantity
+    FROM sell_through JOIN counts ON dk = {fold("distributor_name")}
+    WHERE calendar_date BETWEEN stock_date + 1 AND DATE '2025-11-25'
+)
+SELECT region, distributor_code, sku, coalesce(t, 0) AS total_stock, greatest(lead_time_week, 0) * 7 AS days_to_bridge,
     ceil(q / 3 / 30 * days_to_bridge)::BIGINT - greatest(t, 0) AS lost_qty, lost_qty * price_for_store AS lost_value
-FROM dated WHERE lost_qty > 0
+FROM pairs JOIN sales USING (dk, sk)
+    LEFT JOIN (SELECT dk, sk, {pieces("qty")} AS t FROM moves GROUP BY ALL) USING (dk, sk)
+WHERE lost_qty > 0
 """
 
 BLOCKED_DEMAND_SQL = f"""

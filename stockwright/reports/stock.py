@@ -18,7 +18,7 @@ def stock_dates(spark: SparkSession, location: Location, settings: Settings = DE
     """Each distributor's latest count, or else the national one, and the days its stock has to bridge."""
     tables = read_tables(spark, location, "distributors", "stock_counts")
     distributors = masters.distributor_master(tables["distributors"])
-    return stock.with_stock_date(distributors, tables["stock_counts"], settings).select(
+    return stock.with_stock_date(distributors, stock.count_dates(tables["stock_counts"], settings)).select(
         "distributor_code",
         "own_stock_date",
         "national_stock_date",

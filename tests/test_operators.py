@@ -56,16 +56,7 @@ def test_crowded_names_are_ranked_like_any_other(spark):
         own = sorted((row for row in rows if (row[0] and row[0].upper()) == group), key=lambda r: (-r[3], r[2], r[1]))
         expected += [(*row, rank) for rank, row in enumerate(own, start=1)]
     pairs = frame(spark, "distributor string, distributor_code string, sku string, monthly_am_qty double", rows)
-    for crowded in (False, True):
-        assert_same_rows(rows_of(tiers.with_sales_rank(pairs, crowded=crowded)), expected)
-
-
-def test_a_name_is_crowded_above_the_limit(spark):
-    def nameless(count):
-        return spark.range(count).select(F.lit(None).cast("string").alias("distributor_key"))
-
-    assert not tiers.has_crowded_name(nameless(tiers.MAX_CODES_PER_TASK))
-    assert tiers.has_crowded_name(nameless(tiers.MAX_CODES_PER_TASK + 1))
+    assert_same_rows(rows_of(tiers.with_sales_rank(pairs)), expected)
 
 
 def test_a_tier_includes_its_last_rank(spark):
@@ -124,9 +115,10 @@ def test_whole_piece_quotas_add_up_and_stay_within_a_piece(spark):
     assert {key: sum(q.quota_qty for q in quotas if (q.region, q.sku) == key) for key in granted} == granted
 
 
-@pytest.mark.parametrize("spread", [False, True])
-def test_copies_are_written_out_in_full(spark, spread):
-    counts = [1, 2, copies.FEW_COPIES, copies.FEW_COPIES + 1, 3 * copies.FEW_COPIES, 20_001]
+@pytest.mark.parametrize("order", [[], ["key"]])
+def test_copies_are_written_out_in_full(spark, order):
+    counts = [1, 2, copies.LOT_SIZE, copies.LOT_SIZE + 1, 3 * copies.LOT_SIZE, 20_001]
     rows = frame(spark, "key bigint, copies bigint", [(count, count) for count in counts])
     expected = [(count, number) for count in counts for number in range(1, count + 1)]
-    assert sorted(rows_of(copies.written_out(rows, "copies", spread=spread))) == expected
+    written = rows_of(copies.written_out(rows, "copies", order))
+    assert (written if order else sorted(written)) == expected

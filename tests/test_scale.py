@@ -5,13 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stockwright.functions.text import WHITE_SPACE
 from stockwright.jobs import JOBS
-from stockwright.operators import tiers
-from stockwright.operators.copies import FEW_COPIES
-from stockwright.operators.joins import salted_join
+from stockwright.operators.copies import LOT_SIZE
+from stockwright.operators.joins import salt_count, salted_join
 from stockwright.session import task_count
 from stockwright.sources.warehouse import read_tables
 from tests import plain_plans
@@ -97,7 +97,7 @@ def test_the_plan_does_not_depend_on_the_session(spark, messy_dir, messy_rows, c
 
 def test_a_mass_of_repeated_entries_is_planned_in_full(spark, tmp_path):
     rows = one_depot()
-    rows |= {"targets": rows["targets"] * (FEW_COPIES + 1), "npd_allocation": rows["npd_allocation"] * 3}
+    rows |= {"targets": rows["targets"] * (LOT_SIZE + 1), "npd_allocation": rows["npd_allocation"] * 3}
     plan = JOBS["stock_replenishment_plan"](spark, write_warehouse(tmp_path, rows))
     assert_same_rows(rows_of(plan), plain_plans.replenishment_plan(read_warehouse(tmp_path)))
 
@@ -128,10 +128,23 @@ def test_sales_partitioned_by_day_are_read_only_since_the_earliest_count(spark,
     assert_matches_sql(sold, "sales_since_stock_date", tmp_path)
 
 
-def test_the_suggestion_is_the_same_when_names_are_crowded(spark, messy_dir, messy_rows, monkeypatch):
-    monkeypatch.setattr(tiers, "MAX_CODES_PER_TASK", 1)
-    suggestion = JOBS["regional_po_suggestion"](spark, messy_dir)
-    assert_same_rows(rows_of(suggestion), plain_plans.order_suggestion(messy_rows))
+@pytest.mark.parametrize("name", ["open_order_lines", "stock_replenishment_plan", "regional_po_suggestion"])
+def test_a_whole_job_scans_the_stock_sheets_twice_at_most(spark, messy_dir, configure, capsys, monkeypatch, name):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        plans.append(explained(writer._df, capsys))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    plans.append(explained(JOBS[name](spark, messy_dir), capsys))
+    assert 1 <= len(scans("\n".join(plans), "stock_counts")) <= 2
+
+
+@pytest.mark.parametrize(("partitions", "salts"), [("3", 8), ("200", 16), ("8000", 128)])
+def test_salts_grow_with_the_shuffle_width(partitions, salts):
+    assert salt_count(SimpleNamespace(conf={"spark.sql.shuffle.partitions": partitions})) == salts
 
 
 @pytest.mark.parametrize(("master", "tasks"), [("local[2]", 2), ("yarn", 4000)])
