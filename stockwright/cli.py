@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from stockwright.jobs import JOBS
 from stockwright.session import build_session
 from stockwright.settings import Settings
-from stockwright.sources.stored import DEFAULT_BUCKETS, StoredTable
+from stockwright.sources.stored import StoredTable
 from stockwright.sources.warehouse import Catalog
 from stockwright.streaming.runner import Pace
 
@@ -46,8 +46,8 @@ def _run_job(options: argparse.Namespace) -> None:
     stores_itself = "output" in accepted
     if stores_itself and not options.output:
         raise ValueError(f"{options.job} keeps a stored table, so it needs --output")
-    pace = Pace(options.every, options.files_per_batch, options.buckets)
-    offered = {"output": options.output, "buckets": options.buckets, "pace": pace}
+    pace = Pace(options.every, options.files_per_batch)
+    offered = {"output": options.output, "pace": pace}
     extras = {name: value for name, value in offered.items() if name in accepted}
     location = Catalog(options.database) if options.database else options.input
 
@@ -96,7 +96,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--settings", type=Path, help="TOML file with business parameters")
     run.add_argument("--run-date", type=date.fromisoformat, help="default: the settings file's, else today")
     run.add_argument("--time-zone", type=_time_zone, default="UTC", help="in which 'today' is meant")
-    run.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions of a table stored by key")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, for example '5 minutes'")
     run.add_argument("--files-per-batch", type=int, help="most source files in one batch of a stream")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from stockwright.functions.dates import month_label, month_of, utc_day
 from stockwright.functions.numbers import present, sum_or_zero
 from stockwright.operators.joins import PAIR, pair_keys
 from stockwright.settings import DEFAULTS, Settings
-from stockwright.sources.arrivals import Mark, instant, loaded_by, marks_at
 from stockwright.sources.scratch import scratch_folder, staged
 from stockwright.sources.stored import StoredTable, by_month
-from stockwright.sources.warehouse import Location, read_tables
+from stockwright.sources.warehouse import Location, stream_tables
+from stockwright.streaming.runner import CATCH_UP, apply_batches
 
 log = logging.getLogger(__name__)
 
@@ -27,47 +28,33 @@ def monthly_sell_through_upsert(
 ) -> DataFrame:
     """Merge new sales lines into the stored totals per distributor, sku and month, and return those totals.
 
-    A late line corrects the month in which it was sold. Only that month is rewritten, and the lines
+    Lines are new if their file is, whatever their load stamp says, so the source must grow by added files.
+    A late line corrects the month in which it was sold. Only that month is rewritten, and the files
     merged before are not read again.
     """
-    sales = read_tables(spark, location, "sell_through")["sell_through"]
+    sales = stream_tables(spark, location, "sell_through")["sell_through"]
     table = StoredTable(spark, output or scratch_folder(spark, "monthly-sales"), BY_SALES_MONTH)
-    apply_new_loads(sales, table)
+    lines = sales.where(present("distributor_name", "product_id", "calendar_date"))
+    apply_batches(_entries(lines), partial(_merge_loads, table), table, CATCH_UP)
     return table.read()
 
 
-def apply_new_loads(sell_through: DataFrame, table: StoredTable) -> None:
-    """Merge what `table` has not seen, oldest load first.
+def _merge_loads(table: StoredTable, entries: DataFrame, batch: int) -> None:
+    """Merge the `entries` of newly arrived files, oldest load first.
 
-    A load is the lines that reached the warehouse in one UTC month. Each is one commit, which records
-    the load and how far it went, so a load that is still growing is continued from there.
+    A load is the lines that reached the warehouse in one UTC month. Each is one commit, which records the
+    batch of files that it came from, so a batch that is taken up again after a stop skips it.
     """
-    lines = unseen = sell_through.where(present("distributor_name", "product_id", "calendar_date"))
-    if table.marks:
-        last_load = max(table.marks)
-        seen = Mark(*table.marks[last_load])
-        _complete_last_delivery(lines, table, last_load, seen)
-        unseen = lines.where(~loaded_by(seen.stamp))
-
-    # One scan sums up all pending loads; each merge then reads only its own.
-    pending = staged(_totals(_entries(unseen), "load"), "sales-loads", partition_by=("load",))
-    extent = [F.max(F.unix_micros("last_loaded_at")).alias("stamp"), F.collect_set(F.expr(BY_SALES_MONTH.label))]
-    loads = sorted(pending.groupBy("load").agg(*extent).collect())
-    for (load, _, months), mark in zip(loads, marks_at(lines, [load.stamp for load in loads])):
-        rows = pending.where(F.col("load") == load).drop("load")
-        table.replace(_totals(rows.unionByName(table.read(months))) if table.exists else rows, months, {load: mark})
-        log.info("merged load %s into %d months", load, len(months))
-    if not table.exists:
-        table.replace(pending.drop("load"))
-
-
-def _complete_last_delivery(lines: DataFrame, table: StoredTable, load: str, seen: Mark) -> None:
-    """If more lines have come with the last merged stamp, compute the months that they can touch anew."""
-    (now,) = marks_at(lines, [seen.stamp])
-    if now.lines > seen.lines:
-        months = table.partitions_of(_entries(lines.where(F.col("loaded_at") == instant(seen.stamp))))
-        entries = _entries(lines.where(loaded_by(seen.stamp))).where(F.expr(BY_SALES_MONTH.label).isin(months))
-        table.replace(_totals(entries), months, {load: now})
+    # One scan sums up all loads; each merge then reads only its own.
+    pending = staged(_totals(entries, "load"), "sales-loads", partition_by=("load",))
+    for load, months in sorted(pending.groupBy("load").agg(F.collect_set(F.expr(BY_SALES_MONTH.label))).collect()):
+        applied = table.marks.get("loads", {})
+        if applied.get(load) != batch:
+            rows = pending.where(F.col("load") == load).drop("load")
+            merged = _totals(rows.unionByName(table.read(months))) if table.exists else rows
+            table.replace(merged, months, {"loads": {**applied, load: batch}})
+            log.info("merged load %s into %d months", load, len(months))
+    table.replace(pending.drop("load").limit(0), [], {"batch": batch})
 
 
 def _entries(lines: DataFrame) -> DataFrame:

@@ -3,78 +3,58 @@
 from __future__ import annotations
 
 import logging
-from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.dates import month_of
 from stockwright.functions.text import folded, replaced
-from stockwright.operators import masters
-from stockwright.operators.joins import salted_join
+from stockwright.operators import masters, stock
+from stockwright.plans.layout import REGION_FOLDER_SQL
 from stockwright.plans.replenishment import PLAN_TABLES, plan_rows
 from stockwright.settings import DEFAULTS, Settings
-from stockwright.sources.arrivals import Mark, loaded_by, marks_at
 from stockwright.sources.scratch import scratch_folder, staged
-from stockwright.sources.stored import DEFAULT_BUCKETS, StoredTable, by_bucket
-from stockwright.sources.warehouse import Location, Tables, read_tables
+from stockwright.sources.stored import Partitioning, StoredTable
+from stockwright.sources.warehouse import Location, read_tables, stream_tables
+from stockwright.streaming.runner import CATCH_UP, Fold, entries, fold_stream
 
 log = logging.getLogger(__name__)
 
+BY_REGION = Partitioning(REGION_FOLDER_SQL, scattered=True)
+SOLD_AS = ["distributor_name", "product_id", "brand"]
+
 
 def plan_regional_refresh(
-    spark: SparkSession,
-    location: Location,
-    settings: Settings = DEFAULTS,
-    output: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, location: Location, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Bring the plan stored at `output` up to date with newly loaded sales, and return it.
 
-    The day's first call stores the overnight plan, from the sales loaded before the run date began
-    (UTC). Every call then recomputes only the regions in which later sales have arrived. The result
-    equals a full run as long as the other sources, which are loaded overnight, stay as they are.
+    Sales are new if their file is, whatever their load stamp says. Each file is read once, into totals
+    beside the plan from which all planning is done. The first call under given settings plans every
+    region; later ones recompute and rewrite only the regions that new sales affect. The result equals a
+    full run as long as the other sources, which are loaded overnight, stay as they are.
+
+    The plan is committed with the last batch of sales that it includes, so a stopped call is made good
+    by the next one.
     """
     tables = read_tables(spark, location, *PLAN_TABLES)
-    plan = StoredTable(spark, output or scratch_folder(spark, "plan"), by_bucket(buckets, "region"))
+    output = output or scratch_folder(spark, "plan")
+    lines = stream_tables(spark, location, "sell_through")["sell_through"]
+    ledger = _sales_ledger(lines, tables["stock_counts"], settings, f"{output}/sales")
+    tables["sell_through"] = entries(ledger)
+    plan = StoredTable(spark, output, BY_REGION)
+    marks = {"batch": ledger.marks["batch"], "settings": settings.fingerprint}
     if plan.marks.get("settings") != settings.fingerprint:
-        midnight = int(datetime.combine(settings.run_date, time(), UTC).timestamp()) * 1_000_000
-        store_plan(tables, plan, settings, stamp=midnight - 1)
-    refresh_regions(tables, plan, settings)
+        plan.replace(plan_rows(tables, settings), marks=marks)
+    elif plan.marks != marks:
+        new_sales = entries(ledger).where(F.col("batch") > plan.marks["batch"])
+        regions = staged(affected_regions(new_sales, tables["distributors"], settings), "regions")
+        partitions = plan.partitions_of(regions)
+        plan.replace(plan_rows(tables, settings, regions=regions) if partitions else plan.read([]), partitions, marks)
+        log.info("refreshed %d regions of the plan", len(partitions))
     return plan.read()
 
 
-def store_plan(tables: Tables, plan: StoredTable, settings: Settings, stamp: int) -> None:
-    """Store the whole plan, from the sales loaded up to `stamp` (microseconds since 1970)."""
-    (mark,) = marks_at(tables["sell_through"], [stamp])
-    rows = plan_rows(_as_loaded(tables, stamp), settings)
-    plan.replace(rows, marks={"sales": mark, "settings": settings.fingerprint})
-
-
-def refresh_regions(tables: Tables, plan: StoredTable, settings: Settings) -> None:
-    """Replace the rows of the regions that have sales which the stored plan has not seen.
-
-    The new rows and the mark up to which sales are seen are one commit, so a refresh that is
-    stopped changes nothing and the next one takes up the same sales.
-    """
-    sales, seen = tables["sell_through"], Mark(*plan.marks["sales"])
-    # Planning a region twice does no harm, so a delivery that has grown since is taken as new altogether.
-    settled = seen.stamp if marks_at(sales, [seen.stamp]) == [seen] else seen.stamp - 1
-    new_sales = sales.where(~loaded_by(settled))
-    (stamp,) = new_sales.agg(F.max(F.unix_micros("loaded_at"))).first()
-    if stamp is None:
-        return
-    (mark,) = marks_at(sales, [stamp])
-
-    regions = staged(affected_regions(new_sales, tables["distributors"], settings), "regions")
-    partitions = plan.partitions_of(regions)
-    stored = plan.read(partitions)
-    rows = salted_join(stored, regions, ["region"], "anti", spread_by=["distributor_code"], null_safe=True)
-    if partitions:
-        rows = rows.unionByName(plan_rows(_as_loaded(tables, stamp), settings, regions=regions))
-    plan.replace(rows, partitions, {"sales": mark})
-    log.info("refreshed %d regions in %d partitions of the plan", regions.count(), len(partitions))
-
-
 def affected_regions(new_sales: DataFrame, distributors: DataFrame, settings: Settings) -> DataFrame:
     """The regions whose plan `new_sales` can change.
 
@@ -90,5 +70,15 @@ def affected_regions(new_sales: DataFrame, distributors: DataFrame, settings: Se
     return masters.with_namesakes(names, active).select("region").distinct()
 
 
-def _as_loaded(tables: Tables, stamp: int) -> Tables:
-    return {**tables, "sell_through": tables["sell_through"].where(loaded_by(stamp))}
+def _sales_ledger(lines: DataFrame, sheets: DataFrame, settings: Settings, output: str) -> StoredTable:
+    """Fold new `lines` into totals that give the same plan: by month, and by day where they may follow a count."""
+    since = stock.earliest_count(stock.count_dates(sheets, settings), otherwise=settings.run_date)
+    by_day = (F.col("brand") == settings.lead_brand) & (F.col("calendar_date") > since)
+    day = F.when(by_day, F.col("calendar_date")).otherwise(month_of("calendar_date")).alias("calendar_date")
+
+    def totals(rows: DataFrame) -> DataFrame:
+        sums = [F.sum("quantity").alias("quantity"), F.max("batch").alias("batch")]
+        return rows.groupBy(*SOLD_AS, "calendar_date").agg(*sums)
+
+    fold = Fold(totals, totals, {"lead_brand": settings.lead_brand}, since)
+    return fold_stream(lines.select(*SOLD_AS, day, "quantity"), fold, output, CATCH_UP)

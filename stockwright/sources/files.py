@@ -19,12 +19,15 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._at(name))
+
     def is_file(self, name: str) -> bool:
         return self._fs.getFileStatus(self._at(name)).isFile()
 
     def names_in(self, name: str) -> list[str]:
         """The visible entries of a subfolder, sorted; none if it does not exist."""
-        if not self._fs.exists(self._at(name)):
+        if not self.exists(name):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(entry for entry in names if not entry.startswith((".", "_")))
@@ -52,9 +55,15 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def rename(self, name: str, new_name: str) -> None:
-        if not self._fs.rename(self._at(name), self._at(new_name)):
+        """Move a file or folder to a name that is free."""
+        self._fs.mkdirs(self._at(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"{self.path}/{name} could not be renamed to {new_name}")
 
+    def remove(self, name: str) -> None:
+        """Delete a file or folder that the caller has itself made in this run."""
+        self._fs.delete(self._at(name), True)
+
     def new_session_folder(self, prefix: str) -> str:
         """Create a subfolder with a fresh name that lasts until Spark shuts down, and return its path."""
         name = f"{prefix}-{uuid4().hex}"

@@ -2,15 +2,15 @@
 
 Spark writes each change to a new folder under `data/`. A small file under `commits/` then names the
 current folder of every partition, together with the job's progress marks. Rows and marks thus
-change in one step: after a stop, a job finds either both or neither. Nothing is overwritten or
-deleted, so a reader is never disturbed by a writer. A table has one writer at a time.
+change in one step: after a stop, a job finds either both or neither. Nothing is overwritten, so a
+reader is not disturbed by a writer. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -22,7 +22,6 @@ from pyspark.sql.types import StructType
 from stockwright.sources.files import Folder
 
 PARTITION = "part"
-DEFAULT_BUCKETS = 8
 
 
 @dataclass(frozen=True)
@@ -33,6 +32,9 @@ class Partitioning:
     scattered: bool = False
 
 
+WHOLE = Partitioning("'all'")
+
+
 def by_value(column: str) -> Partitioning:
     """One partition for each value of a column with few values, none of them null."""
     return Partitioning(f"string({column})")
@@ -43,11 +45,6 @@ def by_month(day: str) -> Partitioning:
     return Partitioning(f"coalesce(string(trunc({day}, 'month')), 'undated')")
 
 
-def by_bucket(buckets: int, *keys: str) -> Partitioning:
-    """Partitioning that keeps rows with equal `keys` together."""
-    return Partitioning(f"string(pmod(xxhash64({', '.join(keys)}), {buckets}))", scattered=True)
-
-
 class StoredTable:
     """The table at `path`, as of its latest commit.
 
@@ -57,7 +54,9 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str | os.PathLike, partitioning: Partitioning | None = None) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
         self._partitioning = partitioning
+        self._own_writes: dict[int, str] = {}
         commits = self._folder.names_in("commits")
         self._commit: dict[str, Any] = {"version": 0, "partitions": {}, "marks": {}}
         if commits:
@@ -128,20 +127,12 @@ class StoredTable:
         }
         self._folder.publish_text(f"commits/{version:08}.json", json.dumps(commit))
         self._commit = commit
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], marks: Mapping[str, Any] | None = None
-    ) -> None:
-        """Upsert `changes`, one row per key, rewriting only the partitions that they touch.
-
-        `combine` reduces stored and changed rows together to one row per key.
-        """
-        if not self.exists:
-            self.replace(changes, marks=marks)
-            return
-        changes = changes.persist()
-        try:
-            touched = self.partitions_of(changes)
-            self.replace(combine(changes.unionByName(self.read(touched))), touched, marks)
-        finally:
-            changes.unpersist()
+        self._own_writes[version] = target
+
+    def discard_own_leftovers(self) -> None:
+        """Remove the versions that this very object has written and that no current partition belongs to."""
+        in_use = {name.rpartition("/")[0] for name in self._commit["partitions"].values()}
+        for version, target in list(self._own_writes.items()):
+            if target not in in_use and version < self._commit["version"]:
+                self._folder.remove(f"commits/{version:08}.json")
+                self._folder.remove(self._own_writes.pop(version))

@@ -1,5 +1,6 @@
-"""Structured Streaming jobs that keep a stored table current as source files arrive.
+"""Structured Streaming jobs that keep a stored ledger current as source files arrive.
 
-Each takes an `output` folder and a `Pace`, runs until the stream ends, and returns what it has
-stored. Started again on the same folder, it continues where it stopped.
+Each takes an `output` folder and a `Pace`, runs until the stream ends, and returns its result.
+Started again on the same folder, on the same day or a later one, it continues where it stopped. The
+`read_*` functions give the current result from that folder alone, also while the stream is running.
 """

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.dates import month_of
 from stockwright.functions.numbers import at_least_zero, present, zero_if_null
 from stockwright.operators import launches, orders, stock
 from stockwright.operators.launches import REGION_SKU
+from stockwright.periods import Period, month_start
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.schemas import ORDER_TABLES
 from stockwright.sources.scratch import scratch_folder
-from stockwright.sources.stored import by_bucket
+from stockwright.sources.stored import StoredTable
 from stockwright.sources.warehouse import Location, read_tables, stream_tables
-from stockwright.streaming.runner import CATCH_UP, Fold, Pace, fold_into_balances, fold_stream
+from stockwright.streaming.runner import CATCH_UP, Fold, Pace, entries, fold_stream, opening_balances
 
 
 def stream_open_order_lines(
@@ -25,21 +29,35 @@ def stream_open_order_lines(
 ) -> DataFrame:
     """Keep the open order lines current as the five feeds arrive; a better feed's line replaces a worse one's.
 
-    The stored table has whole lines, the same as the batch job picks; the result shows each line's
-    feed and quantity. The stock sheets are taken as fixed, so new sheets call for a new `output`.
+    The ledger has whole lines, the same as the batch job picks; the result shows each line's feed and
+    quantity. The stock sheets are taken as fixed, so new sheets call for a new `output`.
     """
     sheets = read_tables(spark, location, "stock_counts")["stock_counts"]
     dates = pace.fixed(stock.count_dates(sheets, settings), "count-dates")
     feeds = stream_tables(spark, location, *ORDER_TABLES, files_per_batch=pace.files_per_batch)
+    # The slow feeds speak for one order month at a time. Later months are kept apart until their turn comes.
+    months = Period(settings.run_month.prior.first, date.max)
+    for_month = F.when(F.col("source_priority") > orders.TRACKING_MTD, month_of("order_date"))
+
+    def best(candidates: DataFrame) -> DataFrame:
+        return orders.best_lines(candidates.withColumn("for_month", for_month), apart=["for_month"])
+
     fold = Fold(
-        by_bucket(pace.buckets, *orders.LINE_KEY),
-        lambda batch: orders.best_lines(orders.open_candidates(batch, dates)),
-        orders.best_lines,
-        settings,
+        lambda batch: best(orders.open_candidates(batch.drop("batch"), dates)),
+        best,
+        {"order_type": settings.order_type, "on_hand_tag": settings.on_hand_tag},
+        since=months.first,
     )
-    lines = orders.reported_lines(feeds, settings)
-    table = fold_stream(lines, fold, output or scratch_folder(spark, "open-orders"), pace)
-    return table.read().select(*orders.LINE_KEY, "source_priority", "in_transit_qty")
+    output = output or scratch_folder(spark, "open-orders")
+    fold_stream(orders.reported_lines(feeds, settings, months), fold, output, pace)
+    lines = read_open_order_lines(spark, output, settings.run_date)
+    return lines.select(*orders.LINE_KEY, "source_priority", "in_transit_qty")
+
+
+def read_open_order_lines(spark: SparkSession, output: str, day: date) -> DataFrame:
+    """The whole open lines as of `day`, from the ledger of `stream_open_order_lines`."""
+    in_turn = F.isnull("for_month") | (F.col("for_month") == month_start(day, -1))
+    return orders.best_lines(entries(StoredTable(spark, output)).where(in_turn).drop("for_month"))
 
 
 def stream_npd_drawdown(
@@ -51,28 +69,27 @@ def stream_npd_drawdown(
 ) -> DataFrame:
     """Draw each region's new-product allocation down as orders arrive, and show where it is overdrawn.
 
-    Orders are kept by buyer in a ledger beside the result, so that a returning buyer is counted once.
+    The month's allocations are stored at every start. Orders are kept by buyer in a ledger beside them,
+    so that a returning buyer is counted once.
     """
-    entries = read_tables(spark, location, "npd_allocation")["npd_allocation"].where(present("sku"))
-    allocations = launches.summed_allocations(launches.month_allocations(entries, settings.allocation_month))
+    granted = read_tables(spark, location, "npd_allocation")["npd_allocation"].where(present("sku"))
+    allocations = launches.summed_allocations(launches.month_allocations(granted, settings.allocation_month))
     feed = stream_tables(spark, location, "po_tracking_mtd", files_per_batch=pace.files_per_batch)["po_tracking_mtd"]
     lines = feed.where(launches.counts_against_quota(settings)).select(*REGION_SKU, orders.buyer_key(), "order_qty")
-
-    def by_buyer(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*REGION_SKU, "distributor_key").agg(F.sum("order_qty").alias("order_qty"))
-
-    fold = Fold(by_bucket(pace.buckets, *REGION_SKU), by_buyer, by_buyer, settings)
+    fold = Fold(_by_buyer, _by_buyer, {"launch_skus": settings.launch_skus, "launch_date": settings.launch_date})
     output = output or scratch_folder(spark, "npd-drawdown")
-    return fold_into_balances(lines, fold, allocations, drawn_down, output, pace).read()
+    fold_stream(lines, fold, output, pace, opening=allocations)
+    return read_npd_drawdown(spark, output)
 
 
-def drawn_down(allocations: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each allocation against `purchases`, which have one row per region, sku and buyer."""
-    ordered = purchases.groupBy(*REGION_SKU).agg(
-        F.sum("order_qty").alias("qty"), F.count("distributor_key").alias("buyers")
-    )
+def read_npd_drawdown(spark: SparkSession, output: str) -> DataFrame:
+    """Each allocation that `stream_npd_drawdown` has stored, against the orders in its ledger."""
+    ledger = StoredTable(spark, output)
+    regions = _by_buyer(entries(ledger)).groupBy(*REGION_SKU)
+    ordered = regions.agg(F.sum("order_qty").alias("qty"), F.count("distributor_key").alias("buyers"))
     balance = zero_if_null("allocation") - zero_if_null("qty")
-    return allocations.join(ordered, REGION_SKU, "left").select(
+    balances = opening_balances(spark, output).join(ordered, REGION_SKU, "left")
+    return balances.select(
         *REGION_SKU,
         zero_if_null("allocation").alias("allocated_qty"),
         zero_if_null("qty").alias("ordered_qty"),
@@ -80,3 +97,7 @@ def drawn_down(allocations: DataFrame, purchases: DataFrame) -> DataFrame:
         at_least_zero(balance).alias("remaining_qty"),
         at_least_zero(-balance).alias("overdrawn_qty"),
     )
+
+
+def _by_buyer(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*REGION_SKU, "distributor_key").agg(F.sum("order_qty").alias("order_qty"))

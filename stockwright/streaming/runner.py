@@ -1,40 +1,41 @@
-"""Folding a stream into a stored table, exactly once.
+"""Folding a stream into a stored ledger, exactly once.
 
 A sales line can be weeks late and must still count, so no watermark could ever release Spark's
-aggregation state. The stored table is the state instead: each micro-batch is reduced to one row
-per key and merged into the partitions it touches. The merge commits the batch number with the
-rows, so a batch that Spark replays after a stop is recognised and skipped.
+aggregation state. The ledger is the state instead. Each micro-batch is reduced to one row per key and
+appended as a segment, so it costs only its own size, and readers combine the segments. The batch number
+is committed with the rows, so a batch that Spark replays after a stop is recognised and skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.settings import Settings
 from stockwright.sources.files import Folder
 from stockwright.sources.scratch import staged
-from stockwright.sources.stored import DEFAULT_BUCKETS, Partitioning, StoredTable
+from stockwright.sources.stored import WHOLE, StoredTable, by_value
 
 Step = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT = "stream"
+OPENING = "opening"
+# A segment is named after the last batch that it includes.
+BY_SEGMENT = by_value("segment")
+MAX_SEGMENTS = 8
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is run.
-
-    With an `interval` such as "5 minutes" it keeps running; without, it ends once it has caught up.
-    A table that is partitioned by key has `buckets` partitions; aim at a few gigabytes for each.
-    """
+    """How a stream is run: with an `interval` such as "5 minutes" it keeps running, else it ends once caught up."""
 
     interval: str | None = None
     files_per_batch: int | None = None
-    buckets: int = DEFAULT_BUCKETS
 
     def fixed(self, rows: DataFrame, purpose: str) -> DataFrame:
         """Static `rows` for use in every batch: staged once if there can be more than one."""
@@ -46,81 +47,84 @@ CATCH_UP = Pace()
 
 @dataclass(frozen=True)
 class Fold:
-    """How micro-batches become a table.
+    """How micro-batches become a ledger.
 
-    `reduce` turns a batch into one row per key; `combine` does so for stored and new rows together.
-    If the rows depend on `settings`, a table that was started under other settings is refused.
+    `reduce` turns a batch, whose number is in the column `batch`, into one row per key; `combine` does so
+    for the rows of several segments. A ledger is refused if it was filled under other `terms`, the settings
+    that shape its rows, or if it has left out days from `since` on.
     """
 
-    partitioning: Partitioning
     reduce: Step
     combine: Step
-    settings: Settings | None = None
+    terms: Mapping[str, Any] = field(default_factory=dict)
+    since: date = date.min
 
 
-def fold_stream(
-    lines: DataFrame,
-    fold: Fold,
-    output: str,
-    pace: Pace,
-    after_batch: Callable[[StoredTable], None] | None = None,
-) -> StoredTable:
-    """Run the stream `lines` into the table at `output`, and return the table when the stream ends.
+def fold_stream(lines: DataFrame, fold: Fold, output: str, pace: Pace, opening: DataFrame | None = None) -> StoredTable:
+    """Run the stream `lines` into the ledger at `output`, and return the ledger when the stream ends.
 
     Spark pushes nothing from `fold` down to the scan, so `lines` should be filtered and narrowed already.
+    The `opening` balances that the ledger is to be set against are stored beside it first.
     """
-    table = StoredTable(lines.sparkSession, output, fold.partitioning)
-    fingerprint = fold.settings.fingerprint if fold.settings else None
-    if table.exists and table.marks["settings"] != fingerprint:
-        raise ValueError(f"{output} was filled under other settings; give this stream a folder of its own")
-    if table.exists and not Folder(lines.sparkSession, output).names_in(CHECKPOINT):
-        raise ValueError(f"{output} has lost its stream checkpoint, so nothing tells which files it includes")
-
-    def apply(batch: DataFrame, number: int) -> None:
+    ledger = StoredTable(lines.sparkSession, output, BY_SEGMENT)
+    basis = {"terms": json.dumps(fold.terms, sort_keys=True, default=str), "since": fold.since.isoformat()}
+    if ledger.exists and (ledger.marks["terms"] != basis["terms"] or ledger.marks["since"] > basis["since"]):
+        filled = f"{ledger.marks['terms']}, for the days from {ledger.marks['since']}"
+        raise ValueError(f"{output} was filled under other settings ({filled}); give this stream a folder of its own")
+    if opening is not None:
+        StoredTable(lines.sparkSession, f"{output}/{OPENING}", WHOLE).replace(opening)
+
+    def append(batch: DataFrame, number: int) -> None:
+        rows = fold.reduce(batch.withColumn("batch", F.lit(number).cast("bigint")))
+        _write_segment(ledger, rows, [str(number)], {**basis, "batch": number})
+        if len(ledger.folders) > MAX_SEGMENTS:
+            _compact(ledger, fold.combine)
+
+    apply_batches(lines, append, ledger, pace)
+    return ledger
+
+
+def apply_batches(lines: DataFrame, apply: Callable[[DataFrame, int], None], table: StoredTable, pace: Pace) -> None:
+    """Call `apply` with each micro-batch that `table` does not include. It must commit the number as mark `batch`."""
+    if table.exists and not Folder(lines.sparkSession, table.path).names_in(CHECKPOINT):
+        raise ValueError(f"{table.path} has lost its stream checkpoint, so nothing tells which files it includes")
+
+    def apply_once(batch: DataFrame, number: int) -> None:
         last = table.marks.get("batch", -1)
         if number < last:
-            raise RuntimeError(f"{output} has batch {last}, but its stream checkpoint is back at {number}")
+            raise RuntimeError(f"{table.path} has batch {last}, but its stream checkpoint is back at {number}")
         if number > last:
-            table.merge(fold.reduce(batch), fold.combine, {"batch": number, "settings": fingerprint})
-        if after_batch:
-            after_batch(table)
+            apply(batch, number)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = lines.writeStream.option("checkpointLocation", f"{output}/{CHECKPOINT}").trigger(**trigger)
-    query = writer.foreachBatch(apply).start()
+    writer = lines.writeStream.option("checkpointLocation", f"{table.path}/{CHECKPOINT}").trigger(**trigger)
+    query = writer.foreachBatch(apply_once).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return table
-
-
-def fold_into_balances(
-    lines: DataFrame,
-    fold: Fold,
-    opening: DataFrame,
-    settle: Callable[[DataFrame, DataFrame], DataFrame],
-    output: str,
-    pace: Pace,
-) -> StoredTable:
-    """Keep the table at `output` equal to `settle(opening, ledger)`, where `fold` builds the ledger from `lines`.
-
-    This serves results that are not sums, such as a distinct count or a first day. All three tables
-    share one partitioning, so a batch settles only the partitions whose ledger it changed. Every
-    start settles all of them once, which also repairs a stop between the two commits.
-    """
-    balances = StoredTable(lines.sparkSession, output, fold.partitioning)
-    opening = pace.fixed(opening, "opening-balances")
-    settled: dict[str, str] | None = None
-
-    def catch_up(ledger: StoredTable) -> None:
-        nonlocal settled
-        if settled is None:
-            balances.replace(settle(opening, ledger.read()))
-        elif changed := [label for label, folder in ledger.folders.items() if settled.get(label) != folder]:
-            part = opening.where(F.expr(fold.partitioning.label).isin(changed))
-            balances.replace(settle(part, ledger.read(changed)), changed)
-        settled = ledger.folders
-
-    catch_up(fold_stream(lines, fold, f"{output}/ledger", pace, catch_up))
-    return balances
+
+
+def entries(ledger: StoredTable, segments: list[str] | None = None) -> DataFrame:
+    """The rows of the given segments, or of all, not yet combined."""
+    return ledger.read(segments).drop("segment")
+
+
+def opening_balances(spark: SparkSession, output: str) -> DataFrame:
+    """The balances that the latest start of the stream at `output` has stored."""
+    return StoredTable(spark, f"{output}/{OPENING}").read()
+
+
+def _write_segment(ledger: StoredTable, rows: DataFrame, segments: list[str], marks: Mapping[str, Any]) -> None:
+    ledger.replace(rows.withColumn("segment", F.lit(segments[-1])), segments, marks)
+
+
+def _compact(ledger: StoredTable, combine: Step) -> None:
+    """Merge the newest segments. An older one joins them only if it is not much larger than they are together."""
+    *older, latest = sorted(ledger.folders, key=int)
+    merged = [older.pop(), latest]
+    while older and ledger.read(older[-1:]).count() <= 2 * ledger.read(merged).count():
+        merged.insert(0, older.pop())
+    # What this compaction supersedes stays until the next one, so that a reader who has just begun can finish.
+    ledger.discard_own_leftovers()
+    _write_segment(ledger, combine(entries(ledger, merged)), merged, {})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from stockwright.operators import stock
 from stockwright.operators.joins import PAIR, pair_keys, salted_join
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.scratch import scratch_folder, staged
-from stockwright.sources.stored import by_bucket, by_month
+from stockwright.sources.stored import StoredTable
 from stockwright.sources.warehouse import Location, read_tables, stream_tables
-from stockwright.streaming.runner import CATCH_UP, Fold, Pace, fold_into_balances, fold_stream
+from stockwright.streaming.runner import CATCH_UP, Fold, Pace, entries, fold_stream, opening_balances
 
 DAILY_KEY = ["distributor_key", "brand", "calendar_date"]
 DAILY_MEASURES = ["line_count", "late_count", "net_qty", "net_value"]
@@ -51,15 +53,18 @@ def stream_daily_sell_through(
         )
     )
 
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*DAILY_KEY).agg(*(sum_or_zero(name).alias(name) for name in DAILY_MEASURES))
-
     def priced_totals(batch: DataFrame) -> DataFrame:
         priced = salted_join(batch, prices, ["sku_key"], "left", spread_by=DAILY_KEY)
-        return totals(priced.withColumn("net_value", store_value(F.col("net_qty"))))
+        return _daily_totals(priced.withColumn("net_value", store_value(F.col("net_qty"))))
+
+    output = output or scratch_folder(spark, "daily-sales")
+    fold_stream(lines, Fold(priced_totals, _daily_totals), output, pace)
+    return read_daily_sell_through(spark, output)
 
-    fold = Fold(by_month("calendar_date"), priced_totals, totals)
-    return fold_stream(lines, fold, output or scratch_folder(spark, "daily-sales"), pace).read()
+
+def read_daily_sell_through(spark: SparkSession, output: str) -> DataFrame:
+    """The daily totals in the ledger of `stream_daily_sell_through`."""
+    return _daily_totals(entries(StoredTable(spark, output)))
 
 
 def stream_stock_depletion(
@@ -71,32 +76,34 @@ def stream_stock_depletion(
 ) -> DataFrame:
     """Run counted stock down as sales arrive, and tell on which day each distributor ran out of a sku.
 
-    A late sale or return can move that day either way, so sales are kept by day in a ledger beside
-    the result. The stock sheets are taken as fixed, so new sheets call for a new `output`.
+    A late sale or return can move that day either way, so the ledger keeps sales by day: all days after
+    the earliest count, whatever the run date. The counts are stored beside it at every start.
     """
     sheets = read_tables(spark, location, "stock_counts")["stock_counts"]
     dates = staged(stock.count_dates(sheets, settings).where(present("stock_date")), "count-dates")
     counted = stock.pair_stock(sheets.where(present("prod_id")), "counted_qty", settings.on_hand_tag)
     opening = salted_join(counted, dates, ["distributor_key"], "inner", spread_by=["sku_key"])
 
-    (earliest,) = dates.agg(F.unix_date(F.min("stock_date"))).first()
-    lines = _sales_stream(spark, location, pace).where(F.col("calendar_date") > F.date_from_unix_date(F.lit(earliest)))
-    lines = lines.select("distributor_name", "product_id", "calendar_date", "quantity")
-    fold = Fold(
-        by_bucket(pace.buckets, "distributor_key"),
-        lambda batch: stock.daily_sales_since_count(batch, dates, settings).drop("stock_date"),
-        lambda rows: rows.groupBy(*PAIR, "calendar_date").agg(F.sum("sold_qty").alias("sold_qty")),
-        settings,
-    )
+    since = stock.earliest_count(dates, otherwise=settings.run_date)
+    lines = _sales_stream(spark, location, pace).where(F.col("calendar_date") > since)
+    sold = F.col("quantity").alias("sold_qty")
+    lines = lines.select(*pair_keys("distributor_name", "product_id"), "calendar_date", sold)
     output = output or scratch_folder(spark, "stock-depletion")
-    return fold_into_balances(lines, fold, opening, depleted, output, pace).read()
+    fold_stream(lines, Fold(_sold_per_day, _sold_per_day, since=since), output, pace, opening)
+    return read_stock_depletion(spark, output, settings.run_date)
+
+
+def read_stock_depletion(spark: SparkSession, output: str, day: date) -> DataFrame:
+    """The stock position at the end of `day`, from what `stream_stock_depletion` has stored."""
+    sales = entries(StoredTable(spark, output)).where(F.col("calendar_date") <= day)
+    return depleted(opening_balances(spark, output), sales)
 
 
 def depleted(opening: DataFrame, daily_sales: DataFrame) -> DataFrame:
     """Each counted pair with its sales since the count, and the first day by whose end they used it up."""
     days = opening.join(daily_sales, PAIR, "left")
     sold = F.when(F.col("calendar_date") > F.col("stock_date"), F.col("sold_qty"))
-    # The window holds one row per day since the count, however many lines the pair has.
+    # The window holds one row per day since the count and ledger segment, however many lines the pair has.
     sold_by_then = F.sum(sold).over(Window.partitionBy(*PAIR).orderBy("calendar_date"))
     counted = F.col("counted_qty")
     empty_on = F.when(counted <= 0, F.col("stock_date")).when(sold_by_then >= counted, F.col("calendar_date"))
@@ -111,5 +118,13 @@ def depleted(opening: DataFrame, daily_sales: DataFrame) -> DataFrame:
     )
 
 
+def _daily_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*DAILY_KEY).agg(*(sum_or_zero(name).alias(name) for name in DAILY_MEASURES))
+
+
+def _sold_per_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PAIR, "calendar_date").agg(F.sum("sold_qty").alias("sold_qty"))
+
+
 def _sales_stream(spark: SparkSession, location: Location, pace: Pace) -> DataFrame:
     return stream_tables(spark, location, "sell_through", files_per_batch=pace.files_per_batch)["sell_through"]

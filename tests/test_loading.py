@@ -1,10 +1,12 @@
 """Stored tables that are fed in parts, stopped half-way and run again."""
 
+import random
 from collections import Counter
 from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stockwright.loading.monthly_sales import monthly_sell_through_upsert
 from stockwright.loading.order_history import order_tracking_upsert
@@ -36,16 +38,16 @@ def test_monthly_totals_survive_a_stop_and_a_load_that_keeps_growing(spark, tmp_
     run = partial(monthly_sell_through_upsert, spark, tmp_path, output=output)
     add_rows(tmp_path, "sell_through", [sale for sale in sales if sale["loaded_at"] <= cut])
     stop_at_commit(2)
-    with pytest.raises(InterruptedError):
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
         run()
-    assert list(StoredTable(spark, output).marks) == ["2025-09"]
+    assert list(StoredTable(spark, output).marks["loads"]) == ["2025-09"]
     assert_matches_sql(run(), "monthly_sell_through_upsert", tmp_path)
 
     july = StoredTable(spark, output).folders["2025-07-01"]
     add_rows(tmp_path, "sell_through", [sale for sale in sales if sale["loaded_at"] > cut])
     run()
     merged = StoredTable(spark, output)
-    assert list(merged.marks) == ["2025-09", "2025-10", "2025-11"]
+    assert list(merged.marks["loads"]) == ["2025-09", "2025-10", "2025-11"]
     assert merged.folders["2025-07-01"] == july
 
     assert_matches_sql(run(), "monthly_sell_through_upsert", tmp_path)
@@ -60,6 +62,19 @@ def test_monthly_totals_include_a_delivery_that_arrives_in_two_parts(spark, tmp_
         assert_matches_sql(totals, "monthly_sell_through_upsert", tmp_path)
 
 
+def test_monthly_totals_do_not_depend_on_the_order_of_load_stamps(spark, tmp_path, messy_rows):
+    sales = [sale for sale in messy_rows["sell_through"] if sale["loaded_at"] >= at(date(2025, 10, 1), 0)]
+    random.Random(0).shuffle(sales)
+    for part in range(3):
+        add_rows(tmp_path, "sell_through", sales[part::3])
+        totals = monthly_sell_through_upsert(spark, tmp_path, output=str(tmp_path / "monthly"))
+        assert_matches_sql(totals, "monthly_sell_through_upsert", tmp_path)
+
+
+def test_monthly_totals_of_no_sales(spark, tmp_path):
+    assert monthly_sell_through_upsert(spark, write_warehouse(tmp_path, {})).collect() == []
+
+
 def test_the_order_history_survives_a_stop_and_a_repeated_merge(spark, tmp_path, messy_dir, stop_at_commit):
     output = str(tmp_path)
     stop_at_commit(2)

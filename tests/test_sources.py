@@ -1,16 +1,20 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from stockwright import Catalog
 from stockwright.reports.demand import eligible_assortment
+from stockwright.reports.quality import source_load_validation
 from stockwright.sources.schemas import ORDER_TABLES, SchemaError
 from stockwright.sources.scratch import CHECKPOINT_SETTING, scratch_folder, staged
-from stockwright.sources.stored import StoredTable, by_bucket, by_value
+from stockwright.sources.stored import StoredTable, by_month, by_value
 from stockwright.sources.warehouse import read_tables
-from tests.comparison import assert_matches_sql, frame
+from tests.comparison import assert_matches_sql, frame, rows_of
+from tests.warehouse import one_depot, write_warehouse
 
 BY_SHELF = by_value("shelf")
 
@@ -19,10 +23,6 @@ def shelves(spark, *rows):
     return frame(spark, "shelf string, qty bigint", rows)
 
 
-def totals(rows):
-    return rows.groupBy("shelf").agg(F.sum("qty").alias("qty"))
-
-
 def test_all_schema_problems_are_reported_together(spark, messy_dir):
     products, sheets = read_tables(spark, messy_dir, "products", "stock_counts").values()
     broken = {"products": products.drop("moq"), "stock_counts": sheets.withColumn("stock", F.lit("9"))}
@@ -44,6 +44,41 @@ def test_narrower_numbers_are_widened(spark):
     assert dict(widened.dtypes)["woi_standard"] == "double"
 
 
+def test_decimals_and_zoneless_times_load_like_the_declared_types(spark, tmp_path, messy_dir, configure):
+    tables = read_tables(spark, messy_dir, "products", "po_in_transit")
+    stored_as = {"double": "decimal(18,6)", "bigint": "decimal(20,0)", "int": "double", "timestamp": "timestamp_ntz"}
+    for name, table in tables.items():
+        columns = (F.col(column).cast(stored_as.get(kind, kind)) for column, kind in table.dtypes)
+        table.select(*columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
+    for name, loaded in read_tables(spark, tmp_path, *tables).items():
+        assert (loaded.dtypes, rows_of(loaded)) == (tables[name].dtypes, rows_of(tables[name]))
+
+
+def test_a_fraction_of_a_piece_is_not_rounded_away(spark):
+    standards = frame(spark, "sku string, sku_rank double, woi_standard int", [("A", 1.5, 4)])
+    with pytest.raises(SparkRuntimeException, match="sku_rank must be a whole number"):
+        read_tables(spark, {"product_woi": standards}, "product_woi")["product_woi"].collect()
+
+
+@pytest.mark.parametrize("file", ["first.parquet", "second delivery.parquet"])
+def test_one_file_without_a_column_stops_the_load_under_its_name(spark, tmp_path, file):
+    sales = write_warehouse(tmp_path, one_depot()) / "sell_through.parquet"
+    pq.write_table(pq.read_table(sales).drop_columns("quantity"), sales / file)
+    with pytest.raises(SchemaError, match=f"sell_through.quantity is missing.*/{file}"):
+        source_load_validation(spark, tmp_path)
+
+
+def test_a_table_discards_only_what_it_has_itself_written(spark, tmp_path):
+    StoredTable(spark, tmp_path, BY_SHELF).replace(shelves(spark, ("a", 1)))
+    table = StoredTable(spark, tmp_path, BY_SHELF)
+    for qty in (2, 3):
+        table.replace(shelves(spark, ("a", qty)))
+    table.discard_own_leftovers()
+    assert sorted(int(folder.name[:8]) for folder in tmp_path.glob("data/*")) == [1, 3]
+    assert StoredTable(spark, tmp_path).read().collect() == [("a", 3)]
+
+
 def test_sources_can_be_catalog_tables(spark, messy_dir):
     tables = read_tables(spark, messy_dir, "distributors", "products")
     tables["distributors"].write.saveAsTable("default.distributors")
@@ -65,11 +100,11 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         scratch_folder(cluster, "shelves")
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def test_a_write_replaces_only_the_partitions_it_touches(spark, tmp_path):
     table = StoredTable(spark, tmp_path, BY_SHELF)
-    table.merge(shelves(spark, ("a", 1), ("b", 2)), totals, {"load": 1, "owner": "test"})
+    table.replace(shelves(spark, ("a", 1), ("b", 2)), marks={"load": 1, "owner": "test"})
     before = table.folders
-    table.merge(shelves(spark, ("b", 5), ("c", 7)), totals, {"load": 2})
+    table.replace(shelves(spark, ("b", 7), ("c", 7)), ["b", "c"], {"load": 2})
 
     reopened = StoredTable(spark, tmp_path)
     assert sorted(reopened.read().collect()) == [("a", 1), ("b", 7), ("c", 7)]
@@ -108,5 +143,5 @@ def test_writes_that_would_lose_rows_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="not being replaced"):
         first.replace(shelves(spark, ("b", 9)), ["a"])
     with pytest.raises(ValueError, match="is partitioned by"):
-        StoredTable(spark, tmp_path, by_bucket(4, "shelf"))
+        StoredTable(spark, tmp_path, by_month("shelf"))
     assert sorted(StoredTable(spark, tmp_path).read().collect()) == [("a", 1), ("b", 2)]

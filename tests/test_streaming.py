@@ -2,9 +2,12 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,9 +17,10 @@ from stockwright.settings import DEFAULTS
 from stockwright.sources.schemas import ORDER_TABLES
 from stockwright.sources.stored import StoredTable
 from stockwright.sources.warehouse import read_tables
-from stockwright.streaming.runner import CHECKPOINT, Pace
-from stockwright.streaming.sales import stream_daily_sell_through, stream_stock_depletion
-from tests.comparison import assert_matches_sql
+from stockwright.streaming.orders import stream_npd_drawdown, stream_open_order_lines
+from stockwright.streaming.runner import CHECKPOINT, MAX_SEGMENTS, Pace
+from stockwright.streaming.sales import read_stock_depletion, stream_daily_sell_through, stream_stock_depletion
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.warehouse import add_rows, one_depot, write_warehouse
 
 STREAMED_TABLES = {
@@ -25,7 +29,7 @@ STREAMED_TABLES = {
     "stream_npd_drawdown": ["po_tracking_mtd"],
     "stream_open_order_lines": ORDER_TABLES,
 }
-FILE_BY_FILE = Pace(files_per_batch=1, buckets=3)
+FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
@@ -52,14 +56,14 @@ def test_a_stream_resumes_after_a_stop(spark, tmp_path, messy_rows, stop_at_comm
 
 
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_path, messy_dir, monkeypatch):
-    merge = StoredTable.merge
+    store = StoredTable.replace
 
-    def merge_then_stop(*arguments):
-        merge(*arguments)
+    def store_then_stop(*arguments):
+        store(*arguments)
         raise InterruptedError("stopped by the test")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(StoredTable, "merge", merge_then_stop)
+        patch.setattr(StoredTable, "replace", store_then_stop)
         stream_daily_sell_through(spark, messy_dir, output=str(tmp_path))
     resumed = stream_daily_sell_through(spark, messy_dir, output=str(tmp_path))
     assert_matches_sql(resumed, "stream_daily_sell_through", messy_dir)
@@ -79,8 +83,76 @@ def test_late_lines_move_the_day_on_which_stock_ran_out(spark, tmp_path):
     # Of 50 pieces, 20 were sold on the 22nd. A return after the stock ran out does not undo that.
     assert after((24, 30), (25, -5)) == (5, date(2025, 11, 24))
     assert after((21, -1)) == (6, None)
-    with pytest.raises(ValueError, match="other settings"):
-        stream_stock_depletion(spark, tmp_path, replace(DEFAULTS, run_date=date(2025, 11, 26)), output)
+
+
+@pytest.mark.parametrize("name", ["stream_stock_depletion", "stream_npd_drawdown", "stream_open_order_lines"])
+def test_a_stream_resumes_on_the_next_day_even_in_a_new_month(spark, tmp_path, messy_rows, name):
+    today, tomorrow = (replace(DEFAULTS, run_date=day) for day in (date(2025, 10, 31), date(2025, 11, 1)))
+    streamed, output = STREAMED_TABLES[name], str(tmp_path / "result")
+    write_warehouse(tmp_path, messy_rows | {table: messy_rows[table][::2] for table in streamed})
+    JOBS[name](spark, tmp_path, today, output)
+    for table in streamed:
+        add_rows(tmp_path, table, messy_rows[table][1::2])
+    assert_same_rows(rows_of(JOBS[name](spark, tmp_path, tomorrow, output)), rows_of(JOBS[name](spark, tmp_path, tomorrow)))
+    assert_matches_sql(JOBS[name](spark, tmp_path, DEFAULTS, output), name, tmp_path)
+
+
+def test_a_running_stream_keeps_the_sales_of_later_days(spark, tmp_path):
+    rows, output = one_depot(), str(tmp_path / "result")
+    later = {**rows["sell_through"][-1], "calendar_date": date(2025, 11, 26), "quantity": 30}
+    write_warehouse(tmp_path, rows)
+    add_rows(tmp_path / "upload", "sell_through", [later])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_stock_depletion, spark, tmp_path, DEFAULTS, output, Pace("100 milliseconds"))
+        while not (running.done() or StoredTable(spark, output).exists):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            (tmp_path / "upload/sell_through.parquet/part-000.parquet").rename(tmp_path / "sell_through.parquet/new")
+            time.sleep(0.3)
+            query.processAllAvailable()
+            today, tomorrow = (read_stock_depletion(spark, output, date(2025, 11, day)).first() for day in (25, 26))
+        finally:
+            query.stop()
+    assert (today.remaining_qty, tomorrow.remaining_qty, tomorrow.out_of_stock_on) == (30, 0, date(2025, 11, 26))
+
+
+def test_a_ledger_that_lacks_needed_lines_is_refused(spark, tmp_path):
+    write_warehouse(tmp_path, one_depot())
+    changes = {stream_npd_drawdown: {"launch_skus": ("A",)}, stream_open_order_lines: {"run_date": date(2025, 10, 1)}}
+    for job, change in changes.items():
+        job(spark, tmp_path, DEFAULTS, f"{tmp_path}/{job.__name__}")
+        with pytest.raises(ValueError, match="other settings"):
+            job(spark, tmp_path, replace(DEFAULTS, **change), f"{tmp_path}/{job.__name__}")
+
+
+def rows_on_disk(output) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in output.glob("data/*/*/*.parquet"))
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path):
+    rows, output = one_depot(), tmp_path / "result"
+    lines = [{**rows["po_in_transit"][0], "order_no": f"SO{number}"} for number in range(20_050)]
+    write_warehouse(tmp_path, {**rows, "po_in_transit": lines[50:]})
+    stream_open_order_lines(spark, tmp_path, output=str(output))
+    add_rows(tmp_path, "po_in_transit", lines[:50])
+    assert stream_open_order_lines(spark, tmp_path, output=str(output)).count() == rows_on_disk(output) == 20_050
+
+
+def test_compaction_bounds_segments_and_old_versions_and_spares_the_large_segment(spark, tmp_path):
+    rows, output = one_depot(), tmp_path / "result"
+    sales = [{**rows["sell_through"][0], "distributor_name": f"D{number}"} for number in range(5000)]
+    write_warehouse(tmp_path, {**rows, "sell_through": sales})
+    stream_daily_sell_through(spark, tmp_path, output=str(output))
+    large = StoredTable(spark, output).folders["0"]
+    for sale in sales[: 3 * MAX_SEGMENTS]:
+        add_rows(tmp_path, "sell_through", [sale])
+    result = stream_daily_sell_through(spark, tmp_path, output=str(output), pace=FILE_BY_FILE)
+    assert_matches_sql(result, "stream_daily_sell_through", tmp_path)
+    segments = StoredTable(spark, output).folders
+    assert segments["0"] == large and len(segments) <= MAX_SEGMENTS
+    assert len(list(output.glob("data/*"))) <= 2 * MAX_SEGMENTS + 1
+    assert rows_on_disk(output) < 5100
 
 
 def test_a_table_without_its_checkpoint_is_refused(spark, tmp_path):
