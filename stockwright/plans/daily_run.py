@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,24 +11,25 @@ from pyspark.sql import functions as F
 from stockwright.functions.numbers import sum_or_zero
 from stockwright.operators.joins import stacked
 from stockwright.operators.orders import LINE_KEY
-from stockwright.plans.open_orders import merged_lines
+from stockwright.plans.layout import REGION_FOLDER, Arrangement
+from stockwright.plans.open_orders import sorted_lines
 from stockwright.plans.replenishment import plan_rows
 from stockwright.plans.suggestion import suggestion_rows
 from stockwright.settings import DEFAULTS, Settings
+from stockwright.sources.published import PublishedTable
 from stockwright.sources.schemas import SCHEMAS
 from stockwright.sources.scratch import scratch_folder
-from stockwright.sources.stored import StoredTable, by_value
-from stockwright.sources.warehouse import Location, read_tables
+from stockwright.sources.warehouse import Location, check_files, read_tables
 
 log = logging.getLogger(__name__)
 
+PLAN_KEY = ["distributor_code", "sku"]
 # Each stored report: how it is built, and the columns that identify what a row is about.
 REPORTS = {
-    "open_order_lines": (merged_lines, LINE_KEY),
-    "stock_replenishment_plan": (plan_rows, ["distributor_code", "sku"]),
-    "regional_po_suggestion": (suggestion_rows, ["distributor_code", "sku"]),
+    "open_order_lines": (sorted_lines, LINE_KEY),
+    "stock_replenishment_plan": (partial(plan_rows, arrangement=Arrangement.BY_REGION_FOLDER), PLAN_KEY),
+    "regional_po_suggestion": (partial(suggestion_rows, arrangement=Arrangement.BY_REGION_FOLDER), PLAN_KEY),
 }
-BY_RUN_DATE = by_value("run_date")
 
 
 def replenishment_daily_run(
@@ -35,28 +37,29 @@ def replenishment_daily_run(
 ) -> DataFrame:
     """Store the open order lines, the plan and the suggestion, and count the keys and rows that were stored.
 
-    Each report is a table under `output` with one partition per run date, and the counts go to the
-    table `runs`, last. A run that finds an unfinished one with the same settings completes it and
-    keeps the reports already stored. Any other run replaces all reports of its own date.
+    Each report is a plain table under `output`, by run date and, for the plans, by region, in reading
+    order. The counts go to the table `runs`, last. A run that finds an unfinished one with the same
+    settings completes it and keeps the reports already stored. Any other replaces those of its own date.
     """
     tables = read_tables(spark, location, *SCHEMAS)
-    output = output or scratch_folder(spark, "daily-run")
-    day, run_date = settings.run_date.isoformat(), F.lit(settings.run_date).alias("run_date")
-    runs = StoredTable(spark, f"{output}/runs", BY_RUN_DATE)
-    this_run = {"number": runs.marks.get(day, {"number": 0})["number"] + 1, "settings": settings.fingerprint}
+    check_files(spark, location, *SCHEMAS)
+    output, day = output or scratch_folder(spark, "daily-run"), settings.run_date
+    runs = PublishedTable(spark, output, "runs")
+    this_run = {"number": (runs.mark(day) or {"number": 0})["number"] + 1, "settings": settings.fingerprint}
 
     counts = []
     for name, (build, key) in REPORTS.items():
-        report = StoredTable(spark, f"{output}/{name}", BY_RUN_DATE)
-        if report.marks.get(day) == this_run:
+        report = PublishedTable(spark, output, name)
+        if report.mark(day) == this_run:
             log.info("%s of %s was stored before the run stopped", name, day)
         else:
-            report.replace(build(tables, settings).select("*", run_date), [day], {day: this_run})
+            rows = build(tables, settings)
+            report.publish(day, rows, this_run, split_by=(REGION_FOLDER,) if REGION_FOLDER in rows.columns else ())
             log.info("stored %s of %s", name, day)
-        counts.append(_counted(report.read([day]), key).select(F.lit(name).alias("report"), run_date, "*"))
+        counts.append(_counted(report.read(day), key).select(F.lit(name).alias("report"), "*"))
 
-    runs.replace(stacked(counts), [day], {day: this_run})
-    return runs.read([day])
+    runs.publish(day, stacked(counts), this_run)
+    return runs.read(day).select("report", F.lit(day).alias("run_date"), "key_count", "row_count")
 
 
 def _counted(rows: DataFrame, key: list[str]) -> DataFrame:

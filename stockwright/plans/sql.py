@@ -1,6 +1,18 @@
 """The open order lines and the suggestion's base rows in DuckDB SQL."""
 
-from stockwright.sql_fragments import IS_TIERED, MARCH_TO_AUGUST, OPEN_LINES, PAIRS, fold, pieces, utc
+from stockwright.reports.demand_sql import L3M_AVERAGES_SQL
+from stockwright.sql_fragments import (
+    IS_TIERED,
+    MARCH_TO_AUGUST,
+    OPEN_LINES,
+    PAIRS,
+    SHEETS,
+    USED_DATE,
+    floor_zero,
+    fold,
+    pieces,
+    utc,
+)
 
 OPEN_ORDER_LINES_SQL = f"""
 WITH {OPEN_LINES}
@@ -36,3 +48,17 @@ LEFT JOIN (SELECT {fold("sku")} AS sk, supply_control_status_gt FROM supply_stat
 LEFT JOIN (SELECT upper(sku) AS item, sku_rank FROM product_woi) USING (item)
 LEFT JOIN sheets USING (holder, item) LEFT JOIN totals USING (dk, sk) LEFT JOIN peaks USING (dk, sk)
 """
+
+PLAN_PUBLICATION_SQL = f"""
+WITH {PAIRS}, {SHEETS}, demand AS (
+    SELECT {fold("distributor_name")} AS dk, {fold("item_id")} AS sk, max(total_qty) AS q
+    FROM ({L3M_AVERAGES_SQL}) GROUP BY ALL
+)
+SELECT region, distributor_company, distributor, sku,
+    row_number() OVER (PARTITION BY region ORDER BY distributor_company NULLS FIRST, distributor, sku) AS line_no,
+    coalesce(q, 0) / 3 AS last_month_st_qty,
+    ceil(last_month_st_qty / 30 * {floor_zero(f"DATE '2025-12-31' - {USED_DATE}")})::BIGINT
+        AS expected_consumption_to_month_end
+FROM (SELECT DISTINCT region, distributor_company, distributor, sku, dk, sk FROM pairs WHERE dk IS NOT NULL)
+    LEFT JOIN demand USING (dk, sk) LEFT JOIN counts USING (dk)
+"""

@@ -1,11 +1,16 @@
-"""The daily run and the regional refresh."""
+"""The daily run, the publication and the regional refresh."""
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from stockwright.plans.daily_run import REPORTS, replenishment_daily_run
+from stockwright.plans.layout import READING_ORDER, REPLENISHMENT_PLAN
+from stockwright.plans.publication import plan_publication
 from stockwright.plans.refresh import affected_regions, plan_regional_refresh
 from stockwright.settings import DEFAULTS
 from stockwright.sources.schemas import SCHEMAS, SchemaError
@@ -20,12 +25,12 @@ def test_the_daily_run_resumes_and_accounts_for_what_it_stored(spark, tmp_path,
     stop_at_commit(3)
     with pytest.raises(InterruptedError):
         replenishment_daily_run(spark, messy_dir, output=str(tmp_path))
-    finished = {name: table.folders for name in REPORTS if (table := StoredTable(spark, tmp_path / name)).exists}
+    finished = {name: set((tmp_path / name).rglob("*")) for name in REPORTS if (tmp_path / name).exists()}
     assert len(finished) == 2
     summary = replenishment_daily_run(spark, messy_dir, output=str(tmp_path))
-    assert all(StoredTable(spark, tmp_path / name).folders == folders for name, folders in finished.items())
+    assert all(set((tmp_path / name).rglob("*")) == files for name, files in finished.items())
 
-    stored = {name: StoredTable(spark, tmp_path / name).read().drop("run_date") for name in REPORTS}
+    stored = {name: spark.read.parquet(f"{tmp_path}/{name}").drop("run_date", "region_folder") for name in REPORTS}
     line_count = assert_matches_sql(stored["open_order_lines"], "open_order_lines", messy_dir)
     expected = [("open_order_lines", DEFAULTS.run_date, line_count, line_count)]
     for name, rows in [
@@ -49,7 +54,7 @@ def test_a_rerun_replaces_only_its_own_run_date(spark, tmp_path, monkeypatch):
     replenishment_daily_run(spark, tmp_path, DEFAULTS, output)
 
     expected = [(yesterday.run_date, 1), (DEFAULTS.run_date, 2)]
-    lines, runs = (StoredTable(spark, f"{output}/{name}").read() for name in ("open_order_lines", "runs"))
+    lines, runs = (spark.read.parquet(f"{output}/{name}") for name in ("open_order_lines", "runs"))
     assert sorted(lines.groupBy("run_date").count().collect()) == expected
     assert sorted(runs.select("run_date", "row_count").collect()) == expected
 
@@ -62,32 +67,58 @@ def test_the_daily_run_checks_every_source_before_it_writes(spark, tmp_path, mes
     assert not list(tmp_path.iterdir())
 
 
+def test_any_reader_finds_exactly_the_published_plan_in_reading_order(spark, tmp_path, messy_dir, stop_at_commit):
+    table, publish = tmp_path / "stock_replenishment_plan", partial(plan_publication, output=str(tmp_path))
+    publish(spark, messy_dir)
+    first = rows_of(spark.read.parquet(str(table)))
+    stop_at_commit(1)
+    with pytest.raises(InterruptedError):
+        publish(spark, messy_dir)
+    assert_same_rows(rows_of(spark.read.parquet(str(table))), first)
+    assert_matches_sql(publish(spark, messy_dir), "plan_publication", messy_dir)
+    assert_same_rows(rows_of(spark.read.parquet(str(table))), first)
+    assert duckdb.sql(f"SELECT count(*) FROM '{table}/**/*.parquet'").fetchall() == [(len(first),)]
+
+    folders = list(table.glob("run_date=2025-12-05/region_folder=*"))
+    assert len(folders) == len({row[0] for row in first})
+    for folder in folders:
+        stored = [row for file in sorted(folder.glob("*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()]
+        order = [[(row[name] is not None, row[name]) for name in READING_ORDER] for row in stored]
+        assert order == sorted(order) and len({row["region"] for row in stored}) == 1
+        assert list(stored[0]) == list(REPLENISHMENT_PLAN)
+
+
 def test_refreshing_regions_gives_the_full_plan(spark, tmp_path, messy_rows, stop_at_commit):
-    midnight, output = at(DEFAULTS.run_date, 0), str(tmp_path / "plan")
-    overnight = [sale for sale in messy_rows["sell_through"] if sale["loaded_at"] < midnight]
+    output = str(tmp_path / "plan")
+    refresh = partial(plan_regional_refresh, spark, write_warehouse(tmp_path, messy_rows), output=output)
+    overnight = plain_plans.replenishment_plan(messy_rows)
+    assert_same_rows(rows_of(refresh()), overnight)
+
     # The successor of this retired name has a code in each of two regions.
     late = {"distributor_name": "Bramvik Depot", "product_id": "QRL-110", "brand": "QUORELLE", "quantity": 900}
-    late |= {"calendar_date": date(2025, 9, 1), "loaded_at": midnight}
-    write_warehouse(tmp_path, {**messy_rows, "sell_through": [*overnight, late]})
-
+    late |= {"calendar_date": date(2025, 9, 1), "loaded_at": at(DEFAULTS.run_date, 10)}
+    add_rows(tmp_path, "sell_through", [late])
     stop_at_commit(2)
     with pytest.raises(InterruptedError):
-        plan_regional_refresh(spark, tmp_path, output=output, buckets=64)
+        refresh()
     before = StoredTable(spark, output)
-    assert_same_rows(rows_of(before.read()), plain_plans.replenishment_plan({**messy_rows, "sell_through": overnight}))
+    assert_same_rows(rows_of(before.read()), overnight)
 
-    refreshed = plan_regional_refresh(spark, tmp_path, output=output, buckets=64)
-    assert_same_rows(rows_of(refreshed), plain_plans.replenishment_plan(read_warehouse(tmp_path)))
+    assert_same_rows(rows_of(refresh()), plain_plans.replenishment_plan(read_warehouse(tmp_path)))
     after = StoredTable(spark, output).folders
     assert 0 < len(after.items() & before.folders.items()) < len(after)
-
-    plan_regional_refresh(spark, tmp_path, output=output, buckets=64)
+    refresh()
     assert StoredTable(spark, output).folders == after
 
-    # The rest of the same delivery. Its region shares a name with one that is not refreshed.
-    add_rows(tmp_path, "sell_through", [{**late, "distributor_name": "ÉLAN SUPPLY"}])
-    refreshed = plan_regional_refresh(spark, tmp_path, output=output, buckets=64)
-    assert_same_rows(rows_of(refreshed), plain_plans.replenishment_plan(read_warehouse(tmp_path)))
+    # This sale bears an earlier stamp. Its region shares a name with one that is not refreshed.
+    add_rows(tmp_path, "sell_through", [{**late, "distributor_name": "ÉLAN SUPPLY", "loaded_at": at(date(2025, 9, 2))}])
+    expected = plain_plans.replenishment_plan(read_warehouse(tmp_path))
+    # With the history emptied, only a refresh that does not read it again can be right.
+    history = tmp_path / "sell_through.parquet/part-000.parquet"
+    pq.write_table(pq.read_table(history).slice(0, 0), history)
+    assert_same_rows(rows_of(refresh()), expected)
+    ((rewritten, _),) = StoredTable(spark, output).folders.items() - after.items()
+    assert rewritten.startswith("Outer_Metro_2")
 
 
 @pytest.mark.parametrize(
