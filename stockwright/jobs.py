@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from stockwright.loading import monthly_sales, order_history, stock_sheets
 from stockwright.models import delivery as delivery_model
 from stockwright.models import demand as demand_model
-from stockwright.plans import consolidated, daily_run, open_orders, refresh, replenishment, suggestion
+from stockwright.plans import consolidated, daily_run, open_orders, publication, refresh, replenishment, suggestion
 from stockwright.reports import (
+    backtest,
     demand,
     distributions,
     launches,
@@ -20,6 +21,8 @@ from stockwright.reports import (
     reorder,
     stock,
     targets,
+    trace,
+    valuation,
 )
 from stockwright.streaming import orders as order_streams
 from stockwright.streaming import sales as sales_streams
@@ -42,6 +45,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stock.stock_adjusted_since_count,
         stock.weeks_of_inventory,
         stock.distributor_brand_woi,
+        valuation.channel_stock_valuation,
+        valuation.stock_movement_ledger,
         orders.in_transit_ageing,
         orders.customer_po_fill_rate,
         orders.po_value_mtd,
@@ -54,7 +59,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         reorder.stockout_risk,
         reorder.blocked_demand,
         reorder.scoped_order_quantity,
+        backtest.reorder_policy_backtest,
         targets.target_remaining,
+        targets.target_attainment,
         targets.sku_headroom,
         targets.brand_target_gap,
         targets.target_allocation,
@@ -75,6 +82,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         reconciliation.orphan_in_transit,
         reconciliation.in_transit_reconciliation,
         reconciliation.in_transit_source_gap,
+        trace.plan_row_trace,
         distributions.woi_quantiles,
         distributions.delivery_time_quantiles,
         distributions.sku_store_reach,
@@ -86,6 +94,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         consolidated.consolidated_replenishment_plan,
         consolidated.plan_consolidation_impact,
         daily_run.replenishment_daily_run,
+        publication.plan_publication,
         refresh.plan_regional_refresh,
         stock_sheets.stock_sheet_ingest,
         monthly_sales.monthly_sell_through_upsert,

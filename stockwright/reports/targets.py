@@ -6,16 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions import reorder
-from stockwright.functions.numbers import at_least_zero, sum_or_zero, zero_if_null
+from stockwright.functions.dates import month_of
+from stockwright.functions.numbers import at_least_zero, present, sum_or_zero, zero_if_null
 from stockwright.functions.reorder import RULES, purchase_value
+from stockwright.functions.text import folded, parsed_date
 from stockwright.operators import masters, orders, targets
-from stockwright.operators.joins import pair_keys, salted_join, with_pair_totals
+from stockwright.operators.joins import PAIR, pair_keys, salted_join, stacked, with_pair_totals
 from stockwright.reports.pairs import MASTER_TABLES, PAIR_ID, PLANNED_TABLES, planned_pairs
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.warehouse import Location, read_tables
 
 # One code has at most one row per product of a brand, so windows over these keys stay small.
 CODE_AND_BRAND = ["distributor_code", "brand_key"]
+SELL_IN, SELL_OUT = "SELL IN", "SELL OUT"
+TARGET_KEY = ["distributor_key", "target_month", "target_type", "brand"]
 
 
 def target_remaining(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,6 +48,46 @@ def target_remaining(spark: SparkSession, location: Location, settings: Settings
     )
 
 
+def target_attainment(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every monthly target per distributor and brand, next to the value ordered or sold up to the run date.
+
+    Sell-in is orders at distributor prices, for the run month from the fresher month-to-date feed. Sell-out
+    is sales at store prices. A line counts for the brand that the master gives its sku. Of several
+    entries for one target, the largest holds.
+    """
+    tables = read_tables(spark, location, "targets", "products", "sell_through", "po_tracking_all", "po_tracking_mtd")
+    brands = F.create_map(*(c for brand, name in settings.target_columns.items() for c in (F.lit(brand), F.col(name))))
+    month = month_of(parsed_date("calendar_date"))
+    goals = (
+        tables["targets"]
+        .select(folded("distributor"), month, F.upper("type_subject"), F.explode(brands))
+        .toDF(*TARGET_KEY, "value")
+        .where(present(*TARGET_KEY, "value") & F.col("target_type").isin(SELL_IN, SELL_OUT))
+        .groupBy(*TARGET_KEY)
+        .agg(F.max("value").alias("target_value"))
+    )
+
+    def dated(lines: DataFrame, target_type: str, sku: str, day: str, qty: str) -> DataFrame:
+        columns = [*pair_keys("distributor_name", sku), month_of(day), F.lit(target_type), qty]
+        return lines.where(F.col(day) <= settings.run_date).select(*columns)
+
+    is_current, keys = F.col("order_date") >= settings.run_month.first, [*PAIR, "target_month", "target_type"]
+    lines = stacked(
+        [
+            dated(tables["sell_through"], SELL_OUT, "product_id", "calendar_date", "quantity"),
+            dated(tables["po_tracking_all"].where(~is_current), SELL_IN, "sku", "order_date", "order_qty"),
+            dated(tables["po_tracking_mtd"].where(is_current), SELL_IN, "sku", "order_date", "order_qty"),
+        ]
+    )
+    pieces = lines.toDF(*keys, "qty").groupBy(*keys).agg(F.sum("qty").alias("qty"))
+    products = masters.product_master(tables["products"]).withColumn("brand", F.col("brand_key"))
+    price = F.when(F.col("target_type") == SELL_IN, F.col("price_for_distri")).otherwise(F.col("price_for_store"))
+    valued = salted_join(pieces, products, ["sku_key"], "inner", spread_by=["distributor_key"])
+    actuals = valued.groupBy(*TARGET_KEY).agg(F.sum(F.col("qty") * price).alias("actual_value"))
+    scored = goals.join(actuals, TARGET_KEY, "left").withColumn("actual_value", zero_if_null("actual_value"))
+    return scored.withColumn("attainment", F.try_divide("actual_value", "target_value"))
+
+
 def sku_headroom(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Extra value that each sku can absorb: for the top assortments only, and if every sku took part."""
     rows = planned_pairs(read_tables(spark, location, *PLANNED_TABLES), settings)

@@ -90,3 +90,29 @@ SELECT distributor_code, sku, h AS headroom_value,
         AS extra_value
 FROM tried {_BY_BRAND}
 """
+
+TARGET_ATTAINMENT_SQL = f"""
+WITH entries AS (
+    SELECT {fold("distributor")} AS distributor_key,
+        date_trunc('month', {as_date("calendar_date")})::DATE AS target_month, upper(type_subject) AS target_type,
+        unnest(['QUORELLE', 'MIVANTO', 'TUZELIA']) AS brand,
+        unnest([quorelle_target, mivanto_target, tuzelia_target]) AS goal
+    FROM targets
+), goals AS (
+    SELECT * EXCLUDE (goal), max(goal) AS target_value FROM entries
+    WHERE COLUMNS(*) IS NOT NULL AND target_type IN ('SELL IN', 'SELL OUT') GROUP BY ALL
+), lines(target_type, seller, item, dated, qty) AS (
+    SELECT 'SELL OUT', distributor_name, product_id, calendar_date, quantity FROM sell_through
+    UNION ALL SELECT 'SELL IN', distributor_name, sku, order_date, order_qty FROM po_tracking_all
+    WHERE order_date < DATE '2025-11-01'
+    UNION ALL SELECT 'SELL IN', distributor_name, sku, order_date, order_qty FROM po_tracking_mtd
+    WHERE order_date >= DATE '2025-11-01'
+), actuals AS (
+    SELECT {fold("seller")} AS distributor_key, date_trunc('month', dated)::DATE AS target_month, target_type,
+        upper(brand) AS brand, sum(qty * if(target_type = 'SELL IN', price_for_distri, price_for_store)) AS actual
+    FROM lines JOIN (SELECT DISTINCT * FROM products) ON {fold("item")} = {fold("sku")}
+    WHERE dated <= DATE '2025-11-25' GROUP BY 1, 2, 3, 4
+)
+SELECT goals.*, coalesce(actual, 0) AS actual_value, actual_value / nullif(target_value, 0) AS attainment
+FROM goals LEFT JOIN actuals USING (distributor_key, target_month, target_type, brand)
+"""

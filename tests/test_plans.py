@@ -9,6 +9,7 @@ from stockwright.plans.consolidated import consolidated_replenishment_plan, plan
 from stockwright.plans.open_orders import OPEN_ORDER_TABLES, open_order_lines
 from stockwright.plans.replenishment import plan_with_merged_orders, stock_replenishment_plan
 from stockwright.plans.suggestion import regional_po_suggestion
+from stockwright.reports.trace import plan_row_trace
 from stockwright.sources.warehouse import read_tables
 from tests import plain_plans
 from tests.comparison import assert_same_rows, connect, rows_of, sql_of
@@ -77,11 +78,25 @@ def test_open_orders_are_sorted_and_keep_the_columns_that_all_feeds_share(spark,
 
 
 def test_the_consolidated_plan_has_one_row_per_pair(spark, messy_dir):
-    pairs = Counter(consolidated_replenishment_plan(spark, messy_dir).select("distributor_code", "sku").collect())
+    pairs = Counter(consolidated_replenishment_plan(spark, messy_dir).select("distributor", "sku").collect())
     assert len(pairs) > 100
     assert set(pairs.values()) == {1}
 
 
+def test_a_name_under_two_codes_is_consolidated_once_with_all_its_brands(spark, tmp_path):
+    rows = one_depot()
+    rows["distributors"].append({**rows["distributors"][0], "distributor_code": "D2", "brand": "mvt/qrl"})
+    plan = consolidated_replenishment_plan(spark, write_warehouse(tmp_path, rows))
+    figures = plan.select("distributor_code", "sku", "ori_current_stock_qty", "buffer_plan_by_lm_qty_adj").collect()
+    # The 50 counted pieces, and the 85 that the region has left of the new product, each appear once.
+    assert figures == [("D1", "MVT-001", 0, 0), ("D1", "QRL-001", 50, 96), ("D1", "QRL-120", 0, 85)]
+
+
+def test_the_trace_predicts_the_rows_of_every_pair(spark, folder):
+    counted = stock_replenishment_plan(spark, folder).groupBy("distributor_code", "sku").count()
+    assert_same_rows(rows_of(plan_row_trace(spark, folder).select(*counted.columns[:2], "plan_rows")), rows_of(counted))
+
+
 def soiled_depot():
     """`one_depot` with the same facts under made-up misspellings, and with repeated lookup entries."""
     rows = one_depot()
