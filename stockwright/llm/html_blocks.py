@@ -17,8 +17,16 @@ _BLOCK_TAGS = frozenset(
     "tbody td tfoot th thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SIBLING_TAGS = frozenset("dd dt li td th tr".split())
 _FURNITURE_TAGS = frozenset("aside audio button dialog footer form label menu nav object select svg video".split())
+# The elements, innermost first, whose end tag may be left out before each start tag.
+_ENDED_BY = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "th": ("th", "td"),
+    "td": ("th", "td"),
+    "tr": ("th", "td", "tr"),
+}
 
 # Words that sites commonly use in the class, id or role of a region.
 _FURNITURE_WORDS = frozenset(
@@ -110,7 +118,10 @@ class _Page:
         if tag in _BLOCK_TAGS:
             self.close("p")
             self._end_block()
-        if tag == "a" or (tag in _SIBLING_TAGS and self._open_regions[-1][1].tag == tag):
+        for unclosed in _ENDED_BY.get(tag, ()):
+            if self._open_regions[-1][1].tag == unclosed:
+                self.close(unclosed)
+        if tag == "a":
             self.close(tag)
         if tag == "br":
             self._texts.append(" ")

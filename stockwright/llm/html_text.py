@@ -76,7 +76,7 @@ def _main_texts(pages: pa.Array, rules: BlockRules) -> pa.Array:
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks, regions = page_blocks(html.removeprefix("﻿"))
+    blocks, regions = page_blocks(html.removeprefix("\ufeff"))
     in_article, excluded = _zones(blocks, regions, rules)
     kept = []
     for inside, stretch in groupby(range(len(blocks)), in_article.__getitem__):
@@ -134,13 +134,15 @@ def _zones(blocks: list[Block], regions: list[Region], rules: BlockRules) -> tup
     cores = {region.start for region in regions if region.tag == "main" or (region.tag == "article" and titles[region])}
     core_starts = _Totals(place in cores for place in range(count))
 
-    def wraps_page(region: Region) -> bool:
-        """Layouts such as "with-sidebar", or a form around everything, only sound like furniture."""
+    for region in regions:
+        # Layouts such as "with-sidebar", or a form around everything, only sound like furniture.
         is_layout = region.tag in ("article", "div", "form", "main", "section") and region.end - region.start > 1
-        return is_layout and (titles[region] or core_starts[region]) and 2 * unlinked[region] > unlinked.total
+        wraps_page = is_layout and (titles[region] or core_starts[region]) and 2 * unlinked[region] > unlinked.total
+        if wraps_page and region.role in (Role.FURNITURE, Role.HEADER):
+            region.role = Role.CONTENT if region.tag in ("article", "main") else Role.NONE
 
-    furniture = _covered(count, (r for r in regions if r.role is Role.FURNITURE and not wraps_page(r)))
-    header = _covered(count, (r for r in regions if r.role is Role.HEADER and not wraps_page(r)))
+    furniture = _covered(count, (region for region in regions if region.role is Role.FURNITURE))
+    header = _covered(count, (region for region in regions if region.role is Role.HEADER))
     prose = [
         len(block.text)
         if len(block.text) >= rules.short_below and block.link_density <= rules.max_link_density and not (out or head)
