@@ -68,7 +68,8 @@ def joined_sequences(packed: DataFrame, *, id_column: str = "doc_id") -> DataFra
 
 def _plain_columns(pieces: DataFrame) -> list[Column]:
     """The numbers and names that tell pieces apart, without their content."""
-    return [pieces[place] for place, (_, kind) in enumerate(pieces.dtypes) if kind != "binary" and "<" not in kind]
+    names = [name for name, kind in pieces.dtypes if kind != "binary" and "<" not in kind]
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
