@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.arrays import ranges, run_numbers
-from stockwright.llm.tasks import ship_package
+from stockwright.llm.tasks import prepare_workers
 from stockwright.sources.scratch import staged
 
 _POSITIONS = range(8)
@@ -53,7 +53,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, settings: IndexSe
     """Links (`a`, `b`) that connect the distinct `fingerprint`s just as all pairs within `max_distance` would."""
     if max_distance not in _POSITIONS:
         raise ValueError("max_distance must be from 0 to 7, or no byte is certain to be shared")
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     matches = len(_POSITIONS) - max_distance
     masks = [
         int.from_bytes(bytes(255 * (position in anchor) for position in _POSITIONS), "little", signed=True)

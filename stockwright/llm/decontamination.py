@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stockwright.llm.arrays import Words, extended, ranges, split_words
-from stockwright.llm.tasks import local_blocks, per_text, ship_package, text_batches, whole_text
+from stockwright.llm.tasks import local_blocks, per_text, prepare_workers, text_batches, whole_text
 from stockwright.sources.scratch import staged
 
 # Alignment scores for one word.
@@ -166,7 +166,7 @@ def _known_ngrams(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int,
 
 def _indexes(texts: DataFrame, items: DataFrame, settings: MatchSettings) -> Iterator[Broadcast]:
     spark = texts.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     items = items.select("item_id", whole_text("text").alias("text")).distinct()
     for block in local_blocks(items, F.octet_length("text") + 1, settings.block_bytes):
         item_texts = pa.array([item.text for item in block], pa.string())

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.llm.arrays import as_list, extended, split_words
-from stockwright.llm.tasks import per_text, ship_package, text_batches, whole_text
+from stockwright.llm.tasks import per_text, prepare_workers, text_batches, whole_text
 from stockwright.sources.scratch import staged
 
 UNDETERMINED = "und"
@@ -59,7 +59,7 @@ def train_language_filters(
     whole, repeated rows count each time, and other columns are ignored. Without a row to learn from, the
     filters have no language. More than `MAX_LANGUAGES` labels raise ValueError.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.select(F.col(label_column).cast("string").alias("lang"), whole_text(text_column).alias("text"))
     partial_counts = labelled.where("lang IS NOT NULL").mapInArrow(_count_ngrams, "lang string, ngram long, seen long")
     counts = staged(partial_counts.groupBy("lang", "ngram").agg(F.sum("seen").alias("seen")), "language-ngrams")

@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from stockwright.llm.arrays import as_list, extended, looked_up, ranges, split_words, totals_by_key
 from stockwright.llm.count_filter import CountFilter, expected_count, filled_cells, level_of, shard_of
-from stockwright.llm.tasks import ship_package, text_batches, whole_text
+from stockwright.llm.tasks import prepare_workers, text_batches, whole_text
 from stockwright.sources.scratch import staged
 
 _END = xxh3_64_intdigest(b" ")
@@ -74,7 +74,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2, *, text_column: str = "te
     """
     if order < 1:
         raise ValueError("order must be positive")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(whole_text(text_column).alias("text"))
     shards = max(_FEWEST_SHARDS, _text_bytes(texts) * order // _TEXT_BYTES_PER_SHARD)
     tally_schema = ", ".join(["shard long", *(f"{name} binary" for name in _TALLIES)])

@@ -23,7 +23,7 @@ _ARCHIVE = f"{_PACKAGE.name}-sources.zip"
 _shipping = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Let executors import this library although it is installed only where the application starts."""
     context = spark.sparkContext
     with _shipping:
@@ -57,7 +57,7 @@ def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def per_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], column: str, returns: str) -> Column:
     """A column of type `returns`, computed by `function` from portions of the texts in `column`."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def by_portion(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in portions(texts)])

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from stockwright.llm.arrays import as_list, ranges
-from stockwright.llm.tasks import ship_package, text_batches, whole_text
+from stockwright.llm.tasks import prepare_workers, text_batches, whole_text
 
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 500_000
@@ -45,7 +45,7 @@ def token_pieces(
     if capacity < 1:
         raise ValueError("capacity must be positive")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

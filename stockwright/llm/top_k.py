@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.llm.arrays import ranges
-from stockwright.llm.tasks import local_blocks, ship_package
+from stockwright.llm.tasks import local_blocks, prepare_workers
 from stockwright.sources.scratch import scratch_folder
 
 SCORE_LIMIT = 2**62 - 1
@@ -64,7 +64,7 @@ def top_k_by_inner_product(
     if k < 1 or bins < 2 or scale <= 0:
         raise ValueError("k and scale must be positive, and there must be at least two bins")
     spark = candidates.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     candidates, queries = (_usable(rows, id_column, vector_column, scale) for rows in (candidates, queries))
     largest = scale * (candidates.agg(F.max(_largest_component())).first()[0] or 0) + 1
     results = f"{scratch_folder(spark, 'top-k')}/rows"

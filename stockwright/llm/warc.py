@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from stockwright.llm.archive_records import ArcRecord, Damage, arc_records, digest, split_http, warc_bytes, warc_records
 from stockwright.llm.grouping import attach
-from stockwright.llm.tasks import PORTION_BYTES, ship_package
+from stockwright.llm.tasks import PORTION_BYTES, prepare_workers
 from stockwright.sources.files import Folder
 from stockwright.sources.scratch import staged
 
@@ -106,7 +106,7 @@ def _files(archives: DataFrame) -> DataFrame:
 
 def _per_file(archives: DataFrame, rows_of: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
     """The rows that `rows_of` makes from the columns of each archive, handed to Spark in batches of bounded size."""
-    ship_package(archives.sparkSession)
+    prepare_workers(archives.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
