@@ -16,6 +16,7 @@ _BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
+_TEXT_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre section ul".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset("aside audio button dialog footer form label menu nav object select svg video".split())
 # The elements, innermost first, whose end tag may be left out before each start tag.
@@ -62,19 +63,24 @@ class Role(Enum):
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, the share of it that is in links, and the tag it stands in."""
+    """Text between two block boundaries, the share of it that is in links, and the tag it stands in.
+
+    `container` numbers the nearest element around it that is more than a paragraph, list or section.
+    """
 
     text: str
     link_density: float
     tag: str
+    container: int = 0
 
 
 @dataclass
 class Region:
-    """An element, which holds the blocks from `start` up to `end`."""
+    """An element, which holds the blocks from `start` up to `end`, and is or lies in the `container` of that number."""
 
     tag: str
     role: Role
+    container: int
     start: int
     end: int = 0
 
@@ -99,13 +105,17 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self.regions = [Region("", Role.NONE, 0)]
+        self.regions = [Region("", Role.NONE, 0, 0)]
         self._open_tags = [""]
         self._open_regions = [(0, self.regions[0])]
         self._depths: dict[str, list[int]] = defaultdict(list, {"": [0]})
         self._texts: list[str] = []
         self._linked = 0
 
+    @property
+    def _current(self) -> Region:
+        return self._open_regions[-1][1]
+
     def add_text(self, text: str) -> None:
         if "&" in text:
             text = unescape(_OVERLONG_REFERENCE.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", text))
@@ -119,7 +129,7 @@ class _Page:
             self.close("p")
             self._end_block()
         for unclosed in _ENDED_BY.get(tag, ()):
-            if self._open_regions[-1][1].tag == unclosed:
+            if self._current.tag == unclosed:
                 self.close(unclosed)
         if tag == "a":
             self.close(tag)
@@ -134,7 +144,8 @@ class _Page:
         self._depths[tag].append(depth)
         if tag in _BLOCK_TAGS or role is Role.FURNITURE:
             self._end_block()
-            self.regions.append(Region(tag, role, len(self.blocks)))
+            container = self._current.container if tag in _TEXT_TAGS else len(self.regions)
+            self.regions.append(Region(tag, role, container, len(self.blocks)))
             self._open_regions.append((depth, self.regions[-1]))
 
     def close(self, tag: str) -> None:
@@ -153,7 +164,7 @@ class _Page:
     def _end_block(self) -> None:
         if self._texts:
             if text := " ".join("".join(self._texts).split()):
-                self.blocks.append(Block(text, self._linked / len(text), self._open_regions[-1][1].tag))
+                self.blocks.append(Block(text, self._linked / len(text), self._current.tag, self._current.container))
             self._texts, self._linked = [], 0
 
 

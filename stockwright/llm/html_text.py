@@ -10,6 +10,7 @@ article's edges count as good neighbours, so that its lists, tables and short li
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -151,12 +152,15 @@ def _zones(blocks: list[Block], regions: list[Region], rules: BlockRules) -> tup
     ]
     open_blocks = _Totals(not out for out in furniture)
     headlines = [place for place, block in enumerate(blocks) if block.tag == "h1" and not furniture[place]]
-    article = _article([region for region in regions if open_blocks[region]], headlines, prose)
+    regions = [region for region in regions if open_blocks[region]]
+    if article := _declared_article(regions, headlines, prose):
+        is_certain = any(titles[region] for region in article)
+    else:
+        article = _implied_article(regions, blocks, headlines, prose)
+        is_certain = any(titles[region] and _Totals(map(bool, prose))[region] > 1 for region in article)
     inside = _covered(count, article)
-
-    is_titled = any(region.role is Role.CONTENT and titles[region] for region in article)
-    is_all = is_titled or 2 * sum(size for size, within in zip(prose, inside) if within) > sum(prose)
-    if article and article[0].start - 1 in headlines and not (is_titled or header[article[0].start - 1]):
+    is_all = is_certain or 2 * sum(size for size, within in zip(prose, inside) if within) > sum(prose)
+    if article and article[0].start - 1 in headlines and not (is_certain or header[article[0].start - 1]):
         inside[article[0].start - 1] = True
     excluded = [
         out or (head and not (within and block.tag in _HEADINGS)) or (is_all and not within)
@@ -165,8 +169,8 @@ def _zones(blocks: list[Block], regions: list[Region], rules: BlockRules) -> tup
     return inside, excluded
 
 
-def _article(regions: list[Region], headlines: list[int], prose: list[int]) -> list[Region]:
-    """The regions that make up the article: as declared, or else the one around the headline and its first prose."""
+def _declared_article(regions: list[Region], headlines: list[int], prose: list[int]) -> list[Region]:
+    """The regions that the markup declares to be the article, if any."""
     is_headline = set(headlines)
     titles, sizes = _Totals(place in is_headline for place in range(len(prose))), _Totals(prose)
     declared = [region for region in regions if region.role is Role.CONTENT]
@@ -179,11 +183,25 @@ def _article(regions: list[Region], headlines: list[int], prose: list[int]) -> l
         return titled[-1:]
     if articles and 4 * sum(sizes[region] for region in articles) >= sizes.total:
         return articles
-    if substantial or not headlines:
-        return substantial
-    lead = next((place for place in range(headlines[-1] + 1, len(prose)) if prose[place]), headlines[-1] + 1)
-    around = [region for region in regions if region.start <= headlines[-1] and lead < region.end]
-    return [region for region in around[-1:] if region.end - region.start < len(prose)]
+    return substantial
+
+
+def _implied_article(
+    regions: list[Region], blocks: list[Block], headlines: list[int], prose: list[int]
+) -> list[Region]:
+    """The container around the headline and its first prose, or else that with most prose; none if it is the page."""
+    containers = list({region.container: region for region in reversed(regions)}.values())
+    if headlines:
+        lead = next((place for place in range(headlines[-1] + 1, len(prose)) if prose[place]), headlines[-1] + 1)
+        found = [region for region in containers if region.start <= headlines[-1] and lead < region.end]
+    else:
+        sizes = Counter()
+        for block, size in zip(blocks, prose):
+            sizes[block.container] += size
+        largest = [container for container, size in sizes.most_common(1) if size]
+        found = [region for region in containers if region.container in largest]
+    smallest = sorted(found, key=lambda region: region.end - region.start)[:1]
+    return [region for region in smallest if 1 < region.end - region.start < len(blocks)]
 
 
 class _Totals:
