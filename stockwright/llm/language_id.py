@@ -8,6 +8,7 @@ by chance, decide.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -34,11 +35,15 @@ _COUNTS_PER_FLUSH = 1_000_000
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit `i % 8` of `masks[i // 8, slot]` belongs to `languages[i]`, whose filter errs at `false_positives[i]`."""
+    """Bit `i % 8` of `masks[i // 8, slot]` belongs to `languages[i]`, whose filter errs at `false_positives[i]`.
+
+    `usual_scores[i]` is the share of the language's own n-grams that its filter holds.
+    """
 
     languages: tuple[str, ...]
     masks: np.ndarray
     false_positives: np.ndarray
+    usual_scores: np.ndarray
 
 
 def train_language_filters(
@@ -71,14 +76,15 @@ def train_language_filters(
     shares = counts.join(F.broadcast(totals), "lang").withColumn("share", F.col("seen") / F.col("total"))
     frequent = shares.where(F.col("share") >= min_frequency)
     compared = frequent.withColumn("highest", F.max("share").over(Window.partitionBy("ngram")))
-    marks = compared.where(F.col("share") >= min_contrast * F.col("highest")).select("lang", "ngram")
+    marks = compared.where(F.col("share") >= min_contrast * F.col("highest")).groupBy("lang")
 
-    masks, errors = np.zeros((-(-len(languages) // 8), 1 << _SLOT_BITS), np.uint8), np.zeros(len(languages))
-    for language, packed in marks.groupBy("lang").applyInArrow(_fill_filter, "lang string, bits binary").collect():
+    masks = np.zeros((-(-len(languages) // 8), 1 << _SLOT_BITS), np.uint8)
+    errors, usual = np.zeros((2, len(languages)))
+    for language, packed, share in marks.applyInArrow(_fill_filter, "lang string, bits binary, share double").collect():
         number, bits = languages.index(language), np.unpackbits(np.frombuffer(packed, np.uint8))
         masks[number // 8] |= bits << number % 8
-        errors[number] = bits.mean() ** _HASHES
-    return LanguageFilters(languages, masks, errors)
+        errors[number], usual[number] = bits.mean() ** _HASHES, share
+    return LanguageFilters(languages, masks, errors, usual)
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters, *, text_column: str = "text") -> DataFrame:
@@ -94,17 +100,18 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, *, text_column:
 
 
 def keep_identified(
-    docs: DataFrame, filters: LanguageFilters, min_score: float = 0.25, *, text_column: str = "text"
+    docs: DataFrame, filters: LanguageFilters, min_fit: float = 0.6, *, text_column: str = "text"
 ) -> DataFrame:
-    """The rows of `docs`, with their columns unchanged, that score `min_score` or more in a learned language.
+    """The rows of `docs`, with their columns unchanged, that reach `min_fit` of their language's usual score.
 
-    This removes null, empty and letterless texts, gibberish and unknown scripts. Filters without any
-    language cannot tell the last two from prose, and keep every text that has a letter.
+    This removes null, empty and letterless texts, gibberish, unknown scripts and even mixtures of languages.
+    Filters without any language cannot tell those from prose, and keep every text that has a letter.
     """
     if not filters.languages:
         return docs.where(whole_text(text_column).rlike(r"\p{L}"))
     guess = _guess(docs, filters, text_column)
-    return docs.where((guess["language"] != UNDETERMINED) & (guess["score"] >= min_score))
+    usual = F.map_from_arrays(F.lit(list(filters.languages)), F.lit(filters.usual_scores.tolist()))
+    return docs.where(guess["score"] >= min_fit * F.try_element_at(usual, guess["language"]))
 
 
 def _guess(docs: DataFrame, filters: LanguageFilters, text_column: str) -> Column:
@@ -158,7 +165,8 @@ def _fill_filter(marks: pa.Table) -> pa.Table:
     bits = np.zeros(1 << _SLOT_BITS, bool)
     for slots in _slots(marks["ngram"].to_numpy()):
         bits[slots] = True
-    return pa.table({"lang": marks["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+    share = math.fsum(marks["share"].to_numpy())
+    return pa.table({"lang": marks["lang"][:1], "bits": [np.packbits(bits).tobytes()], "share": [share]})
 
 
 def _predict(texts: pa.Array, shared: Broadcast) -> pa.Array:
