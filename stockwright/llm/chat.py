@@ -53,7 +53,7 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         reserved = {"\\", *(control[:1] for control in self.controls)}
         if any(len(control) < 2 or "\\" in control or reserved & set(control[1:]) for control in self.controls):
-            raise ValueError("a control string needs a first character that occurs nowhere else in any, and no backslash")
+            raise ValueError("control strings may hold no backslash, and their first characters nowhere else")
         openings = [*(role.opening for role in self.roles.values()), self.stranger[0]]
         markers = [*openings, *(role.closing for role in self.roles.values()), *self.stranger]
         if not all(marker.startswith(self.controls) for marker in markers):

@@ -187,8 +187,8 @@ def _surprisal(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
             seen += np.bincount(_numbered(batch["text"], shared.value)[0], minlength=size)
         yield pa.record_batch({"word": np.flatnonzero(seen), "seen": seen[seen > 0]})
 
-    counts = np.ones(size)
-    for word, seen in texts.select("text").mapInArrow(count, "word long, seen long").groupBy("word").sum("seen").collect():
+    counts, per_task = np.ones(size), texts.select("text").mapInArrow(count, "word long, seen long")
+    for word, seen in per_task.groupBy("word").sum("seen").collect():
         counts[word] += seen
     return np.log2(counts.sum() / counts)
 

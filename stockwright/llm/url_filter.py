@@ -153,7 +153,8 @@ def _grown(tree: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     has_company = F.col("members") >= F.when(F.col("pool") == WILDCARD, settings.min_variants).otherwise(2)
     merged = attach(branches, pools, [*node, "pool"], ["segment"]).where(has_company & (_z() <= settings.max_z))
     named = attach(shapes, merged.select(*node, "segment", "pool"), [*node, "segment"], ["shape"])
-    return named.withColumn("template", F.concat_ws("/", "template", F.coalesce("pool", "segment"))).select(tree.columns)
+    longer = F.concat_ws("/", "template", F.coalesce("pool", "segment"))
+    return named.withColumn("template", longer).select(tree.columns)
 
 
 def _z() -> Column:
