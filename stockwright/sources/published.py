@@ -43,7 +43,8 @@ class PublishedTable:
     def read(self, day: date) -> DataFrame:
         """The rows of one run date."""
         schema = StructType.fromJson(self._note(day)["schema"])
-        return self._spark.read.schema(schema).parquet(f"{self._folder.path}/{self._partition(day)}").select(schema.names)
+        rows = self._spark.read.schema(schema).parquet(f"{self._folder.path}/{self._partition(day)}")
+        return rows.select(schema.names)
 
     def _partition(self, day: date) -> str:
         return f"{self._name}/run_date={day}"

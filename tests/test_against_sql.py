@@ -18,7 +18,7 @@ NEED_A_STOCK_DATE = [
     "stream_stock_depletion",
 ]
 CASES = [
-    *((name, tables) for tables in ("sample", "messy") for name in WITH_SQL),
+    *((name, tables) for tables in ("sample", "odd", "messy") for name in WITH_SQL),
     *((name, "undated") for name in NEED_A_STOCK_DATE),
 ]
 
@@ -26,9 +26,11 @@ CASES = [
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir, messy_dir, undated_dir):
     """The selected cases, started side by side: on tables this small, one job keeps a single core busy."""
-    folders = {"sample": data_dir / "sf0.01", "messy": messy_dir, "undated": undated_dir}
+    folders = {"sample": data_dir / "sf0.01", "odd": data_dir / "odd", "messy": messy_dir, "undated": undated_dir}
 
     def compare(name: str, tables: str) -> int:
+        if tables == "odd" and not folders[tables].exists():
+            pytest.skip("the sample folder has no copy with nulls and repeated rows")
         return assert_matches_sql(JOBS[name](spark, folders[tables]), name, folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

@@ -111,7 +111,8 @@ def test_refreshing_regions_gives_the_full_plan(spark, tmp_path, messy_rows, sto
     assert StoredTable(spark, output).folders == after
 
     # This sale bears an earlier stamp. Its region shares a name with one that is not refreshed.
-    add_rows(tmp_path, "sell_through", [{**late, "distributor_name": "ÉLAN SUPPLY", "loaded_at": at(date(2025, 9, 2))}])
+    earlier = {**late, "distributor_name": "ÉLAN SUPPLY", "loaded_at": at(date(2025, 9, 2))}
+    add_rows(tmp_path, "sell_through", [earlier])
     expected = plain_plans.replenishment_plan(read_warehouse(tmp_path))
     # With the history emptied, only a refresh that does not read it again can be right.
     history = tmp_path / "sell_through.parquet/part-000.parquet"

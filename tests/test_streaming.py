@@ -93,7 +93,8 @@ def test_a_stream_resumes_on_the_next_day_even_in_a_new_month(spark, tmp_path, m
     JOBS[name](spark, tmp_path, today, output)
     for table in streamed:
         add_rows(tmp_path, table, messy_rows[table][1::2])
-    assert_same_rows(rows_of(JOBS[name](spark, tmp_path, tomorrow, output)), rows_of(JOBS[name](spark, tmp_path, tomorrow)))
+    resumed, afresh = JOBS[name](spark, tmp_path, tomorrow, output), JOBS[name](spark, tmp_path, tomorrow)
+    assert_same_rows(rows_of(resumed), rows_of(afresh))
     assert_matches_sql(JOBS[name](spark, tmp_path, DEFAULTS, output), name, tmp_path)
 
 

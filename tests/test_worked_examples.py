@@ -38,7 +38,7 @@ def test_a_block_withholds_what_the_standard_lacks(report):
 def test_quotas_and_unassigned_pieces_make_up_the_whole_allocation(report):
     rows = one_depot()
     (depot,), (granted,) = rows["distributors"], rows["npd_allocation"]
-    rows["distributors"] += [{**depot, "distributor_code": code, "distributor": code, "region": "Lake"} for code in "XY"]
+    rows["distributors"] += [{**depot, "distributor_code": key, "distributor": key, "region": "Lake"} for key in "XY"]
     more = {"west coast 1 ": 20, "Lake": 8, "Nowhere": 7, None: 3}
     rows["npd_allocation"] += [{**granted, "region": region, "allocation": pieces} for region, pieces in more.items()]
     quotas = report("npd_whole_piece_allocation", rows).select("region", "distributor_code", "quota_qty")
@@ -67,8 +67,8 @@ def test_the_ledger_runs_backwards_and_forwards_from_the_count(report):
 
 def test_an_order_arrives_after_the_lead_time(report):
     rows = one_depot()
-    sales = {date(2025, 11, 9): 100, date(2025, 11, 10): 30}
-    rows["sell_through"] += [{**rows["sell_through"][0], "calendar_date": day, "quantity": n} for day, n in sales.items()]
+    sale, sales = rows["sell_through"][0], {date(2025, 11, 9): 100, date(2025, 11, 10): 30}
+    rows["sell_through"] += [{**sale, "calendar_date": day, "quantity": n} for day, n in sales.items()]
     # Of 105 pieces, 5 are left after the first week. The second orders 108 and loses 25; the third ends with 88.
     outcome = report("reorder_policy_backtest", rows, tested_weeks=3).where("sku = 'QRL-001'").first()
     assert outcome[2:] == (150, 108, 25, 1, (5 + 0 + 88) / 3)
