@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
@@ -20,12 +19,15 @@ _ARC_HEADERS = {
     1: re.compile(_COMMON_FIELDS + rb" (?P<length>\d{1,18})\r?\n"),
     2: re.compile(_COMMON_FIELDS + rb" [\d-]+ \S+ \S+ [\d-]+ \S+ (?P<length>\d{1,18})\r?\n"),
 }
+GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _VERSION_BLOCK = b"filedesc://"
 _EARLIEST_STAMP = "00000101000000"
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
+_WARC_FIELD = re.compile(r"^([^:\n]+):[ \t]*([^\r\n]*)", re.MULTILINE)
 _UNPRINTABLE = re.compile(rb"[^!-~]+")
 _READ_STEP = 16 << 20
-_BROKEN_STREAM = (EOFError, gzip.BadGzipFile, zlib.error)
+_INFLATE_STEP = 16 << 10
+_BROKEN_STREAM = (EOFError, zlib.error)
 
 
 class ArcRecord(NamedTuple):
@@ -114,23 +116,49 @@ def warc_records(content: bytes) -> Iterator[WarcRecord | Damage]:
                     in_damage = True
                     yield Damage(start, "not a version line")
                 continue
-            fields = {}
-            while (line := stream.readline()).strip():
-                offset += len(line)
-                name, _, value = line.decode(errors="replace").partition(":")
-                fields[name.lower()] = value.strip()
-            length = int(declared) if re.fullmatch("[0-9]{1,18}", declared := fields.get("content-length", "")) else -1
+            head = []
+            for line in stream:
+                head.append(line)
+                if line.isspace():
+                    break
+            head = b"".join(head)
+            fields = {name.lower(): value for name, value in _WARC_FIELD.findall(head.decode(errors="replace"))}
+            declared = fields.get("content-length", "")
+            length = int(declared) if declared.isdecimal() and len(declared) <= 18 else -1
             block = _read(stream, length)
-            offset += len(line) + len(block)
+            offset += len(head) + len(block)
             in_damage = len(block) != length
             yield Damage(start, "the declared length is wrong") if in_damage else WarcRecord(start, fields, block)
     except _BROKEN_STREAM:
         yield Damage(offset, "the compressed stream is broken")
 
 
+class _Inflated(io.RawIOBase):
+    """Gzipped content. `gzip.GzipFile` copies its whole buffer at every member, and here each record is one."""
+
+    def __init__(self, content: bytes) -> None:
+        self._source, self._pending, self._member = io.BytesIO(content), b"", zlib.decompressobj(GZIP_FORMAT)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        while (compressed := self._pending or self._source.read(_INFLATE_STEP)) or not self._member.eof:
+            if self._member.eof:
+                self._member = zlib.decompressobj(GZIP_FORMAT)
+            inflated = self._member.decompress(compressed, len(target))
+            self._pending = self._member.unused_data or self._member.unconsumed_tail
+            if inflated:
+                target[: len(inflated)] = inflated
+                return len(inflated)
+            if not (compressed or self._member.eof):
+                raise EOFError("the last gzip member is incomplete")
+        return 0
+
+
 def _opened(content: bytes) -> BinaryIO:
-    stream = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
+    is_gzipped = content.startswith(b"\x1f\x8b")
+    return io.BufferedReader(_Inflated(content), 8 * _INFLATE_STEP) if is_gzipped else io.BytesIO(content)
 
 
 def _read(stream: BinaryIO, length: int) -> bytes:

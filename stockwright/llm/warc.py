@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stockwright.llm.archive_records import ArcRecord, Damage, arc_records, digest, split_http, warc_bytes, warc_records
+from stockwright.llm.archive_records import (
+    GZIP_FORMAT,
+    ArcRecord,
+    Damage,
+    arc_records,
+    digest,
+    split_http,
+    warc_bytes,
+    warc_records,
+)
 from stockwright.llm.grouping import attach
 from stockwright.llm.tasks import PORTION_BYTES, prepare_workers
 from stockwright.sources.files import Folder
@@ -67,13 +76,9 @@ def convert_arc(
     may_revisit = (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_revisit_bytes)
     rank = (F.col("date") if precedence is None else precedence).alias("rank")
     first = F.min(F.struct(rank.isNull().alias("unranked"), rank, "path", "offset", "record_id", "url", "date"))
-    originals = listed.where(may_revisit).groupBy("payload_digest").agg(first.alias("original"), F.count("*").alias("n"))
-    copies = attach(
-        listed.where(may_revisit).select("path", "record_id", "payload_digest"),
-        originals.where("n > 1"),
-        ["payload_digest"],
-        ["record_id"],
-    )
+    responses = listed.where(may_revisit)
+    originals = responses.groupBy("payload_digest").agg(first.alias("original"), F.count("*").alias("records"))
+    copies = attach(responses, originals.where("records > 1"), ["payload_digest"], ["record_id"])
     original = F.struct("original.record_id", "original.url", "original.date").alias("original")
     revisits = copies.where(F.col("record_id") != F.col("original.record_id")).select("path", "record_id", original)
     revisits = staged(revisits.distinct(), "revisits")
@@ -189,7 +194,7 @@ def _gzip_member(record: bytes, level: int) -> bytes:
     A member ends with the high byte of its length, which is zero below 16 MiB. A longer one is followed
     by an empty member.
     """
-    compress = partial(zlib.compress, level=level, wbits=16 + zlib.MAX_WBITS)
+    compress = partial(zlib.compress, level=level, wbits=GZIP_FORMAT)
     member = compress(record)
     return (member if member.endswith(b"\0") else member + compress(b""))[:-1]
 
