@@ -35,6 +35,20 @@ def as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of `values` between each two consecutive `bounds`, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def unpacked(values: pa.Array | pa.ChunkedArray, kind: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `packed`: the content of all strings or bytes as one array of `kind`, and their bounds in it."""
+    whole = (values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values).cast(pa.large_binary())
+    _, offsets, data = whole.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[whole.offset : whole.offset + len(whole) + 1]
+    return np.frombuffer((data or b"")[bounds[0] : bounds[-1]], kind), (bounds - bounds[0]) // np.dtype(kind).itemsize
+
+
 def scrambled(keys: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit integers."""
     keys = (keys ^ (keys >> 30)) * _MULTIPLIERS[0]

@@ -14,26 +14,31 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from stockwright.llm.arrays import as_list, extended, looked_up, ranges, split_words, totals_by_key
+from stockwright.llm.arrays import as_list, extended, looked_up, packed, ranges, split_words, totals_by_key, unpacked
 from stockwright.llm.count_filter import CountFilter, expected_count, filled_cells, level_of, shard_of
 from stockwright.llm.tasks import prepare_workers, text_batches, whole_text
+from stockwright.session import task_count
 from stockwright.sources.scratch import staged
 
 _END = xxh3_64_intdigest(b" ")
-_FEWEST_SHARDS = 256
-_TEXT_BYTES_PER_SHARD = 16 << 20
+_FEWEST_SHARDS = 64
+_TEXT_BYTES_PER_SHARD = 4 << 20
 _TEXT_BYTES_PER_GROUP = 4 << 20
 _TOKENS_PER_TALLY = 2_000_000
-_TALLIES = {"words": np.uint64, "word_counts": np.uint32, "grams": np.uint64, "gram_counts": np.uint32}
-_SHARDS = "shard long, words binary, counts binary, cells binary, types long, size long, tokens long, mass double"
+_KINDS = ("word", "gram")
+_TALLIES = "shard long, words binary, word_counts binary, grams binary, gram_counts binary"
+_SHARDS = "shard long, words binary, counts binary, cells binary, size long, tokens long, types long, mass double"
+_ANSWERS = "shard long, asker long, counts binary, levels binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 Lookup = Callable[[np.ndarray], np.ndarray]
@@ -77,9 +82,8 @@ def train_ngram_model(docs: DataFrame, order: int = 2, *, text_column: str = "te
     prepare_workers(docs.sparkSession)
     texts = docs.select(whole_text(text_column).alias("text"))
     shards = max(_FEWEST_SHARDS, _text_bytes(texts) * order // _TEXT_BYTES_PER_SHARD)
-    tally_schema = ", ".join(["shard long", *(f"{name} binary" for name in _TALLIES)])
-    tallies = texts.mapInArrow(partial(_tally, order=order, shards=shards), tally_schema)
-    table = staged(tallies.groupBy("shard").applyInArrow(_build_shard, _SHARDS), "ngram-model")
+    tallies = texts.mapInArrow(partial(_tally, order=order, shards=shards), _TALLIES)
+    table = staged(_dealt_by_shard(tallies).mapInArrow(_build_shards, _SHARDS), "ngram-model")
     *totals, cells = (total or 0 for total in table.groupBy().sum(*Totals._fields, "size").first())
     return NgramModel(order, shards, Totals(*totals), 8 * cells + 16 * totals[1], table)
 
@@ -126,10 +130,17 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     return keys, ranges(np.zeros_like(lengths), lengths + 1)
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> dict[int, slice]:
-    """The range of the ascending `keys` that falls to each shard."""
-    found, starts, counts = np.unique(shard_of(keys, shards), return_index=True, return_counts=True)
-    return dict(zip(found.tolist(), map(slice, starts, starts + counts)))
+def _dealt_by_shard(rows: DataFrame, *order: str) -> DataFrame:
+    """Shards are of equal size, so dealing them out in turn balances the tasks better than hashing would."""
+    dealt = rows.repartitionById(task_count(rows.sparkSession), F.col("shard").cast("int"))
+    return dealt.sortWithinPartitions("shard", *order)
+
+
+def _shard_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The ordered `batches`, cut wherever the shard changes."""
+    for batch in batches:
+        for shard, first, length in zip(*np.unique(batch["shard"], return_index=True, return_counts=True)):
+            yield int(shard), batch.slice(first, length)
 
 
 def _tally(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -147,27 +158,29 @@ def _tally(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterat
 
 
 def _packed_counts(words: list[np.ndarray], grams: list[np.ndarray], shards: int) -> pa.RecordBatch:
-    rows: dict[int, dict] = {}
-    for kind, parts in (("word", words), ("gram", grams)):
-        keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *parts]), return_counts=True)
-        for shard, part in _by_shard(keys, shards).items():
-            row = rows.setdefault(shard, {"shard": shard, **dict.fromkeys(_TALLIES, b"")})
-            row.update({f"{kind}s": keys[part].tobytes(), f"{kind}_counts": counts[part].astype(np.uint32).tobytes()})
-    return pa.RecordBatch.from_pylist(list(rows.values()))
-
-
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _build_shard(tallies: pa.Table) -> pa.Table:
-    columns = {name: _unpacked(tallies[name], kind) for name, kind in _TALLIES.items()}
-    words, counts = totals_by_key(columns["words"], columns["word_counts"])
-    grams, gram_counts = totals_by_key(columns["grams"], columns["gram_counts"])
-    cells = filled_cells(np.concatenate([words, grams]), np.concatenate([counts, gram_counts]))
-    totals = Totals(int(counts.sum()), len(words), float(expected_count(level_of(counts)).sum()))
-    content = {"words": words.tobytes(), "counts": counts.tobytes(), "cells": cells.tobytes(), "size": len(cells)}
-    return pa.Table.from_pylist([{"shard": tallies["shard"][0].as_py(), **content, **totals._asdict()}])
+    seen = (np.concatenate([np.empty(0, np.uint64), *parts]) for parts in (words, grams))
+    counted = [np.unique(keys, return_counts=True) for keys in seen]
+    owners = [shard_of(keys, shards) for keys, _ in counted]
+    columns = {"shard": np.union1d(*owners)}
+    for kind, (keys, counts), owner in zip(_KINDS, counted, owners):
+        bounds = np.append(np.searchsorted(owner, columns["shard"]), len(keys))
+        columns |= {f"{kind}s": packed(keys, bounds), f"{kind}_counts": packed(counts.astype(np.uint32), bounds)}
+    return pa.record_batch(columns)
+
+
+def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up each shard's tallies as they stream by, so that a word that every task has seen is held once."""
+    for shard, runs in groupby(_shard_runs(batches), itemgetter(0)):
+        sums = dict.fromkeys(_KINDS, (np.empty(0, np.uint64), np.empty(0, np.int64)))
+        for _, run in runs:
+            for kind, (keys, counts) in sums.items():
+                keys = np.append(keys, unpacked(run[f"{kind}s"], np.uint64)[0])
+                sums[kind] = totals_by_key(keys, np.append(counts, unpacked(run[f"{kind}_counts"], np.uint32)[0]))
+        (words, counts), (grams, gram_counts) = sums.values()
+        cells = filled_cells(np.append(words, grams), np.append(counts, gram_counts))
+        totals = Totals(int(counts.sum()), len(words), float(expected_count(level_of(counts)).sum()))
+        content = {"words": words.tobytes(), "counts": counts.tobytes(), "cells": cells.tobytes(), "size": len(cells)}
+        yield pa.RecordBatch.from_pylist([{"shard": shard, **content, **totals._asdict()}])
 
 
 def _scores(
@@ -225,46 +238,40 @@ def _with_sharded_model(texts: DataFrame, model: NgramModel, score: Callable, sc
     order, shards = model.order, model.shards
     groups = _text_bytes(texts) // _TEXT_BYTES_PER_GROUP + 1
 
-    def in_groups():
+    def in_groups() -> GroupedData:
         return texts.withColumn("group", F.pmod(F.xxhash64("id", "text"), F.lit(groups))).groupBy("group")
 
+    def distinct_keys(members: pa.Table) -> np.ndarray:
+        keys = np.sort(np.concatenate(_ngrams(members["text"].combine_chunks(), order)[0]))
+        return keys[np.append(True, keys[1:] != keys[:-1])]
+
     def ask(members: pa.Table) -> pa.Table:
-        keys, _ = _ngrams(members["text"].combine_chunks(), order)
-        distinct, _ = np.unique(np.concatenate(keys), return_counts=True)
-        group, parts = members["group"][0].as_py(), _by_shard(distinct, shards).items()
-        return pa.Table.from_pylist([{"shard": s, "group": group, "keys": distinct[p].tobytes()} for s, p in parts])
+        keys = distinct_keys(members)
+        owners, starts = np.unique(shard_of(keys, shards), return_index=True)
+        group = pa.repeat(members["group"][0], len(owners))
+        return pa.table({"shard": owners, "group": group, "keys": packed(keys, np.append(starts, len(keys)))})
 
     def score_group(members: pa.Table, answers: pa.Table) -> pa.Table:
-        batch = members.combine_chunks().to_batches()[0]
-        keys, _ = _ngrams(batch["text"], order)
-        distinct, _ = np.unique(np.concatenate(keys), return_counts=True)
-        answers = answers.sort_by("shard")
-        counts_of = partial(looked_up, distinct, _unpacked(answers["counts"], np.int64))
-        levels_of = partial(looked_up, distinct, _unpacked(answers["levels"], np.uint8))
-        return pa.Table.from_batches([score(batch, counts_of, levels_of)])
+        keys, answers = distinct_keys(members), answers.sort_by("shard")
+        counts_of = partial(looked_up, keys, unpacked(answers["counts"], np.int64)[0])
+        levels_of = partial(looked_up, keys, unpacked(answers["levels"], np.uint8)[0])
+        return pa.Table.from_batches([score(batch, counts_of, levels_of) for batch in members.to_batches()])
 
     questions = in_groups().applyInArrow(ask, "shard long, group long, keys binary")
     mixed = model.table.select("shard", "words", "counts", "cells").unionByName(questions, allowMissingColumns=True)
-    ordered = mixed.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("group"))
-    answers = ordered.mapInArrow(partial(_answer, shards=shards), "shard long, asker long, counts binary, levels binary")
+    answers = _dealt_by_shard(mixed, "group").mapInArrow(partial(_answer, shards=shards), _ANSWERS)
     return in_groups().cogroup(answers.groupBy("asker")).applyInArrow(score_group, schema)
 
 
 def _answer(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """Answer a stream of questions, in which the row of each shard precedes those that are put to it."""
-    empty = {"shard": None, "words": b"", "counts": b"", "cells": b""}
-    latest = empty
-    for batch in batches:
-        answers = []
-        for row in batch.to_pylist():
-            if row["group"] is None:
-                latest = row
-                continue
-            held = latest if latest["shard"] == row["shard"] else empty
-            keys, words, cells = (np.frombuffer(data, np.uint64) for data in (row["keys"], held["words"], held["cells"]))
-            counts = looked_up(words, np.frombuffer(held["counts"], np.int64), keys)
-            levels = CountFilter(shards, row["shard"], np.array([0, len(cells)]), cells).levels(keys)
-            answer = {"counts": counts.tobytes(), "levels": levels.tobytes()}
-            answers.append({"shard": row["shard"], "asker": row["group"], **answer})
-        if answers:
-            yield pa.RecordBatch.from_pylist(answers)
+    for shard, runs in groupby(_shard_runs(batches), itemgetter(0)):
+        words = counts = cells = np.empty(0, np.uint64)
+        for _, run in runs:
+            if run["group"].null_count:
+                words, counts, cells = (unpacked(run[name][:1], np.uint64)[0] for name in ("words", "counts", "cells"))
+                run = run[1:]
+            keys, bounds = unpacked(run["keys"], np.uint64)
+            levels = CountFilter(shards, shard, np.array([0, len(cells)]), cells).levels(keys)
+            answers = {"counts": packed(looked_up(words, counts, keys), bounds), "levels": packed(levels, bounds)}
+            yield pa.record_batch({"shard": run["shard"], "asker": run["group"], **answers})
