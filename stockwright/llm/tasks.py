@@ -18,13 +18,20 @@ from stockwright.sources.files import Folder
 from stockwright.sources.scratch import scratch_folder
 
 PORTION_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-sources.zip"
 _shipping = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let executors import this library although it is installed only where the application starts."""
+    """Let executors import this library although it is installed only where the application starts.
+
+    Unless the session has its own limit, Arrow batches are also kept to a few megabytes. Spark's default
+    of 10,000 documents, copied on both sides of the worker's socket, takes more memory than any operator.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * PORTION_BYTES)
     context = spark.sparkContext
     with _shipping:
         if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
