@@ -9,18 +9,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stockwright.llm.arrays import as_list, ranges
+from stockwright.llm.arrays import as_list, packed, ranges, unpacked
 from stockwright.llm.tasks import prepare_workers, text_batches, whole_text
 
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 32
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 64
 
 
 def token_pieces(
@@ -50,8 +52,8 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            ids, ends = _encoder(definition.value).encode(batch["text"])
-            yield _pieces(batch["id"], np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1, capacity)
+            ids, bounds = _encoder(definition.value).encode(batch["text"])
+            yield _pieces(batch["id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     schema = f"id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
@@ -63,9 +65,8 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     doc, piece = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
     end = sizes[doc] - (counts[doc] - 1 - piece) * capacity
     length = np.minimum(end, capacity)
-    bounds = np.concatenate([[0], np.cumsum(length)]) * ID_TYPE.itemsize
-    content = pa.Array.from_buffers(pa.large_binary(), len(length), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
-    columns = [doc_ids.take(doc), piece.astype(np.int32), end - length, length, content.cast(pa.binary())]
+    content = packed(ids, np.cumulative_sum(length, include_initial=True))
+    columns = [doc_ids.take(doc), piece.astype(np.int32), end - length, length, content]
     return pa.record_batch(columns, names=["id", "piece", "start", "length", "ids"])
 
 
@@ -83,32 +84,45 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._opens_word = _word_opening_bytes(self._tokenizer)
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
+        # A byte-level token has one character for each byte that it stands for.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        self._token_sizes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the place at which those of each text end."""
-        texts = texts.cast(pa.large_string())
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+        """The ids of all texts in a row, and the bounds of each text among them."""
+        if not self._opens_word.any():
+            return self._encode_whole(texts)
+        content, bounds = unpacked(texts, np.uint8)
+        cuts = np.sort(np.concatenate([bounds, self._safe_cuts(content)]), kind="stable")
+        words = packed(content, cuts).dictionary_encode()
+        found = pa.array(list(map(self._known.get, as_list(words.dictionary))), pa.binary())
+        found = pc.replace_with_mask(found, found.is_null(), self._learn(words.dictionary.filter(found.is_null())))
+        ids, word_bounds = unpacked(found.take(words.indices), ID_TYPE)
+        return ids, word_bounds[np.searchsorted(cuts, bounds)]
+
+    def _safe_cuts(self, content: np.ndarray) -> np.ndarray:
         spaces = np.flatnonzero(content[:-1] == ord(" "))
-        cuts = np.sort(np.concatenate([bounds, bounds[0] + spaces[self._opens_word[content[spaces + 1]]]]))
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
-        _, id_offsets, ids = self._ids_of(as_list(words.dictionary)).take(words.indices).buffers()
-        ends = np.frombuffer(id_offsets, np.int64)[np.searchsorted(cuts, bounds[1:])] // ID_TYPE.itemsize
-        return np.frombuffer(ids, ID_TYPE, ends[-1]), ends
-
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast([words[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[words[place]] = found[place]
-        return pa.array(found, pa.large_binary())
+        return spaces[self._opens_word[content[spaces + 1]]]
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """The ids of new `words`. They are encoded many to a call, and told apart again by their bytes."""
+        content, bounds = unpacked(words, np.uint8)
+        joins_previous = np.isin(bounds, self._safe_cuts(content)) & (np.diff(bounds, append=bounds[-1]) > 1)
+        joins_previous[::_WORDS_PER_CALL] = False
+        ids, _ = self._encode_whole(packed(content, bounds[~joins_previous]).cast(pa.string()))
+        encoded = packed(ids, np.searchsorted(np.cumsum(self._token_sizes[ids]), bounds, "right"))
+        if len(self._known) < _REMEMBERED_WORDS:
+            is_short = np.diff(bounds) <= _LONGEST_REMEMBERED_WORD
+            self._known.update(zip(as_list(words.filter(is_short)), as_list(encoded.filter(is_short))))
+        return encoded
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lists = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in as_list(texts))
+        ids = pa.array(lists, pa.list_(pa.uint32()))
+        return ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy().astype(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -118,10 +132,13 @@ def _encoder(definition: str) -> _Encoder:
 
 def _word_opening_bytes(tokenizer: Tokenizer) -> np.ndarray:
     """For each byte, whether a space before it is certain to start a new token."""
-    opens, splitter = np.zeros(256, bool), tokenizer.pre_tokenizer
+    opens, splitter, model = np.zeros(256, bool), tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
     byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    if byte_level and tokenizer.normalizer is None and not any(token.rstrip or " " in token.content for token in added):
+    keeps_bytes = tokenizer.normalizer is None and not any(token.lstrip or token.rstrip for token in added)
+    is_plain_bpe = isinstance(model, BPE) and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+    is_complete = all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+    if byte_level and keeps_bytes and is_plain_bpe and is_complete and not any(" " in str(token) for token in added):
         # Visible ASCII, and the UTF-8 lead bytes with which no white space character begins.
         opens[0x21:0x7F] = opens[0xC3:0xE1] = opens[0xE4:] = True
         opens[[token.content.encode()[0] for token in added]] = False
