@@ -24,6 +24,7 @@ from stockwright.llm.tasks import local_blocks, prepare_workers
 from stockwright.sources.scratch import scratch_folder
 
 SCORE_LIMIT = 2**62 - 1
+_EXACT_IN_DOUBLES = 2**53
 _RESULT = "query_id long, rank int, vec_id long, score long"
 _SCORES_PER_STEP = 1 << 20
 
@@ -134,11 +135,15 @@ def _sizes(vectors: np.ndarray) -> np.ndarray:
 
 
 def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Exact products: in doubles while those hold every partial sum, and else in Python's integers."""
-    if int(_sizes(queries).max()) * int(np.abs(candidates).max(initial=0)) < 2**53:
-        return (queries @ candidates.T).astype(np.int64)
+    """Exact products: in doubles where those hold every partial sum, and for other pairs in Python's integers."""
+    sizes, peaks = _sizes(queries), np.minimum(np.abs(candidates).max(axis=1, initial=0), SCORE_LIMIT)
+    with np.errstate(over="ignore", invalid="ignore"):
+        scores = (queries @ candidates.T).astype(np.int64)
     whole = np.frompyfunc(int, 1, 1)
-    return np.clip(whole(queries) @ whole(candidates).T, -SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)
+    for query in np.flatnonzero(sizes * peaks.max() >= _EXACT_IN_DOUBLES):
+        large = sizes[query] * peaks >= _EXACT_IN_DOUBLES
+        scores[query, large] = np.clip(whole(candidates[large]) @ whole(queries[query]), -SCORE_LIMIT, SCORE_LIMIT)
+    return scores
 
 
 def _scored(batches: Iterator[pa.RecordBatch], block: _Block, scale: float) -> Iterator[tuple[np.ndarray, ...]]:
