@@ -23,6 +23,8 @@ from stockwright.llm.tasks import per_text
 from stockwright.sources.scratch import staged
 
 SEED = 42
+# So few that twice their number fits in 16 bits.
+_HASHES_PER_STEP = 16_000
 
 
 def near_duplicate_groups(
@@ -79,9 +81,11 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     """The SimHash of one UTF-8 text, as a signed 64-bit integer."""
     words = text.lower().split()
     shingles = zip(*(islice(words, skipped, None) for skipped in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
+    hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED))
+    margins = np.zeros(64, np.int64)
+    while len(some := np.fromiter(islice(hashes, _HASHES_PER_STEP), "<u8")):
+        margins += 2 * np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int16) - len(some)
+    return int.from_bytes(np.packbits(margins > 0), "little", signed=True)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
