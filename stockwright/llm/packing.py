@@ -25,7 +25,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, groups: int = 256, small_sh
     rounded places, and the small ones go by best fit into the room that is really left. Offsets within
     a sequence are gapless from 0; sequence ids are distinct but not consecutive.
 
-    Pieces of equal length are placed in a hashed order, and repeated rows each get a place. A piece
+    Pieces of equal length go by a hash of their row number, so repeated rows each get a place. A piece
     whose length is null, not positive or over the capacity gets nulls. Other columns, null or not, are
     carried along, except that `sequence_id` and `offset` are replaced. No pieces give no rows.
     """
@@ -34,7 +34,6 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, groups: int = 256, small_sh
         F.struct("*").alias("piece"),
         F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
         F.monotonically_increasing_id().alias("serial"),
-        F.pmod(F.xxhash64(*_plain_columns(pieces)), F.lit(1 << 32)).alias("lot"),
     )
     # Staging fixes the serial numbers, and saves computing the pieces for both the histogram and the result.
     rows = staged(rows, "pieces", compression="zstd")
@@ -66,19 +65,13 @@ def joined_sequences(packed: DataFrame, *, id_column: str = "doc_id") -> DataFra
     )
 
 
-def _plain_columns(pieces: DataFrame) -> list[Column]:
-    """The numbers and names that tell pieces apart, without their content."""
-    names = [name for name, kind in pieces.dtypes if kind != "binary" and "<" not in kind]
-    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
-
-
 def _ranked(rows: DataFrame) -> DataFrame:
     """`rows` with each one's `rank`, from 0, among those of its length. A frequent length is ranked in slices."""
     keys = ["length", "slice"]
-    sliced = rows.withColumn("slice", F.shiftright(F.col("lot") * task_count(rows.sparkSession), 32))
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("serial"), F.lit(task_count(rows.sparkSession))))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
     starts = sliced.groupBy(keys).count().select(*keys, before.alias("before"))
-    within = F.row_number().over(Window.partitionBy(keys).orderBy("lot", "serial"))
+    within = F.row_number().over(Window.partitionBy(keys).orderBy(F.xxhash64("serial"), "serial"))
     return sliced.withColumn("within", within).join(starts, keys).withColumn("rank", F.expr("before + within - 1"))
 
 
