@@ -177,6 +177,8 @@ def _declared_article(regions: list[Region], headlines: list[int], prose: list[i
     articles = [region for region in declared if region.tag == "article"]
     if titled := [region for region in articles if titles[region]]:
         return titled
+    if dominant := [region for region in articles if 2 * sizes[region] > sizes.total]:
+        return dominant
     # Teasers and titles carry the same names as articles do, but hold little of the page's prose.
     substantial = [region for region in declared if 4 * sizes[region] >= sizes.total and region.tag not in _HEADINGS]
     if titled := [region for region in substantial if titles[region]]:
