@@ -14,7 +14,7 @@ from stockwright.operators.joins import PAIR, pair_keys
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.scratch import scratch_folder, staged
 from stockwright.sources.stored import StoredTable, by_month
-from stockwright.sources.warehouse import Location, stream_tables
+from stockwright.sources.warehouse import Location, check_only_grown, read_tables, stream_tables
 from stockwright.streaming.runner import CATCH_UP, apply_batches
 
 log = logging.getLogger(__name__)
@@ -28,14 +28,15 @@ def monthly_sell_through_upsert(
 ) -> DataFrame:
     """Merge new sales lines into the stored totals per distributor, sku and month, and return those totals.
 
-    Lines are new if their file is, whatever their load stamp says, so the source must grow by added files.
+    Lines are new if their file is, whatever their load stamp says; a source that was rewritten is refused.
     A late line corrects the month in which it was sold. Only that month is rewritten, and the files
     merged before are not read again.
     """
     sales = stream_tables(spark, location, "sell_through")["sell_through"]
     table = StoredTable(spark, output or scratch_folder(spark, "monthly-sales"), BY_SALES_MONTH)
-    lines = sales.where(present("distributor_name", "product_id", "calendar_date"))
-    apply_batches(_entries(lines), partial(_merge_loads, table), table, CATCH_UP)
+    line_count = read_tables(spark, location, "sell_through")["sell_through"].count()
+    apply_batches(_entries(sales), partial(_merge_loads, table), table, CATCH_UP)
+    check_only_grown(spark, location, "sell_through", line_count, table.marks["lines"])
     return table.read()
 
 
@@ -47,14 +48,16 @@ def _merge_loads(table: StoredTable, entries: DataFrame, batch: int) -> None:
     """
     # One scan sums up all loads; each merge then reads only its own.
     pending = staged(_totals(entries, "load"), "sales-loads", partition_by=("load",))
-    for load, months in sorted(pending.groupBy("load").agg(F.collect_set(F.expr(BY_SALES_MONTH.label))).collect()):
+    keyed = pending.where(present(*KEY))
+    for load, months in sorted(keyed.groupBy("load").agg(F.collect_set(F.expr(BY_SALES_MONTH.label))).collect()):
         applied = table.marks.get("loads", {})
         if applied.get(load) != batch:
-            rows = pending.where(F.col("load") == load).drop("load")
+            rows = keyed.where(F.col("load") == load).drop("load")
             merged = _totals(rows.unionByName(table.read(months))) if table.exists else rows
             table.replace(merged, months, {"loads": {**applied, load: batch}})
             log.info("merged load %s into %d months", load, len(months))
-    table.replace(pending.drop("load").limit(0), [], {"batch": batch})
+    lines = table.marks.get("lines", 0) + pending.agg(sum_or_zero("line_count")).first()[0]
+    table.replace(pending.drop("load").limit(0), [], {"batch": batch, "lines": lines})
 
 
 def _entries(lines: DataFrame) -> DataFrame:

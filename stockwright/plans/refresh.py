@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import month_of
+from stockwright.functions.numbers import sum_or_zero
 from stockwright.functions.text import folded, replaced
 from stockwright.operators import masters, stock
 from stockwright.plans.layout import REGION_FOLDER_SQL
@@ -15,7 +16,7 @@ from stockwright.plans.replenishment import PLAN_TABLES, plan_rows
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.scratch import scratch_folder, staged
 from stockwright.sources.stored import Partitioning, StoredTable
-from stockwright.sources.warehouse import Location, read_tables, stream_tables
+from stockwright.sources.warehouse import Location, check_only_grown, read_tables, stream_tables
 from stockwright.streaming.runner import CATCH_UP, Fold, entries, fold_stream
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,8 @@ def plan_regional_refresh(
     output = output or scratch_folder(spark, "plan")
     lines = stream_tables(spark, location, "sell_through")["sell_through"]
     ledger = _sales_ledger(lines, tables["stock_counts"], settings, f"{output}/sales")
+    (lines_read,) = entries(ledger).agg(sum_or_zero("lines")).first()
+    check_only_grown(spark, location, "sell_through", tables["sell_through"].count(), lines_read)
     tables["sell_through"] = entries(ledger)
     plan = StoredTable(spark, output, BY_REGION)
     marks = {"batch": ledger.marks["batch"], "settings": settings.fingerprint}
@@ -77,8 +80,8 @@ def _sales_ledger(lines: DataFrame, sheets: DataFrame, settings: Settings, outpu
     day = F.when(by_day, F.col("calendar_date")).otherwise(month_of("calendar_date")).alias("calendar_date")
 
     def totals(rows: DataFrame) -> DataFrame:
-        sums = [F.sum("quantity").alias("quantity"), F.max("batch").alias("batch")]
+        sums = [F.sum("quantity").alias("quantity"), F.sum("lines").alias("lines"), F.max("batch").alias("batch")]
         return rows.groupBy(*SOLD_AS, "calendar_date").agg(*sums)
 
     fold = Fold(totals, totals, {"lead_brand": settings.lead_brand}, since)
-    return fold_stream(lines.select(*SOLD_AS, day, "quantity"), fold, output, CATCH_UP)
+    return fold_stream(lines.select(*SOLD_AS, day, "quantity", F.lit(1).alias("lines")), fold, output, CATCH_UP)

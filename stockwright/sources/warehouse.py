@@ -84,6 +84,18 @@ def stream_tables(
     return {name: _as_declared(_open_stream(spark, location, name, files_per_batch), name) for name in names}
 
 
+def check_only_grown(spark: SparkSession, location: Location, name: str, rows_before: int, rows_read: int) -> None:
+    """Raise ValueError unless a stream has read as many rows as its source had when it began, or has gained since.
+
+    A stream misses a file that changes in place, and takes a compacted one for new. Counting reads only footers.
+    """
+    if rows_read < rows_before or (rows_read > rows_before and rows_read > _open(spark, location, name).count()):
+        raise ValueError(
+            f"{name} has {rows_before} rows, but {rows_read} have been read from it: files have been changed or "
+            "removed, so start again with a new output folder"
+        )
+
+
 def _open(spark: SparkSession, location: Location, name: str) -> DataFrame:
     if isinstance(location, Mapping):
         return location[name]
@@ -94,6 +106,8 @@ def _open(spark: SparkSession, location: Location, name: str) -> DataFrame:
 
 def _open_stream(spark: SparkSession, location: Location, name: str, files_per_batch: int | None) -> DataFrame:
     if isinstance(location, Mapping):
+        if not location[name].isStreaming:
+            raise ValueError(f"{name} is followed file by file, so it must be in a folder or catalog, or be a stream")
         return location[name]
     # By default Spark ignores a new file whose modification time is a week behind the latest one's.
     reader = spark.readStream.option("maxFileAge", "36500d")

@@ -5,6 +5,8 @@ from collections import Counter
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -71,6 +73,17 @@ def test_monthly_totals_do_not_depend_on_the_order_of_load_stamps(spark, tmp_pat
         assert_matches_sql(totals, "monthly_sell_through_upsert", tmp_path)
 
 
+@pytest.mark.parametrize("new_name", ["part-000.parquet", "compacted.parquet"])
+def test_a_source_that_was_rewritten_is_refused(spark, tmp_path, new_name):
+    run = partial(monthly_sell_through_upsert, spark, write_warehouse(tmp_path, one_depot()), output=f"{tmp_path}/out")
+    run()
+    file = tmp_path / "sell_through.parquet/part-000.parquet"
+    pq.write_table(pa.concat_tables([pq.read_table(file)] * 2), file)
+    file.rename(file.with_name(new_name))
+    with pytest.raises(ValueError, match="files have been changed"):
+        run()
+
+
 def test_monthly_totals_of_no_sales(spark, tmp_path):
     assert monthly_sell_through_upsert(spark, write_warehouse(tmp_path, {})).collect() == []
 

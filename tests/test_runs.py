@@ -114,9 +114,10 @@ def test_refreshing_regions_gives_the_full_plan(spark, tmp_path, messy_rows, sto
     earlier = {**late, "distributor_name": "ÉLAN SUPPLY", "loaded_at": at(date(2025, 9, 2))}
     add_rows(tmp_path, "sell_through", [earlier])
     expected = plain_plans.replenishment_plan(read_warehouse(tmp_path))
-    # With the history emptied, only a refresh that does not read it again can be right.
+    # With the history's quantities gone, only a refresh that does not read it again can be right.
     history = tmp_path / "sell_through.parquet/part-000.parquet"
-    pq.write_table(pq.read_table(history).slice(0, 0), history)
+    lines = pq.read_table(history).drop_columns("quantity")
+    pq.write_table(lines.append_column("quantity", [[0] * len(lines)]), history)
     assert_same_rows(rows_of(refresh()), expected)
     ((rewritten, _),) = StoredTable(spark, output).folders.items() - after.items()
     assert rewritten.startswith("Outer_Metro_2")
