@@ -146,36 +146,52 @@ def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _scored(batches: Iterator[pa.RecordBatch], block: _Block, scale: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Ascending candidate ids, their scores for each query, and which of these reach the query's range."""
+def _scored(batches: Iterator[pa.RecordBatch], block: _Block, scale: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ascending candidate ids, a few at a time, and their scores for each query."""
     step = max(1, _SCORES_PER_STEP // max(block.vectors.shape))
     for batch in batches:
         batch = batch.sort_by("id")
         for part in (batch.slice(first, step) for first in range(0, len(batch), step)):
-            ids = part["id"].to_numpy()
-            scores = _inner_products(block.vectors, _quantised(part["vector"], scale, block.vectors.shape[1]))
-            yield ids, scores, (scores >= block.low[:, None]) & (ids != block.ids[:, None])
+            vectors = _quantised(part["vector"], scale, block.vectors.shape[1])
+            yield part["id"].to_numpy(), _inner_products(block.vectors, vectors)
+
+
+def _reaching(block: _Block, ids: np.ndarray, scores: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The query, candidate id and score of every pair that reaches the query's floor, by query and then id."""
+    query, candidate = np.divmod(np.flatnonzero(scores >= floors[:, None]), len(ids))
+    other = ids[candidate] != block.ids[query]
+    return query[other], ids[candidate[other]], scores[query, candidate][other]
 
 
 def _histograms(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, scale: float, bins: int
 ) -> Iterator[pa.RecordBatch]:
+    """The k-th score of all tasks is at least that of any one, so the bins below a task's own need no counts."""
     block = shared.value
     counts, widths = np.zeros((len(block.ids), bins), np.int64), block.bin_widths(bins)
-    for _, scores, reaching in _scored(batches, block, scale):
-        query, candidate = np.nonzero(reaching & (scores <= block.high[:, None]))
-        np.add.at(counts.ravel(), query * bins + (scores[query, candidate] - block.low[query]) // widths[query], 1)
-    # The k-th score of all tasks is at least that of any one, so a task's lower bins need not be sent.
-    higher = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1] - counts
-    query, number = np.nonzero((counts > 0) & (higher < block.rank[:, None]))
+
+    def lowest_bins() -> np.ndarray:
+        from_the_top = np.cumsum(counts[:, :0:-1], axis=1)
+        return (from_the_top >= block.rank[:, None]).sum(axis=1)
+
+    floors = block.low
+    for step, (ids, scores) in enumerate(_scored(batches, block, scale), 1):
+        query, _, score = _reaching(block, ids, scores, floors)
+        within = score <= block.high[query]
+        query, score = query[within], score[within]
+        np.add.at(counts.ravel(), query * bins + (score - block.low[query]) // widths[query], 1)
+        if step.bit_count() == 1:
+            floors = block.low + lowest_bins() * widths
+    query, number = np.nonzero((counts > 0) & (np.arange(bins) >= lowest_bins()[:, None]))
     yield pa.record_batch({"query": query, "rank": block.rank[query], "bin": number, "scores": counts[query, number]})
 
 
 def _select(batches: Iterator[pa.RecordBatch], shared: Broadcast, scale: float, k: int) -> Iterator[pa.RecordBatch]:
     block = shared.value
-    for ids, scores, reaching in _scored(batches, block, scale):
+    for ids, scores in _scored(batches, block, scale):
+        query, vec_id, score = _reaching(block, ids, scores, block.low)
         # Any number of candidates can tie with the k-th, but only the k smallest ids among them can win.
-        ties = reaching & (scores == block.low[:, None])
-        query, candidate = np.nonzero(reaching & ~(ties & (np.cumsum(ties, axis=1) > k)))
-        columns = [query, block.ids[query], ids[candidate], scores[query, candidate]]
+        ties = np.flatnonzero(score == block.low[query])
+        beaten = ties[k:][query[ties[k:]] == query[ties[:-k]]]
+        columns = [np.delete(column, beaten) for column in (query, block.ids[query], vec_id, score)]
         yield pa.record_batch(columns, names=["query", "query_id", "vec_id", "score"])
