@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START = None
+_ESCAPE = "\\"
 # The turns of one conversation are handled in parts of 2 ** _PART_BITS consecutive turn numbers.
 _PART_BITS = 10
 _UNNUMBERED_PART = 2**63 - 1
@@ -51,18 +52,23 @@ class ChatTemplate:
     beginning: str = ""
 
     def __post_init__(self) -> None:
-        reserved = {"\\", *(control[:1] for control in self.controls)}
-        if any(len(control) < 2 or "\\" in control or reserved & set(control[1:]) for control in self.controls):
+        reserved = {_ESCAPE, *(control[:1] for control in self.controls)}
+        if any(len(control) < 2 or _ESCAPE in control or reserved & set(control[1:]) for control in self.controls):
             raise ValueError("control strings may hold no backslash, and their first characters nowhere else")
         openings = [*(role.opening for role in self.roles.values()), self.stranger[0]]
-        markers = [*openings, *(role.closing for role in self.roles.values()), *self.stranger]
-        if not all(marker.startswith(self.controls) for marker in markers):
+        if not all(marker.startswith(self.controls) for marker in (*openings, *self.closings, *self.stranger)):
             raise ValueError("every marker must start with a control string")
+        if any(closing in marker for closing in self.closings for marker in (*openings, self.stranger[1])):
+            raise ValueError("a closing marker may occur in no other kind of marker")
         if any(sum(other.startswith(opening) for other in openings) > 1 for opening in openings):
             raise ValueError("no opening marker may start with another")
         if unknown := {state for role in self.roles.values() for state in role.after} - {START, *self.roles}:
             raise ValueError(f"transitions start from unknown roles: {sorted(unknown)}")
 
+    @property
+    def closings(self) -> list[str]:
+        return [*(role.closing for role in self.roles.values()), self.stranger[2]]
+
 
 INSTRUCTION_TEMPLATE = ChatTemplate(
     roles={
@@ -139,33 +145,35 @@ def read_turns(text: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> C
     """The turns of a formatted conversation, as an array of (`role`, `text`)."""
     before, between, after = template.stranger
     openings = _any_of(form.opening for form in template.roles.values())
-    closings = _any_of([*(form.closing for form in template.roles.values()), after])
-    turn = f"(?s)(?:({openings})|{re.escape(before)}(.*?){re.escape(between)})(.*?)(?:{closings})"
+    head = f"(?s)^(?:{openings}|{re.escape(before)}(.*?){re.escape(between)})"
     names = F.create_map(*(F.lit(value) for name, form in template.roles.items() for value in (form.opening, name)))
-    groups = enumerate(("opening", "stranger", "body"), 1)
-    found = F.arrays_zip(*(F.regexp_extract_all(text, F.lit(turn), group).alias(name) for group, name in groups))
-    return F.transform(
-        found,
-        lambda match: F.struct(
-            F.coalesce(F.try_element_at(names, match["opening"]), unescaped(match["stranger"])).alias("role"),
-            unescaped(match["body"]).alias("text"),
-        ),
-    )
+
+    def parsed(turn: Column) -> Column:
+        opening, stranger = F.regexp_extract(turn, head, 0), F.regexp_extract(turn, head, 1)
+        return F.struct(
+            F.coalesce(F.try_element_at(names, opening), unescaped(stranger)).alias("role"),
+            unescaped(F.substr(turn, F.length(opening) + 1)).alias("text"),
+        )
+
+    turns = F.split(F.substr(text, F.lit(len(template.beginning) + 1)), _any_of(template.closings))
+    return F.transform(F.array_remove(turns, ""), parsed)
 
 
 def escaped(text: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> Column:
     """`text` without any of the template's control strings."""
-    starts = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in template.controls)
-    return F.regexp_replace(text, "|".join([r"\\", *starts]), r"$0\\")
+    return F.regexp_replace(text, f"(?s)(?={_any_of([_ESCAPE, *template.controls])}).", r"$0\\")
 
 
 def unescaped(text: Column) -> Column:
     """The inverse of `escaped`."""
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    return F.when(text.contains(_ESCAPE), F.regexp_replace(text, r"(?s)\\(.)", "$1")).otherwise(text)
 
 
 def _any_of(markers: Iterable[str]) -> str:
-    return "|".join(map(re.escape, markers))
+    """A pattern for the longest of `markers` at a place. A test of the first character rules out most places fast."""
+    markers = sorted(markers, key=len, reverse=True)
+    firsts = "".join(sorted({re.escape(marker[0]) for marker in markers}))
+    return f"(?=[{firsts}])(?:{'|'.join(map(re.escape, markers))})"
 
 
 def _part_entries(rows: DataFrame) -> DataFrame:
