@@ -100,12 +100,12 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, *, text_column:
 
 
 def keep_identified(
-    docs: DataFrame, filters: LanguageFilters, min_fit: float = 0.6, *, text_column: str = "text"
+    docs: DataFrame, filters: LanguageFilters, min_fit: float = 0.5, *, text_column: str = "text"
 ) -> DataFrame:
     """The rows of `docs`, with their columns unchanged, that reach `min_fit` of their language's usual score.
 
-    This removes null, empty and letterless texts, gibberish, unknown scripts and even mixtures of languages.
-    Filters without any language cannot tell those from prose, and keep every text that has a letter.
+    This removes null, empty and letterless texts, gibberish and unknown scripts, while a text that quotes
+    another language stays. Filters without any language keep every text that has a letter.
     """
     if not filters.languages:
         return docs.where(whole_text(text_column).rlike(r"\p{L}"))

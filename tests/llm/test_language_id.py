@@ -86,6 +86,11 @@ def test_odd_rows(spark, filters):
     assert Counter(row[:2] for row in kept.collect()) == Counter(spoken)
 
 
+def test_a_text_with_a_long_foreign_quotation_stays_and_gibberish_goes(spark, filters):
+    docs = documents(spark, [(1, f"{speak('l2', 7, 55)} {speak('l5', 7, 45)}"), (2, speak("unknown", 7))])
+    assert [row.doc_id for row in keep_identified(docs, filters).collect()] == [1]
+
+
 def test_empty_tables(spark, filters):
     assert identify_language(documents(spark, []), filters).collect() == []
     untrained, docs = train_language_filters(table(spark, LABELLED, [])), documents(spark, [(1, "text"), (2, "1")])
