@@ -21,9 +21,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, groups: int = 256, small_sh
     """`pieces`, which have a `length`, with the `sequence_id` and the `offset` at which each is placed.
 
     Pieces longer than `small_share` of the capacity are rounded up within `groups` groups of equal
-    cardinality and packed by optimal configurations of those few sizes. The actual pieces then take the
-    rounded places, and the small ones go by best fit into the room that is really left. Offsets within
-    a sequence are gapless from 0; sequence ids are distinct but not consecutive.
+    cardinality and packed by optimal configurations of those few sizes. Each rounded place then takes the
+    longest actual piece that fits, and the small ones go by best fit into the room that is really left.
+    Offsets within a sequence are gapless from 0; sequence ids are distinct but not consecutive.
 
     Pieces of equal length go by a hash of their row number, so repeated rows each get a place. A piece
     whose length is null, not positive or over the capacity gets nulls. Other columns, null or not, are

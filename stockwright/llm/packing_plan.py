@@ -6,7 +6,7 @@ number of groups, and not on the number of pieces.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -32,15 +32,14 @@ class Batch(NamedTuple):
 
 def plan_batches(histogram: Mapping[int, int], capacity: int, groups: int, small_share: float) -> list[Batch]:
     """Sequences that hold exactly the pieces of `histogram`, which gives the number of pieces of each length."""
-    large = {length: count for length, count in histogram.items() if length > capacity * small_share}
-    rest = Counter({length: count for length, count in histogram.items() if length not in large})
-    members = rounded_groups(large, groups)
+    left = Counter(histogram)
+    large = sorted(length for length in +left if length > capacity * small_share)
+    members = rounded_groups({length: left[length] for length in large}, groups)
+    configurations = best_configurations({size: group.total() for size, group in members.items()}, capacity)
     batches = []
-    for sizes, sequences in best_configurations({size: group.total() for size, group in members.items()}, capacity):
-        batches += _substituted(sizes, sequences, members, capacity)
-    for group in members.values():
-        rest += group
-    return best_fit(batches, rest, capacity)
+    for sizes, sequences in sorted(configurations, reverse=True):
+        batches += _substituted(sizes, Batch(capacity, (), sequences), large, left)
+    return best_fit(batches, left, capacity)
 
 
 def rounded_groups(histogram: Mapping[int, int], groups: int) -> dict[int, Counter]:
@@ -103,19 +102,29 @@ def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
     return held
 
 
-def _substituted(sizes: list[int], sequences: int, members: dict[int, Counter], capacity: int) -> list[Batch]:
-    """Fill each rounded place of a configuration with actual lengths, which are taken out of `members`."""
-    batches = [Batch(capacity, (), sequences)]
+def _substituted(sizes: list[int], empty: Batch, lengths: list[int], left: Counter) -> list[Batch]:
+    """Fill the rounded places of a configuration with actual pieces, which are taken out of `left`.
+
+    A place takes the longest of the ascending `lengths` that leaves the later places their rounded sizes.
+    The room that rounding has set aside is thus used up, instead of staying in slivers that nothing fits.
+    """
+    batches, reserved = [empty], sum(sizes)
     for size in sizes:
-        group, waiting, batches = members[size], sorted(batches), []
-        while waiting and group:
-            batch, length = waiting.pop(), min(group)
-            taken = min(batch.sequences, group[length])
+        waiting, batches, reserved = batches, [], reserved - size
+        while waiting:
+            batch = waiting.pop()
+            fitting = bisect_right(lengths, batch.room - reserved)
+            if not fitting:
+                batches.append(batch)
+                continue
+            length = lengths[fitting - 1]
+            taken = min(batch.sequences, left[length])
             batches.append(batch.holding(length, 1, taken))
-            group -= {length: taken}
+            left[length] -= taken
+            if not left[length]:
+                del lengths[fitting - 1]
             if taken < batch.sequences:
                 waiting.append(batch._replace(sequences=batch.sequences - taken))
-        batches += waiting
     return [batch for batch in batches if batch.contents]
 
 

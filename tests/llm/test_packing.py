@@ -77,6 +77,12 @@ def test_configurations_beat_plain_best_fit_on_its_classic_bad_case():
     assert sum(batch.sequences for batch in plan_batches(histogram, 100, 5, 0.125)) == 9000
 
 
+def test_the_room_that_rounding_sets_aside_is_used_by_longer_pieces():
+    histogram = {length: 300 - length for length in range(1, 256)}
+    lower_bound = sum(length * count for length, count in histogram.items()) / 256
+    assert sum(batch.sequences for batch in plan_batches(histogram, 256, 100, 0.125)) <= 1.002 * lower_bound
+
+
 def test_pieces_of_one_hot_length_repeated_rows_and_unusable_lengths(spark):
     rows = [(number, 30 if number % 2 else 1 + number % 100) for number in range(3000)] + [(5, 30)] * 3 + [(None, 100)]
     unusable = [(1, None), (2, 0), (3, 101)]
