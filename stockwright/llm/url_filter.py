@@ -45,7 +45,7 @@ class TreeSettings:
     min_support: int = 5  # URLs from which a name is frequent
     min_variants: int = 5  # rare names under one node from which they count as one variable
     max_z: float = 2.58  # two-proportion z statistic up to which branches are alike (1 % level)
-    levels: int = 8  # path levels that are told apart; all deeper ones form one last wildcard
+    levels: int = 8  # path levels that are grown one by one; the whole rest of a path is then a single branch
     prior: float = 0.5  # purity of a template without labels
     prior_weight: float = 2.0  # labels that the prior is worth
     reject_at: float = 0.8
@@ -118,12 +118,10 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 
 def _shape(levels: int) -> Column:
-    """The path's segments, with those that look like variables already replaced by the wildcard."""
-    segments = F.slice(F.array_remove(F.split("path", "/"), ""), 1, levels + 1)
-    return F.transform(
-        segments,
-        lambda name, level: F.when(level == levels, "**").when(name.rlike(_VARIABLE_SEGMENT), WILDCARD).otherwise(name),
-    )
+    """The path's segments, with the wildcard for those that look like variables; all below `levels` are joined."""
+    names = F.array_remove(F.split("path", "/"), "")
+    segments = F.transform(names, lambda name: F.when(name.rlike(_VARIABLE_SEGMENT), WILDCARD).otherwise(name))
+    return F.array_remove(F.split(F.array_join(segments, "/"), "/", levels + 1), "")
 
 
 def _templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:

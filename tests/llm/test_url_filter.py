@@ -7,9 +7,9 @@ from stockwright.llm.url_filter import Rule, TreeSettings, judge_urls
 from tests.llm.samples import table, with_clashes
 
 
-def judged(spark, labelled_paths, host="site.test"):
+def judged(spark, labelled_paths, host="site.test", settings=TreeSettings()):
     rows = [(number, f"http://{host}{path}", bad) for number, (path, bad) in enumerate(labelled_paths)]
-    result = judge_urls(table(spark, "page_id long, url string, bad boolean", rows), unwanted=F.col("bad"))
+    result = judge_urls(table(spark, "page_id long, url string, bad boolean", rows), (), F.col("bad"), settings)
     return {row.path: row for row in result.collect()}
 
 
@@ -66,11 +66,18 @@ def test_similar_branches_are_merged_and_a_different_one_is_not(spark):
     assert result["/help/5"][4:] == ("allow", "/help/*", 0.5)
 
 
+def test_paths_that_differ_only_below_the_last_level_are_told_apart(spark):
+    paths = [(f"/a/b/{number}/{page}", page == "offers") for number in range(8) for page in ("offers", "posts")]
+    result = judged(spark, paths, settings=TreeSettings(levels=1))
+    assert result["/a/b/7/offers"][4:6] == ("block", "/a/b/*/offers")
+    assert result["/a/b/7/posts"][4:6] == ("allow", "/a/b/*/posts")
+
+
 def test_a_very_long_url_and_tied_rules(spark):
     pages = table(spark, "page_id long, url string", [(1, "http://a.test" + "/x" * 50_000)])
     rules = [Rule("allow", "a.test", "/x"), Rule("block", "a.test", "/x")]
     (row,) = judge_urls(pages, rules, settings=TreeSettings(levels=1)).collect()
-    assert (len(row.path), row.verdict, row.template) == (100_000, "block", "/x/**")
+    assert (len(row.path), row.verdict, row.template) == (100_000, "block", "/x" * 50_000)
 
 
 def test_no_pages(spark):
