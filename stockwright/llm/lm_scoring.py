@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -237,9 +237,9 @@ def _assembled(model: NgramModel) -> tuple[np.ndarray, np.ndarray, CountFilter]:
 def _with_sharded_model(texts: DataFrame, model: NgramModel, score: Callable, schema: str) -> DataFrame:
     order, shards = model.order, model.shards
     groups = _text_bytes(texts) // _TEXT_BYTES_PER_GROUP + 1
-
-    def in_groups() -> GroupedData:
-        return texts.withColumn("group", F.pmod(F.xxhash64("id", "text"), F.lit(groups))).groupBy("group")
+    # Row numbers spread even identical rows. Staging fixes them, so that answers return to the rows that asked.
+    dealt = texts.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+    in_groups = staged(dealt, "grouped-texts", compression="zstd").groupBy("group")
 
     def distinct_keys(members: pa.Table) -> np.ndarray:
         keys = np.sort(np.concatenate(_ngrams(members["text"].combine_chunks(), order)[0]))
@@ -257,10 +257,10 @@ def _with_sharded_model(texts: DataFrame, model: NgramModel, score: Callable, sc
         levels_of = partial(looked_up, keys, unpacked(answers["levels"], np.uint8)[0])
         return pa.Table.from_batches([score(batch, counts_of, levels_of) for batch in members.to_batches()])
 
-    questions = in_groups().applyInArrow(ask, "shard long, group long, keys binary")
+    questions = in_groups.applyInArrow(ask, "shard long, group long, keys binary")
     mixed = model.table.select("shard", "words", "counts", "cells").unionByName(questions, allowMissingColumns=True)
     answers = _dealt_by_shard(mixed, "group").mapInArrow(partial(_answer, shards=shards), _ANSWERS)
-    return in_groups().cogroup(answers.groupBy("asker")).applyInArrow(score_group, schema)
+    return in_groups.cogroup(answers.groupBy("asker")).applyInArrow(score_group, schema)
 
 
 def _answer(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:

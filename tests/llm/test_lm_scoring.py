@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from stockwright.llm import lm_scoring
 from stockwright.llm.count_filter import CountFilter, expected_count, filled_cells, level_of
 from stockwright.llm.jobs import document_likelihoods
 from stockwright.llm.lm_scoring import score_texts, train_ngram_model
@@ -73,6 +74,16 @@ def test_the_baseline_is_exact_and_both_ways_of_scoring_agree_on_odd_rows(spark)
     assert Counter(score_texts(docs, model, broadcast_limit=0).collect()) == Counter(broadcast)
 
 
+def test_identical_rows_are_spread_over_the_groups_that_ask_a_sharded_model(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_TEXT_BYTES_PER_GROUP", 10_000)
+    docs = documents(spark, [(None, text(0, 20))] * 600 + [(seed, text(seed, 20)) for seed in range(200)])
+    model = train_ngram_model(docs)
+    scored = score_texts(docs, model, broadcast_limit=0)
+    grouped = spark.read.parquet(*(file for file in scored.inputFiles() if "grouped-texts" in file))
+    assert max(size for _, size in grouped.groupBy("group").count().collect()) < 150
+    assert Counter(scored.collect()) == Counter(score_texts(docs, model).collect())
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_follow_the_definition_up_to_false_positives(spark, order):
     training = [text(seed % 50, 8) for seed in range(120)]
@@ -97,6 +108,7 @@ def test_empty_tables(spark):
     model = train_ngram_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
     assert score_texts(documents(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0.0, 0.0, 1.0)]
+    assert score_texts(documents(spark, []), model, broadcast_limit=-1).collect() == []
 
 
 def test_the_samples_have_the_exact_baseline_and_a_better_held_out_score(spark, data_dir):
