@@ -16,6 +16,7 @@ _BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre section ul".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset("aside audio button dialog footer form label menu nav object select svg video".split())
@@ -37,6 +38,10 @@ _FURNITURE_WORDS = frozenset(
     "replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
     "topbar widget".split()
 )
+# Those that are unmistakable even inside a longer word, such as "commentlist".
+_FURNITURE_STEM = re.compile("adsby|advert|breadcrumb|comment(?!ary)|cookie|footer|navbar|newsletter|sidebar")
+# Class names that give a topic or a feature of an element, such as "tag-search" or "no-sidebar", but not what it is.
+_QUALIFIER = re.compile(r"(?<![\w-])(?:category|has|no|tag|topic|with|without)[-_]\S+", re.IGNORECASE)
 _HEADER_WORDS = frozenset({"head", "header"})
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
@@ -172,11 +177,13 @@ class _Page:
 def _role(tag: str, attributes: str) -> Role:
     if tag in ("html", "body"):
         return Role.NONE
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    invisible = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
-    if tag in _FURNITURE_TAGS or invisible or words & _FURNITURE_WORDS:
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    # The id of a heading usually repeats its text.
+    naming = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "id", "role", "itemprop")
+    names = _QUALIFIER.sub("", " ".join(values.get(name, "") for name in naming))
+    words = {word.lower() for word in _NAME_WORD.findall(names)} | {values.get("aria-label", "").lower()}
+    invisible = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    if tag in _FURNITURE_TAGS or invisible or words & _FURNITURE_WORDS or _FURNITURE_STEM.search(names.lower()):
         return Role.FURNITURE
     if tag == "header" or words & _HEADER_WORDS:
         return Role.HEADER

@@ -3,25 +3,26 @@
 The first pass judges each block alone, by its length, link density and stop-word density. The second
 lets the blocks that remain undecided inherit the label of their nearest decided neighbours.
 
-Markup narrows the field where it can. Regions declared as menus, adverts, comments and the like are
-boilerplate. Inside a recognisable article a lack of stop words is no proof against a block, and the
-article's edges count as good neighbours, so that its lists, tables and short lines are kept.
+Markup narrows the field where it can. Regions declared or headed as menus, adverts, comments and the
+like are boilerplate. Inside a recognisable article a lack of stop words is no proof against a block,
+and the article's edges count as good neighbours, so that its lists, tables and short lines are kept.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stockwright.llm.arrays import as_list
-from stockwright.llm.html_blocks import Block, Region, Role, page_blocks
+from stockwright.llm.html_blocks import HEADINGS, Block, Region, Role, page_blocks
 from stockwright.llm.tasks import per_text
 
 # The most frequent function words of English, German, French and Spanish.
@@ -33,7 +34,17 @@ STOP_WORDS = frozenset(
     à au aux avec ce dans de des du elle en est et il la le les mais ne ou par pas pour que qui sont sur un une
     al como con del el las lo los más no para pero por se su sus una y""".split()
 )
-_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+# The wording, in the same languages, of headings over comments, teasers and adverts, and of links under a comment.
+_FURNITURE_HEADING = re.compile(
+    r"""(?:(?:\d+|no|one|all|latest|recent|readers?['’]?|user)\s)?
+        (?: comments? | replies | kommentare? | commentaires? | comentarios?
+          | (?:add|leave|post|write)\sa\s(?:comment|reply) | \d+\s(?:comments?|responses?|thoughts?)(?:\s(?:on|to)\s.*)?
+          | (?:more|popular|related)\s(?:articles|posts|stories) | you\s(?:may|might)\salso\slike
+          | advertisement | sponsored | anzeige | publicité | publicidad
+        )(?:\s?\(\d+\))?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_REPLY_LINKS = frozenset({"reply", "antworten", "répondre", "responder"})
 _PUNCTUATION = ".,;:!?\"'()«»“”‘’¿¡"
 
 
@@ -142,7 +153,8 @@ def _zones(blocks: list[Block], regions: list[Region], rules: BlockRules) -> tup
         if wraps_page and region.role in (Role.FURNITURE, Role.HEADER):
             region.role = Role.CONTENT if region.tag in ("article", "main") else Role.NONE
 
-    furniture = _covered(count, (region for region in regions if region.role is Role.FURNITURE))
+    declared = [region for region in regions if region.role is Role.FURNITURE]
+    furniture = _covered(count, [*declared, *_furniture_by_wording(blocks, regions, titles)])
     header = _covered(count, (region for region in regions if region.role is Role.HEADER))
     prose = [
         len(block.text)
@@ -152,6 +164,8 @@ def _zones(blocks: list[Block], regions: list[Region], rules: BlockRules) -> tup
     ]
     open_blocks = _Totals(not out for out in furniture)
     headlines = [place for place, block in enumerate(blocks) if block.tag == "h1" and not furniture[place]]
+    # A headline that is a link names the site or another article, unless there is no other.
+    headlines = [place for place in headlines if blocks[place].link_density <= rules.max_link_density] or headlines
     regions = [region for region in regions if open_blocks[region]]
     if article := _declared_article(regions, headlines, prose):
         is_certain = any(titles[region] for region in article)
@@ -163,12 +177,30 @@ def _zones(blocks: list[Block], regions: list[Region], rules: BlockRules) -> tup
     if article and article[0].start - 1 in headlines and not (is_certain or header[article[0].start - 1]):
         inside[article[0].start - 1] = True
     excluded = [
-        out or (head and not (within and block.tag in _HEADINGS)) or (is_all and not within)
+        out or (head and not (within and block.tag in HEADINGS)) or (is_all and not within)
         for block, out, head, within in zip(blocks, furniture, header, inside)
     ]
     return inside, excluded
 
 
+def _furniture_by_wording(blocks: list[Block], regions: list[Region], titles: _Totals) -> Iterator[Region]:
+    """The sections under headings such as "3 comments", and the elements that end in a link to reply."""
+    waiting, around = [region for region in reversed(regions) if region.end - region.start > 1], regions[:1]
+    for place, block in enumerate(blocks):
+        while around[-1].end <= place:
+            around.pop()
+        while waiting and waiting[-1].start == place:
+            around.append(waiting.pop())
+        parent = around[-1]
+        if block.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(block.text):
+            if block.tag != "h1" or titles.total > 1:
+                peers = (later for later in range(place + 1, parent.end) if "h1" <= blocks[later].tag <= block.tag)
+                yield Region(block.tag, Role.FURNITURE, block.container, place, next(peers, parent.end))
+        elif place + 1 == parent.end and block.link_density and block.text.lower() in _REPLY_LINKS:
+            if not titles[parent] and parent.role is Role.NONE and parent.start:
+                yield parent
+
+
 def _declared_article(regions: list[Region], headlines: list[int], prose: list[int]) -> list[Region]:
     """The regions that the markup declares to be the article, if any."""
     is_headline = set(headlines)
@@ -180,7 +212,7 @@ def _declared_article(regions: list[Region], headlines: list[int], prose: list[i
     if dominant := [region for region in articles if 2 * sizes[region] > sizes.total]:
         return dominant
     # Teasers and titles carry the same names as articles do, but hold little of the page's prose.
-    substantial = [region for region in declared if 4 * sizes[region] >= sizes.total and region.tag not in _HEADINGS]
+    substantial = [region for region in declared if 4 * sizes[region] >= sizes.total and region.tag not in HEADINGS]
     if titled := [region for region in substantial if titles[region]]:
         return titled[-1:]
     if articles and 4 * sum(sizes[region] for region in articles) >= sizes.total:
@@ -191,11 +223,15 @@ def _declared_article(regions: list[Region], headlines: list[int], prose: list[i
 def _implied_article(
     regions: list[Region], blocks: list[Block], headlines: list[int], prose: list[int]
 ) -> list[Region]:
-    """The container around the headline and its first prose, or else that with most prose; none if it is the page."""
+    """The container around the headline and its first prose, or else that with most prose; none if it is the page.
+
+    Of several headlines, that with most prose under it counts.
+    """
     containers = list({region.container: region for region in reversed(regions)}.values())
     if headlines:
-        lead = next((place for place in range(headlines[-1] + 1, len(prose)) if prose[place]), headlines[-1] + 1)
-        found = [region for region in containers if region.start <= headlines[-1] and lead < region.end]
+        _, title = max((sum(prose[start:end]), start) for start, end in pairwise([*headlines, len(prose)]))
+        lead = next((place for place in range(title + 1, len(prose)) if prose[place]), title + 1)
+        found = [region for region in containers if region.start <= title and lead < region.end]
     else:
         sizes = Counter()
         for block, size in zip(blocks, prose):

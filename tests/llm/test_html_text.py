@@ -55,14 +55,36 @@ def test_without_any_telling_markup_the_block_rules_decide():
         "<table><tr><td>{menu}<td>{article}<tr><td>© Us</table>",
         "<article class='post has-comments'>{article}<article class=comment>{chatter}</article></article>",
         "<article>{article}<p hidden>{chatter}<p style='display: none'>{chatter}</article><article>{chatter}</article>",
+        "<article class='post category-social tag-search'>{article}</article><div id=comments>{thread}</div>",
+        "<div class='page no-sidebar'><div>{article}</div></div><div id=comments>{thread}</div>",
+        "<div id=main>{article}<div class=commentlist>{thread}</div><div id=sitefooter>{chatter}</div></div>",
+        "<article>{article}<div aria-hidden='true'>{chatter}</div><p aria-label=Advertisement>{chatter}</article>",
+        "<main><div>{article}</div><div><h3>6 Comments</h3>{thread}</div></main>",
+        "<article>{article}<section><div><h3>Kommentare</h3></div>{thread}</section></article>",
+        "<div>{menu}</div><div>{article}<h2>Comments (6)</h2>{thread}</div><div>© Us</div>",
+        "<div>{menu}</div><div>{article}</div><div><h1>Comments</h1>{thread}</div>",
+        "<main>{article}<div><p>Ann<p>{chatter}</p><a href='#'>Reply</a></div></main>",
+        "<div>{article}</div><div><h1><a href='/'>Site</a></h1>{thread}</div>",
+        "<div>{article}</div><div><h1>About us</h1><p>{chatter}</div>",
+        "<article>{article}</article><section><article><h1><a href='/x'>Other</a></h1><p>{chatter}</article></section>",
     ],
 )
 def test_furniture_is_dropped_in_common_layouts(layout):
     article = f"<h1>A title</h1><p>{FIRST}<h2>Part two</h2><p>{SECOND}<p>{KEYWORDS}<p>The end.</p>"
-    page = layout.format(article=article, menu=MENU, chatter=CHATTER)
+    page = layout.format(article=article, menu=MENU, chatter=CHATTER, thread=f"<div><h4>Ann</h4><p>{CHATTER}</div>" * 6)
     assert main_text(f"<html><body>{page}") == f"A title {FIRST} Part two {SECOND} {KEYWORDS} The end."
 
 
+def test_an_article_may_use_the_words_that_mark_furniture():
+    page = f"<article><h1>Comments</h1><p>{FIRST}<h2 id=related-work>Related work</h2><p>{SECOND}<p>Reply</article>"
+    assert main_text(page) == f"Comments {FIRST} Related work {SECOND} Reply"
+
+
+def test_an_article_goes_on_after_a_section_of_teasers():
+    page = f"<article><h1>A title</h1><p>{FIRST}<h3>Related stories</h3><p>{CHATTER}<h2>Two</h2><p>{SECOND}</article>"
+    assert main_text(page) == f"A title {FIRST} Two {SECOND}"
+
+
 def test_without_a_headline_the_container_with_most_prose_is_the_article():
     article = f"<section><h2>One</h2><p>{FIRST}</section><section><p>{SECOND}<ul><li>An item</ul></section>"
     page = f"<div>{MEDIUM}</div><div>{article}</div><div><div>Ann says:</div><div>{CHATTER}</div></div>"
@@ -84,7 +106,9 @@ def test_any_markup_is_accepted(parts):
     assert isinstance(main_text("".join(parts)), str)
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>x</i>", "<a ", "<p a='", "<!--", "<article><h1>x", "<script "])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<b>x</i>", "<a ", "<p a='", "<!--", "<article><h1>x", "<script ", "<h2>Comments</h2><p>x"]
+)
 def test_time_stays_linear_on_hostile_pages(unit):
     start = time.process_time()
     main_text(unit * 50_000)
