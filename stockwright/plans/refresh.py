@@ -16,7 +16,7 @@ from stockwright.plans.replenishment import PLAN_TABLES, plan_rows
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.scratch import scratch_folder, staged
 from stockwright.sources.stored import Partitioning, StoredTable
-from stockwright.sources.warehouse import Location, check_only_grown, read_tables, stream_tables
+from stockwright.sources.warehouse import Location, check_only_grown, content_checksum, read_tables, stream_tables
 from stockwright.streaming.runner import CATCH_UP, Fold, entries, fold_stream
 
 log = logging.getLogger(__name__)
@@ -31,9 +31,9 @@ def plan_regional_refresh(
     """Bring the plan stored at `output` up to date with newly loaded sales, and return it.
 
     Sales are new if their file is, whatever their load stamp says. Each file is read once, into totals
-    beside the plan from which all planning is done. The first call under given settings plans every
-    region; later ones recompute and rewrite only the regions that new sales affect. The result equals a
-    full run as long as the other sources, which are loaded overnight, stay as they are.
+    beside the plan from which all planning is done. The first call plans every region, and so does one
+    after a change to the settings or to any other source. Otherwise only the regions that new sales affect
+    are recomputed and rewritten. Either way the result equals a full run.
 
     The plan is committed with the last batch of sales that it includes, so a stopped call is made good
     by the next one.
@@ -44,10 +44,12 @@ def plan_regional_refresh(
     ledger = _sales_ledger(lines, tables["stock_counts"], settings, f"{output}/sales")
     (lines_read,) = entries(ledger).agg(sum_or_zero("lines")).first()
     check_only_grown(spark, location, "sell_through", tables["sell_through"].count(), lines_read)
+    others = {name: table for name, table in tables.items() if name != "sell_through"}
+    basis = {"settings": settings.fingerprint, "sources": content_checksum(others)}
     tables["sell_through"] = entries(ledger)
     plan = StoredTable(spark, output, BY_REGION)
-    marks = {"batch": ledger.marks["batch"], "settings": settings.fingerprint}
-    if plan.marks.get("settings") != settings.fingerprint:
+    marks = {"batch": ledger.marks["batch"], **basis}
+    if any(plan.marks.get(name) != value for name, value in basis.items()):
         plan.replace(plan_rows(tables, settings), marks=marks)
     elif plan.marks != marks:
         new_sales = entries(ledger).where(F.col("batch") > plan.marks["batch"])

@@ -6,6 +6,7 @@ import os
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import chain
 from urllib.parse import unquote
 
@@ -96,6 +97,17 @@ def check_only_grown(spark: SparkSession, location: Location, name: str, rows_be
         )
 
 
+def content_checksum(tables: Tables) -> str:
+    """A value that changes with the declared columns of any row, but not with the rows' order or their files."""
+
+    def hashes(name: str) -> DataFrame:
+        # The hash skips nulls, so a value that moves to the next column would go unnoticed without their flags.
+        values = F.xxhash64(F.lit(name), *SCHEMAS[name], *map(F.isnull, SCHEMAS[name]))
+        return tables[name].select(values.cast("decimal(20, 0)").alias("hash"))
+
+    return str(reduce(DataFrame.union, map(hashes, tables)).agg(F.sum("hash")).first()[0])
+
+
 def _open(spark: SparkSession, location: Location, name: str) -> DataFrame:
     if isinstance(location, Mapping):
         return location[name]

@@ -15,7 +15,7 @@ from stockwright.plans.refresh import affected_regions, plan_regional_refresh
 from stockwright.settings import DEFAULTS
 from stockwright.sources.schemas import SCHEMAS, SchemaError
 from stockwright.sources.stored import StoredTable
-from stockwright.sources.warehouse import read_tables
+from stockwright.sources.warehouse import content_checksum, read_tables
 from tests import plain_plans
 from tests.comparison import assert_matches_sql, assert_same_rows, frame, rows_of
 from tests.warehouse import add_rows, at, one_depot, read_warehouse, write_warehouse
@@ -123,6 +123,28 @@ def test_refreshing_regions_gives_the_full_plan(spark, tmp_path, messy_rows, sto
     assert rewritten.startswith("Outer_Metro_2")
 
 
+def test_a_refresh_after_a_change_to_another_source_gives_the_full_plan(spark, tmp_path, messy_rows):
+    folder = write_warehouse(tmp_path, messy_rows)
+    refresh = partial(plan_regional_refresh, spark, folder, output=str(tmp_path / "plan"))
+    refresh()
+    add_rows(folder, "stock_counts", messy_rows["stock_counts"])
+    expected = plain_plans.replenishment_plan(read_warehouse(folder))
+    assert expected != plain_plans.replenishment_plan(messy_rows)
+    assert_same_rows(rows_of(refresh()), expected)
+
+
+def test_the_checksum_follows_the_content_of_a_source_but_not_its_order(spark, tmp_path):
+    def checksum(name, rows):
+        add_rows(tmp_path / name, "targets", rows)
+        return content_checksum(read_tables(spark, tmp_path / name, "targets"))
+
+    first, moved, second = {"quorelle_target": 5.0}, {"mivanto_target": 5.0}, {"distributor": "A"}
+    variants = {"plain": [first, second], "moved": [moved, second], "repeated": [first, second, second], "empty": []}
+    checksums = {name: checksum(name, rows) for name, rows in variants.items()}
+    assert len(set(checksums.values())) == len(variants)
+    assert checksum("reordered", [second, first]) == checksums["plain"]
+
+
 @pytest.mark.parametrize(
     ("name", "brand", "day", "regions"),
     [
