@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import io
+import math
 import re
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 from hashlib import sha1
-from typing import BinaryIO, NamedTuple
+from itertools import takewhile
+from typing import NamedTuple
 from urllib.parse import quote_from_bytes
 
 # Both versions start with URL, address, date and content type, and end with the length. Version 2 has the
@@ -20,7 +22,10 @@ _ARC_HEADERS = {
     2: re.compile(_COMMON_FIELDS + rb" [\d-]+ \S+ \S+ [\d-]+ \S+ (?P<length>\d{1,18})\r?\n"),
 }
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_MEMBER_START = b"\x1f\x8b\x08"
 _VERSION_BLOCK = b"filedesc://"
+_VERSION_LINE = b"WARC/"
+_WRONG_LENGTH = "the declared length is wrong"
 _EARLIEST_STAMP = "00000101000000"
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _WARC_FIELD = re.compile(r"^([^:\n]+):[ \t]*([^\r\n]*)", re.MULTILINE)
@@ -79,95 +84,142 @@ def warc_bytes(fields: Mapping[str, str | None], block: bytes) -> bytes:
 
 def arc_records(content: bytes) -> Iterator[ArcRecord | Damage]:
     """The records of an ARC file, or of several joined. After damage, reading goes on at the next header line."""
-    stream, offset, versions, in_damage = _opened(content), 0, (2, 1), False
-    try:
-        while line := stream.readline():
-            start, offset = offset, offset + len(line)
-            if not line.strip():
-                continue
-            opens_file = line.startswith(_VERSION_BLOCK)
-            header = _arc_header(line, start, (2, 1) if opens_file else versions)
-            if header is None:
-                if not in_damage:
-                    yield Damage(start, "not a header line")
-                in_damage = True
-                continue
-            record, length = header
-            block = _read(stream, length)
-            # Writers disagree on whether the length of the version block includes the blank line after it.
-            rest = b"" if opens_file else stream.readline()
-            offset += len(block) + len(rest)
-            in_damage = len(block) < length or bool(rest.strip())
-            yield Damage(start, "the declared length is wrong") if in_damage else record._replace(block=block)
-            if opens_file:
-                versions = (int(block[:1]),) if block[:2] in (b"1 ", b"2 ") else (record.version,)
-    except _BROKEN_STREAM:
-        yield Damage(offset, "the compressed stream is broken")
+    reader, versions = _Reader(content), (2, 1)
+
+    def record_at(line: bytes, start: int) -> ArcRecord | Damage | None:
+        nonlocal versions
+        opens_file = line.startswith(_VERSION_BLOCK)
+        header = _arc_header(line, start, (2, 1) if opens_file else versions)
+        if header is None:
+            return None
+        record, length = header
+        block = reader.block(length)
+        # Writers disagree on whether the length of the version block includes the blank line after it.
+        rest = b"" if opens_file else reader.line()
+        if opens_file:
+            versions = (int(block[:1]),) if block[:2] in (b"1 ", b"2 ") else (record.version,)
+        if len(block) < length or rest.strip():
+            reader.put_back(block + rest)
+            return Damage(start, _WRONG_LENGTH)
+        return record._replace(block=block)
+
+    return _records(reader, record_at, "not a header line")
 
 
 def warc_records(content: bytes) -> Iterator[WarcRecord | Damage]:
     """The records of a WARC file. After damage, reading goes on at the next version line."""
-    stream, offset, in_damage = _opened(content), 0, False
-    try:
-        while line := stream.readline():
-            start, offset = offset, offset + len(line)
-            if not line.startswith(b"WARC/"):
-                if line.strip() and not in_damage:
-                    in_damage = True
-                    yield Damage(start, "not a version line")
+    reader = _Reader(content)
+
+    def record_at(line: bytes, start: int) -> WarcRecord | Damage | None:
+        if not line.startswith(_VERSION_LINE):
+            return None
+        head = b"".join(takewhile(bytes.strip, iter(reader.line, b"")))
+        fields = {name.lower(): value for name, value in _WARC_FIELD.findall(head.decode(errors="replace"))}
+        declared = fields.get("content-length", "")
+        length = int(declared) if declared.isdecimal() and len(declared) <= 18 else -1
+        block, rest = reader.block(length), reader.line()
+        if len(block) != length or (rest.strip() and not rest.startswith(_VERSION_LINE)):
+            reader.put_back(block + rest)
+            return Damage(start, _WRONG_LENGTH)
+        reader.put_back(rest)
+        return WarcRecord(start, fields, block)
+
+    return _records(reader, record_at, "not a version line")
+
+
+def _records(reader: _Reader, record_at: Callable[[bytes, int], tuple | None], stray: str) -> Iterator:
+    """What `record_at` reads from each line and offset. A run of lines that start no record is the problem `stray`."""
+    in_damage = False
+    while True:
+        start = reader.offset
+        try:
+            if not (line := reader.line()):
+                return
+            if line.isspace():
                 continue
-            head = []
-            for line in stream:
-                head.append(line)
-                if line.isspace():
-                    break
-            head = b"".join(head)
-            fields = {name.lower(): value for name, value in _WARC_FIELD.findall(head.decode(errors="replace"))}
-            declared = fields.get("content-length", "")
-            length = int(declared) if declared.isdecimal() and len(declared) <= 18 else -1
-            block = _read(stream, length)
-            offset += len(head) + len(block)
-            in_damage = len(block) != length
-            yield Damage(start, "the declared length is wrong") if in_damage else WarcRecord(start, fields, block)
-    except _BROKEN_STREAM:
-        yield Damage(offset, "the compressed stream is broken")
+            found = record_at(line, start)
+        except _BROKEN_STREAM:
+            found = Damage(start, "the compressed stream is broken")
+        if found or not in_damage:
+            yield found or Damage(start, stray)
+        in_damage = found is None or isinstance(found, Damage)
+
+
+class _Reader:
+    """The uncompressed content of a file. What a wrong length has swallowed can be put back and searched."""
+
+    def __init__(self, content: bytes) -> None:
+        is_gzipped = content.startswith(_MEMBER_START[:2])
+        self._stream = io.BufferedReader(_Inflated(content), 8 * _INFLATE_STEP) if is_gzipped else io.BytesIO(content)
+        self._returned = io.BytesIO()
+        self._size = math.inf
+        self.offset = 0
+
+    def line(self) -> bytes:
+        line = self._returned.readline()
+        if not line.endswith(b"\n"):
+            line += self._stream.readline()
+        self.offset += len(line)
+        return line
+
+    def block(self, length: int) -> bytes:
+        """The next `length` bytes, or fewer if the file lacks them. No memory is reserved for a wrong length."""
+        parts, end = [], self.offset + length
+        while self.offset < end <= self._size:
+            step = min(end - self.offset, _READ_STEP)
+            parts.append(self._returned.read(step) or self._stream.read(step))
+            self.offset += len(parts[-1])
+            if not parts[-1]:
+                self._size = self.offset
+        return b"".join(parts)
+
+    def put_back(self, content: bytes) -> None:
+        """Return to the start of `content`, which is what was read last."""
+        if self._returned.read(1):
+            self._returned.seek(-len(content) - 1, io.SEEK_CUR)
+        else:
+            self._returned = io.BytesIO(content)
+        self.offset -= len(content)
 
 
 class _Inflated(io.RawIOBase):
-    """Gzipped content. `gzip.GzipFile` copies its whole buffer at every member, and here each record is one."""
+    """Gzipped content. A broken member raises once, and reading then goes on with the next one.
+
+    `gzip.GzipFile` cannot resume, and copies its whole buffer at every member, of which each record is one.
+    """
 
     def __init__(self, content: bytes) -> None:
-        self._source, self._pending, self._member = io.BytesIO(content), b"", zlib.decompressobj(GZIP_FORMAT)
+        self._content = content
+        self._start_member(0)
+
+    def _start_member(self, position: int) -> None:
+        self._member, self._start, self._position = zlib.decompressobj(GZIP_FORMAT), position, position
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, target: memoryview) -> int:
-        while (compressed := self._pending or self._source.read(_INFLATE_STEP)) or not self._member.eof:
+        try:
+            inflated = self._inflate(len(target))
+        except _BROKEN_STREAM:
+            following = self._content.find(_MEMBER_START, self._start + 1)
+            self._start_member(following if following >= 0 else len(self._content))
+            raise
+        target[: len(inflated)] = inflated
+        return len(inflated)
+
+    def _inflate(self, limit: int) -> bytes:
+        while self._start < len(self._content):
+            compressed = self._content[self._position : self._position + _INFLATE_STEP]
+            inflated = self._member.decompress(compressed, limit)
+            self._position += len(compressed) - len(self._member.unused_data or self._member.unconsumed_tail)
             if self._member.eof:
-                self._member = zlib.decompressobj(GZIP_FORMAT)
-            inflated = self._member.decompress(compressed, len(target))
-            self._pending = self._member.unused_data or self._member.unconsumed_tail
+                self._start_member(self._position)
+            elif not (compressed or inflated):
+                raise EOFError("the gzip member is incomplete")
             if inflated:
-                target[: len(inflated)] = inflated
-                return len(inflated)
-            if not (compressed or self._member.eof):
-                raise EOFError("the last gzip member is incomplete")
-        return 0
-
-
-def _opened(content: bytes) -> BinaryIO:
-    is_gzipped = content.startswith(b"\x1f\x8b")
-    return io.BufferedReader(_Inflated(content), 8 * _INFLATE_STEP) if is_gzipped else io.BytesIO(content)
-
-
-def _read(stream: BinaryIO, length: int) -> bytes:
-    """Up to `length` bytes, without reserving the memory that a wrong length asks for."""
-    parts = []
-    while length > 0 and (part := stream.read(min(length, _READ_STEP))):
-        parts.append(part)
-        length -= len(part)
-    return b"".join(parts)
+                return inflated
+        return b""
 
 
 def _arc_header(line: bytes, offset: int, versions: tuple[int, ...]) -> tuple[ArcRecord, int] | None:

@@ -67,9 +67,10 @@ def convert_arc(
 
     The list has `path`, `offset`, `problem`, `record_id`, `record_type`, `url`, `date`, `http_headers`,
     `payload_digest`, `payload_bytes`, `arc_version` and `refers_to`. A damaged stretch of a file is
-    skipped, and listed with its `problem`. Null or empty content holds no records, a null path is empty,
-    and payloads may be empty or of any length. An archive that is given twice is converted twice, under
-    the same ids. Other columns are ignored, and no archives give a folder without records.
+    skipped, and listed with its `problem`; the records after a broken gzip member, or under a wrong length,
+    are still converted. Null or empty content holds no records, a null path is empty, and payloads may be
+    empty or of any length. An archive that is given twice is converted twice, under the same ids. Other
+    columns are ignored, and no archives give a folder without records.
     """
     archives = _files(archives)
     listed = staged(_per_file(archives, _listing, f"{_RECORD}, payload_bytes long, arc_version int"), "arc-records")
