@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # HTML element names, by how they affect the flow of text.
@@ -81,13 +83,38 @@ class Block(NamedTuple):
 
 @dataclass
 class Region:
-    """An element, which holds the blocks from `start` up to `end`, and is or lies in the `container` of that number."""
+    """An element, which holds the blocks from `start` up to `end`, and is or lies in the `container` of that number.
+
+    `depth` counts the elements around it, and `attributes` are as written.
+    """
 
     tag: str
     role: Role
     container: int
     start: int
     end: int = 0
+    depth: int = 0
+    attributes: str = ""
+
+
+class Totals:
+    """The sum of one value per block over any region, in constant time."""
+
+    def __init__(self, values: Iterable[float]) -> None:
+        self._running = list(accumulate(values, initial=0))
+        self.total = self._running[-1]
+
+    def __getitem__(self, region: Region) -> float:
+        return self._running[region.end] - self._running[region.start]
+
+
+def covered(count: int, regions: Iterable[Region]) -> list[bool]:
+    """Whether each of `count` blocks lies in one of `regions`."""
+    steps = [0] * (count + 1)
+    for region in regions:
+        steps[region.start] += 1
+        steps[region.end] -= 1
+    return [depth > 0 for depth in accumulate(steps[:count])]
 
 
 def page_blocks(html: str) -> tuple[list[Block], list[Region]]:
@@ -150,7 +177,7 @@ class _Page:
         if tag in _BLOCK_TAGS or role is Role.FURNITURE:
             self._end_block()
             container = self._current.container if tag in _TEXT_TAGS else len(self.regions)
-            self.regions.append(Region(tag, role, container, len(self.blocks)))
+            self.regions.append(Region(tag, role, container, len(self.blocks), depth=depth, attributes=attributes))
             self._open_regions.append((depth, self.regions[-1]))
 
     def close(self, tag: str) -> None:

@@ -3,26 +3,26 @@
 The first pass judges each block alone, by its length, link density and stop-word density. The second
 lets the blocks that remain undecided inherit the label of their nearest decided neighbours.
 
-Markup narrows the field where it can. Regions declared or headed as menus, adverts, comments and the
+Markup narrows the field where it can. Regions declared or recognised as menus, adverts, comments and the
 like are boilerplate. Inside a recognisable article a lack of stop words is no proof against a block,
 and the article's edges count as good neighbours, so that its lists, tables and short lines are kept.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import partial
-from itertools import accumulate, groupby, pairwise
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stockwright.llm.arrays import as_list
-from stockwright.llm.html_blocks import HEADINGS, Block, Region, Role, page_blocks
+from stockwright.llm.html_blocks import HEADINGS, Block, Region, Role, Totals, covered, page_blocks
+from stockwright.llm.html_furniture import is_notice, unmarked_furniture
 from stockwright.llm.tasks import per_text
 
 # The most frequent function words of English, German, French and Spanish.
@@ -34,17 +34,6 @@ STOP_WORDS = frozenset(
     à au aux avec ce dans de des du elle en est et il la le les mais ne ou par pas pour que qui sont sur un une
     al como con del el las lo los más no para pero por se su sus una y""".split()
 )
-# The wording, in the same languages, of headings over comments, teasers and adverts, and of links under a comment.
-_FURNITURE_HEADING = re.compile(
-    r"""(?:(?:\d+|no|one|all|latest|recent|readers?['’]?|user)\s)?
-        (?: comments? | replies | kommentare? | commentaires? | comentarios?
-          | (?:add|leave|post|write)\sa\s(?:comment|reply) | \d+\s(?:comments?|responses?|thoughts?)(?:\s(?:on|to)\s.*)?
-          | (?:more|popular|related)\s(?:articles|posts|stories) | you\s(?:may|might)\salso\slike
-          | advertisement | sponsored | anzeige | publicité | publicidad
-        )(?:\s?\(\d+\))?:?""",
-    re.IGNORECASE | re.VERBOSE,
-)
-_REPLY_LINKS = frozenset({"reply", "antworten", "répondre", "responder"})
 _PUNCTUATION = ".,;:!?\"'()«»“”‘’¿¡"
 
 
@@ -105,7 +94,7 @@ def label_alone(block: Block, rules: BlockRules, in_article: bool = False) -> La
         return Label.GOOD
     if block.link_density > (rules.max_article_link_density if in_article else rules.max_link_density):
         return Label.BAD
-    if "©" in block.text and len(block.text) < rules.long_from and not in_article:
+    if not in_article and (is_notice(block) or ("©" in block.text and len(block.text) < rules.long_from)):
         return Label.BAD
     if block.tag == "h1":
         return Label.NEAR_GOOD
@@ -141,10 +130,10 @@ def inherit_labels(labels: Sequence[Label], in_article: bool = False) -> list[bo
 def _zones(blocks: list[Block], regions: list[Region], rules: BlockRules) -> tuple[list[bool], list[bool]]:
     """For each block, whether it stands in the article, and whether the markup rules it out."""
     count = len(blocks)
-    unlinked = _Totals(len(block.text) * (1 - block.link_density) for block in blocks)
-    titles = _Totals(block.tag == "h1" for block in blocks)
+    unlinked = Totals(len(block.text) * (1 - block.link_density) for block in blocks)
+    titles = Totals(block.tag == "h1" for block in blocks)
     cores = {region.start for region in regions if region.tag == "main" or (region.tag == "article" and titles[region])}
-    core_starts = _Totals(place in cores for place in range(count))
+    core_starts = Totals(place in cores for place in range(count))
 
     for region in regions:
         # Layouts such as "with-sidebar", or a form around everything, only sound like furniture.
@@ -154,25 +143,26 @@ def _zones(blocks: list[Block], regions: list[Region], rules: BlockRules) -> tup
             region.role = Role.CONTENT if region.tag in ("article", "main") else Role.NONE
 
     declared = [region for region in regions if region.role is Role.FURNITURE]
-    furniture = _covered(count, [*declared, *_furniture_by_wording(blocks, regions, titles)])
-    header = _covered(count, (region for region in regions if region.role is Role.HEADER))
+    furniture = covered(count, [*declared, *unmarked_furniture(blocks, regions, rules.short_below)])
+    header = covered(count, (region for region in regions if region.role is Role.HEADER))
     prose = [
         len(block.text)
         if len(block.text) >= rules.short_below and block.link_density <= rules.max_link_density and not (out or head)
         else 0
         for block, out, head in zip(blocks, furniture, header)
     ]
-    open_blocks = _Totals(not out for out in furniture)
+    open_blocks = Totals(not out for out in furniture)
     headlines = [place for place, block in enumerate(blocks) if block.tag == "h1" and not furniture[place]]
     # A headline that is a link names the site or another article, unless there is no other.
     headlines = [place for place in headlines if blocks[place].link_density <= rules.max_link_density] or headlines
-    regions = [region for region in regions if open_blocks[region]]
-    if article := _declared_article(regions, headlines, prose):
+    candidates = [region for region in regions if open_blocks[region]]
+    if article := _declared_article(candidates, headlines, prose):
         is_certain = any(titles[region] for region in article)
     else:
-        article = _implied_article(regions, blocks, headlines, prose)
-        is_certain = any(titles[region] and _Totals(map(bool, prose))[region] > 1 for region in article)
-    inside = _covered(count, article)
+        article = _implied_article(candidates, blocks, headlines, prose)
+        is_certain = any(titles[region] and Totals(map(bool, prose))[region] > 1 for region in article)
+        article += [part for first in article for part in _continuations(first, regions, blocks, titles)]
+    inside = covered(count, article)
     is_all = is_certain or 2 * sum(size for size, within in zip(prose, inside) if within) > sum(prose)
     if article and article[0].start - 1 in headlines and not (is_certain or header[article[0].start - 1]):
         inside[article[0].start - 1] = True
@@ -183,28 +173,10 @@ def _zones(blocks: list[Block], regions: list[Region], rules: BlockRules) -> tup
     return inside, excluded
 
 
-def _furniture_by_wording(blocks: list[Block], regions: list[Region], titles: _Totals) -> Iterator[Region]:
-    """The sections under headings such as "3 comments", and the elements that end in a link to reply."""
-    waiting, around = [region for region in reversed(regions) if region.end - region.start > 1], regions[:1]
-    for place, block in enumerate(blocks):
-        while around[-1].end <= place:
-            around.pop()
-        while waiting and waiting[-1].start == place:
-            around.append(waiting.pop())
-        parent = around[-1]
-        if block.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(block.text):
-            if block.tag != "h1" or titles.total > 1:
-                peers = (later for later in range(place + 1, parent.end) if "h1" <= blocks[later].tag <= block.tag)
-                yield Region(block.tag, Role.FURNITURE, block.container, place, next(peers, parent.end))
-        elif place + 1 == parent.end and block.link_density and block.text.lower() in _REPLY_LINKS:
-            if not titles[parent] and parent.role is Role.NONE and parent.start:
-                yield parent
-
-
 def _declared_article(regions: list[Region], headlines: list[int], prose: list[int]) -> list[Region]:
     """The regions that the markup declares to be the article, if any."""
     is_headline = set(headlines)
-    titles, sizes = _Totals(place in is_headline for place in range(len(prose))), _Totals(prose)
+    titles, sizes = Totals(place in is_headline for place in range(len(prose))), Totals(prose)
     declared = [region for region in regions if region.role is Role.CONTENT]
     articles = [region for region in declared if region.tag == "article"]
     if titled := [region for region in articles if titles[region]]:
@@ -242,21 +214,15 @@ def _implied_article(
     return [region for region in smallest if 1 < region.end - region.start < len(blocks)]
 
 
-class _Totals:
-    """The sum of one value per block over any region, in constant time."""
-
-    def __init__(self, values: Iterable[float]) -> None:
-        self._running = list(accumulate(values, initial=0))
-        self.total = self._running[-1]
-
-    def __getitem__(self, region: Region) -> float:
-        return self._running[region.end] - self._running[region.start]
-
-
-def _covered(count: int, regions: Iterable[Region]) -> list[bool]:
-    """Whether each of `count` blocks lies in one of `regions`."""
-    steps = [0] * (count + 1)
+def _continuations(first: Region, regions: list[Region], blocks: list[Block], titles: Totals) -> Iterator[Region]:
+    """The further parts of an article that adverts interrupt: siblings with the same markup that go on with text."""
+    end = reached = first.end
     for region in regions:
-        steps[region.start] += 1
-        steps[region.end] -= 1
-    return [depth > 0 for depth in accumulate(steps[:count])]
+        if region.start != reached or region.depth != first.depth:
+            continue
+        is_twin = (region.tag, region.attributes) == (first.tag, first.attributes) and not titles[region]
+        if region.role is Role.FURNITURE and region.tag in ("aside", "div", "ins"):
+            reached = region.end
+        elif reached > end and is_twin and blocks[region.start].container == region.container:
+            end = reached = region.end
+            yield region

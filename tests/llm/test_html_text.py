@@ -67,6 +67,17 @@ def test_without_any_telling_markup_the_block_rules_decide():
         "<div>{article}</div><div><h1><a href='/'>Site</a></h1>{thread}</div>",
         "<div>{article}</div><div><h1>About us</h1><p>{chatter}</div>",
         "<article>{article}</article><section><article><h1><a href='/x'>Other</a></h1><p>{chatter}</article></section>",
+        "<main>{article}<div><b>Ann</b> says:<p>{chatter}</div><div><b>Bob Ng</b> says:<p>Agreed.</div></main>",
+        "<div>{menu}</div><div>{article}<div><p>ann wrote: {chatter}</div><div><p>bob_7 wrote: Yes.</div></div>",
+        "<article>{article}<ol><li><p>Ann · 3 days ago<p>{chatter}<li><p>Bob, 1 hour ago<p>{chatter}</ol></article>",
+        "<main><div>{article}</div><div><div><b>ann</b><p>{chatter}</div><div><b>bob</b><p>No.</div></div></main>",
+        "<main><div>{article}</div><div><h3>About the author</h3><p>{chatter}</div></main>",
+        "<main>{article}<div><p>This website uses cookies to serve you better.</p><button>OK</button></div></main>",
+        "<main>{article}<div>© 2020 Us. <a href='/privacy'>Privacy</a></div></main>",
+        "<article>{article}<div><p>Get our stories every week.</p><form><button>Go</button></form></div></article>",
+        "<article>{article}<div><h3>Elsewhere</h3>{menu}</div></article>",
+        "<article>{article}<p>Share this: <a href=x>Mail</a></article>",
+        "<article>{article}<div>Advertisement<p>The shoes that everyone wants.</div></article>",
     ],
 )
 def test_furniture_is_dropped_in_common_layouts(layout):
@@ -80,6 +91,35 @@ def test_an_article_may_use_the_words_that_mark_furniture():
     assert main_text(page) == f"Comments {FIRST} Related work {SECOND} Reply"
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<p>We use cookies, the banner said.<p>© 1999 A. Poet. All rights reserved.<p>Advertisement",
+        f"<p>Ann wrote: {CHATTER}<p>Bob says: {CHATTER}",
+        f"<ul><li>Ann says: {MEDIUM}<li>Bob says: {MEDIUM}</ul>",
+        f"<div><p>Ann wrote:<blockquote>{CHATTER}</blockquote></div>",
+        f"<div><b>Flour</b><p>{MEDIUM}</div><div><b>Brown sugar</b><p>{MEDIUM}</div>",
+        "<p>Tags: they are how a page is marked up.",
+    ],
+)
+def test_paragraphs_that_only_resemble_notices_and_comments_stay(part):
+    page = f"<article><div><h1>A title</h1><p>{FIRST}<p>{SECOND}</div>{part}</article>"
+    assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
+def test_a_notice_beside_an_unmarked_article_goes():
+    notice = f"We use cookies on this site. {MEDIUM} {MEDIUM} {MEDIUM}"
+    assert main_text(f"<p>{notice}<h1>A title</h1><p>{FIRST}<p>{SECOND}") == f"A title {FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<div class=x1>"])
+def test_an_unmarked_article_goes_on_after_each_advert(opening):
+    parts = [f"<h1>A title</h1><p>{FIRST}<p>{MEDIUM}", f"<p>A short line.<p>{SECOND}", "<p>The end."]
+    article = "<div class=ad>Buy now</div>".join(f"{opening}{part}</div>" for part in parts)
+    page = f"{MENU}{article}<nav>Next page</nav>{opening}<p>{CHATTER}</div>"
+    assert main_text(page) == f"A title {FIRST} {MEDIUM} A short line. {SECOND} The end."
+
+
 def test_an_article_goes_on_after_a_section_of_teasers():
     page = f"<article><h1>A title</h1><p>{FIRST}<h3>Related stories</h3><p>{CHATTER}<h2>Two</h2><p>{SECOND}</article>"
     assert main_text(page) == f"A title {FIRST} Two {SECOND}"
