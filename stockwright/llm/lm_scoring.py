@@ -35,6 +35,8 @@ _FEWEST_SHARDS = 64
 _TEXT_BYTES_PER_SHARD = 4 << 20
 _TEXT_BYTES_PER_GROUP = 4 << 20
 _TOKENS_PER_TALLY = 2_000_000
+# Added to the level in an answer that also has an exact count. Only words have one, and most keys are not words.
+_IS_WORD = 128
 _KINDS = ("word", "gram")
 _TALLIES = "shard long, words binary, word_counts binary, grams binary, gram_counts binary"
 _SHARDS = "shard long, words binary, counts binary, cells binary, size long, tokens long, types long, mass double"
@@ -236,31 +238,56 @@ def _assembled(model: NgramModel) -> tuple[np.ndarray, np.ndarray, CountFilter]:
 
 def _with_sharded_model(texts: DataFrame, model: NgramModel, score: Callable, schema: str) -> DataFrame:
     order, shards = model.order, model.shards
-    groups = _text_bytes(texts) // _TEXT_BYTES_PER_GROUP + 1
-    # Row numbers spread even identical rows. Staging fixes them, so that answers return to the rows that asked.
-    dealt = texts.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    in_groups = staged(dealt, "grouped-texts", compression="zstd").groupBy("group")
+    # Staging fixes the groups and their numbers, so that answers return to the rows that asked.
+    numbered = texts.mapInArrow(_bundles, "bundle binary").withColumn("group", F.monotonically_increasing_id())
+    groups = staged(numbered, "grouped-texts", compression="none")
 
-    def distinct_keys(members: pa.Table) -> np.ndarray:
-        keys = np.sort(np.concatenate(_ngrams(members["text"].combine_chunks(), order)[0]))
+    def distinct_keys(members: list[pa.RecordBatch]) -> np.ndarray:
+        keys = np.sort(np.concatenate([keys for batch in members for keys in _ngrams(batch["text"], order)[0]]))
         return keys[np.append(True, keys[1:] != keys[:-1])]
 
-    def ask(members: pa.Table) -> pa.Table:
-        keys = distinct_keys(members)
-        owners, starts = np.unique(shard_of(keys, shards), return_index=True)
-        group = pa.repeat(members["group"][0], len(owners))
-        return pa.table({"shard": owners, "group": group, "keys": packed(keys, np.append(starts, len(keys)))})
-
-    def score_group(members: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, answers = distinct_keys(members), answers.sort_by("shard")
-        counts_of = partial(looked_up, keys, unpacked(answers["counts"], np.int64)[0])
-        levels_of = partial(looked_up, keys, unpacked(answers["levels"], np.uint8)[0])
-        return pa.Table.from_batches([score(batch, counts_of, levels_of) for batch in members.to_batches()])
-
-    questions = in_groups.applyInArrow(ask, "shard long, group long, keys binary")
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group, bundle in zip(batch["group"], batch["bundle"]):
+                keys = distinct_keys(_unbundled(bundle.as_py()))
+                owners, starts = np.unique(shard_of(keys, shards), return_index=True)
+                asked = packed(keys, np.append(starts, len(keys)))
+                yield pa.record_batch({"shard": owners, "group": pa.repeat(group, len(owners)), "keys": asked})
+
+    def score_group(group: pa.Table, answers: pa.Table) -> pa.Table:
+        members, answers = _unbundled(group["bundle"][0].as_py()), answers.sort_by("shard")
+        keys, flagged = distinct_keys(members), unpacked(answers["levels"], np.uint8)[0]
+        counts_of = partial(looked_up, keys[flagged >= _IS_WORD], unpacked(answers["counts"], np.int64)[0])
+        levels_of = partial(looked_up, keys, flagged % _IS_WORD)
+        return pa.Table.from_batches([score(batch, counts_of, levels_of) for batch in members])
+
+    questions = groups.mapInArrow(ask, "shard long, group long, keys binary")
     mixed = model.table.select("shard", "words", "counts", "cells").unionByName(questions, allowMissingColumns=True)
     answers = _dealt_by_shard(mixed, "group").mapInArrow(partial(_answer, shards=shards), _ANSWERS)
-    return in_groups.cogroup(answers.groupBy("asker")).applyInArrow(score_group, schema)
+    return groups.groupBy("group").cogroup(answers.groupBy("asker")).applyInArrow(score_group, schema)
+
+
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Group a task's rows as they come, whatever their values, and compress each group into one value."""
+    members = []
+    for batch in text_batches(batches):
+        members.append(batch)
+        if sum(member.nbytes for member in members) >= _TEXT_BYTES_PER_GROUP:
+            yield _bundled(members)
+            members = []
+    if members:
+        yield _bundled(members)
+
+
+def _bundled(members: list[pa.RecordBatch]) -> pa.RecordBatch:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, members[0].schema, options=options) as writer:
+        writer.write_table(pa.Table.from_batches(members))
+    return pa.record_batch({"bundle": [sink.getvalue().to_pybytes()]})
+
+
+def _unbundled(bundle: bytes) -> list[pa.RecordBatch]:
+    return list(pa.ipc.open_stream(bundle, options=pa.ipc.IpcReadOptions(use_threads=False)))
 
 
 def _answer(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -273,5 +300,8 @@ def _answer(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Recor
                 run = run[1:]
             keys, bounds = unpacked(run["keys"], np.uint64)
             levels = CountFilter(shards, shard, np.array([0, len(cells)]), cells).levels(keys)
-            answers = {"counts": packed(looked_up(words, counts, keys), bounds), "levels": packed(levels, bounds)}
+            found = looked_up(words, counts, keys)
+            known = np.flatnonzero(found)
+            levels[known] += _IS_WORD
+            answers = {"counts": packed(found[known], np.searchsorted(known, bounds)), "levels": packed(levels, bounds)}
             yield pa.record_batch({"shard": run["shard"], "asker": run["group"], **answers})

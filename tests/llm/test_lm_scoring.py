@@ -4,10 +4,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from stockwright.llm import lm_scoring
 from stockwright.llm.count_filter import CountFilter, expected_count, filled_cells, level_of
 from stockwright.llm.jobs import document_likelihoods
 from stockwright.llm.lm_scoring import score_texts, train_ngram_model
@@ -74,13 +74,14 @@ def test_the_baseline_is_exact_and_both_ways_of_scoring_agree_on_odd_rows(spark)
     assert Counter(score_texts(docs, model, broadcast_limit=0).collect()) == Counter(broadcast)
 
 
-def test_identical_rows_are_spread_over_the_groups_that_ask_a_sharded_model(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "_TEXT_BYTES_PER_GROUP", 10_000)
-    docs = documents(spark, [(None, text(0, 20))] * 600 + [(seed, text(seed, 20)) for seed in range(200)])
+def test_identical_rows_are_spread_over_the_groups_that_ask_a_sharded_model(spark):
+    copy = "long" * 12_000 + text(0, 20)
+    docs = documents(spark, [(None, copy)] * 600 + [(seed, text(seed, 20) + copy) for seed in range(200)])
     model = train_ngram_model(docs)
     scored = score_texts(docs, model, broadcast_limit=0)
     grouped = spark.read.parquet(*(file for file in scored.inputFiles() if "grouped-texts" in file))
-    assert max(size for _, size in grouped.groupBy("group").count().collect()) < 150
+    sizes = [len(pa.ipc.open_stream(group.bundle).read_all()) for group in grouped.collect()]
+    assert sum(sizes) == 800 and max(sizes) < 150
     assert Counter(scored.collect()) == Counter(score_texts(docs, model).collect())
 
 
