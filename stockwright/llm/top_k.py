@@ -187,11 +187,24 @@ def _histograms(
 
 
 def _select(batches: Iterator[pa.RecordBatch], shared: Broadcast, scale: float, k: int) -> Iterator[pa.RecordBatch]:
-    block = shared.value
+    """The task's pairs that reach their query's k-th score: `k` per query at most, however many tie with it."""
+    block, kept = shared.value, np.empty((3, 0), np.int64)
     for ids, scores in _scored(batches, block, scale):
         query, vec_id, score = _reaching(block, ids, scores, block.low)
-        # Any number of candidates can tie with the k-th, but only the k smallest ids among them can win.
+        # Only the k smallest ids among the ties can win. Within a step they are in order, so this needs no sort.
         ties = np.flatnonzero(score == block.low[query])
         beaten = ties[k:][query[ties[k:]] == query[ties[:-k]]]
-        columns = [np.delete(column, beaten) for column in (query, block.ids[query], vec_id, score)]
-        yield pa.record_batch(columns, names=["query", "query_id", "vec_id", "score"])
+        if len(query):
+            kept = np.hstack([kept, np.delete([query, vec_id, score], beaten, axis=1)])
+        if kept.shape[1] > 2 * k * len(block.ids):
+            kept = _best(kept, k)
+    query, vec_id, score = _best(kept, k)
+    yield pa.record_batch({"query": query, "query_id": block.ids[query], "vec_id": vec_id, "score": score})
+
+
+def _best(pairs: np.ndarray, k: int) -> np.ndarray:
+    """Each query's `k` best of the `pairs`, whose three rows are the queries, the candidate ids and the scores."""
+    query, vec_id, score = pairs
+    order = np.lexsort((vec_id, -score, query))
+    places = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    return pairs[:, order[places < k]]
