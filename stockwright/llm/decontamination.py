@@ -1,12 +1,16 @@
 """Find copies of benchmark items in training documents, also where they were reworded or cut.
 
 Texts are compared as sequences of words: runs of letters and digits, without regard to case,
-punctuation or Unicode compatibility forms. One pass over the corpus counts the benchmark's words. Every
-position of an item then gets a seed, the shortest n-gram from there that those counts make rare. A
-second pass looks the seeds up and aligns the passage around each hit with its item (Smith-Waterman).
+punctuation or Unicode compatibility forms. One pass over the corpus counts the benchmark's words. An
+item's seeds are its pairs of words with at most one word between them, less the pairs that those counts make
+commonest. A second pass looks the seeds up and aligns the passages around the hits (Smith-Waterman).
 
-Rarity is what chance would predict, not how often the n-gram occurs, so an item that has leaked into a
-third of the corpus is still found. Items are broadcast in blocks of bounded size; no text is shuffled.
+The seeds lose no copy. After its first match, an alignment gains only where a match follows the one
+before with at most one word between them, in item and passage alike. The pairs that are left out can
+gain at most half of what a copy needs, so a passage whose hits cannot gain the rest is not one.
+
+Rarity thus saves work only: an item is found whatever else the benchmark holds, and however often it has
+leaked. Items are broadcast in blocks of bounded size; no text is shuffled.
 """
 
 from __future__ import annotations
@@ -25,13 +29,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from stockwright.llm.arrays import Words, extended, ranges, split_words
+from stockwright.llm.arrays import Words, ranges, split_words
 from stockwright.llm.tasks import local_blocks, per_text, prepare_workers, text_batches, whole_text
 from stockwright.sources.scratch import staged
 
 # Alignment scores for one word.
 MATCH, MISMATCH, GAP = 2, -1, -1
-_SEED_LENGTHS = range(2, 7)
+# The most that a match adds to the score, by its distance from the match before. Farther ones add nothing.
+_GAINS = dict(enumerate(range(MATCH, 0, max(MISMATCH, GAP)), 1))
+_SHORT_BELOW = 6
+_HITS_AT_ONCE = 1 << 19
 _UNKNOWN = 0
 
 
@@ -42,19 +49,28 @@ class MatchSettings:
     min_similarity: float = 0.5  # share of the score of a verbatim copy
     min_words: int = 8  # no lower score counts, except that of a shorter item copied whole
     enough_words: int = 13  # this score counts however long the item is
-    chance_hits: float = 1e-3  # seed hits per corpus word that chance may cause
+    rare_bits: float = 20  # an item of under six words that holds less information is a common phrase
     block_bytes: int = 16 << 20  # item text that is indexed and broadcast at once
 
 
+class _Seeds(NamedTuple):
+    """Word pairs, with their ascending `owners` and what each can gain. Hits on item `i` must gain `wanted[i]`."""
+
+    keys: np.ndarray
+    owners: np.ndarray
+    gains: np.ndarray
+    wanted: np.ndarray
+
+
 class _Index(NamedTuple):
-    """A block of items. Item `i` is `words[bounds[i]:bounds[i + 1]]`; `seeds` ascend, and `owners` are their items."""
+    """A block of items. Item `i` is `words[bounds[i]:bounds[i + 1]]`, and a copy of it scores `needed[i]` or more."""
 
     item_ids: pa.Array
     vocabulary: pa.Array
     words: np.ndarray
     bounds: np.ndarray
-    seeds: np.ndarray
-    owners: np.ndarray
+    needed: np.ndarray
+    seeds: _Seeds
 
 
 class Alignment(NamedTuple):
@@ -87,10 +103,7 @@ def find_contamination(
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     ids = f"id {texts.dtypes[0][1]}, item_id {items.select('item_id').dtypes[0][1]}"
     schema = f"{ids}, score long, similarity double, start_word long, end_word long"
-    found = [
-        texts.mapInArrow(partial(_report, shared=index, settings=settings), schema)
-        for index in _indexes(texts, items, settings)
-    ]
+    found = [texts.mapInArrow(partial(_report, shared=index), schema) for index in _indexes(texts, items, settings)]
     matches = reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
     return matches.withColumnRenamed("id", id_column)
 
@@ -106,7 +119,7 @@ def remove_contaminated(
     for number, index in enumerate(_indexes(texts, items, settings)):
         # Staging between blocks keeps a task from holding more than one of them.
         docs = staged(docs, "decontaminated") if number else docs
-        is_clean = partial(_is_clean, shared=index, settings=settings)
+        is_clean = partial(_is_clean, shared=index)
         docs = docs.where(per_text(docs.sparkSession, is_clean, text_column, "boolean"))
     return docs
 
@@ -151,17 +164,20 @@ def _numbered(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.nda
     return numbers.astype(np.uint32)[words.codes], np.searchsorted(words.rows, np.arange(len(texts) + 1))
 
 
-def _known_ngrams(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each seed length, the starts and keys of the n-grams of known words that lie within one text."""
-    continues = np.append(words != _UNKNOWN, False)
-    starts = np.flatnonzero(continues)
-    keys = words[starts].astype(np.uint64)
-    continues[bounds] = False
-    for length in _SEED_LENGTHS:
-        fits = continues[starts + length - 1]
-        starts = starts[fits]
-        keys = extended(keys[fits], words[starts + length - 1])
-        yield length, starts, keys
+def _known_pairs(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts, keys and gains of the pairs of known words that lie close enough, in one text, to gain anything."""
+    known, rows = words != _UNKNOWN, _word_rows(bounds)
+    starts, keys, gains = [], [], []
+    for step, gain in _GAINS.items():
+        places = np.flatnonzero(known[:-step] & known[step:] & (rows[:-step] == rows[step:]))
+        starts.append(places)
+        keys.append(words[places].astype(np.uint64) << 32 | words[places + step])
+        gains.append(np.full(len(places), gain, np.int8))
+    return np.concatenate(starts), np.concatenate(keys), np.concatenate(gains)
+
+
+def _word_rows(bounds: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
 
 
 def _indexes(texts: DataFrame, items: DataFrame, settings: MatchSettings) -> Iterator[Broadcast]:
@@ -172,9 +188,16 @@ def _indexes(texts: DataFrame, items: DataFrame, settings: MatchSettings) -> Ite
         item_texts = pa.array([item.text for item in block], pa.string())
         vocabulary = _plain_words(item_texts).distinct
         words, bounds = _numbered(item_texts, vocabulary)
-        seeds, owners = _rare_seeds(words, bounds, _surprisal(texts, vocabulary), settings.chance_hits)
+        needed = _needed_scores(np.diff(bounds), settings)
+        seeds = _rare_seeds(words, bounds, needed, _surprisal(texts, vocabulary), settings.rare_bits)
         item_ids = pa.array([item[0] for item in block], to_arrow_type(items.schema[0].dataType))
-        yield spark.sparkContext.broadcast(_Index(item_ids, vocabulary, words, bounds, seeds, owners))
+        yield spark.sparkContext.broadcast(_Index(item_ids, vocabulary, words, bounds, needed, seeds))
+
+
+def _needed_scores(lengths: np.ndarray, settings: MatchSettings) -> np.ndarray:
+    """The lowest score of a copy, for items of these `lengths`. One shared word is never a copy."""
+    share = np.minimum(settings.min_similarity * lengths, settings.enough_words)
+    return np.maximum(MATCH * np.maximum(share, np.minimum(settings.min_words, lengths)), MATCH + 1)
 
 
 def _surprisal(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
@@ -187,77 +210,95 @@ def _surprisal(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
             seen += np.bincount(_numbered(batch["text"], shared.value)[0], minlength=size)
         yield pa.record_batch({"word": np.flatnonzero(seen), "seen": seen[seen > 0]})
 
-    counts, per_task = np.ones(size), texts.select("text").mapInArrow(count, "word long, seen long")
+    counts, per_task = np.zeros(size), texts.select("text").mapInArrow(count, "word long, seen long")
     for word, seen in per_task.groupBy("word").sum("seen").collect():
         counts[word] += seen
-    return np.log2(counts.sum() / counts)
+    return np.log2((counts.sum() + 1) / (counts + 1))
 
 
 def _rare_seeds(
-    words: np.ndarray, bounds: np.ndarray, surprisal: np.ndarray, chance_hits: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending seeds and their items. Where no shorter n-gram is rare, the longest one is the seed."""
-    bits = np.concatenate([[0], np.cumsum(surprisal[words])])
-    needed = np.log2(max(len(words), 1) / chance_hits)
-    keys_at, seeded = np.zeros(len(words), np.uint64), np.zeros(len(words), bool)
-    for length, starts, keys in _known_ngrams(words, bounds):
-        chosen = ~seeded[starts] & ((bits[starts + length] - bits[starts] >= needed) | (length == _SEED_LENGTHS[-1]))
-        keys_at[starts[chosen]], seeded[starts[chosen]] = keys[chosen], True
-    places = np.flatnonzero(seeded)
-    places = places[np.argsort(keys_at[places])]
-    return keys_at[places], np.searchsorted(bounds, places, "right") - 1
-
-
-def _copies(texts: pa.Array, index: _Index, settings: MatchSettings) -> Iterator[tuple[int, int, Alignment]]:
-    """The text's row, the item's place in the index and their best alignment, for every copy."""
-    if not len(index.seeds):
-        return
-    words, bounds = _numbered(texts, index.vocabulary)
-    hits = []
-    for _, starts, keys in _known_ngrams(words, bounds):
-        first = np.searchsorted(index.seeds, keys)
-        hit = index.seeds.take(first, mode="clip") == keys
-        hits.append([starts[hit], first[hit], np.searchsorted(index.seeds, keys[hit], "right") - first[hit]])
-    hits = np.concatenate(hits, axis=1)
-    hits = hits[:, np.argsort(hits[0])]
-    for row, (low, high) in enumerate(pairwise(np.searchsorted(hits[0], bounds).tolist())):
-        if low == high:
-            continue
-        starts, first, counts = hits[:, low:high]
-        owners, places = index.owners[ranges(first, counts)], np.repeat(starts - bounds[row], counts)
-        order = np.argsort(owners, kind="stable")
-        candidates, splits = np.unique(owners[order], return_index=True)
-        for owner, own_places in zip(candidates, np.split(places[order], splits[1:])):
-            item = index.words[index.bounds[owner] : index.bounds[owner + 1]]
-            if best := _best_copy(item, words[bounds[row] : bounds[row + 1]], own_places, settings):
-                yield row, owner, best
-
-
-def _best_copy(item: np.ndarray, text: np.ndarray, hits: np.ndarray, settings: MatchSettings) -> Alignment | None:
-    """Align the item with the passages around its ascending seed `hits`."""
-    share = min(settings.min_similarity * len(item), settings.enough_words)
-    needed = MATCH * max(share, min(settings.min_words, len(item)))
+    words: np.ndarray, bounds: np.ndarray, needed: np.ndarray, surprisal: np.ndarray, rare_bits: float
+) -> _Seeds:
+    """Each item's pairs, less its commonest as far as they gain half the `needed` score. A common phrase has none."""
+    bits, rows = surprisal[words], _word_rows(bounds)
+    is_phrase = (np.diff(bounds) < _SHORT_BELOW) & (np.bincount(rows, bits, len(needed)) < rare_bits)
+    starts, keys, gains = _known_pairs(words, bounds)
+    order = np.lexsort((bits[starts] + surprisal[keys.astype(np.uint32)], rows[starts]))
+    keys, owners, gains = keys[order], rows[starts[order]], gains[order]
+    gained = np.concatenate([[0], np.cumsum(gains)])
+    common = gained[1:] - gained[np.searchsorted(owners, owners)] <= ((needed - MATCH) / 2)[owners]
+    wanted = needed - MATCH - np.bincount(owners[common], gains[common], len(needed))
+
+    kept = np.flatnonzero(~common & ~is_phrase[owners])
+    kept = kept[np.lexsort((-gains[kept], keys[kept], owners[kept]))]
+    # A pair that an item repeats is one seed, with its highest gain.
+    kept = np.delete(kept, np.flatnonzero((np.diff(keys[kept]) == 0) & (np.diff(owners[kept]) == 0)) + 1)
+    return _Seeds(keys[kept], owners[kept], gains[kept], wanted)
+
+
+def _hits(words: np.ndarray, bounds: np.ndarray, seeds: _Seeds) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The items, places and gains of all seed hits, by item and place. To bound memory, items come in groups."""
+    starts, keys, gains = _known_pairs(words, bounds)
+    order = np.argsort(keys)
+    starts, keys, gains = starts[order], keys[order], gains[order]
+    first = np.searchsorted(keys, seeds.keys)
+    counts = np.searchsorted(keys, seeds.keys, "right") - first
+    met = np.flatnonzero(counts)
+    before = (np.cumsum(counts[met]) - counts[met])[np.searchsorted(seeds.owners[met], seeds.owners[met])]
+    for low, high in pairwise([*np.unique(before // _HITS_AT_ONCE, return_index=True)[1], len(met)]):
+        group = met[low:high]
+        seed, pair = np.repeat(group, counts[group]), ranges(first[group], counts[group])
+        order = np.argsort(seeds.owners[seed].astype(np.int64) * len(words) + starts[pair])
+        seed, pair = seed[order], pair[order]
+        yield seeds.owners[seed], starts[pair], np.minimum(seeds.gains[seed], gains[pair])
+
+
+def _passages(words: np.ndarray, bounds: np.ndarray, index: _Index) -> Iterator[tuple[int, int, int, int]]:
+    """The text's row, the item, and the start and end among `words`, of each passage with hits enough for a copy."""
     # An alignment that is longer than this has spent more on gaps than all of its matches can earn.
-    reach = len(item) * (1 + MATCH // -GAP)
-    best = None
-    for cluster in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
-        start = max(int(cluster[0]) - reach, 0)
-        if found := align(item, text[start : cluster[-1] + reach], best.score + 1 if best else needed):
-            best = Alignment(found.score, start + found.start, start + found.end)
+    reach = np.diff(index.bounds) * (1 + MATCH // -GAP)
+    word_rows = _word_rows(bounds)
+    for owners, places, gains in _hits(words, bounds, index.seeds):
+        apart = (np.diff(owners) != 0) | (np.diff(word_rows[places]) != 0) | (np.diff(places) > reach[owners[1:]])
+        first, last = np.flatnonzero(np.append(True, apart)), np.flatnonzero(np.append(apart, True))
+        enough = np.add.reduceat(gains, first, dtype=np.int64) >= index.seeds.wanted[owners[first]]
+        first, last = first[enough], last[enough]
+        rows, items = word_rows[places[first]], owners[first]
+        starts = np.maximum(places[first] - reach[items], bounds[rows])
+        ends = np.minimum(places[last] + reach[items], bounds[rows + 1])
+        yield from zip(rows.tolist(), items.tolist(), starts.tolist(), ends.tolist())
+
+
+def _score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """The score if every word that the passage shares with the item were a match. No alignment exceeds it."""
+    running = np.append(0, np.cumsum(np.where(np.isin(passage, item), MATCH, max(MISMATCH, GAP))))
+    return int((running - np.minimum.accumulate(running)).max())
+
+
+def _copies(texts: pa.Array, index: _Index) -> dict[tuple[int, int], Alignment]:
+    """The best alignment of every copy, by the text's row and the item's place in the index."""
+    words, bounds = _numbered(texts, index.vocabulary)
+    best = {}
+    for row, owner, start, end in _passages(words, bounds, index):
+        item, passage = index.words[index.bounds[owner] : index.bounds[owner + 1]], words[start:end]
+        needed = best[row, owner].score + 1 if (row, owner) in best else index.needed[owner]
+        if _score_bound(item, passage) >= needed and (found := align(item, passage, needed)):
+            offset = start - int(bounds[row])
+            best[row, owner] = Alignment(found.score, offset + found.start, offset + found.end)
     return best
 
 
-def _report(batches: Iterator[pa.RecordBatch], shared: Broadcast, settings: MatchSettings) -> Iterator[pa.RecordBatch]:
+def _report(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         index = shared.value
-        if copies := [(row, owner, *best) for row, owner, best in _copies(batch["text"], index, settings)]:
+        if copies := sorted((*pair, *best) for pair, best in _copies(batch["text"], index).items()):
             rows, owners, scores, starts, ends = np.array(copies, np.int64).T
             similarity = scores / (MATCH * (index.bounds[owners + 1] - index.bounds[owners]))
             columns = [batch["id"].take(rows), index.item_ids.take(owners), scores, similarity, starts, ends]
             yield pa.record_batch(columns, names=["id", "item_id", "score", "similarity", "start_word", "end_word"])
 
 
-def _is_clean(texts: pa.Array, shared: Broadcast, settings: MatchSettings) -> pa.Array:
+def _is_clean(texts: pa.Array, shared: Broadcast) -> pa.Array:
     clean = np.ones(len(texts), bool)
-    clean[[row for row, _, _ in _copies(texts, shared.value, settings)]] = False
+    clean[[row for row, _ in _copies(texts, shared.value)]] = False
     return pa.array(clean)

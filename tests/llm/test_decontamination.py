@@ -58,6 +58,33 @@ def test_seeds_lose_no_copy_that_aligning_everything_finds(spark):
         assert {row[:2]: row.score for row in find_contamination(docs, items, settings).collect()} == expected
 
 
+def test_unrelated_items_do_not_change_what_is_found(spark):
+    chance, vocabulary = random.Random(0), [f"w{number}" for number in range(600)]
+    items = [chance.sample(vocabulary, length) for length in (30, 30, 30, 3)]
+    copies = [["other" if place % 3 == 2 else word for place, word in enumerate(item)] for item in items[:3]]
+    texts = [*copies, items[3], *(chance.choices(vocabulary, k=300) for _ in range(200))]
+    docs, own = documents(spark, [*enumerate(map(" ".join, texts))]), [*enumerate(map(" ".join, items))]
+    padding = [(number, " ".join(f"x{chance.randrange(600)}" for _ in range(40))) for number in range(10, 3000)]
+    alone, padded = sorted(find_contamination(docs, benchmark(spark, own)).collect()), benchmark(spark, own + padding)
+    assert [row[:2] for row in alone] == [(number, number) for number in range(4)]
+    assert sorted(find_contamination(docs, padded).collect()) == alone
+    assert sorted(row.doc_id for row in remove_contaminated(docs, padded).collect()) == list(range(4, len(texts)))
+
+
+def test_copies_without_a_rare_run_of_words_are_found(spark):
+    chance, vocabulary = random.Random(1), [f"w{number}" for number in range(12)]
+    items = [chance.choices(vocabulary, k=length) for length in (6, 8, 9, 15, 17, 26, 40, 60)]
+    texts = [[new for word in item for new in (word, "more")] for item in items]
+    texts += [["other" if place % 2 else word for place, word in enumerate(item)] for item in items]
+    texts += [chance.choices(vocabulary, k=40) + edited(item, n / 20, chance) for item in items for n in range(16)]
+    scores = {(d, i): plain_score(item, doc) for d, doc in enumerate(texts) for i, item in enumerate(items)}
+    needed = [12, 16, 16, 16, 17, 26, 26, 26]
+    expected = {(d, i): score for (d, i), score in scores.items() if score >= needed[i]}
+    docs, items = ([*enumerate(map(" ".join, rows))] for rows in (texts, items))
+    found = find_contamination(documents(spark, docs), benchmark(spark, items))
+    assert {row[:2]: row.score for row in found.collect()} == expected
+
+
 def test_restyled_and_partial_copies_are_found_and_short_overlaps_are_not(spark):
     item = prose(1, 80)
     texts = [
