@@ -6,6 +6,7 @@ lets the blocks that remain undecided inherit the label of their nearest decided
 Markup narrows the field where it can. Regions declared or recognised as menus, adverts, comments and the
 like are boilerplate. Inside a recognisable article a lack of stop words is no proof against a block,
 and the article's edges count as good neighbours, so that its lists, tables and short lines are kept.
+A declared article rules out the blocks around it only if it holds at least half of the page's prose.
 """
 
 from __future__ import annotations
@@ -157,13 +158,14 @@ def _zones(blocks: list[Block], regions: list[Region], rules: BlockRules) -> tup
     headlines = [place for place in headlines if blocks[place].link_density <= rules.max_link_density] or headlines
     candidates = [region for region in regions if open_blocks[region]]
     if article := _declared_article(candidates, headlines, prose):
-        is_certain = any(titles[region] for region in article)
+        # A teaser can have a headline too, so an article with less prose than the rest does not rule that out.
+        is_certain = any(titles[region] for region in article) and 2 * _prose_in(article, prose) >= sum(prose)
     else:
         article = _implied_article(candidates, blocks, headlines, prose)
         is_certain = any(titles[region] and Totals(map(bool, prose))[region] > 1 for region in article)
         article += [part for first in article for part in _continuations(first, regions, blocks, titles)]
     inside = covered(count, article)
-    is_all = is_certain or 2 * sum(size for size, within in zip(prose, inside) if within) > sum(prose)
+    is_all = is_certain or 2 * _prose_in(article, prose) > sum(prose)
     if article and article[0].start - 1 in headlines and not (is_certain or header[article[0].start - 1]):
         inside[article[0].start - 1] = True
     excluded = [
@@ -173,6 +175,10 @@ def _zones(blocks: list[Block], regions: list[Region], rules: BlockRules) -> tup
     return inside, excluded
 
 
+def _prose_in(regions: list[Region], prose: list[int]) -> int:
+    return sum(size for size, within in zip(prose, covered(len(prose), regions)) if within)
+
+
 def _declared_article(regions: list[Region], headlines: list[int], prose: list[int]) -> list[Region]:
     """The regions that the markup declares to be the article, if any."""
     is_headline = set(headlines)

@@ -86,6 +86,16 @@ def test_furniture_is_dropped_in_common_layouts(layout):
     assert main_text(f"<html><body>{page}") == f"A title {FIRST} Part two {SECOND} {KEYWORDS} The end."
 
 
+@pytest.mark.parametrize("summary", [[], [MEDIUM], [MEDIUM, CHATTER]])
+def test_a_small_titled_article_does_not_hide_the_story_beside_it(summary):
+    teaser = f"<article><h1>A teaser</h1>{''.join(f'<p>{line}' for line in summary)}</article>"
+    story = f"<div><h2>The story</h2><p>{FIRST}<p>A short line.<p>{SECOND}</div>{MENU}<div>{KEYWORDS}</div>"
+    for page in (teaser + story, story + teaser, f"<main>{teaser}{story}</main>"):
+        extracted = main_text(page)
+        assert f"{FIRST} A short line. {SECOND}" in extracted
+        assert KEYWORDS not in extracted and "About us" not in extracted
+
+
 def test_an_article_may_use_the_words_that_mark_furniture():
     page = f"<article><h1>Comments</h1><p>{FIRST}<h2 id=related-work>Related work</h2><p>{SECOND}<p>Reply</article>"
     assert main_text(page) == f"Comments {FIRST} Related work {SECOND} Reply"
