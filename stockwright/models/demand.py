@@ -94,7 +94,8 @@ def _cases(pairs: DataFrame, month: Period, settings: Settings) -> DataFrame:
     )
     trend = (F.sum("last_lines") + TREND_SMOOTHING) / (stable_sum(F.col("usual_lines")) + TREND_SMOOTHING)
     level = F.col("level")
-    return with_group_totals(cases, ["sku_key"], trend.alias("trend"), spread_by=["distributor_key"]).withColumns(
+    cases = with_group_totals(cases, ["sku_key"], trend.alias("trend"), spread_by=["distributor_key"], small=True)
+    return cases.withColumns(
         {
             "sparse_level": level * F.exp(-F.col("usual_lines")),
             "lapsed_level": F.when(F.col("last_lines") == 0, level).otherwise(0.0),

@@ -84,7 +84,7 @@ def one_allocation_per_month(npd_allocation: DataFrame) -> DataFrame:
 def _with_master_brand(lines: DataFrame, sku: str, products: DataFrame) -> DataFrame:
     brands = products.select(F.col("sku").alias(sku), "brand")
     lines = _folded(lines.drop("brand"), "distributor_name", sku)
-    return salted_join(lines, brands, [sku], "left", spread_by=["distributor_name"])
+    return salted_join(lines, brands, [sku], "left", spread_by=["distributor_name"], small=True)
 
 
 def _folded(rows: DataFrame, *columns: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Joins and group totals that hold up when one key owns a large part of the rows.
 
-No join forces a broadcast. Spark broadcasts a side whose measured size is under its threshold and
-shuffles otherwise, and the helpers here keep the shuffled form balanced.
+No join forces a broadcast, and the helpers here forbid one for a lookup that grows with the network. Spark
+judges a lookup by the size of its compressed files and overlooks the copies made for salting, so it would
+gather gigabytes in one process. The shuffled form is kept balanced.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from stockwright.functions.text import folded
 
 PAIR = ["distributor_key", "sku_key"]
 FEWEST_SALTS = 8
+OCCUPIED = "_occupied"
 
 
 def pair_keys(distributor: str, sku: str) -> list[Column]:
@@ -24,6 +26,16 @@ def pair_keys(distributor: str, sku: str) -> list[Column]:
     return [folded(distributor).alias("distributor_key"), folded(sku).alias("sku_key")]
 
 
+def shuffled(lookup: DataFrame) -> DataFrame:
+    """`lookup`, marked for a sort-merge join, which never broadcasts it and spills what does not fit in memory."""
+    return lookup.hint("merge")
+
+
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Like `shuffled`, but without sorting, for a lookup of so few rows per distributor that a task holds its part."""
+    return lookup.hint("shuffle_hash")
+
+
 def with_pair_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the columns of `totals`, which are keyed by distributor and sku; 0 where there are none.
 
@@ -68,6 +80,16 @@ def salt_count(spark: SparkSession) -> int:
     return max(FEWEST_SALTS, 1 << isqrt(int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
 
 
+def _salt_sql(spark: SparkSession, spread_by: Sequence[str]) -> str:
+    # Unlike a remainder, a bit mask cannot be null, so Spark adds no filter that computes it again.
+    return f"hash({', '.join(spread_by)}) & {salt_count(spark) - 1}"
+
+
+def occupied_slices(spark: SparkSession, spread_by: Sequence[str]) -> Column:
+    """Aggregate: the column `OCCUPIED`, with a bit for each slice (modulo 64) in which a key has rows."""
+    return F.expr(f"bit_or(shiftleft(1L, {_salt_sql(spark, spread_by)} & 63))").alias(OCCUPIED)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -76,6 +98,7 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     null_safe: bool = False,
+    small: bool = False,
 ) -> DataFrame:
     """Join `rows` to a smaller `lookup`, spreading each key's rows by a hash of `spread_by`.
 
@@ -83,18 +106,30 @@ def salted_join(
     key, which is the usual case here. The salt gives both sides a shuffle of their own, so a slice
     that is still too large, such as a mass of identical rows, is split further at run time. The
     salt depends on the row alone, so a retried task sends each row to the same place.
+
+    A lookup row is copied to every slice or, if it has `occupied_slices`, only to those. Spark may
+    broadcast the lookup only if it is `small`: no larger than the catalogue, however the network grows.
     """
-    # Unlike a remainder, a bit mask cannot be null, so Spark adds no filter that computes it again.
-    mask = salt_count(rows.sparkSession) - 1
-    rows = rows.withColumn("_salt", F.expr(f"hash({', '.join(spread_by)}) & {mask}"))
-    lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {mask}))"))
+    spark = rows.sparkSession
+    rows = rows.withColumn("_salt", F.expr(_salt_sql(spark, spread_by)))
+    lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salt_count(spark) - 1}))"))
+    if OCCUPIED in lookup.columns:
+        lookup = lookup.where(f"getbit({OCCUPIED}, _salt & 63) = 1").drop(OCCUPIED)
+    if not small:
+        lookup = hashed(lookup)
     keys = [*on, "_salt"]
     return (null_safe_join(rows, lookup, keys, how) if null_safe else rows.join(lookup, keys, how)).drop("_salt")
 
 
-def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column, spread_by: Sequence[str]) -> DataFrame:
-    """Add aggregates over each row's `group`, as a window would, without one task holding a whole group."""
-    return salted_join(rows, rows.groupBy(*group).agg(*totals), group, "left", spread_by=spread_by, null_safe=True)
+def with_group_totals(
+    rows: DataFrame, group: Sequence[str], *totals: Column, spread_by: Sequence[str], small: bool = False
+) -> DataFrame:
+    """Add aggregates over each row's `group`, as a window would, without one task holding a whole group.
+
+    `rows` is read twice, and must have the same values of `spread_by` both times. `small` is as in `salted_join`.
+    """
+    lookup = rows.groupBy(*group).agg(*totals, occupied_slices(rows.sparkSession, spread_by))
+    return salted_join(rows, lookup, group, "left", spread_by=spread_by, null_safe=True, small=small)
 
 
 def with_row_number(

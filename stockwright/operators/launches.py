@@ -30,7 +30,7 @@ def lead_brand_members(
     `sold` is a quantity over the month columns of `months`; the weight sums it over the brand's skus.
     """
     lead_skus = products.where(F.col("brand_key") == settings.lead_brand).select("sku_key")
-    sales = salted_join(months, lead_skus, ["sku_key"], "inner", spread_by=["distributor_key"])
+    sales = salted_join(months, lead_skus, ["sku_key"], "inner", spread_by=["distributor_key"], small=True)
     weights = sales.groupBy("distributor_key").agg(F.sum(sold).alias("weight"))
     members = with_distributor_facts(distributors.where(carries(settings.lead_brand, settings.brand_codes)), weights)
     return members.select("region", "distributor_code", "distributor", zero_if_null("weight").alias("weight"))
@@ -38,7 +38,8 @@ def lead_brand_members(
 
 def with_region_share(members: DataFrame) -> DataFrame:
     """Add `region_weight`, and each member's `share` of it, which is null where the weights sum to 0."""
-    totalled = with_group_totals(members, ["region"], F.sum("weight").alias("region_weight"), spread_by=members.columns)
+    identity = [name for name in members.columns if name != "weight"]
+    totalled = with_group_totals(members, ["region"], F.sum("weight").alias("region_weight"), spread_by=identity)
     return totalled.withColumn("share", F.try_divide("weight", "region_weight"))
 
 

@@ -58,7 +58,7 @@ def carried_products(distributors: DataFrame, products: DataFrame, brand_codes:
     # Every distributor becomes many rows, so the work is spread by core count rather than by input size.
     spread = distributors.repartition(task_count(distributors.sparkSession), "distributor_code")
     by_brand = spread.withColumn("brand_key", F.explode(F.array(*brands)))
-    return salted_join(by_brand, products, ["brand_key"], "inner", spread_by=["distributor_code"])
+    return salted_join(by_brand, products, ["brand_key"], "inner", spread_by=["distributor_code"], small=True)
 
 
 def with_distributor_facts(distributors: DataFrame, facts: DataFrame) -> DataFrame:

@@ -148,7 +148,7 @@ def order_values(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     prices = products.groupBy("sku").agg(F.sum("price_for_distri").alias("price"))
     return (
-        salted_join(lines, prices, ["sku"], "left", spread_by=["distributor_name"])
+        salted_join(lines, prices, ["sku"], "left", spread_by=["distributor_name"], small=True)
         .groupBy("distributor_name", "brand")
         .agg(sum_or_zero(F.col("order_qty") * F.col("price")).alias("order_value"))
     )

@@ -22,7 +22,7 @@ def in_transit_ageing(spark: SparkSession, location: Location, settings: Setting
     age = F.floor(F.datediff(F.lit(settings.run_date), "order_date") / DAYS_PER_WEEK).cast("int")
     qty = orders.effective_qty()
     return (
-        salted_join(lines, prices, ["sku"], "left", spread_by=["distributor_name", "order_date"])
+        salted_join(lines, prices, ["sku"], "left", spread_by=["distributor_name", "order_date"], small=True)
         .groupBy(orders.buyer_key(), age.alias("age_weeks"))
         .agg(
             F.count("*").alias("line_count"),

@@ -82,7 +82,7 @@ def target_attainment(spark: SparkSession, location: Location, settings: Setting
     pieces = lines.toDF(*keys, "qty").groupBy(*keys).agg(F.sum("qty").alias("qty"))
     products = masters.product_master(tables["products"]).withColumn("brand", F.col("brand_key"))
     price = F.when(F.col("target_type") == SELL_IN, F.col("price_for_distri")).otherwise(F.col("price_for_store"))
-    valued = salted_join(pieces, products, ["sku_key"], "inner", spread_by=["distributor_key"])
+    valued = salted_join(pieces, products, ["sku_key"], "inner", spread_by=["distributor_key"], small=True)
     actuals = valued.groupBy(*TARGET_KEY).agg(F.sum(F.col("qty") * price).alias("actual_value"))
     scored = goals.join(actuals, TARGET_KEY, "left").withColumn("actual_value", zero_if_null("actual_value"))
     return scored.withColumn("attainment", F.try_divide("actual_value", "target_value"))

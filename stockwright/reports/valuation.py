@@ -46,7 +46,7 @@ def channel_stock_valuation(spark: SparkSession, location: Location, settings: S
     prices = skus.agg(F.max("price_for_distri").alias("price_for_distri"))
     names = masters.distributor_master(tables["distributors"]).groupBy("distributor_key")
     owners = names.agg(*(F.min_by(name, "distributor_code").alias(name) for name in OWNER))
-    goods = salted_join(goods, prices, ["sku_key"], "left", spread_by=["distributor_key"])
+    goods = salted_join(goods, prices, ["sku_key"], "left", spread_by=["distributor_key"], small=True)
     goods = salted_join(goods, owners, ["distributor_key"], "left", spread_by=["sku_key"])
 
     pieces = [sum_or_zero(f"{name}_qty").alias(f"{name}_qty") for name in HOLDINGS]

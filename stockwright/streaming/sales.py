@@ -54,7 +54,7 @@ def stream_daily_sell_through(
     )
 
     def priced_totals(batch: DataFrame) -> DataFrame:
-        priced = salted_join(batch, prices, ["sku_key"], "left", spread_by=DAILY_KEY)
+        priced = salted_join(batch, prices, ["sku_key"], "left", spread_by=DAILY_KEY, small=True)
         return _daily_totals(priced.withColumn("net_value", store_value(F.col("net_qty"))))
 
     output = output or scratch_folder(spark, "daily-sales")
