@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import at_least_zero, nearest_whole, present, zero_if_null
-from stockwright.operators.joins import salted_join, with_group_totals, with_running_total
+from stockwright.operators.joins import salted_join, shuffled, with_group_totals, with_running_total
 from stockwright.operators.masters import carries, with_distributor_facts
 from stockwright.periods import Period
 from stockwright.settings import Settings
@@ -88,6 +88,11 @@ def counts_against_quota(settings: Settings) -> Column:
     return ~F.col("sku").isin(*settings.launch_skus) | (F.col("order_date") >= settings.launch_date)
 
 
+def rationed_lines(lines: DataFrame, allocations: DataFrame) -> DataFrame:
+    """The order lines of the few skus in `allocations`. No other line can be set against a quota."""
+    return lines.join(allocations.select("sku").distinct(), "sku", "semi")
+
+
 def with_ordered_qty(quotas: DataFrame, lines: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """Add `ordered_qty`: what was ordered of the sku under exactly the distributor's name.
 
@@ -95,7 +100,7 @@ def with_ordered_qty(quotas: DataFrame, lines: DataFrame, apart: Sequence[str] =
     """
     totals = lines.groupBy(F.col("distributor_name").alias("distributor"), "sku", *apart)
     ordered = totals.agg(F.sum("order_qty").alias("ordered_qty")).drop(*apart)
-    return quotas.join(ordered, ["distributor", "sku"], "left").fillna({"ordered_qty": 0})
+    return quotas.join(shuffled(ordered), ["distributor", "sku"], "left").fillna({"ordered_qty": 0})
 
 
 def quota_left() -> Column:

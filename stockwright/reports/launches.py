@@ -87,7 +87,8 @@ def npd_simple_remaining(spark: SparkSession, location: Location, settings: Sett
     members = _members(tables, period.with_prior, demand.peak_month_qty(period), settings)
     allocations = launches.month_allocations(tables["npd_allocation"], settings.suggestion_month)
     quotas = launches.base_quotas(members, allocations)
-    remainders = launches.with_simple_remainders(quotas, tables["po_tracking_mtd"])
+    lines = launches.rationed_lines(tables["po_tracking_mtd"], allocations)
+    remainders = launches.with_simple_remainders(quotas, lines)
     return _per_entry(remainders, "base_qty", "remaining_qty", "region_remaining_qty")
 
 
