@@ -41,7 +41,7 @@ def with_pair_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
 
     All such joins use the same keys, so a chain of them shuffles `rows` only once.
     """
-    return rows.join(totals, PAIR, "left").fillna(0, [name for name in totals.columns if name not in PAIR])
+    return rows.join(shuffled(totals), PAIR, "left").fillna(0, [name for name in totals.columns if name not in PAIR])
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -62,7 +62,7 @@ def join_within(rows: DataFrame, other: DataFrame, on: Sequence[str], also: Sequ
     """
     keys = {key: f"{key} = _other_{key}" for key in on}
     ranges = {key: f"{key} BETWEEN _other_{key} AND _other_{key}" for key in also}
-    return _join_by(rows, other, keys | ranges, "left")
+    return _join_by(rows, shuffled(other), keys | ranges, "left")
 
 
 def _join_by(rows: DataFrame, other: DataFrame, conditions: Mapping[str, str], how: str) -> DataFrame:
@@ -144,7 +144,7 @@ def with_row_number(
     ahead = F.sum("count").over(Window.partitionBy(*group).orderBy(*coarse)) - F.col("count")
     # As one struct, the keys match nulls too, and the join needs no other shuffle than the window's.
     key = F.struct(*step).alias("_step")
-    offsets = rows.groupBy(*step).count().select(key, ahead.alias("_ahead"))
+    offsets = shuffled(rows.groupBy(*step).count().select(key, ahead.alias("_ahead")))
     numbered = rows.select("*", key).withColumn(name, F.row_number().over(Window.partitionBy("_step").orderBy(*fine)))
     return numbered.join(offsets, "_step").withColumn(name, F.col("_ahead") + F.col(name)).drop("_step", "_ahead")
 

@@ -14,7 +14,7 @@ from stockwright.functions import reorder
 from stockwright.functions.dates import days_left_in_month
 from stockwright.functions.numbers import present
 from stockwright.operators import demand, launches, masters, stock, supply, tiers
-from stockwright.operators.joins import PAIR, pair_keys, with_pair_totals
+from stockwright.operators.joins import PAIR, hashed, pair_keys, with_pair_totals
 from stockwright.plans.layout import ORDER_SUGGESTION, Arrangement, laid_out
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.scratch import staged
@@ -70,7 +70,7 @@ def suggestion_rows(tables: Tables, settings: Settings, arrangement: Arrangement
     rows = tiers.with_sales_rank(base, TIE_BREAKERS).where(in_scope & is_shown)
     rows = demand.with_weekly_rates(tiers.with_tier(rows, settings.tiers), settings)
     rows = stock.with_each_opening_stock(rows, held)
-    rows = rows.join(quotas, ["region", "distributor", "sku"], "left").fillna({"entries": 1})
+    rows = rows.join(hashed(quotas), ["region", "distributor", "sku"], "left").fillna({"entries": 1})
     rows = supply.with_each_quota_status(rows, tables["supply_status"], settings)
     return laid_out(_with_order(rows, settings), "entries", ORDER_SUGGESTION, arrangement)
 
@@ -108,7 +108,8 @@ def _region_quotas(lead_rows: DataFrame, allocations: DataFrame, tables: Tables,
     """What is left of each allocation entry of the region, for every distributor that shares in it."""
     members = lead_rows.groupBy("region", "distributor").agg(F.sum("monthly_lm_qty").alias("weight"))
     quotas = launches.base_quotas(members, allocations)
-    remaining = launches.with_simple_remainders(quotas, tables["po_tracking_mtd"], apart=["brand"])
+    lines = launches.rationed_lines(tables["po_tracking_mtd"], allocations)
+    remaining = launches.with_simple_remainders(quotas, lines, apart=["brand"])
     return remaining.select("region", "distributor", "sku", *launches.REMAINDERS)
 
 
