@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import zero_if_null
 from stockwright.functions.text import contains_any, folded, parsed_number
-from stockwright.operators.joins import salted_join
+from stockwright.operators.joins import hashed, occupied_slices, salted_join
 from stockwright.session import task_count
 from stockwright.settings import Settings
 from stockwright.sources.schemas import SCHEMAS
@@ -68,7 +68,10 @@ def with_distributor_facts(distributors: DataFrame, facts: DataFrame) -> DataFra
 
 def for_each_code(distributors: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The `rows`, which name a distributor by the master columns `on`, once for each code that they fit."""
-    return salted_join(distributors, rows, on, "inner", spread_by=["distributor_code"])
+    code = ["distributor_code"]
+    # Most names have one code, and `rows` outnumber the codes, so they are not copied to every slice.
+    slices = distributors.groupBy(*on).agg(occupied_slices(distributors.sparkSession, code))
+    return salted_join(distributors, rows.join(hashed(slices), list(on)), on, "inner", spread_by=code)
 
 
 def with_namesakes(chosen: DataFrame, distributors: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from stockwright.functions.dates import days_until
 from stockwright.functions.numbers import at_least_zero, present
 from stockwright.functions.reorder import RULES
 from stockwright.operators import demand, launches, masters, orders, stock, supply, targets
-from stockwright.operators.joins import PAIR, pair_keys
+from stockwright.operators.joins import PAIR, hashed, pair_keys, shuffled
 from stockwright.plans.layout import REPLENISHMENT_PLAN, Arrangement, laid_out
 from stockwright.plans.open_orders import merged_lines
 from stockwright.settings import DEFAULTS, Settings
@@ -153,7 +153,7 @@ def _positions(distributors: DataFrame, facts: Facts, tables: Tables, settings:
     """The pairs of `distributors` with their demand, stock, supply status, standard and target."""
     distributors = targets.with_largest_targets(distributors, tables["targets"], settings)
     rows = masters.carried_products(distributors, masters.product_master(tables["products"]), settings.brand_codes)
-    rows = stock.with_each_position(rows.join(facts.sales, PAIR, "left"), facts.held)
+    rows = stock.with_each_position(rows.join(shuffled(facts.sales), PAIR, "left"), facts.held)
     rows = stock.with_each_opening_stock(stock.rolled_forward(rows, facts.sold_since), facts.held)
     rows = supply.with_each_status(rows, tables["supply_status"], settings)
     rows = supply.with_each_standard(rows, tables["product_woi"])
@@ -208,7 +208,7 @@ def _with_totals(
 def _brand_totals(rows: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """What `targets.planned_value` needs to know about each distributor's brand as a whole."""
     sums = [column for rule in RULES for column in targets.brand_totals(rule, settings, _sum_over_copies)]
-    ordered = orders.order_values(tables["po_tracking_mtd"], tables["products"])
+    ordered = hashed(orders.order_values(tables["po_tracking_mtd"], tables["products"]))
     return (
         rows.groupBy(*NAME_AND_BRAND)
         .agg(F.max("target_value").alias("target"), *sums)
@@ -225,6 +225,7 @@ def _quotas(rows: DataFrame, allocations: DataFrame, tables: Tables, settings: S
     members = lead_rows.groupBy("region", "distributor").agg(sold.alias("weight"))
     quotas = launches.base_quotas(members, allocations)
     lines = tables["po_tracking_mtd"].where(launches.counts_against_quota(settings))
+    lines = launches.rationed_lines(lines, allocations)
     netted = launches.with_netted_remainders(launches.with_ordered_qty(quotas, lines, apart=["region"]))
     return netted.select("region", "distributor", "sku", *launches.REMAINDERS)
 
