@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from math import lcm
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import month_of
@@ -67,6 +67,17 @@ def peak_month_qty(period: Period) -> Column:
     return F.when(recent != 0, recent).otherwise(best_month_qty(period.prior))
 
 
+def lines_by_pair(sell_through: DataFrame) -> GroupedData:
+    """The lines' `calendar_date` and `quantity`, grouped by pair for an aggregation with many columns.
+
+    Sales are stored by day, so a scan task meets nearly every pair and would hold a wide row for each. The
+    narrow lines are brought together first, in partitions that Spark sizes and, for a crowded pair, splits.
+    """
+    spelling = ["distributor_name", "product_id"]
+    lines = sell_through.select(*spelling, "calendar_date", "quantity").hint("rebalance", *spelling)
+    return lines.groupBy(*pair_keys(*spelling))
+
+
 def pair_months(sell_through: DataFrame, period: Period, successors: Mapping[str, str] | None = None) -> DataFrame:
     """One row per pair with lines in `period`, with its month columns."""
     return (

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions import reorder
 from stockwright.functions.dates import DAYS_PER_WEEK
 from stockwright.operators import demand, supply
-from stockwright.operators.joins import PAIR, pair_keys, with_pair_totals
+from stockwright.operators.joins import PAIR, with_pair_totals
 from stockwright.periods import Period
 from stockwright.reports.pairs import MASTER_TABLES, PAIR_ID, carried_pairs
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.warehouse import Location, read_tables
 
+OUTCOME = (
+    "distributor_code string, sku string, demand_qty bigint, ordered_qty bigint, lost_qty bigint, "
+    "short_weeks int, avg_stock_qty double"
+)
+
 
 def reorder_policy_backtest(
     spark: SparkSession, location: Location, settings: Settings = DEFAULTS, tested_weeks: int = 25
@@ -32,12 +40,9 @@ def reorder_policy_backtest(
     weeks = [Period(monday, monday + timedelta(days=DAYS_PER_WEEK - 1)) for monday in mondays]
     known = [week.months_before(settings.demand_months) for week in weeks]
     sold = [f"sum(if({week.holds_sql('calendar_date')}, quantity, 0)) AS week_{n}" for n, week in enumerate(weeks)]
-    sales = (
-        tables["sell_through"]
-        .where(Period(known[0].first, weeks[-1].last).holds("calendar_date"))
-        .groupBy(*pair_keys("distributor_name", "product_id"))
-        .agg(*demand.month_sums(Period(known[0].first, known[-1].last), "calendar_date"), *map(F.expr, sold))
-    )
+    lines = tables["sell_through"].where(Period(known[0].first, weeks[-1].last).holds("calendar_date"))
+    months = demand.month_sums(Period(known[0].first, known[-1].last), "calendar_date")
+    sales = demand.lines_by_pair(lines).agg(*months, *map(F.expr, sold))
     rows = carried_pairs(tables, settings).withColumn("lead_time_week", _positive(F.col("lead_time_week")))
     rows = supply.with_standard_weeks(rows, tables["product_woi"]).where(F.col("sku_weeks") > 0)
     pack = F.greatest(reorder.pack_size(settings), F.lit(1)).alias("pack")
@@ -45,47 +50,57 @@ def reorder_policy_backtest(
 
     def level(history: Period) -> Column:
         rate = reorder.weekly_rate(demand.calendar_month_average(history), settings)
-        return _positive(F.ceil(rate * F.col("standard_weeks"))).alias("level")
+        return _positive(F.ceil(rate * F.col("standard_weeks")))
+
+    histories = list(dict.fromkeys(known))
+    cases = rows.select(
+        *PAIR_ID,
+        "pack",
+        F.ceil(F.least("lead_time_week", F.lit(tested_weeks))).alias("delay"),
+        *(level(history).alias(f"level_{n}") for n, history in enumerate(histories)),
+        *(_positive(F.col(f"week_{n}")).alias(f"demand_{n}") for n in range(tested_weeks)),
+    )
+    return _replayed(cases, [(f"level_{histories.index(past)}", f"demand_{n}") for n, past in enumerate(known)])
 
-    levels = {history: level(history) for history in set(known)}
-    steps = [F.struct(levels[past], _positive(F.col(f"week_{n}")).alias("demand")) for n, past in enumerate(known)]
-    replayed = rows.withColumn("weeks", F.array(*steps)).withColumn("outcome", _replayed(F.col("weeks")))
-    return replayed.select(*PAIR_ID, "outcome.*")
 
+def _replayed(cases: DataFrame, weeks: Sequence[tuple[str, str]]) -> DataFrame:
+    """The `OUTCOME` of each pair, whose orders come in a `pack` and after a `delay` of at most all the weeks.
 
-def _replayed(weeks: Column) -> Column:
-    """The outcome of a pair's `weeks`, each a `level` and a `demand`. It is folded within the row."""
-    zero, delay = F.lit(0).cast("bigint"), F.ceil("lead_time_week")
-    start = F.struct(
-        weeks[0]["level"].alias("stock"),
-        F.array().cast("array<bigint>").alias("orders"),
-        *(zero.alias(name) for name in ("ordered", "delivered", "demand", "lost", "short", "held")),
-    )
+    `weeks` names each week's columns of level and demand. A week is played for a whole batch of pairs at once.
+    """
 
-    def after(state: Column, week: Column) -> Column:
-        lacking = week["level"] - state["stock"] - state["ordered"] + state["delivered"]
-        order = reorder.in_whole_packs(_positive(lacking), F.col("pack"))
-        # The latest order comes first, so the one that is due stands at the lead time.
-        orders = F.concat(F.array(order), state["orders"]).cast("array<bigint>")
-        due = F.coalesce(F.get(orders, delay.try_cast("int")), zero)
-        balance = state["stock"] + due - week["demand"]
-        added = {
-            "ordered": order,
-            "delivered": due,
-            "demand": week["demand"],
-            "lost": _positive(-balance),
-            "short": (balance < 0).cast("bigint"),
-            "held": _positive(balance),
-        }
-        totals = ((state[name] + amount).alias(name) for name, amount in added.items())
-        return F.struct(_positive(balance).alias("stock"), orders.alias("orders"), *totals)
-
-    def outcome(state: Column) -> Column:
-        totals = (state[name].alias(f"{name}_qty") for name in ("demand", "ordered", "lost"))
-        average = (state["held"] / F.size(weeks)).alias("avg_stock_qty")
-        return F.struct(*totals, state["short"].cast("int").alias("short_weeks"), average)
-
-    return F.aggregate(weeks, start, after, outcome)
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pack, delay = batch["pack"].to_numpy(), batch["delay"].to_numpy()
+            figures = np.array([[batch[name].to_numpy() for name in week] for week in weeks])
+            # Numpy's integers overflow in silence, so Python's take over long before a total could.
+            if figures.max(initial=0) > 2**61 // len(weeks):
+                figures, pack = figures.astype(object), pack.astype(object)
+            pairs, stock = np.arange(len(batch)), figures[0, 0]
+            arrivals = np.zeros((2 * len(weeks), len(batch)), figures.dtype)
+            ordered, delivered, lost, short, held = np.zeros((5, len(batch)), figures.dtype)
+            for week, (level, wanted) in enumerate(figures):
+                lacking = np.maximum(level - stock - ordered + delivered, 0)
+                order = (lacking + pack - 1) // pack * pack
+                arrivals[week + delay, pairs] = order
+                balance = stock + arrivals[week] - wanted
+                stock = np.maximum(balance, 0)
+                ordered += order
+                delivered += arrivals[week]
+                lost += stock - balance
+                short += balance < 0
+                held += stock
+            totals = {"demand_qty": figures[:, 1].sum(axis=0), "ordered_qty": ordered, "lost_qty": lost}
+            yield pa.RecordBatch.from_pydict(
+                {
+                    **{name: batch[name] for name in PAIR_ID},
+                    **{name: pa.array(total, pa.int64()) for name, total in totals.items()},
+                    "short_weeks": short.astype(np.int32),
+                    "avg_stock_qty": held.astype(np.float64) / len(weeks),
+                }
+            )
+
+    return cases.mapInArrow(replay, OUTCOME)
 
 
 def _positive(value: Column) -> Column:
