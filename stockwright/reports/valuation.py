@@ -82,10 +82,9 @@ def stock_movement_ledger(spark: SparkSession, location: Location, settings: Set
             sales.select(*pair_keys("distributor_name", "product_id"), "calendar_date", none, none, "quantity"),
         ]
     ).toDF(*PAIR, "day", "counted", "received", "sold")
-    # Lines are summed by day before they meet the dates, so a large distributor weighs no more than a small one.
-    days = lines.groupBy(*PAIR, "day").agg(*(F.sum(name).alias(name) for name in ("counted", "received", "sold")))
     dates = stock.count_dates(tables["stock_counts"], settings).where(present("stock_date"))
-    days = salted_join(days.where(present("sku_key")), dates, ["distributor_key"], "inner", spread_by=["sku_key"])
+    # The join brings a pair's lines together, so a task then sums only its own pairs, in one row each.
+    lines = salted_join(lines.where(present("sku_key")), dates, ["distributor_key"], "inner", spread_by=["sku_key"])
 
     def total(name: str, when: Column) -> Column:
         return sum_or_zero(F.when(when, F.col(name)))
@@ -98,4 +97,4 @@ def stock_movement_ledger(spark: SparkSession, location: Location, settings: Set
         opening, balance = balance, balance + received - sold
         figures = {"opening_qty": opening, "received_qty": received, "sold_qty": sold, "closing_qty": balance}
         months.append(F.struct(F.lit(month.first).alias("stock_month"), *(v.alias(k) for k, v in figures.items())))
-    return days.groupBy(*PAIR).agg(F.array(*months).alias("months")).select(*PAIR, F.inline_outer("months"))
+    return lines.groupBy(*PAIR).agg(F.array(*months).alias("months")).select(*PAIR, F.inline_outer("months"))
