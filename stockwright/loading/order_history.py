@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.operators.joins import null_safe_join
+from stockwright.operators.joins import null_safe_join, shuffled
 from stockwright.operators.orders import effective_qty
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.scratch import scratch_folder, staged
@@ -42,14 +42,15 @@ def upsert_lines(history: StoredTable, feed: DataFrame) -> None:
 
     A scan of the key columns finds the months that hold restated lines, and only those and the
     feed's own months are rewritten. Rows only ever meet distinct keys, so no join multiplies them, and
-    Spark can split the rows of a very common key over several tasks.
+    Spark can split the rows of a very common key over several tasks. The keys grow with the feed and compress
+    so well that they look small, so they are kept from being broadcast.
     """
-    keys = feed.select(*KEY).distinct()
+    keys = shuffled(feed.select(*KEY).distinct())
     stored_keys = history.read().select(*KEY, "order_date", "outcome").distinct()
     restated = staged(null_safe_join(stored_keys, keys, KEY, "semi"), "restated-lines")
     months = history.partitions_of(restated.select("order_date").union(feed.select("order_date")))
 
     updated = restated.where(F.col("outcome") != "inserted").select(*KEY, F.lit("updated").alias("outcome")).distinct()
-    fresh = null_safe_join(feed, updated, KEY, "left").fillna({"outcome": "inserted"})
+    fresh = null_safe_join(feed, shuffled(updated), KEY, "left").fillna({"outcome": "inserted"})
     untouched = null_safe_join(history.read(months), keys, KEY, "anti")
     history.replace(untouched.unionByName(fresh, allowMissingColumns=True), months)
