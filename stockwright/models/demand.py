@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.numbers import at_least_zero, present, stable_sum
 from stockwright.models.regression import Holdout, LinearModel, fit_median, score
 from stockwright.operators import demand
-from stockwright.operators.joins import PAIR, pair_keys, with_group_totals
+from stockwright.operators.joins import PAIR, with_group_totals
 from stockwright.periods import Period
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.scratch import staged
@@ -54,11 +54,9 @@ def forecast_month(sell_through: DataFrame, month: Period, settings: Settings) -
     fitted_month = month.prior
     span = Period(fitted_month.months_before(2 * settings.demand_months).first, month.last)
     lines = [f"count_if(quantity > 0 AND {m.holds_sql('calendar_date')}) AS {_lines_column(m)}" for m in span.months]
-    pairs = (
-        sell_through.where(present("distributor_name", "product_id"))
-        .where(span.holds("calendar_date"))
-        .groupBy(*pair_keys("distributor_name", "product_id"))
-        .agg(F.min("calendar_date").alias("first_day"), *demand.month_sums(span, "calendar_date"), *map(F.expr, lines))
+    sales = sell_through.where(present("distributor_name", "product_id")).where(span.holds("calendar_date"))
+    pairs = demand.lines_by_pair(sales).agg(
+        F.min("calendar_date").alias("first_day"), *demand.month_sums(span, "calendar_date"), *map(F.expr, lines)
     )
     pairs = staged(pairs, "pair-months")
     training = _cases(pairs, fitted_month, settings)
