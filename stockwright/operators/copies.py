@@ -16,12 +16,18 @@ from stockwright.session import task_count
 LOT_SIZE = 500
 
 
-def written_out(rows: DataFrame, count: str, order: Sequence[str] = ()) -> DataFrame:
+def written_out(rows: DataFrame, count: str, order: Sequence[str] = (), together: Sequence[str] = ()) -> DataFrame:
     """Each row as often as its column `count` says (at least once), with a `copy_number` in place of it.
 
     The copies are dealt out to the tasks in lots. If the result is to have an `order`, the sort does that.
+    Without one, rows that agree in the columns `together` go to the same task, unless they are too many for it.
     """
     lots = rows.withColumn("_lot", F.explode(F.sequence(F.lit(1), count, F.lit(LOT_SIZE))))
-    lots = lots.orderBy(*order, "_lot") if order else lots.repartition(task_count(rows.sparkSession))
+    if order:
+        lots = lots.orderBy(*order, "_lot")
+    elif together:
+        lots = lots.hint("rebalance", *together, "_lot")
+    else:
+        lots = lots.repartition(task_count(rows.sparkSession))
     last = F.least(F.col("_lot") + (LOT_SIZE - 1), count)
     return lots.withColumn("copy_number", F.explode(F.sequence("_lot", last))).drop(count, "_lot")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import present, sum_or_zero
 from stockwright.functions.text import folded, parsed_date, upper_cased
-from stockwright.operators.joins import PAIR, join_within, pair_keys, salted_join, with_pair_totals
+from stockwright.operators.joins import PAIR, join_within, pair_keys, salted_join, shuffled, with_pair_totals
 from stockwright.operators.masters import with_distributor_facts
 from stockwright.settings import Settings
 
@@ -46,18 +46,19 @@ def pair_stock(stock_counts: DataFrame, name: str, tag: str | None = None) -> Da
 def daily_sales_since_count(sell_through: DataFrame, dates: DataFrame, settings: Settings) -> DataFrame:
     """`sold_qty` per distributor, sku and day after the distributor's `stock_date`, up to the run date.
 
-    The earliest count of anyone bounds the scan, and lines are summed by day before they meet the
-    dates, so a large distributor weighs no more in the join than a small one.
+    The earliest count of anyone bounds the scan. Most of those lines precede their own distributor's
+    count, so they meet the dates first and only the rest are summed.
     """
     day = F.col("calendar_date")
     earliest = dates.agg(F.min("stock_date")).scalar()
-    daily = (
-        sell_through.where((day > earliest) & (day <= settings.run_date))
-        .groupBy(*pair_keys("distributor_name", "product_id"), "calendar_date")
-        .agg(F.sum("quantity").alias("sold_qty"))
+    lines = sell_through.where((day > earliest) & (day <= settings.run_date))
+    lines = lines.select(*pair_keys("distributor_name", "product_id"), day, "quantity")
+    return (
+        salted_join(lines, dates, ["distributor_key"], "inner", spread_by=["sku_key"])
+        .where(day > F.col("stock_date"))
+        .groupBy(*PAIR, day)
+        .agg(F.sum("quantity").alias("sold_qty"), F.max("stock_date").alias("stock_date"))
     )
-    dated = salted_join(daily, dates, ["distributor_key"], "inner", spread_by=["sku_key"])
-    return dated.where(day > F.col("stock_date"))
 
 
 def lead_sales_since_count(sell_through: DataFrame, dates: DataFrame, settings: Settings) -> DataFrame:
@@ -114,7 +115,7 @@ def with_each_position(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """
     spelling = [upper_cased("distributor").alias("_name"), upper_cased("sku").alias("_sku")]
     quantities = [F.col("on_hand_qty").alias("counted_qty"), "in_transit_qty", "total_stock"]
-    held = positions.select(*PAIR, *spelling, *quantities)
+    held = shuffled(positions.select(*PAIR, *spelling, *quantities))
     matched = join_within(rows.select("*", *spelling), held, PAIR, also=["_name", "_sku"]).drop("_name", "_sku")
     return matched.fillna(0, ["counted_qty", "in_transit_qty", "total_stock"])
 

@@ -23,11 +23,12 @@ REGION_FOLDER_SQL = (
 
 
 class Arrangement(Enum):
-    """The columns by which a plan's rows are sorted."""
+    """The columns by which a plan's rows are sorted, and those by which they are only kept together."""
 
-    UNSORTED = ()
-    FOR_READING = (*READING_ORDER, "distributor_code")
-    BY_REGION_FOLDER = (REGION_FOLDER, *FOR_READING)
+    UNSORTED = (), ()
+    REGIONS_TOGETHER = (), ("region",)
+    FOR_READING = (*READING_ORDER, "distributor_code"), ()
+    BY_REGION_FOLDER = (REGION_FOLDER, *READING_ORDER, "distributor_code"), ()
 
 
 # The columns with which both plans begin.
@@ -112,6 +113,7 @@ ORDER_SUGGESTION = {
 def laid_out(rows: DataFrame, count: str, layout: Mapping[str, str], arrangement: Arrangement) -> DataFrame:
     """Each of `rows` as often as `count` says, with the columns of `layout` and, if sorted by it, `region_folder`."""
     columns = [f"{source} AS `{name}`" for name, source in layout.items()]
-    if REGION_FOLDER in arrangement.value:
+    order, together = arrangement.value
+    if REGION_FOLDER in order:
         rows, columns = rows.withColumn(REGION_FOLDER, F.expr(REGION_FOLDER_SQL)), [*columns, REGION_FOLDER]
-    return written_out(rows, count, arrangement.value).selectExpr(*columns)
+    return written_out(rows, count, order, together).selectExpr(*columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from stockwright.functions.dates import month_of
 from stockwright.functions.numbers import sum_or_zero
 from stockwright.functions.text import folded, replaced
 from stockwright.operators import masters, stock
-from stockwright.plans.layout import REGION_FOLDER_SQL
+from stockwright.plans.layout import REGION_FOLDER_SQL, Arrangement
 from stockwright.plans.replenishment import PLAN_TABLES, plan_rows
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.scratch import scratch_folder, staged
@@ -21,7 +22,7 @@ from stockwright.streaming.runner import CATCH_UP, Fold, entries, fold_stream
 
 log = logging.getLogger(__name__)
 
-BY_REGION = Partitioning(REGION_FOLDER_SQL, scattered=True)
+BY_REGION = Partitioning(REGION_FOLDER_SQL)
 SOLD_AS = ["distributor_name", "product_id", "brand"]
 
 
@@ -49,13 +50,14 @@ def plan_regional_refresh(
     tables["sell_through"] = entries(ledger)
     plan = StoredTable(spark, output, BY_REGION)
     marks = {"batch": ledger.marks["batch"], **basis}
+    planned = partial(plan_rows, tables, settings, arrangement=Arrangement.REGIONS_TOGETHER)
     if any(plan.marks.get(name) != value for name, value in basis.items()):
-        plan.replace(plan_rows(tables, settings), marks=marks)
+        plan.replace(planned(), marks=marks)
     elif plan.marks != marks:
         new_sales = entries(ledger).where(F.col("batch") > plan.marks["batch"])
         regions = staged(affected_regions(new_sales, tables["distributors"], settings), "regions")
         partitions = plan.partitions_of(regions)
-        plan.replace(plan_rows(tables, settings, regions=regions) if partitions else plan.read([]), partitions, marks)
+        plan.replace(planned(regions=regions) if partitions else plan.read([]), partitions, marks)
         log.info("refreshed %d regions of the plan", len(partitions))
     return plan.read()
 

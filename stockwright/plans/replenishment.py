@@ -22,7 +22,7 @@ from stockwright.functions.dates import days_until
 from stockwright.functions.numbers import at_least_zero, present
 from stockwright.functions.reorder import RULES
 from stockwright.operators import demand, launches, masters, orders, stock, supply, targets
-from stockwright.operators.joins import PAIR, hashed, pair_keys, shuffled
+from stockwright.operators.joins import PAIR, hashed, join_within, pair_keys, shuffled
 from stockwright.plans.layout import REPLENISHMENT_PLAN, Arrangement, laid_out
 from stockwright.plans.open_orders import merged_lines
 from stockwright.settings import DEFAULTS, Settings
@@ -195,12 +195,12 @@ def _with_totals(
     """The `needs` of `distributors` with their brand's totals, their `quotas` and the masters' columns.
 
     Totals and quotas belong to a name, which any number of codes can share. They are handed to the
-    codes first, and so meet the many rows on a key that has at most one catalogue of them.
+    codes first, and so meet the many rows in one shuffle, on a key that has at most one catalogue of them.
     """
     totals = masters.for_each_code(distributors, _brand_totals(needs, tables, settings), ["distributor"])
     quotas = masters.for_each_code(distributors, quotas, ["region", "distributor"])
-    rows = needs.drop("region", "distributor").join(totals, [*CODE, "brand"], "left")
-    rows = rows.join(quotas.select(*CODE, "sku", *launches.REMAINDERS), [*CODE, "sku"], "left")
+    rows = join_within(needs.drop("region", "distributor"), hashed(totals), CODE, also=["brand"])
+    rows = join_within(rows, hashed(quotas.select(*CODE, "sku", *launches.REMAINDERS)), CODE, also=["sku"])
     rows = rows.join(masters.product_master(tables["products"]).drop("brand"), "sku", "left")
     return supply.with_each_quota_status(rows, tables["supply_status"], settings)
 
