@@ -12,7 +12,7 @@ from stockwright.plans.layout import READING_ORDER, REGION_FOLDER, Arrangement
 from stockwright.plans.replenishment import PLAN_TABLES, plan_rows
 from stockwright.settings import Settings
 from stockwright.sources.published import PublishedTable
-from stockwright.sources.scratch import scratch_folder
+from stockwright.sources.scratch import scratch_folder, staged
 from stockwright.sources.warehouse import Location, read_tables
 
 # In the first days of December, November's sales are incomplete and its targets and allocations still apply.
@@ -40,5 +40,7 @@ def plan_publication(
 
     figures = ["last_month_st_qty", "expected_consumption_to_month_end"]
     lines = plan.read(settings.run_date).groupBy(*READING_ORDER).agg(*(F.max(name).alias(name) for name in figures))
+    # Numbering reads its rows twice, and the published table has a file for every region.
+    lines = staged(lines, "published-lines")
     numbered = with_row_number(lines, "line_no", ["region"], ["distributor_company", "distributor"], ["sku"])
     return numbered.select(*READING_ORDER, "line_no", *figures)
