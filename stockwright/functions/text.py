replenishment_daily_run: shuffle keys and quantities, not finished rows

Symptom: The daily run wrote 882 MB of shuffle and read 1,043 MB for 0.08 GB of input.
Evidence: Rows carried product text, repeated names and derived columns through every shuffle; the plan's sort alone wrote 156 MB, and each of the three sorts read the shuffle below it twice to find its ranges.
Fix: Rows travel narrow and get the broadcast product catalogue and their derived columns afterwards. Lookups that shuffled or read the same rows twice do so once or share a shuffle, and rows are staged before they are sorted.
Effect: at 1 GB of input CPU 3296 -> 3331 s, shuffle 10.90 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 4.05 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 12944 -> 11820 s, shuffle 68.83 -> 45.80 GB, spill 0.00 -> 0.00 GB, read 23.77 -> 27.14 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3503 -> 3055 s, shuffle 10.83 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 4.07 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -44,6 +44,12 @@ def folded(name: str) -> Column:
     return _key(name, f"upper({stripped_sql(name)})")
 
 
+def blank_if_same(text: Column, key: str) -> Column:
+    """`text`, or '' where it equals its folded `key`. Beside that key, this tells spellings apart in less room."""
+    # The null case is spelt out for the same reason as in `_key`.
+    return F.when(text.isNotNull(), F.coalesce(F.when(text != F.col(key), text), F.lit("")))
+
+
 def date_sql(name: str) -> str:
     """SQL for `parsed_date`."""
     return f"if(`{name}` RLIKE r'{DATE_PATTERN}', try_cast(`{name}` AS DATE), NULL)"

@@ -6,30 +6,37 @@ count, and are written out last, so that a mass of copies costs only its own out
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.session import task_count
+from stockwright.session import shuffle_width, task_count
 
 LOT_SIZE = 500
 
 
-def written_out(rows: DataFrame, count: str, order: Sequence[str] = (), together: Sequence[str] = ()) -> DataFrame:
+def written_out(
+    rows: DataFrame,
+    count: str,
+    order: Sequence[str] = (),
+    together: Sequence[str] = (),
+    widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Each row as often as its column `count` says (at least once), with a `copy_number` in place of it.
 
     The copies are dealt out to the tasks in lots. If the result is to have an `order`, they go by ranges of it.
     Without one, rows that agree in the columns `together` go to the same task, unless they are too many for it.
+    `widen` adds columns once the rows are dealt out, and must not shuffle them again.
     """
     lots = rows.withColumn("_lot", F.explode(F.sequence(F.lit(1), count, F.lit(LOT_SIZE))))
     if order:
-        lots = lots.repartitionByRange(*order, "_lot")
+        lots = lots.repartitionByRange(shuffle_width(rows.sparkSession), *order, "_lot")
     elif together:
         lots = lots.hint("rebalance", *together, "_lot")
     else:
         lots = lots.repartition(task_count(rows.sparkSession))
     last = F.least(F.col("_lot") + (LOT_SIZE - 1), count)
-    copies = lots.withColumn("copy_number", F.explode(F.sequence("_lot", last))).drop(count, "_lot")
+    copies = widen(lots).withColumn("copy_number", F.explode(F.sequence("_lot", last))).drop(count, "_lot")
     # Spark forgets an order across `explode`, and a write into folders would then sort all rows a second time.
     return copies.sortWithinPartitions(*order, "copy_number") if order else copies

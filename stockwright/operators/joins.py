@@ -1,6 +1,6 @@
 """Joins and group totals that hold up when one key owns a large part of the rows.
 
-No join forces a broadcast, and the helpers here forbid one for a lookup that grows with the network. Spark
+The helpers here force no broadcast, and forbid one for a lookup that grows with the network. Spark
 judges a lookup by the size of its compressed files and overlooks the copies made for salting, so it would
 gather gigabytes in one process. The shuffled form is kept balanced.
 """
@@ -144,7 +144,7 @@ def with_row_number(
     ahead = F.sum("count").over(Window.partitionBy(*group).orderBy(*coarse)) - F.col("count")
     # As one struct, the keys match nulls too, and the join needs no other shuffle than the window's.
     key = F.struct(*step).alias("_step")
-    offsets = shuffled(rows.groupBy(*step).count().select(key, ahead.alias("_ahead")))
+    offsets = shuffled(rows.groupBy(*step).count().withColumn("_ahead", ahead).select(key, "_ahead"))
     numbered = rows.select("*", key).withColumn(name, F.row_number().over(Window.partitionBy("_step").orderBy(*fine)))
     return numbered.join(offsets, "_step").withColumn(name, F.col("_ahead") + F.col(name)).drop("_step", "_ahead")
 

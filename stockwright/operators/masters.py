@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import zero_if_null
 from stockwright.functions.text import contains_any, folded, parsed_number
-from stockwright.operators.joins import hashed, occupied_slices, salted_join
+from stockwright.operators.joins import hashed, null_safe_join, occupied_slices, salted_join
 from stockwright.session import task_count
 from stockwright.settings import Settings
 from stockwright.sources.schemas import SCHEMAS
 
+PRODUCT_KEY = ["brand_key", "sku_key"]
+
 
 def distributor_master(distributors: DataFrame) -> DataFrame:
     """One row per distributor code, with its folded name and its lead time as a number (0 for junk)."""
@@ -39,6 +41,25 @@ def product_master(products: DataFrame) -> DataFrame:
     return products.select(*SCHEMAS["products"], *keys).distinct()
 
 
+def product_keys(products: DataFrame) -> DataFrame:
+    """The distinct brands and folded skus of `products`: all that a pair needs of them to find its facts."""
+    return products.select(*PRODUCT_KEY).distinct()
+
+
+def with_each_product(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs that were made from the `product_keys` alone, as if they had been made from `products`.
+
+    The catalogue does not grow with the network. It is broadcast, and the pairs stay in their partitions.
+    """
+    return null_safe_join(pairs, F.broadcast(products), PRODUCT_KEY, "left")
+
+
+def with_product_columns(rows: DataFrame, catalogue: DataFrame, number: str = "product_no") -> DataFrame:
+    """Look the columns of the broadcast `catalogue` up anew by `number`, so that no earlier shuffle carries them."""
+    bare = rows.drop(*(name for name in catalogue.columns if name != number))
+    return bare.join(F.broadcast(catalogue), number, "left")
+
+
 def carries(brand: str, brand_codes: Mapping[str, str]) -> Column:
     """Whether a distributor's list of brand codes includes `brand`."""
     return contains_any(F.upper("distributor_brand"), (code for code, name in brand_codes.items() if name == brand))

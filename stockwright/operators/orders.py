@@ -128,6 +128,8 @@ def best_lines(candidates: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """
     keys = [*LINE_KEY, *apart]
     compared = ["in_transit_qty", *(name for name in ORDER_LINE if name not in LINE_KEY)]
+    # `max_by` shuffles the line a second time. Spark drops it unless the feeds have columns of their own to carry.
+    compared += [name for name in candidates.columns if name in ("source_priority", "current_stock_date")]
     carried = [name for name in candidates.columns if name not in (*keys, *compared)]
     preference = F.struct((-F.col("source_priority")).alias("_trust"), *compared)
     best = candidates.groupBy(*keys).agg(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import present, sum_or_zero
-from stockwright.functions.text import folded, parsed_date, upper_cased
+from stockwright.functions.text import blank_if_same, folded, parsed_date, upper_cased
 from stockwright.operators.joins import PAIR, join_within, pair_keys, salted_join, shuffled, with_pair_totals
 from stockwright.operators.masters import with_distributor_facts
 from stockwright.settings import Settings
@@ -70,7 +70,12 @@ def lead_sales_since_count(sell_through: DataFrame, dates: DataFrame, settings:
 def rolled_forward(rows: DataFrame, sold_since: DataFrame) -> DataFrame:
     """Add `sold_since_qty`, and `current_qty`: what those sales leave of `counted_qty`."""
     sold = sold_since.select(*PAIR, F.col("sold_qty").alias("sold_since_qty"))
-    return with_pair_totals(rows, sold).withColumn("current_qty", F.col("counted_qty") - F.col("sold_since_qty"))
+    return with_pair_totals(rows, sold).withColumn("current_qty", current_qty())
+
+
+def current_qty() -> Column:
+    """Pieces on hand today: those counted, less those sold since."""
+    return F.col("counted_qty") - F.col("sold_since_qty")
 
 
 def _tagged_sum(tag: str) -> Column:
@@ -99,21 +104,43 @@ def positions_with_orders(stock_counts: DataFrame, transit: DataFrame, settings:
         .toDF("distributor", "sku", "on_hand_qty", "in_transit_qty")
         .groupBy("distributor", "sku")
         .agg(F.sum("on_hand_qty").alias("on_hand_qty"), F.sum("in_transit_qty").alias("in_transit_qty"))
-        .withColumn("total_stock", F.col("on_hand_qty") + F.col("in_transit_qty"))
+        .transform(_with_total_stock)
     )
 
 
+def _with_total_stock(positions: DataFrame) -> DataFrame:
+    return positions.withColumn("total_stock", F.col("on_hand_qty") + F.col("in_transit_qty"))
+
+
 def keyed_by_pair(positions: DataFrame) -> DataFrame:
     """The positions that name a distributor and a sku, with the folded keys by which the plans look them up."""
     return positions.where(present("distributor", "sku")).select("*", *pair_keys("distributor", "sku"))
 
 
+def gathered_by_pair(positions: DataFrame) -> DataFrame:
+    """`positions_with_orders`, keyed and partitioned by pair.
+
+    The keys and the total are computed after the shuffle. It thus carries each name and sku once, and the
+    two lookups below need the same columns of it, which lets them share it.
+    """
+    bare = positions.select("distributor", "sku", "on_hand_qty", "in_transit_qty")
+    return _with_total_stock(keyed_by_pair(bare.repartition(folded("distributor"), folded("sku"))))
+
+
+def pair_spelling() -> list[Column]:
+    """`_name` and `_sku`, in which two spellings of one pair agree if they differ in case alone."""
+    return [
+        blank_if_same(upper_cased("distributor"), "distributor_key").alias("_name"),
+        blank_if_same(upper_cased("sku"), "sku_key").alias("_sku"),
+    ]
+
+
 def with_each_position(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """One row per stock position spelt like the masters but for case.
 
     Adds `counted_qty`, `in_transit_qty` and `total_stock`, which are 0 without such a position.
     """
-    spelling = [upper_cased("distributor").alias("_name"), upper_cased("sku").alias("_sku")]
+    spelling = pair_spelling()
     quantities = [F.col("on_hand_qty").alias("counted_qty"), "in_transit_qty", "total_stock"]
     held = shuffled(positions.select(*PAIR, *spelling, *quantities))
     matched = join_within(rows.select("*", *spelling), held, PAIR, also=["_name", "_sku"]).drop("_name", "_sku")

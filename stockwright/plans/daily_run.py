@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 PLAN_KEY = ["distributor_code", "sku"]
 # Each stored report: how it is built, and the columns that identify what a row is about.
 REPORTS = {
-    "open_order_lines": (sorted_lines, LINE_KEY),
+    "open_order_lines": (partial(sorted_lines, stage=True), LINE_KEY),
     "stock_replenishment_plan": (partial(plan_rows, arrangement=Arrangement.BY_REGION_FOLDER), PLAN_KEY),
     "regional_po_suggestion": (partial(suggestion_rows, arrangement=Arrangement.BY_REGION_FOLDER), PLAN_KEY),
 }

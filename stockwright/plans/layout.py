@@ -6,13 +6,15 @@ gives it from the plans' working columns.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockwright.operators.copies import written_out
+from stockwright.operators.masters import with_product_columns
+from stockwright.sources.scratch import staged
 
 READING_ORDER = ("region", "distributor_company", "distributor", "sku")
 # A folder name for each exact region, null included, that is legible and safe on any file system.
@@ -110,10 +112,26 @@ ORDER_SUGGESTION = {
 }
 
 
-def laid_out(rows: DataFrame, count: str, layout: Mapping[str, str], arrangement: Arrangement) -> DataFrame:
-    """Each of `rows` as often as `count` says, with the columns of `layout` and, if sorted by it, `region_folder`."""
+def laid_out(
+    rows: DataFrame,
+    count: str,
+    layout: Mapping[str, str],
+    arrangement: Arrangement,
+    products: DataFrame,
+    with_figures: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Each of `rows` as often as `count` says, with the columns of `layout` and, if sorted by it, `region_folder`.
+
+    Rows get the columns of `products` by `product_no`, and those that `with_figures` computes from each row
+    alone. If they are to be sorted, that happens after the shuffle, which thus carries neither.
+    """
     columns = [f"{source} AS `{name}`" for name, source in layout.items()]
+    described = partial(with_product_columns, catalogue=products)
     order, together = arrangement.value
+    if not order:
+        return written_out(with_figures(described(rows)), count, together=together).selectExpr(*columns)
     if REGION_FOLDER in order:
-        rows, columns = rows.withColumn(REGION_FOLDER, F.expr(REGION_FOLDER_SQL)), [*columns, REGION_FOLDER]
-    return written_out(rows, count, order, together).selectExpr(*columns)
+        rows, columns = rows.selectExpr(f"{REGION_FOLDER_SQL} AS {REGION_FOLDER}", "*"), [*columns, REGION_FOLDER]
+    # A sort reads its rows twice, first to find its ranges, and would repeat the joins that made them.
+    rows = staged(rows, "unsorted-rows")
+    return with_figures(written_out(rows, count, order, widen=described)).selectExpr(*columns)

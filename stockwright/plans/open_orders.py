@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.operators import orders, stock
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.schemas import ORDER_TABLES
+from stockwright.sources.scratch import staged
 from stockwright.sources.warehouse import Location, Tables, read_tables
 
 OPEN_ORDER_TABLES = ("stock_counts", *ORDER_TABLES)
@@ -23,9 +24,15 @@ def open_order_lines(spark: SparkSession, location: Location, settings: Settings
     return sorted_lines(read_tables(spark, location, *OPEN_ORDER_TABLES), settings)
 
 
-def sorted_lines(tables: Tables, settings: Settings) -> DataFrame:
-    """The open order lines from opened `tables`, in reading order."""
-    return merged_lines(tables, settings).orderBy("order_date", "customer_order_no", "order_no", "sku")
+def sorted_lines(tables: Tables, settings: Settings, stage: bool = False) -> DataFrame:
+    """The open order lines from opened `tables`, in reading order.
+
+    A sort reads its rows twice. With `stage`, the feeds are merged only once, into the checkpoint folder.
+    """
+    lines = merged_lines(tables, settings)
+    if stage:
+        lines = staged(lines, "unsorted-lines")
+    return lines.orderBy("order_date", "customer_order_no", "order_no", "sku")
 
 
 def merged_lines(tables: Tables, settings: Settings) -> DataFrame:

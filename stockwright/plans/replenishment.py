@@ -12,6 +12,7 @@ out at the very end. `stockwright.plans.consolidated` plans on cleaned sources i
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,7 +28,7 @@ from stockwright.plans.layout import REPLENISHMENT_PLAN, Arrangement, laid_out
 from stockwright.plans.open_orders import merged_lines
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.schemas import SCHEMAS
-from stockwright.sources.scratch import staged
+from stockwright.sources.scratch import numbered, staged
 from stockwright.sources.warehouse import Location, Tables, read_tables
 
 PLAN_TABLES = tuple(name for name in SCHEMAS if name not in ("po_shipments", "po_tracking_all"))
@@ -39,23 +40,38 @@ STAGED_COLUMNS = [
     "distributor",
     "distributor_code",
     "brand",
-    "sku",
+    "listing_no",
     "copies",
-    supply.STATUS,
-    "sku_rank",
     "standard_weeks",
     "target_value",
     "used_stock_date",
     "counted_qty",
     "sold_since_qty",
-    "current_qty",
     "in_transit_qty",
     "total_stock",
-    "expected_use_qty",
     *(f"monthly_{rule}_qty" for rule in RULES),
     *(f"buffer_{rule}_value" for rule in RULES),
     *(f"headroom_{rule}_value" for rule in RULES),
 ]
+# What goes through the sort's shuffle. The plan's other columns follow from these and the catalogue.
+ARRANGED_COLUMNS = [
+    "region",
+    "distributor_company",
+    "distributor",
+    "distributor_code",
+    "distributor_brand",
+    "used_stock_date",
+    "sku",
+    "copies",
+    "region_remaining_qty",
+    "product_no",
+    "standard_weeks",
+    "counted_qty",
+    "sold_since_qty",
+    "in_transit_qty",
+    *(f"monthly_{rule}_qty" for rule in RULES),
+    *(f"order_{rule}_qty" for rule in RULES),
+]
 
 
 class Facts(NamedTuple):
@@ -107,15 +123,31 @@ def plan_rows(
         # Brand totals run over all codes of a name, whichever region they are in.
         distributors = masters.with_namesakes(chosen, distributors)
         facts = Facts(*(masters.only_for(totals, chosen) for totals in facts))
-    needs = _with_needs(_positions(stock.with_stock_date(distributors, dates), facts, tables, settings), settings)
-    needs = staged(needs.select(*STAGED_COLUMNS), "plan-needs")
+    listings, products = _catalogues(tables, settings)
+    positions = _positions(stock.with_stock_date(distributors, dates), listings, facts, tables, settings)
+    needs = staged(_with_needs(positions, settings).select(*STAGED_COLUMNS), "plan-needs")
 
     allocations = launches.month_allocations(tables["npd_allocation"], settings.allocation_month)
-    rows = _with_totals(needs, _quotas(needs, allocations, tables, settings), distributors, tables, settings)
+    rows = _with_totals(needs, _quotas(needs, allocations, tables, settings), distributors, products, tables, settings)
     if regions is not None:
         rows = rows.join(chosen, CODE, "semi")
     rows = _with_orders(rows, settings).withColumn("copies", F.col("copies") * F.coalesce("entries", F.lit(1)))
-    return laid_out(rows, "copies", REPLENISHMENT_PLAN, arrangement)
+    with_cover = partial(_with_cover, settings=settings)
+    return laid_out(rows.select(*ARRANGED_COLUMNS), "copies", REPLENISHMENT_PLAN, arrangement, products, with_cover)
+
+
+def _catalogues(tables: Tables, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """All lookups by sku, joined in advance for each pass, so that a row carries one number in their place.
+
+    The first has a `listing_no` for each status and standard of a product. The second has a `product_no` for
+    each combination of a listing with a master row and a status entry of exactly its sku.
+    """
+    master, statuses = masters.product_master(tables["products"]), tables["supply_status"]
+    listings = supply.with_each_standard(supply.with_each_status(master, statuses, settings), tables["product_woi"])
+    listings = numbered(listings.fillna({supply.STATUS: settings.unknown_status}), "listing_no")
+    listed = listings.select("listing_no", "sku", "brand", supply.STATUS, "sku_rank")
+    products = supply.with_each_quota_status(listed.join(master.drop("brand"), "sku", "left"), statuses, settings)
+    return listings, numbered(products, "product_no")
 
 
 def _facts(tables: Tables, dates: DataFrame, transit: DataFrame | None, settings: Settings) -> Facts:
@@ -149,22 +181,30 @@ def _sales_groups(sell_through: DataFrame, settings: Settings) -> DataFrame:
     return groups.withColumn("copies", times).where(F.col("copies") > 0).drop("is_recent")
 
 
-def _positions(distributors: DataFrame, facts: Facts, tables: Tables, settings: Settings) -> DataFrame:
+def _positions(
+    distributors: DataFrame, listings: DataFrame, facts: Facts, tables: Tables, settings: Settings
+) -> DataFrame:
     """The pairs of `distributors` with their demand, stock, supply status, standard and target."""
     distributors = targets.with_largest_targets(distributors, tables["targets"], settings)
-    rows = masters.carried_products(distributors, masters.product_master(tables["products"]), settings.brand_codes)
-    rows = stock.with_each_position(rows.join(shuffled(facts.sales), PAIR, "left"), facts.held)
-    rows = stock.with_each_opening_stock(stock.rolled_forward(rows, facts.sold_since), facts.held)
-    rows = supply.with_each_status(rows, tables["supply_status"], settings)
-    rows = supply.with_each_standard(rows, tables["product_woi"])
+    rows = masters.carried_products(distributors, masters.product_keys(listings), settings.brand_codes)
+    rows = rows.withColumn("target_value", targets.brand_target(settings)).join(shuffled(facts.sales), PAIR, "left")
+    held = stock.gathered_by_pair(facts.held)
+    rows = stock.with_each_position(masters.with_each_product(rows, listings), held)
+    rows = stock.with_each_opening_stock(stock.rolled_forward(rows, facts.sold_since), held)
     unsold = {f"monthly_{rule}_qty": 0 for rule in RULES}
-    rows = rows.fillna({**unsold, "copies": 1, "target_entries": 1, supply.STATUS: settings.unknown_status})
+    rows = rows.fillna({**unsold, "copies": 1, "target_entries": 1})
+    return _with_outlook(rows, settings).withColumns(
+        {"copies": F.col("copies") * F.col("target_entries"), "standard_weeks": supply.standard_weeks()}
+    )
+
+
+def _with_outlook(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Add the weekly rates, `total_stock`, and `expected_use_qty` from the count to the end of the month."""
+    days = days_until("used_stock_date", settings.run_month.last)
     return demand.with_weekly_rates(rows, settings).withColumns(
         {
-            "copies": F.col("copies") * F.col("target_entries"),
-            "target_value": targets.brand_target(settings),
-            "standard_weeks": supply.standard_weeks(),
             "total_stock": F.col("current_qty") + F.col("in_transit_qty"),
+            "expected_use_qty": reorder.expected_use(F.col("monthly_lm_qty"), days, settings),
         }
     )
 
@@ -175,22 +215,24 @@ def _with_needs(rows: DataFrame, settings: Settings) -> DataFrame:
     Rule `am` meets the standard today; rule `lm` meets it at the end of the month, starting from
     the stock as counted. Headroom is measured from the `lm` cover under both.
     """
-    stock_now, days = F.col("total_stock"), days_until("used_stock_date", settings.run_month.last)
+    stock_now = F.col("total_stock")
     buffers = {
         "am": reorder.top_up_qty(stock_now, _rate("am")),
         "lm": reorder.shortfall_qty(F.col("opening_stock") - F.col("expected_use_qty"), _rate("lm")),
     }
     cover = reorder.weeks_of_cover(stock_now, _rate("lm"))
     rooms = {rule: reorder.room_value(cover, _rate(rule), F.col(f"buffer_{rule}_value"), settings) for rule in RULES}
-    return (
-        rows.withColumn("expected_use_qty", reorder.expected_use(F.col("monthly_lm_qty"), days, settings))
-        .withColumns({f"buffer_{rule}_value": reorder.purchase_value(buffers[rule]) for rule in RULES})
-        .withColumns({f"headroom_{rule}_value": reorder.headroom_value(rooms[rule], settings) for rule in RULES})
-    )
+    rows = rows.withColumns({f"buffer_{rule}_value": reorder.purchase_value(buffers[rule]) for rule in RULES})
+    return rows.withColumns({f"headroom_{rule}_value": reorder.headroom_value(rooms[rule], settings) for rule in RULES})
 
 
 def _with_totals(
-    needs: DataFrame, quotas: DataFrame, distributors: DataFrame, tables: Tables, settings: Settings
+    needs: DataFrame,
+    quotas: DataFrame,
+    distributors: DataFrame,
+    products: DataFrame,
+    tables: Tables,
+    settings: Settings,
 ) -> DataFrame:
     """The `needs` of `distributors` with their brand's totals, their `quotas` and the masters' columns.
 
@@ -200,9 +242,8 @@ def _with_totals(
     totals = masters.for_each_code(distributors, _brand_totals(needs, tables, settings), ["distributor"])
     quotas = masters.for_each_code(distributors, quotas, ["region", "distributor"])
     rows = join_within(needs.drop("region", "distributor"), hashed(totals), CODE, also=["brand"])
-    rows = join_within(rows, hashed(quotas.select(*CODE, "sku", *launches.REMAINDERS)), CODE, also=["sku"])
-    rows = rows.join(masters.product_master(tables["products"]).drop("brand"), "sku", "left")
-    return supply.with_each_quota_status(rows, tables["supply_status"], settings)
+    rows = masters.with_product_columns(rows, products, "listing_no")
+    return join_within(rows, hashed(quotas.select(*CODE, "sku", *launches.REMAINDERS)), CODE, also=["sku"])
 
 
 def _brand_totals(rows: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
@@ -231,11 +272,16 @@ def _quotas(rows: DataFrame, allocations: DataFrame, tables: Tables, settings: S
 
 
 def _with_orders(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Add the order under each rule, the cover before and after it, and the surplus that it leaves."""
+    """Add the order under each rule."""
     packed = {rule: reorder.packed_qty(targets.planned_value(rule, settings), settings) for rule in RULES}
-    rows = demand.with_weekly_rates(rows, settings).withColumns(
+    return demand.with_weekly_rates(rows, settings).withColumns(
         {"order_am_qty": packed["am"], "order_lm_qty": launches.rationed_qty(F.col("remaining_qty"), packed["lm"])}
     )
+
+
+def _with_cover(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Add the cover before and after the order, and the surplus that it leaves, to the `ARRANGED_COLUMNS`."""
+    rows = _with_outlook(rows.withColumn("current_qty", stock.current_qty()), settings)
     restocked = {rule: F.col("total_stock") + F.col(f"order_{rule}_qty") for rule in RULES}
     month_end_stock = at_least_zero(restocked["lm"] - F.col("expected_use_qty"))
     return rows.withColumns(

@@ -7,23 +7,37 @@ second demand rule, `lm`, is the peak month. As in the plan, each entry of a loo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions import reorder
 from stockwright.functions.dates import days_left_in_month
-from stockwright.functions.numbers import present
+from stockwright.functions.numbers import present, zero_if_null
+from stockwright.functions.text import blank_if_same
 from stockwright.operators import demand, launches, masters, stock, supply, tiers
-from stockwright.operators.joins import PAIR, hashed, pair_keys, with_pair_totals
+from stockwright.operators.joins import PAIR, hashed, join_within, pair_keys, shuffled, with_pair_totals
 from stockwright.plans.layout import ORDER_SUGGESTION, Arrangement, laid_out
 from stockwright.settings import DEFAULTS, Settings
-from stockwright.sources.scratch import staged
+from stockwright.sources.scratch import numbered, staged
 from stockwright.sources.warehouse import Location, Tables, read_tables
 
 BASE_TABLES = ("distributors", "products", "supply_status", "product_woi", "sell_through", "stock_counts")
 SUGGESTION_TABLES = (*BASE_TABLES, "npd_allocation", "po_tracking_mtd")
 # What can tell the rows of one code and sku apart. Ranking by it makes their tiers repeatable.
 TIE_BREAKERS = [supply.STATUS, "sku_rank", "total_stock", "counted_qty", "in_transit_qty", "monthly_lm_qty"]
+# What a row carries through every shuffle. The masters' columns join later, and the order is computed last.
+SKU_COLUMNS = ["sku", "product_no", "blocked", *TIE_BREAKERS, "monthly_am_qty"]
+DISTRIBUTOR_COLUMNS = [
+    "region",
+    "distributor_company",
+    "distributor",
+    "distributor_code",
+    "distributor_brand",
+    "lead_time_week",
+    "used_stock_date",
+]
 
 
 def planning_base(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,7 +45,8 @@ def planning_base(spark: SparkSession, location: Location, settings: Settings =
     tables = read_tables(spark, location, *BASE_TABLES)
     active = masters.active_distributors(tables["distributors"], settings)
     monthly = _monthly_sales(tables["sell_through"], settings)
-    return _base_rows(tables, active, monthly, _held(tables, settings), settings).select(
+    products = masters.product_master(tables["products"])
+    return _base_rows(tables, active, products, monthly, _held(tables, settings), settings).select(
         "distributor_code",
         "sku",
         supply.STATUS,
@@ -60,19 +75,21 @@ def suggestion_rows(tables: Tables, settings: Settings, arrangement: Arrangement
     held = staged(masters.only_for(_held(tables, settings), chosen), "suggestion-stock")
     monthly = masters.only_for(_monthly_sales(tables["sell_through"], settings), chosen)
     # Ranks run over all brands and all codes of a name, so neither can be cut before the ranking.
-    distributors = stock.with_stock_date(masters.with_namesakes(chosen, active), dates)
-    base = staged(_base_rows(tables, distributors, monthly, held, settings), "suggestion-base")
+    distributors = numbered(stock.with_stock_date(masters.with_namesakes(chosen, active), dates), "contract")
+    products = numbered(masters.product_master(tables["products"]), "product_no")
+    base = _base_rows(tables, distributors, products, monthly, held, settings)
+    base = base.select("contract", "region", "distributor_code", "distributor", "brand_key", *SKU_COLUMNS)
+    base = staged(base, "suggestion-base")
 
     is_shown = F.col("brand_key") == settings.suggestion_brand
     is_lead = F.col("brand_key").contains(settings.lead_brand)
     allocations = launches.month_allocations(tables["npd_allocation"], settings.suggestion_month)
     quotas = _region_quotas(base.where(in_scope & is_lead & present("region")), allocations, tables, settings)
-    rows = tiers.with_sales_rank(base, TIE_BREAKERS).where(in_scope & is_shown)
-    rows = demand.with_weekly_rates(tiers.with_tier(rows, settings.tiers), settings)
-    rows = stock.with_each_opening_stock(rows, held)
-    rows = rows.join(hashed(quotas), ["region", "distributor", "sku"], "left").fillna({"entries": 1})
+    rows = tiers.with_sales_rank(base.withColumn("shown", in_scope & is_shown), TIE_BREAKERS).where("shown")
+    rows = stock.with_each_opening_stock(rows.select("*", *pair_keys("distributor", "sku")), held)
+    rows = _with_contracts(rows.select("contract", *SKU_COLUMNS, "sales_rank", "opening_stock"), distributors, quotas)
     rows = supply.with_each_quota_status(rows, tables["supply_status"], settings)
-    return laid_out(_with_order(rows, settings), "entries", ORDER_SUGGESTION, arrangement)
+    return laid_out(rows, "entries", ORDER_SUGGESTION, arrangement, products, partial(_with_order, settings=settings))
 
 
 def _monthly_sales(sell_through: DataFrame, settings: Settings) -> DataFrame:
@@ -85,25 +102,50 @@ def _held(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def _base_rows(
-    tables: Tables, distributors: DataFrame, monthly: DataFrame, held: DataFrame, settings: Settings
+    tables: Tables,
+    distributors: DataFrame,
+    products: DataFrame,
+    monthly: DataFrame,
+    held: DataFrame,
+    settings: Settings,
 ) -> DataFrame:
     """The pairs of `distributors` with their demand, stock, supply status and national rank."""
-    period = settings.suggestion_demand_period
-    # Both demand lookups read this one shuffle, which also has the partitioning that their joins need.
-    groups = demand.group_months(monthly.repartition(*PAIR), period, keys=[*PAIR, *demand.SALES_GROUP])
-    averages = groups.where("is_recent").select(
-        *PAIR, demand.total_qty(period).alias("total_qty"), demand.active_month_average(period).alias("monthly_am_qty")
-    )
-    peaks = groups.select(*PAIR, demand.peak_month_qty(period).alias("monthly_lm_qty"))
-
-    products = masters.product_master(tables["products"])
     rows = masters.carried_products(distributors, products, settings.tiered_brand_codes)
-    rows = with_pair_totals(with_pair_totals(rows, averages), peaks)
+    rows = with_pair_totals(rows, _pair_demand(monthly, settings))
     rows = stock.with_each_position(rows, held)
     rows = supply.with_each_status(rows, tables["supply_status"], settings)
     return supply.with_each_standard(rows, tables["product_woi"])
 
 
+def _pair_demand(monthly: DataFrame, settings: Settings) -> DataFrame:
+    """The average of each recently sold group of a pair, once with the peak month of every group that the pair has.
+
+    A pair that sold only in the prior period has its peaks with an average of 0.
+    """
+    period = settings.suggestion_demand_period
+    keys = {"distributor_name": "distributor_key", "item_id": "sku_key"}
+    monthly = monthly.withColumns({name: blank_if_same(F.col(name), key) for name, key in keys.items()})
+    # This one shuffle serves the aggregation, the window and the join that follows.
+    groups = demand.group_months(monthly.repartition(*PAIR), period, keys=[*PAIR, *demand.SALES_GROUP])
+    spellings, peak = Window.partitionBy(*PAIR), zero_if_null(demand.peak_month_qty(period))
+    only_prior = ~F.bool_or("is_recent").over(spellings)
+    peaks = F.when(F.col("is_recent"), F.collect_list(peak).over(spellings)).when(only_prior, F.array(peak))
+    return groups.withColumn("peaks", peaks).select(
+        *PAIR,
+        demand.total_qty(period).alias("total_qty"),
+        demand.active_month_average(period).alias("monthly_am_qty"),
+        F.explode("peaks").alias("monthly_lm_qty"),
+    )
+
+
+def _with_contracts(rows: DataFrame, distributors: DataFrame, quotas: DataFrame) -> DataFrame:
+    """`rows` with the distributor's columns and `quotas` in place of their `contract`, all in one shuffle."""
+    quotas = masters.for_each_code(distributors, quotas, ["region", "distributor"])
+    rows = shuffled(distributors.select("contract", *DISTRIBUTOR_COLUMNS)).join(rows, "contract")
+    rows = join_within(rows, hashed(quotas.select("contract", "sku", *launches.REMAINDERS)), ["contract"], also=["sku"])
+    return rows.drop("contract").fillna({"entries": 1})
+
+
 def _region_quotas(lead_rows: DataFrame, allocations: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """What is left of each allocation entry of the region, for every distributor that shares in it."""
     members = lead_rows.groupBy("region", "distributor").agg(F.sum("monthly_lm_qty").alias("weight"))
@@ -114,10 +156,11 @@ def _region_quotas(lead_rows: DataFrame, allocations: DataFrame, tables: Tables,
 
 
 def _with_order(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Add the order by the active-month rule, and the cover before it, after it and at month end.
+    """Add the tier, the order by the active-month rule, and the cover before it, after it and at month end.
 
     The month-end cover is shown only where the peak-month rule, or the quota, would order as well.
     """
+    rows = demand.with_weekly_rates(tiers.with_tier(rows, settings.tiers), settings)
     days = days_left_in_month("used_stock_date")
 
     def use(rule: str) -> Column:

@@ -39,6 +39,15 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Spark merges partitions by their shuffled bytes unless it is given a number. Rows that are widened after
+    a shuffle need one, or a task would get more of them than it has room for.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to use every core. A cluster may still be growing, so its shuffle width counts too."""
     cores = spark.sparkContext.defaultParallelism

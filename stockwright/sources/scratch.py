@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwright.session import is_local
 from stockwright.sources.files import Folder
@@ -33,3 +34,11 @@ def staged(
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path, partitionBy=list(partition_by), compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def numbered(master: DataFrame, name: str) -> DataFrame:
+    """Add the column `name`, a number that can stand for the whole row even where its key is repeated or null.
+
+    The rows are staged, so that every reader finds the same numbers.
+    """
+    return staged(master.withColumn(name, F.monotonically_increasing_id()), "numbered")

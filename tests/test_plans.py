@@ -13,7 +13,7 @@ from stockwright.reports.trace import plan_row_trace
 from stockwright.sources.warehouse import read_tables
 from tests import plain_plans
 from tests.comparison import assert_same_rows, connect, rows_of, sql_of
-from tests.warehouse import one_depot, read_warehouse, write_warehouse
+from tests.warehouse import odd_depot, one_depot, read_warehouse, write_warehouse
 
 
 def assert_sorted(columns, rows, *keys):
@@ -59,6 +59,26 @@ def test_the_suggestion_matches_its_plain_version(spark, folder):
     assert_sorted(suggestion.columns, rows, "region", "distributor_company", "distributor", "sku")
 
 
+def orders_of_the_regular_sku(plan):
+    priced = plan.where("sku = 'QRL-001'").groupBy("distributor_code", "price_for_distri")
+    return rows_of(priced.agg(F.count("*"), F.sum("buffer_plan_by_am_l3m_qty_adj")))
+
+
+def test_the_plan_keeps_master_rows_whose_ids_are_null_or_repeated(spark, tmp_path):
+    plan = stock_replenishment_plan(spark, write_warehouse(tmp_path, odd_depot()))
+    expected = [("D1", 10.0, 64, 4608), ("D1", 11.0, 64, 4224), (None, 10.0, 16, 1008), (None, 11.0, 16, 912)]
+    assert_same_rows(orders_of_the_regular_sku(plan), expected)
+    assert rows_of(plan.where("sku IS NULL").select("brand", "price_for_distri")) == [("QUORELLE", None)] * 5
+
+
+def test_the_suggestion_keeps_master_rows_whose_ids_are_null_or_repeated(spark, tmp_path):
+    plan = regional_po_suggestion(spark, write_warehouse(tmp_path, odd_depot()))
+    codes = [("D1", 16, 3120), ("D2", 1, 0), (None, 8, 1532)]
+    expected = [(code, price, rows, pieces) for code, rows, pieces in codes for price in (10.0, 11.0)]
+    assert_same_rows(orders_of_the_regular_sku(plan), expected)
+    assert rows_of(plan.where("sku IS NULL").select("brand", "price_for_distri")) == [("QUORELLE", 10.0)] * 4
+
+
 def test_the_plan_can_take_goods_in_transit_from_the_merged_orders(spark, messy_dir, messy_rows):
     lines = connect(messy_dir).sql(sql_of("open_order_lines")).select("distributor_name, sku, in_transit_qty")
     expected = plain_plans.replenishment_plan(messy_rows, lines.fetchall())

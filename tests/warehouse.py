@@ -103,6 +103,21 @@ def one_depot() -> Rows:
     }
 
 
+def odd_depot() -> Rows:
+    """`one_depot` with ids that are null or stand on differing rows, and a sku sold and held under two spellings."""
+    rows = one_depot()
+    depot, product, sale, count = (rows[t][0] for t in ("distributors", "products", "sell_through", "stock_counts"))
+    rows["distributors"] += [
+        {**depot, "lead_time_week": "2"},
+        {**depot, "distributor_code": None},
+        {**depot, "distributor_code": "D2", "distributor": None},
+    ]
+    rows["products"] += [{**product, "price_for_distri": 11.0}, {**product, "sku": None}]
+    rows["sell_through"].append({**sale, "brand": None, "quantity": 30})
+    rows["stock_counts"].append({**count, "distributor": "Alder ", "stock": 5})
+    return rows
+
+
 class MessyWarehouse:
     """Tables over a few keys, so that nulls, copies and misspellings meet each other often."""
 
