plan_row_trace: send multiplying entries to the pairs instead of shuffling the pairs

Symptom: The trace wrote and read 202 MB of shuffle for 0.06 GB of input.
Evidence: All 1.1 million distributor and sku pairs were shuffled twice, 23 MB to meet sales and stock and 51 MB to meet 57,000 quota rows, although a single entry never changes a pair's count.
Fix: Pairs stay where they are made. Only the quotas and the pairs with several sales groups or stock spellings are shuffled to them by code. Orders are totalled for rationed skus only, and those totals are never broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 887 -> 689 s, shuffle 2.58 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 453 -> 436 MB; at 6 GB of input CPU 2747 -> 2042 s, shuffle 16.43 -> 9.38 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.66 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 796 -> 668 s, shuffle 2.46 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 487 -> 403 MB.

@@ -5,15 +5,15 @@ from __future__ import annotations
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import present
 from stockwright.functions.text import folded, upper_cased
 from stockwright.operators import demand, launches, masters, orders, stock, targets
-from stockwright.operators.joins import PAIR, pair_keys, salted_join
+from stockwright.operators.joins import PAIR, hashed, join_within, pair_keys, salted_join, shuffled
 from stockwright.operators.launches import REGION_SKU
-from stockwright.plans.replenishment import PLAN_TABLES
+from stockwright.plans.replenishment import CODE, PLAN_TABLES
 from stockwright.reports.pairs import PAIR_ID, carried_pairs
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.warehouse import Location, Tables, read_tables
@@ -23,20 +23,24 @@ def plan_row_trace(spark: SparkSession, location: Location, settings: Settings =
     """The factor by which each lookup multiplies a pair's rows in the plan, and their product, `plan_rows`.
 
     A lookup without an entry still leaves one row. Entries are counted before they are joined, so the
-    trace has one row per pair however many the plan has.
+    trace has one row per pair however many the plan has. The pairs are made by code and are never shuffled:
+    the entries that can multiply a row are sent to them.
     """
     tables = read_tables(spark, location, *PLAN_TABLES)
     active = masters.active_distributors(tables["distributors"], settings).where(present("distributor"))
+    # As a struct, a code finds its entries even if it is null.
+    active = active.withColumn("distributor_code", F.struct(F.col("distributor_code").alias("text")))
     rows = carried_pairs(tables, settings, targets.with_largest_targets(active, tables["targets"], settings))
-    rows = rows.withColumn("sku_upper", upper_cased("sku"))
+    rows = join_within(rows, hashed(_split_pairs(active, tables, settings)), CODE, also=PAIR)
+    quotas = _quota_entries(active, tables, settings).where("distributor_code.text IS NOT NULL")
+    rows = join_within(rows, hashed(quotas), CODE, also=["sku"])
+    rows = rows.withColumns({"distributor_code": F.col("distributor_code.text"), "sku_upper": upper_cased("sku")})
     for table, key, column, name in [
         ("supply_status", folded("sku"), "sku_key", "statuses"),
         ("supply_status", F.col("sku"), "sku", "quota_statuses"),
         ("product_woi", upper_cased("sku"), "sku_upper", "standards"),
     ]:
         rows = rows.join(tables[table].groupBy(key.alias(column)).agg(F.count("*").alias(name)), column, "left")
-    rows = rows.join(_sales_groups(tables, settings), PAIR, "left").join(_spellings(tables, settings), PAIR, "left")
-    rows = rows.join(_quota_entries(active, tables, settings), PAIR_ID, "left")
 
     like_masters = F.array_size(F.filter("spellings", lambda spelling: spelling == _spelling()))
     factors = {
@@ -61,6 +65,13 @@ def _spelling() -> Column:
     return F.array(F.upper("distributor"), F.upper("sku"))
 
 
+def _split_pairs(active: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    """For each code, the pairs that are sold in several groups or held under several spellings."""
+    sold = _sales_groups(tables, settings).where("groups > 1")
+    split = sold.join(shuffled(_spellings(tables, settings)), PAIR, "full")
+    return masters.for_each_code(active.select(*CODE, "distributor_key").distinct(), split, ["distributor_key"])
+
+
 def _sales_groups(tables: Tables, settings: Settings) -> DataFrame:
     period = settings.demand_period
     lines = demand.group_lines(tables["sell_through"], period.with_prior, settings.successors, succession=period)
@@ -69,11 +80,12 @@ def _sales_groups(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def _spellings(tables: Tables, settings: Settings) -> DataFrame:
-    """The upper-cased form of each exact spelling under which a pair's stock is held."""
+    """The upper-cased form of each exact spelling under which a pair's stock is held, if there are several."""
     sheets = tables["stock_counts"]
     transit = orders.uncounted_lines(tables["po_in_transit"], stock.count_dates(sheets, settings))
-    positions = stock.keyed_by_pair(stock.positions_with_orders(sheets, transit, settings))
-    return positions.groupBy(*PAIR).agg(F.collect_list(_spelling()).alias("spellings"))
+    positions = stock.gathered_by_pair(stock.positions_with_orders(sheets, transit, settings))
+    several = positions.withColumn("positions", F.count("*").over(Window.partitionBy(*PAIR))).where("positions > 1")
+    return several.groupBy(*PAIR).agg(F.collect_list(_spelling()).alias("spellings"))
 
 
 def _quota_entries(active: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
@@ -84,8 +96,9 @@ def _quota_entries(active: DataFrame, tables: Tables, settings: Settings) -> Dat
     allocations = launches.month_allocations(tables["npd_allocation"], settings.allocation_month)
     granted = allocations.groupBy(*REGION_SKU).agg(F.sum("entries").alias("entries"))
     lines = tables["po_tracking_mtd"].where(launches.counts_against_quota(settings))
+    lines = launches.rationed_lines(lines, allocations)
     totals = lines.select(F.col("distributor_name").alias("distributor"), *REGION_SKU).distinct()
     quotas = salted_join(members, granted, ["region"], "inner", spread_by=["distributor"])
-    quotas = quotas.join(totals.groupBy("distributor", "sku").count(), ["distributor", "sku"], "left")
+    quotas = quotas.join(shuffled(totals.groupBy("distributor", "sku").count()), ["distributor", "sku"], "left")
     entries = (F.col("entries") * _rows("count")).alias("quota_entries")
     return masters.for_each_code(active, quotas, ["region", "distributor"]).select(*PAIR_ID, entries)

@@ -117,6 +117,21 @@ def test_the_trace_predicts_the_rows_of_every_pair(spark, folder):
     assert_same_rows(rows_of(plan_row_trace(spark, folder).select(*counted.columns[:2], "plan_rows")), rows_of(counted))
 
 
+def test_the_trace_keeps_master_rows_whose_ids_are_null_or_repeated(spark, tmp_path):
+    rows = odd_depot()
+    rows["npd_allocation"] *= 3
+    traced = plan_row_trace(spark, write_warehouse(tmp_path, rows))
+    figures = traced.select("distributor_code", "sku", "demand_copies", "stock_copies", "quota_copies", "plan_rows")
+    assert Counter(rows_of(figures)) == {
+        ("D1", "QRL-001", 2, 2, 1, 8): 4,
+        ("D1", "QRL-120", 1, 1, 3, 3): 4,
+        ("D1", None, 1, 1, 1, 1): 2,
+        (None, "QRL-001", 2, 2, 1, 8): 2,
+        (None, "QRL-120", 1, 1, 1, 1): 1,
+        (None, None, 1, 1, 1, 1): 1,
+    }
+
+
 def soiled_depot():
     """`one_depot` with the same facts under made-up misspellings, and with repeated lookup entries."""
     rows = one_depot()
