@@ -21,22 +21,30 @@ def dated_distributors(tables: Tables, settings: Settings) -> DataFrame:
     return stock.with_stock_date(active, stock.count_dates(tables["stock_counts"], settings))
 
 
-def carried_pairs(tables: Tables, settings: Settings, distributors: DataFrame | None = None) -> DataFrame:
-    """The pairs of `distributors`, by default of all active ones, with the columns of both masters."""
+def carried_pairs(
+    tables: Tables, settings: Settings, distributors: DataFrame | None = None, products: DataFrame | None = None
+) -> DataFrame:
+    """The pairs of `distributors` and `products`, by default all active ones and the master, with all their columns."""
     if distributors is None:
         distributors = masters.active_distributors(tables["distributors"], settings)
-    return masters.carried_products(distributors, masters.product_master(tables["products"]), settings.brand_codes)
+    if products is None:
+        products = masters.product_master(tables["products"])
+    return masters.carried_products(distributors, products, settings.brand_codes)
 
 
-def stocked_pairs(tables: Tables, settings: Settings, distributors: DataFrame | None = None) -> DataFrame:
+def stocked_pairs(
+    tables: Tables, settings: Settings, distributors: DataFrame | None = None, products: DataFrame | None = None
+) -> DataFrame:
     """`carried_pairs` with demand and with `total_stock` over all tags."""
     period = settings.demand_period
     months = demand.pair_months(tables["sell_through"], period)
-    rows = demand.with_demand(carried_pairs(tables, settings, distributors), months, period, settings)
+    rows = demand.with_demand(carried_pairs(tables, settings, distributors, products), months, period, settings)
     return with_pair_totals(rows, stock.pair_stock(tables["stock_counts"], "total_stock"))
 
 
-def planned_pairs(tables: Tables, settings: Settings, distributors: DataFrame | None = None) -> DataFrame:
+def planned_pairs(
+    tables: Tables, settings: Settings, distributors: DataFrame | None = None, products: DataFrame | None = None
+) -> DataFrame:
     """`stocked_pairs` with `standard_weeks` and `blocked`: all that the reorder rules read."""
-    rows = supply.with_standard_weeks(stocked_pairs(tables, settings, distributors), tables["product_woi"])
+    rows = supply.with_standard_weeks(stocked_pairs(tables, settings, distributors, products), tables["product_woi"])
     return supply.with_blocked(rows, tables["supply_status"], settings)

@@ -10,14 +10,16 @@ from stockwright.functions.dates import month_of
 from stockwright.functions.numbers import at_least_zero, present, sum_or_zero, zero_if_null
 from stockwright.functions.reorder import RULES, purchase_value
 from stockwright.functions.text import folded, parsed_date
-from stockwright.operators import masters, orders, targets
+from stockwright.operators import demand, masters, orders, targets
 from stockwright.operators.joins import PAIR, pair_keys, salted_join, stacked, with_pair_totals
 from stockwright.reports.pairs import MASTER_TABLES, PAIR_ID, PLANNED_TABLES, planned_pairs
+from stockwright.session import shuffle_width
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.warehouse import Location, read_tables
 
 # One code has at most one row per product of a brand, so windows over these keys stay small.
 CODE_AND_BRAND = ["distributor_code", "brand_key"]
+PAIR_FIGURES = ["target_value", "blocked", "ordered_qty", "standard_weeks", "total_stock"]
 SELL_IN, SELL_OUT = "SELL IN", "SELL OUT"
 TARGET_KEY = ["distributor_key", "target_month", "target_type", "brand"]
 
@@ -126,7 +128,7 @@ def target_allocation(spark: SparkSession, location: Location, settings: Setting
     remaining = targets.remaining_target(F.col("target_value"), F.sum("po_value").over(brand))
     totals = targets.brand_totals("lm", settings, lambda value: F.sum(value).over(brand))
     return (
-        _valued_pairs(spark, location, settings)
+        _valued_pairs(spark, location, settings, by_code=True)
         .select("*", remaining.alias("remaining_target"), *totals)
         .select(
             *PAIR_ID,
@@ -162,21 +164,26 @@ def _room(rule: str, buffer_value: Column, settings: Settings) -> Column:
     return reorder.room_value(cover, F.col(f"weekly_{rule}_qty"), buffer_value, settings)
 
 
-def _valued_pairs(spark: SparkSession, location: Location, settings: Settings) -> DataFrame:
-    """Pairs with their buffer, headroom and month-to-date order values, and their brand's target."""
+def _valued_pairs(spark: SparkSession, location: Location, settings: Settings, by_code: bool = False) -> DataFrame:
+    """Pairs with their buffer, headroom and month-to-date order values, and their brand's target.
+
+    `by_code` brings the pairs of a code together, for a window over them. Pairs are shuffled with their keys
+    and quantities; the product master joins, and rates and values are computed, after the last shuffle.
+    """
     tables = read_tables(spark, location, *PLANNED_TABLES, "targets", "po_tracking_mtd")
     active = masters.active_distributors(tables["distributors"], settings)
-    rows = planned_pairs(tables, settings, targets.with_largest_targets(active, tables["targets"], settings))
+    distributors = targets.with_largest_targets(active, tables["targets"], settings)
+    products = masters.product_master(tables["products"])
+    rows = planned_pairs(tables, settings, distributors, masters.product_keys(products))
     lines = tables["po_tracking_mtd"].groupBy(*pair_keys("distributor_name", "sku"))
+    rows = with_pair_totals(rows, lines.agg(F.sum("order_qty").alias("ordered_qty")))
+    rows = rows.withColumn("target_value", targets.brand_target(settings))
+    if by_code:
+        rows = rows.select("sku_key", *CODE_AND_BRAND, *PAIR_FIGURES, *(f"monthly_{rule}_qty" for rule in RULES))
+        rows = demand.with_weekly_rates(rows.repartition(shuffle_width(spark), "distributor_code"), settings)
     headroom = reorder.headroom_value(_room("lm", F.col("buffer_lm_value"), settings), settings)
     return (
-        with_pair_totals(rows, lines.agg(F.sum("order_qty").alias("ordered_qty")))
-        .withColumns(
-            {
-                "target_value": targets.brand_target(settings),
-                "po_value": purchase_value(F.col("ordered_qty")),
-                "buffer_lm_value": _buffer_value("lm"),
-            }
-        )
+        masters.with_each_product(rows, products)
+        .withColumns({"po_value": purchase_value(F.col("ordered_qty")), "buffer_lm_value": _buffer_value("lm")})
         .withColumn("headroom_lm_value", headroom)
     )

@@ -9,6 +9,7 @@ from stockwright.plans.consolidated import consolidated_replenishment_plan, plan
 from stockwright.plans.open_orders import OPEN_ORDER_TABLES, open_order_lines
 from stockwright.plans.replenishment import plan_with_merged_orders, stock_replenishment_plan
 from stockwright.plans.suggestion import regional_po_suggestion
+from stockwright.reports.targets import target_allocation
 from stockwright.reports.trace import plan_row_trace
 from stockwright.sources.warehouse import read_tables
 from tests import plain_plans
@@ -132,6 +133,23 @@ def test_the_trace_keeps_master_rows_whose_ids_are_null_or_repeated(spark, tmp_p
     }
 
 
+def test_the_target_is_spread_over_master_rows_whose_ids_are_null_or_repeated(spark, tmp_path):
+    rows = odd_depot()
+    rows["targets"][0]["quorelle_target"] = 4080.0
+    spread = target_allocation(spark, write_warehouse(tmp_path, rows))
+    extra = spread.select("distributor_code", "sku", F.round(F.col("planned_value") - F.col("buffer_value"), 2))
+    # The two rows of D1 share one target. Orders of 600 and buffers of 3,080 leave 400 of it for four rows.
+    assert Counter(rows_of(extra.where("distributor_code IS DISTINCT FROM 'D2'"))) == {
+        ("D1", "QRL-001", 100.0): 4,
+        ("D1", "QRL-120", 0.0): 2,
+        ("D1", None, None): 2,
+        (None, "QRL-001", 466.67): 1,
+        (None, "QRL-001", 513.33): 1,
+        (None, "QRL-120", 0.0): 1,
+        (None, None, None): 1,
+    }
+
+
 def soiled_depot():
     """`one_depot` with the same facts under made-up misspellings, and with repeated lookup entries."""
     rows = one_depot()
